@@ -5,11 +5,12 @@ from __future__ import annotations
 import re
 import string
 import unicodedata
+from collections import Counter
 
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import ArrayType, LongType, StringType, StructType
 
 # Wiki markup that delimits an article's body.
 BOLD_MARK = "'''"
@@ -17,7 +18,7 @@ TEMPLATE_END = "}}"
 CLOSING_HEADING = "== Further Reading =="
 
 # A word is a run of two or more letters, numbers or underscores.
-WORD_PATTERN = r"[\p{L}\p{N}_]{2,}"
+WORD = re.compile(r"\w{2,}")
 
 _NON_ASCII_RUN = re.compile(r"[^\x00-\x7f]+")
 
@@ -52,17 +53,40 @@ def article_body(text: Column, legacy_trim: bool = False) -> Column:
 
 
 def words(text: Column | str) -> Column:
-    """The words of a text in order, lower-cased and without accents."""
-    folded = F.arrow_udf(_fold_texts, StringType())(text)
-    return F.regexp_extract_all(folded, F.lit(WORD_PATTERN), 0)
+    """The words of a text in order, lower-cased and without accents; a null text has none."""
+    return F.arrow_udf(_list_words, ArrayType(StringType()))(text)
 
 
-def _fold_texts(texts: pa.Array) -> pa.Array:
-    """Lower-case, decompose (NFKD) and drop combining marks; Spark SQL cannot normalize Unicode."""
-    folded = [text and _NON_ASCII_RUN.sub(_unaccented, text.lower()) for text in texts.to_pylist()]
-    return pa.array(folded, texts.type)
+def word_counts(text: Column | str) -> Column:
+    """Each distinct one of ``words`` as ``term`` with its ``term_count``.
+
+    Counting within the text is several times cheaper than making a row of each word first.
+    """
+    entry = StructType().add("term", StringType()).add("term_count", LongType())
+    return F.arrow_udf(_count_words, ArrayType(entry))(text)
+
+
+def _split(text: str | None) -> list[str]:
+    """Runs in Python because Spark SQL has no Unicode normalization."""
+    return WORD.findall(_NON_ASCII_RUN.sub(_unaccented, text.lower())) if text else []
 
 
 def _unaccented(run: re.Match[str]) -> str:
     decomposed = unicodedata.normalize("NFKD", run.group())
     return "".join(char for char in decomposed if not unicodedata.combining(char))
+
+
+def _list_words(texts: pa.Array) -> pa.Array:
+    return pa.array(map(_split, texts.to_pylist()), pa.list_(pa.string()))
+
+
+def _count_words(texts: pa.Array) -> pa.Array:
+    terms, counts, offsets = [], [], [0]
+    for text in texts:
+        counted = Counter(_split(text.as_py()))
+        terms += counted.keys()
+        counts += counted.values()
+        offsets.append(len(terms))
+    fields = [pa.array(terms, pa.string()), pa.array(counts, pa.int64())]
+    entries = pa.StructArray.from_arrays(fields, ["term", "term_count"])
+    return pa.ListArray.from_arrays(offsets, entries)

@@ -38,7 +38,9 @@ def pagerank(
     degrees = edges.groupBy("page_id").agg(F.count("*").alias("out_links"))
     nodes = materialize(pages.select("page_id").join(degrees, "page_id", "left").fillna(0))
     share = (damping / F.col("out_links")).alias("share")
-    shares = materialize(edges.join(nodes, "page_id").select("page_id", "page_id_y", share))
+    links = edges.join(nodes, "page_id").select("page_id", "page_id_y", share)
+    # An empty link to itself keeps a page that nothing links to in every step's result.
+    shares = materialize(links.union(nodes.selectExpr("page_id", "page_id", "0D")))
 
     ranks = nodes.selectExpr("*", "1D rank", "1D change")
     contraction = damping**RANK_STEPS_PER_PASS
@@ -50,13 +52,12 @@ def pagerank(
             pagerank_column = (F.col("rank") / F.lit(total).cast("double")).alias("pagerank")
             return ranks.select("page_id", "out_links", pagerank_column)
 
-        returning = F.lit(((1 - damping) * total + damping * stuck) / count)
-        base = materialize(nodes.select("page_id", returning.alias("rank")))
+        returning = ((1 - damping) * total + damping * stuck) / count
+        received = F.expr("sum(rank * share)") + returning
         latest = ranks
         for _ in range(RANK_STEPS_PER_PASS):
             sent = shares.join(latest.hint("shuffle_hash"), "page_id")
-            received = sent.selectExpr("page_id_y page_id", "rank * share rank").unionByName(base)
-            latest = received.groupBy("page_id").agg(F.sum("rank").alias("rank"))
+            latest = sent.groupBy("page_id_y").agg(received).toDF("page_id", "rank")
         compared = latest.join(ranks.withColumnRenamed("rank", "before"), "page_id")
         ranks = materialize(
             compared.selectExpr("page_id", "out_links", "rank", "abs(rank - before) change")

@@ -38,8 +38,9 @@ def servable(recommendations: DataFrame, whitelist: DataFrame, pages: DataFrame)
 
 def side_by_side(content: DataFrame, navigation: DataFrame) -> DataFrame:
     """Each content pair with its ``content`` score and its ``navigation`` score or null."""
+    # Tables of pairs compress so well that their file size would invite a broadcast.
     return content.selectExpr(*PAIR, "score content").join(
-        navigation.selectExpr(*PAIR, "score navigation"), PAIR, "left"
+        navigation.selectExpr(*PAIR, "score navigation").hint("merge"), PAIR, "left"
     )
 
 

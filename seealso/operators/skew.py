@@ -15,7 +15,8 @@ Step = Callable[[DataFrame], DataFrame]
 
 # A key with more rows than this is never sorted or gathered in one place.
 HOT_KEY_ROWS = 10_000
-MAX_BROADCAST_KEYS = 1_000_000
+# Up to this many hot keys are told apart by a filter; more are joined.
+MAX_LISTED_KEYS = 10_000
 ROWS_PER_LANE = 1_024
 
 
@@ -52,14 +53,20 @@ class HotSplit:
 
 
 def split_hot(rows: DataFrame, keys: Sequence[str]) -> HotSplit:
-    """Divide ``rows`` after counting each key, which reads only the key columns."""
-    sizes = rows.groupBy(*keys).count()
-    hot_keys = materialize(sizes.where(F.col("count") > HOT_KEY_ROWS).select(*keys))
-    if hot_keys.isEmpty():
+    """Divide ``rows`` after counting each key, which reads only the key columns.
+
+    Keys are counted by their hash. A collision can only send a small key the careful way.
+    """
+    digest = f"xxhash64({', '.join(keys)})"
+    sizes = rows.groupBy(F.expr(digest).alias("hot_key")).count()
+    hot_keys = sizes.where(f"count > {HOT_KEY_ROWS}").select("hot_key")
+    listed = [f"{row.hot_key}L" for row in hot_keys.take(MAX_LISTED_KEYS + 1)]
+    if not listed:
         return HotSplit(rows, None)
-    if hot_keys.count() <= MAX_BROADCAST_KEYS:
-        hot_keys = F.broadcast(hot_keys)
-    on = list(keys)
+    if len(listed) <= MAX_LISTED_KEYS:
+        is_hot = F.expr(f"{digest} IN ({', '.join(listed)})")
+        return HotSplit(rows.where(~is_hot), rows.where(is_hot))
+    hot_keys, on = materialize(hot_keys), F.expr(f"{digest} = hot_key")
     return HotSplit(rows.join(hot_keys, on, "left_anti"), rows.join(hot_keys, on, "left_semi"))
 
 

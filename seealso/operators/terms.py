@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from seealso.functions.text import article_body, words
+from seealso.functions.text import article_body, word_counts, words
 from seealso.operators.skew import spread
 from seealso.sources.scratch import materialize
 
@@ -31,17 +31,22 @@ def clean_articles(articles: DataFrame, legacy_trim: bool = False) -> DataFrame:
 
 def tokenize_corpus(texts: DataFrame, stop_words: DataFrame) -> DataFrame:
     """Every occurrence of a ``term``, with its ``position`` among the words of the page's text."""
-    return _split_words(texts, stop_words).dropna(subset=["term"])
+    each_word = F.posexplode(words("text")).alias("position", "term")
+    return _without_stop_words(spread(texts, "page_id").select("page_id", each_word), stop_words)
 
 
 def count_terms(texts: DataFrame, stop_words: DataFrame) -> DataFrame:
     """How often each term occurs in each page's ``text``."""
-    return _count_words(texts, stop_words).dropna(subset=["term"])
+    counts = spread(texts, "page_id").select("page_id", F.inline(word_counts("text")))
+    return _without_stop_words(counts, stop_words)
 
 
 def index_corpus(texts: DataFrame, stop_words: DataFrame) -> Corpus:
     """Count the terms of all texts once, for the several passes that weighting needs."""
-    counted = materialize(_count_words(texts, stop_words))
+    # A row without a term stands for the page itself, so that empty pages are counted too.
+    entries = F.array_prepend(word_counts("text"), None)
+    counted = spread(texts, "page_id").select("page_id", F.inline(entries))
+    counted = materialize(_without_stop_words(counted, stop_words))
     return Corpus(counted.where("term IS NULL").select("page_id"), counted.dropna(subset=["term"]))
 
 
@@ -67,7 +72,7 @@ def weigh_by_count(counts: DataFrame) -> DataFrame:
 
 def raw_tfidf(corpus: Corpus) -> DataFrame:
     """A corpus weighted by its own vocabulary."""
-    return weigh_by_idf(corpus.counts, fit_vocabulary(corpus))
+    return weigh_by_idf(corpus.counts, materialize(fit_vocabulary(corpus)))
 
 
 def unit_length(weights: DataFrame) -> DataFrame:
@@ -92,20 +97,5 @@ def lookup_weights(requests: DataFrame, corpus: Corpus) -> DataFrame:
     )
 
 
-def _count_words(texts: DataFrame, stop_words: DataFrame) -> DataFrame:
-    occurrences = _split_words(texts, stop_words)
-    return occurrences.groupBy("page_id", "term").agg(F.count("*").alias("term_count"))
-
-
-def _split_words(texts: DataFrame, stop_words: DataFrame) -> DataFrame:
-    """The terms of each page, after a null term at position 0 that stands for the page itself.
-
-    Texts are partitioned by page before they are split, so single words are never shuffled.
-    """
-    marked_words = F.concat(F.array(F.lit(None)), F.coalesce(words("text"), F.array()))
-    return (
-        spread(texts, "page_id")
-        .select("page_id", F.posexplode(marked_words).alias("position", "term"))
-        .join(stop_words.select(F.col("word").alias("term")), "term", "left_anti")
-        .select("page_id", "position", "term")
-    )
+def _without_stop_words(rows: DataFrame, stop_words: DataFrame) -> DataFrame:
+    return rows.join(stop_words, F.col("term") == F.col("word"), "left_anti")

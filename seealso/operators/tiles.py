@@ -59,8 +59,9 @@ def nearest(
     blocks. Otherwise ``excluded`` may list pairs of ``query`` and ``target`` to leave out.
     """
     cores = targets.sparkSession.sparkContext.defaultParallelism
-    if queries is None:
-        blocks = _count_blocks(targets, scorer, at_least=math.isqrt(2 * cores))
+    symmetric = queries is None
+    if symmetric:
+        blocks = _count_blocks(targets, scorer, at_least=math.isqrt(4 * cores))
         rows, tiles = _lay_out_triangle(targets, blocks), blocks * (blocks + 1) // 2
     else:
         across = _count_blocks(targets, scorer, at_least=math.isqrt(cores))
@@ -70,7 +71,6 @@ def nearest(
     def match_tile(tile: pa.Table) -> pa.Table:
         return pa.Table.from_batches(_match_tile(tile, scorer, length, symmetric), _MATCH)
 
-    symmetric = queries is None
     matches = (
         rows.repartitionById(min(tiles, cores * TASKS_PER_CORE), "tile")
         .groupBy("tile")
@@ -166,7 +166,8 @@ def _best_per_row(
     padded = math.ceil(width / _COLUMNS_PER_GROUP) * _COLUMNS_PER_GROUP
     for strip in row_strips(height, width):
         keys = np.full((strip.stop - strip.start, padded), lowest - 1, key_type)
-        keys[:, :width] = levels[strip]
+        # Packing the strip first keeps a transposed matrix from thrashing the cache.
+        keys[:, :width] = levels[strip].copy(order="K")
         keys *= padded
         keys += np.arange(padded, dtype=key_type)
         best_levels, best_columns = np.divmod(_largest(keys, length), padded)

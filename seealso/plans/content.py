@@ -35,7 +35,6 @@ from seealso.plans.whitelist import LAST_BUILT, whitelisted_pages, write_whiteli
 from seealso.settings import CONTENT_V1, CONTENT_V2, DEFAULT_RULES, LIST_LENGTH, WhitelistRules
 from seealso.sources.inputs import Inputs
 from seealso.sources.outputs import Outputs
-from seealso.sources.recommendations import insert_new_recommendations
 from seealso.sources.schemas import PAIR
 from seealso.sources.scratch import materialize
 
@@ -65,9 +64,10 @@ def recommend_by_content(
     inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
     whitelist = write_whitelist(inputs, outputs, rules, reuse_whitelist)
     corpus = index_articles(inputs, whitelist, stop_words, legacy_trim)
-    scores = content_scores(corpus, version, length, pad_zeros)
-    insert_new_recommendations(outputs.recommendations, labelled(scores, _LABELS[version]))
-    return outputs.recommendations.scores(_LABELS[version])
+    scores = labelled(content_scores(corpus, version, length, pad_zeros), _LABELS[version])
+    table = outputs.recommendations
+    table.add_scores(table.unseen(scores))
+    return table.scores(_LABELS[version])
 
 
 def recommend_by_tfidf(

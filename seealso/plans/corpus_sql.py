@@ -27,7 +27,7 @@ def tokens(texts: str) -> str:
     folded = f"strip_accents(replace(replace({narrow}, 'ﬁ', 'fi'), 'ﬂ', 'fl'))"
     return rf"""(
     FROM (
-        SELECT page_id, generate_subscripts(words, 1)::INT AS position, unnest(words) AS term
+        SELECT page_id, generate_subscripts(words, 1)::INT - 1 AS position, unnest(words) AS term
         FROM (SELECT page_id, regexp_extract_all({folded}, '[\pL\pN_]{{2,}}') words FROM {texts})
     ) WHERE term NOT IN (SELECT word FROM stop_words))"""
 

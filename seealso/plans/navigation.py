@@ -48,7 +48,6 @@ from seealso.settings import (
 )
 from seealso.sources.inputs import Inputs
 from seealso.sources.outputs import Outputs
-from seealso.sources.recommendations import insert_strict_recommendations
 from seealso.sources.schemas import COUNTS, PAIR, PAIR_STATS_KEY, PERIOD
 from seealso.sources.tables import Table
 from seealso.streaming.live_coviews import LiveCoviews
@@ -117,7 +116,7 @@ def recommend_by_navigation(
     pages, pairs = window_stats(read_visits(inputs, whitelist, window, gap_minutes), window)
     _store_counts(outputs.page_stats, pages, window)
     _store_counts(outputs.pair_stats, pairs, window)
-    insert_strict_recommendations(outputs.recommendations, score_window(outputs, window))
+    outputs.recommendations.add_scores_or_refuse(score_window(outputs, window))
     return outputs.recommendations.scores(NAVIGATION)
 
 

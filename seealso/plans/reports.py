@@ -24,7 +24,6 @@ from seealso.plans.whitelist import whitelisted_pages, write_whitelist
 from seealso.settings import ANALYSIS_WINDOW, DEFAULT_RULES, NAVIGATION, DateWindow, WhitelistRules
 from seealso.sources.inputs import Inputs
 from seealso.sources.outputs import Outputs
-from seealso.sources.recommendations import insert_strict_recommendations
 from seealso.sources.schemas import COUNTS
 from seealso.sources.scratch import materialize
 from seealso.sources.tables import Table
@@ -97,7 +96,7 @@ def recommend_from_reports(
     table, tag = outputs.recommendations, f"reports-{window.start}-{window.end}"
     if not table.has(tag):
         scores = servable(score_window(outputs, window), whitelist, inputs.read("wiki_page"))
-        insert_strict_recommendations(table, scores, tag)
+        table.add_scores_or_refuse(scores, tag)
     return table.scores(NAVIGATION)
 
 

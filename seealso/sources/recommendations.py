@@ -74,6 +74,13 @@ class RecommendationTable(Table):
         """Append scores whose keys are known to be new."""
         self.append(conform_recommendations(scores, self.last_id()), tag)
 
+    def add_scores_or_refuse(self, scores: DataFrame, tag: str | None = None) -> None:
+        """Append scores with distinct keys, unless any of those keys is stored."""
+        if self.exists():
+            insert_strict_recommendations(self, scores, tag)
+        else:
+            self.add_scores(scores, tag)
+
     def rewrite(self, stored: DataFrame, kept: DataFrame, added: DataFrame) -> None:
         """In one step, keep some of the ``stored`` rows and add scores, whose ids are all new."""
         self.replace(kept.unionByName(conform_recommendations(added, _last_id(stored))))
@@ -112,7 +119,7 @@ def _compare_keys(table: RecommendationTable, scores: DataFrame) -> tuple[DataFr
     by_key = scores.groupBy(*table.key).agg(
         F.max("score").alias("score"), F.count("*").alias("copies")
     )
-    stored = table.read().select(*table.key, F.lit(True).alias("stored"))
+    stored = table.read().select(*table.key, F.lit(True).alias("stored")).hint("merge")
     offered = materialize(by_key.join(stored, table.key, "left").fillna({"stored": False}))
     rows, new_keys = offered.selectExpr("coalesce(sum(copies), 0)", "count_if(NOT stored)").first()
     return offered, Receipt(rows, rows - new_keys, new_keys)

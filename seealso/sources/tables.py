@@ -76,7 +76,9 @@ class Table:
 
     def unseen(self, rows: DataFrame) -> DataFrame:
         """The rows whose key is not stored."""
-        return rows.join(self.read(), self.key, "left_anti")
+        if not self.exists():
+            return rows
+        return rows.join(self.read().hint("merge"), self.key, "left_anti")
 
     def current_folders(self) -> list[str]:
         """The folders that hold the table now, for readers that do not use this class."""
@@ -101,7 +103,8 @@ class Table:
     def _scan(self, commits: list[re.Match[str]]) -> DataFrame:
         schema = StructType([*self.schema, StructField("commit", StringType())])
         if not commits:
-            return self.spark.createDataFrame([], schema).limit(0)
+            nothing = self.spark.range(1).limit(0).select(F.lit(None).cast(schema).alias("row"))
+            return nothing.select("row.*")
         reader = self.spark.read.format(self._format).schema(schema)
         paths = [f"{self.folder.path}/{commit.string}" for commit in commits]
         rows = reader.option("basePath", self.folder.path).load(paths).select(*schema.names)
