@@ -19,7 +19,7 @@ def ranking_quality(
     judged = relevant.groupBy("page_id_x").agg(F.count("*").alias("relevant"))
     sums = (
         best_per_page(recommendations, length, by=["algorithm"])
-        .join(relevant, PAIR, "left_semi")
+        .join(relevant.hint("merge"), PAIR, "left_semi")
         .groupBy("algorithm", "page_id_x")
         .agg(F.count("*").alias("found"), F.min("rank").alias("first"))
         .join(judged, "page_id_x")

@@ -14,12 +14,12 @@ import logging
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from seealso.operators.catalog import drop_self_pairs
 from seealso.operators.ranking import best_per_page, top_per_key
-from seealso.operators.similarity import top_k_similar
+from seealso.operators.similarity import cosines_from, top_k_similar
 from seealso.operators.skew import salted_join, spread
 from seealso.operators.vectors import cosine_similarity, drop_identical_pairs, round_similarities
 from seealso.sources.schemas import PAIR
@@ -29,6 +29,10 @@ log = logging.getLogger(__name__)
 
 # The share of the threshold that a pair must gather on indexed terms to be worth scoring.
 EVIDENCE_SHARE = 0.25
+# Comparing two pages in a tile costs about this many meetings in the index. A page with fewer
+# meetings than the second number is never worth taking out of the index.
+MEETINGS_PER_PRODUCT = 0.25
+CROWDED_MEETINGS = 10_000
 # The approximate search tries these numbers of pages per term before it turns to the exact one.
 PAGES_PER_TERM = (64, 512)
 AUDITED_PAGES = 500
@@ -46,21 +50,29 @@ class _Originals:
 
 
 def similar_pairs(vectors: DataFrame, threshold: float) -> DataFrame:
-    """All pairs ``page_id_x < page_id_y`` whose rounded cosine reaches ``threshold``."""
+    """All pairs ``page_id_x < page_id_y`` whose rounded cosine reaches ``threshold``.
+
+    A page with no rare terms to speak of, such as one of thousands of near copies, would meet the
+    same pages again on every term. Such *crowded* pages go through the tiled product instead.
+    """
     evidence, reach = _split_threshold(threshold)
     originals = _collapse_copies(vectors)
     index = _index(originals.vectors, reach)
-    # Of two tails whose product is large enough, the longer is at least the square root.
-    meetings = _meet(index.where(F.col("tail") >= math.sqrt(reach)), index, reach)
+    crowded = _crowded_pages(index, originals, reach)
+
+    index = index.join(crowded, "page_id", "left_anti")
     candidates = (
-        meetings.where("tail_x > tail_y OR (tail_x = tail_y AND page_id_x < page_id_y)")
+        _meet(index.where(_leads(reach)), index, reach)
+        .where("tail_x > tail_y OR (tail_x = tail_y AND page_id_x < page_id_y)")
         .selectExpr(*_ASCENDING, "weight_x * weight_y product")
         .groupBy(*PAIR)
         .agg(F.sum("product").alias("evidence"))
         .where(F.col("evidence") >= evidence)
     )
-    found = _score(candidates, originals.vectors).where(F.col("score") >= threshold)
-    return _expand_copies(found, originals.copies)
+    found = _score(candidates, originals.vectors)
+    if not crowded.isEmpty():
+        found = found.unionByName(_score_crowded(crowded, originals.vectors, threshold))
+    return _expand_copies(found.where(F.col("score") >= threshold), originals.copies)
 
 
 def copy_links(vectors: DataFrame) -> DataFrame:
@@ -79,7 +91,7 @@ def copy_links(vectors: DataFrame) -> DataFrame:
 
     index = _index(originals.vectors, reach)
     anchors = (
-        index.where(F.col("tail") >= math.sqrt(reach))
+        index.where(_leads(reach))
         .groupBy("term")
         .agg(F.min_by("page_id", F.xxhash64("page_id")).alias("anchor"))
     )
@@ -153,6 +165,29 @@ def _index(vectors: DataFrame, reach: float) -> DataFrame:
     return materialize(entries.where((F.col("doc_freq") > 1) & (F.col("tail") >= reach)))
 
 
+def _leads(reach: float) -> Column:
+    """Whether a tail can be the longer of two whose product is at least ``reach``."""
+    return F.col("tail") >= math.sqrt(reach)
+
+
+def _crowded_pages(index: DataFrame, originals: _Originals, reach: float) -> DataFrame:
+    """The pages whose meetings in the index would cost more than a product with all pages."""
+    holders = index.groupBy("term").count()
+    meetings = index.where(_leads(reach)).join(holders, "term").groupBy("page_id").sum("count")
+    pages = originals.copies.where("page_id = original").agg(F.count("*")).scalar()
+    limit = F.greatest(pages * MEETINGS_PER_PRODUCT, F.lit(CROWDED_MEETINGS))
+    return materialize(meetings.where(F.col("sum(count)") > limit).select("page_id"))
+
+
+def _score_crowded(crowded: DataFrame, vectors: DataFrame, threshold: float) -> DataFrame:
+    """The pairs with a crowded page; two crowded pages find each other and are kept once."""
+    queries = vectors.join(crowded, "page_id", "left_semi")
+    found = cosines_from(vectors, queries, threshold - _ROUNDING_MARGIN)
+    repeated = F.expr("page_id_y = page_id AND page_id_y <= page_id_x")
+    once = found.join(crowded, repeated, "left_anti")
+    return round_similarities(once.selectExpr(*_ASCENDING, "cosine"))
+
+
 def _as_end(index: DataFrame, end: str) -> DataFrame:
     own = (f"{name} {name}_{end}" for name in ("page_id", "weight", "tail"))
     return index.selectExpr("term", "doc_freq", *own)

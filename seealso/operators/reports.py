@@ -162,7 +162,7 @@ def audit_pair_stats(pair_stats: DataFrame, page_stats: DataFrame, pages: DataFr
     mirrors = pair_stats.selectExpr(
         "page_id_y page_id_x", "page_id_x page_id_y", *PERIOD, "uniquepageviews_x mirrored"
     )
-    facts = pair_stats.join(mirrors, PAIR_STATS_KEY, "left")
+    facts = pair_stats.join(mirrors.hint("merge"), PAIR_STATS_KEY, "left")
     for end in "xy":
         totals = page_stats.selectExpr(
             f"page_id page_id_{end}", *PERIOD, f"uniquepageviews_x total_{end}"

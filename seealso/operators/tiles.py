@@ -12,6 +12,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +32,9 @@ _QUERY, _TARGET, _EXCLUDED = range(3)
 _MATCH = pa.schema([("query", pa.int64()), ("target", pa.int64()), ("level", pa.int64())])
 _COLUMNS_PER_GROUP = 16
 
+# Chooses matches from a matrix of levels, given the ids of its rows and of its columns.
+_Picker = Callable[[np.ndarray, np.ndarray, np.ndarray], Iterator[pa.RecordBatch]]
+
 
 @dataclass(frozen=True)
 class Scorer:
@@ -58,9 +62,34 @@ def nearest(
     Without ``queries`` the targets are matched with each other, and each tile serves both of its
     blocks. Otherwise ``excluded`` may list pairs of ``query`` and ``target`` to leave out.
     """
+    pick = partial(_best_per_row, length=length, lowest=scorer.lowest)
+    matches = _match_all_tiles(targets, queries, excluded, scorer, pick)
+    best = top_per_key(matches, ["query"], [F.desc("level"), F.desc("target")], length)
+    return best.select("query", "target", (F.col("level") / scorer.scale).alias("score"), "rank")
+
+
+def all_matches(targets: DataFrame, scorer: Scorer, queries: DataFrame) -> DataFrame:
+    """Every ``query`` and ``target`` whose ``score`` reaches the scorer's lowest level."""
+    pick = partial(_cells_from, lowest=scorer.lowest)
+    matches = _match_all_tiles(targets, queries, None, scorer, pick)
+    return matches.select("query", "target", (F.col("level") / scorer.scale).alias("score"))
+
+
+def row_strips(height: int, width: int) -> Iterator[slice]:
+    """Runs of rows small enough for their cells to stay in the processor's cache."""
+    step = max(1, STRIP_CELLS // max(width, 1))
+    return (slice(top, min(top + step, height)) for top in range(0, height, step))
+
+
+def _match_all_tiles(
+    targets: DataFrame,
+    queries: DataFrame | None,
+    excluded: DataFrame | None,
+    scorer: Scorer,
+    pick: _Picker,
+) -> DataFrame:
     cores = targets.sparkSession.sparkContext.defaultParallelism
-    symmetric = queries is None
-    if symmetric:
+    if queries is None:
         blocks = _count_blocks(targets, scorer, at_least=math.isqrt(4 * cores))
         rows, tiles = _lay_out_triangle(targets, blocks), blocks * (blocks + 1) // 2
     else:
@@ -68,22 +97,14 @@ def nearest(
         down = _count_blocks(queries, scorer, at_least=math.ceil(cores / across))
         rows, tiles = _lay_out_grid(queries, targets, excluded, down, across), down * across
 
-    def match_tile(tile: pa.Table) -> pa.Table:
-        return pa.Table.from_batches(_match_tile(tile, scorer, length, symmetric), _MATCH)
+    def match_tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from _match_tile(pa.Table.from_batches(list(batches)), scorer, pick)
 
-    matches = (
+    return (
         rows.repartitionById(min(tiles, cores * TASKS_PER_CORE), "tile")
         .groupBy("tile")
         .applyInArrow(match_tile, "query bigint, target bigint, level bigint")
     )
-    best = top_per_key(matches, ["query"], [F.desc("level"), F.desc("target")], length)
-    return best.select("query", "target", (F.col("level") / scorer.scale).alias("score"), "rank")
-
-
-def row_strips(height: int, width: int) -> Iterator[slice]:
-    """Runs of rows small enough for their cells to stay in the processor's cache."""
-    step = max(1, STRIP_CELLS // max(width, 1))
-    return (slice(top, min(top + step, height)) for top in range(0, height, step))
 
 
 def _count_blocks(vectors: DataFrame, scorer: Scorer, at_least: int) -> int:
@@ -129,13 +150,12 @@ def _lay_out_grid(
     return rows.unionByName(bans, allowMissingColumns=True)
 
 
-def _match_tile(
-    tile: pa.Table, scorer: Scorer, length: int, symmetric: bool
-) -> Iterator[pa.RecordBatch]:
+def _match_tile(tile: pa.Table, scorer: Scorer, pick: _Picker) -> Iterator[pa.RecordBatch]:
     queries, targets, bans = (
         tile.filter(pc.equal(tile["side"], side)).sort_by("id")
         for side in (_QUERY, _TARGET, _EXCLUDED)
     )
+    symmetric = "diagonal" in tile.column_names
     diagonal = symmetric and tile["diagonal"][0].as_py()
     if diagonal:
         targets = queries
@@ -152,9 +172,18 @@ def _match_tile(
         cells = pa.table({"row": rows, "column": columns}).drop_null()
         levels[cells["row"].to_numpy(), cells["column"].to_numpy()] = scorer.lowest - 1
 
-    yield from _best_per_row(levels, query_ids, target_ids, length, scorer.lowest)
+    yield from pick(levels, query_ids, target_ids)
     if symmetric and not diagonal:
-        yield from _best_per_row(levels.T, target_ids, query_ids, length, scorer.lowest)
+        yield from pick(levels.T, target_ids, query_ids)
+
+
+def _cells_from(
+    levels: np.ndarray, row_ids: np.ndarray, column_ids: np.ndarray, lowest: int
+) -> Iterator[pa.RecordBatch]:
+    for strip in row_strips(*levels.shape):
+        rows, columns = np.nonzero(levels[strip] >= lowest)
+        found = [row_ids[strip][rows], column_ids[columns], levels[strip][rows, columns]]
+        yield pa.record_batch(found, schema=_MATCH)
 
 
 def _best_per_row(

@@ -6,12 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seealso.functions.numeric import round_score
+from seealso.operators.ranking import top_per_key
 from seealso.operators.skew import spread
 from seealso.sources.schemas import PAIR
 from seealso.sources.scratch import materialize
 
-_PRODUCTS = "map_zip_with(weights_x, weights_y, (term, x, y) -> x * y / (norm_x * norm_y))"
-
 
 def page_vectors(weights: DataFrame, pages: DataFrame | None = None) -> DataFrame:
     """One stored row per page: its sorted ``terms``, their weights in ``values``, and ``norm``.
@@ -35,9 +34,9 @@ def page_vectors(weights: DataFrame, pages: DataFrame | None = None) -> DataFram
 
 
 def cosine_similarity(pairs: DataFrame, vectors: DataFrame) -> DataFrame:
-    """Add the exact ``cosine`` to each pair whose two pages are among ``vectors``."""
-    cosine = f"aggregate(map_values({_PRODUCTS}), 0D, (total, p) -> total + coalesce(p, 0D))"
-    return _with_both_vectors(pairs, vectors).selectExpr(*pairs.columns, f"{cosine} AS cosine")
+    """Add the exact ``cosine`` to each distinct pair whose two pages are among ``vectors``."""
+    cosine = F.coalesce(F.sum("contribution"), F.lit(0.0)).alias("cosine")
+    return _shared_terms(pairs, vectors).groupBy(*pairs.columns).agg(cosine)
 
 
 def round_similarities(pairs: DataFrame) -> DataFrame:
@@ -52,30 +51,27 @@ def drop_identical_pairs(pairs: DataFrame) -> DataFrame:
 
 def leading_shared_terms(pairs: DataFrame, vectors: DataFrame, count: int) -> DataFrame:
     """The terms that add most to each pair's cosine, with ``rank`` and ``contribution``."""
-    shared = F.expr(f"map_entries(map_filter({_PRODUCTS}, (term, p) -> p IS NOT NULL))")
-    ranked = F.sort_array(
-        F.transform(
-            shared,
-            lambda entry: F.struct(
-                (-round_score(entry["value"], 9)).alias("order"),
-                entry["key"].alias("term"),
-                entry["value"].alias("contribution"),
-            ),
-        )
-    )
-    return (
-        _with_both_vectors(pairs, vectors)
-        .select(*PAIR, F.posexplode(F.slice(ranked, 1, count)).alias("place", "best"))
-        .selectExpr(*PAIR, "place + 1 AS rank", "best.term", "best.contribution")
-    )
+    order = [F.desc(round_score(F.col("contribution"), 9)), F.asc("term")]
+    shared = _shared_terms(pairs, vectors).dropna(subset=["term"])
+    return top_per_key(shared, PAIR, order, count).select(*PAIR, "rank", "term", "contribution")
 
 
-def _with_both_vectors(pairs: DataFrame, vectors: DataFrame) -> DataFrame:
-    def side(end: str) -> DataFrame:
-        return vectors.selectExpr(
+def _shared_terms(pairs: DataFrame, vectors: DataFrame) -> DataFrame:
+    """Each ``term`` that a pair shares, with its ``contribution``; nulls if it shares none."""
+    joined = spread(pairs, *PAIR)
+    for end in "yx":
+        side = vectors.selectExpr(
             f"page_id page_id_{end}",
-            f"map_from_arrays(terms, values) weights_{end}",
-            f"norm norm_{end}",
+            f"terms terms_{end}",
+            f"transform(terms, term -> xxhash64(term)) keys_{end}",
+            f"transform(values, weight -> weight / norm) weights_{end}",
         )
-
-    return spread(pairs, *PAIR).join(side("x"), "page_id_x").join(side("y"), "page_id_y")
+        joined = joined.join(side, f"page_id_{end}")
+    places = {f"at_{end}": F.expr(f"int(array_position(keys_{end}, key)) - 1") for end in "xy"}
+    return (
+        joined.withColumn("key", F.explode_outer(F.array_intersect("keys_x", "keys_y")))
+        .withColumns(places)
+        .selectExpr(
+            *pairs.columns, "terms_x[at_x] term", "weights_x[at_x] * weights_y[at_y] contribution"
+        )
+    )

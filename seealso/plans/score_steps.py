@@ -145,7 +145,7 @@ def normalize_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def cosine_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give today's TF-IDF cosine of every stored pair of whitelisted pages."""
     inputs = Inputs(spark, data_dir)
-    pairs = inputs.read("stored_recommendations").select(*PAIR).distinct()
+    pairs = catalog.drop_self_pairs(inputs.read("stored_recommendations")).select(*PAIR).distinct()
     corpus = whitelisted_corpus(inputs, DEFAULT_RULES)
     return vectors.cosine_similarity(pairs, tfidf_vectors(corpus))
 

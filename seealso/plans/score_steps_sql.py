@@ -76,7 +76,7 @@ ROUND_SIMILARITIES = f"""
 WITH {CORPUS}, listed AS (SELECT page_id FROM whitelist)
 SELECT DISTINCT page_id_x, page_id_y, coalesce(cosine, 0) cosine, coalesce(today.score, 0) score
 FROM stored_recommendations LEFT JOIN {cosines()} today USING (page_id_x, page_id_y)
-WHERE page_id_x IN (FROM listed) AND page_id_y IN (FROM listed)"""
+WHERE page_id_x IN (FROM listed) AND page_id_y IN (FROM listed) AND page_id_x <> page_id_y"""
 
 COSINE_SIMILARITY = f"SELECT * EXCLUDE (score) FROM ({ROUND_SIMILARITIES})"
 

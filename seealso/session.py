@@ -14,6 +14,8 @@ TUNING = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Recording the Python call site of every expression dominates planning in iterative jobs.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A job has hundreds of generated classes; evicted ones would be compiled again each pass.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }

@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pytest
 
-from seealso.operators import baskets, skew, tiles
+from seealso.operators import baskets, prefix_join, skew, tiles
 from seealso.session import build_session
 from seealso.sources import changelog
 from tests.sample_site import write_awkward_site
@@ -19,6 +19,8 @@ def spark():
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "6g",
+            # Tiny jobs are over before the JVM's optimizing compiler could pay for itself.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
             # Far from UTC and with summer time, to show that no result depends on the zone.
             "spark.sql.session.timeZone": "America/Los_Angeles",
         },
@@ -52,4 +54,5 @@ def tight_limits(monkeypatch):
     monkeypatch.setattr(baskets, "TILE_SIDE", 4)
     monkeypatch.setattr(tiles, "MAX_BLOCK_VALUES", 60)
     monkeypatch.setattr(tiles, "STRIP_CELLS", 20)
+    monkeypatch.setattr(prefix_join, "CROWDED_MEETINGS", 40)
     monkeypatch.setattr(changelog, "UPDATES_PER_REWRITE", 2)
