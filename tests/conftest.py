@@ -5,11 +5,9 @@ from pathlib import Path
 
 import pytest
 
-from seealso.operators import baskets, prefix_join, skew, tiles
 from seealso.session import build_session
-from seealso.sources import changelog
 from tests.sample_site import write_awkward_site
-from tests.support import write_inputs
+from tests.support import tighten_limits, write_inputs
 
 
 @pytest.fixture(scope="session")
@@ -19,8 +17,6 @@ def spark():
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "6g",
-            # Tiny jobs are over before the JVM's optimizing compiler could pay for itself.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
             # Far from UTC and with summer time, to show that no result depends on the zone.
             "spark.sql.session.timeZone": "America/Los_Angeles",
         },
@@ -48,11 +44,4 @@ def empty_site(tmp_path_factory) -> str:
 
 @pytest.fixture
 def tight_limits(monkeypatch):
-    """Make a handful of rows count as huge, so that small inputs take the paths for skew."""
-    monkeypatch.setattr(skew, "HOT_KEY_ROWS", 12)
-    monkeypatch.setattr(skew, "ROWS_PER_LANE", 3)
-    monkeypatch.setattr(baskets, "TILE_SIDE", 4)
-    monkeypatch.setattr(tiles, "MAX_BLOCK_VALUES", 60)
-    monkeypatch.setattr(tiles, "STRIP_CELLS", 20)
-    monkeypatch.setattr(prefix_join, "CROWDED_MEETINGS", 40)
-    monkeypatch.setattr(changelog, "UPDATES_PER_REWRITE", 2)
+    tighten_limits(monkeypatch)

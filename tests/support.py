@@ -3,16 +3,23 @@
 import importlib
 import importlib.util
 import math
+from contextlib import contextmanager
 from datetime import UTC, datetime
+from itertools import count
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame
 
 from seealso.jobs import Job
+from seealso.operators import baskets, prefix_join, skew, tiles
+from seealso.sources import changelog
 from seealso.sources.schemas import INPUT_TABLES
+from seealso.sources.tables import Table
 
 _ARROW_TYPES = {
     "bigint": pa.int64(),
@@ -45,6 +52,34 @@ def write_inputs(folder: Path, **tables) -> str:
     return str(folder)
 
 
+def tighten_limits(monkeypatch) -> None:
+    """Make a handful of rows count as huge, so that small inputs take the paths for skew."""
+    monkeypatch.setattr(skew, "HOT_KEY_ROWS", 12)
+    monkeypatch.setattr(skew, "ROWS_PER_LANE", 3)
+    monkeypatch.setattr(baskets, "TILE_SIDE", 4)
+    monkeypatch.setattr(tiles, "MAX_BLOCK_VALUES", 60)
+    monkeypatch.setattr(tiles, "STRIP_CELLS", 20)
+    monkeypatch.setattr(prefix_join, "CROWDED_MEETINGS", 40)
+    monkeypatch.setattr(changelog, "UPDATES_PER_REWRITE", 2)
+
+
+@contextmanager
+def stopped_before_writing(table_name: str, after_writes: int = 0):
+    """The block must fail at a write to that table, which leaves a half-written folder behind."""
+    write, seen = Table._write, count()
+
+    def failing_write(table, rows, kind, tag):
+        if table.folder.path.endswith(table_name) and next(seen) == after_writes:
+            write(table, rows, kind, tag)
+            Path(table.current_folders()[-1], "_SUCCESS").unlink()
+            raise InterruptedError("stopped by the test")
+        write(table, rows, kind, tag)
+
+    with mock.patch.object(Table, "_write", failing_write):
+        with pytest.raises(Exception, match="stopped by the test"):
+            yield
+
+
 def definition_of(job: Job) -> str | None:
     """The SQL that states a job's result, from the module beside the job's."""
     module = f"{job.__module__}_sql"
