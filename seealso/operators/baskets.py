@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seealso.functions.numeric import hash_bucket
-from seealso.operators.skew import HotSplit, spread
+from seealso.operators.skew import HotSplit, join_summary, spread
 
 TILE_SIDE = 128
 
@@ -40,7 +40,8 @@ def collect_baskets(groups: HotSplit, keys: Sequence[str], **items: str) -> Data
         sizes = members.groupBy(*keys).agg(*totals, F.min(F.struct(*columns)).alias("first_row"))
         arrays = {name: F.array_compact(F.array(column)) for name, column in items.items()}
         first_row = {"first_row": F.struct(*columns) == F.col("first_row")}
-        return members.join(sizes, list(keys)).withColumns(arrays | first_row).drop(*columns)
+        sized = join_summary(members, sizes, list(keys))
+        return sized.withColumns(arrays | first_row).drop(*columns)
 
     return groups.map(whole_groups, single_items).union()
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from seealso.functions.numeric import hash_bucket
 from seealso.operators.graph import follow_merges, merge_ends, name_groups
+from seealso.operators.skew import join_summary
 from seealso.sources.schemas import PAIR
 from seealso.sources.scratch import materialize
 
@@ -78,7 +79,7 @@ def _best_moves(nodes: DataFrame, links: DataFrame, penalty: float) -> DataFrame
     others = F.col("volume") - F.when(stays, F.col("degree")).otherwise(0)
     gain = F.col("weight") - penalty * F.col("degree") * others
     return (
-        pull.join(volumes, "option")
+        join_summary(pull, volumes, "option")
         .join(nodes, "node")
         .groupBy("node", "degree")
         .agg(F.max_by("option", F.struct(gain, stays, "option")).alias("community"))

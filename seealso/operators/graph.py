@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from seealso.operators.baskets import both_directions
 from seealso.operators.catalog import drop_self_pairs
 from seealso.operators.ranking import best_per_page
-from seealso.operators.skew import spread
+from seealso.operators.skew import HOT_KEY_ROWS, join_summary, spread
 from seealso.sources.schemas import PAIR
 from seealso.sources.scratch import materialize
 
@@ -45,8 +45,12 @@ def pagerank(
     ranks = nodes.selectExpr("*", "1D rank", "1D change")
     contraction = damping**RANK_STEPS_PER_PASS
     while True:
-        count, total, stuck, change = ranks.selectExpr(
-            "count(*)", "sum(rank)", "sum(if(out_links = 0, rank, 0))", "sum(change)"
+        count, total, stuck, change, most_links = ranks.selectExpr(
+            "count(*)",
+            "sum(rank)",
+            "sum(if(out_links = 0, rank, 0))",
+            "sum(change)",
+            "max(out_links)",
         ).first()
         if not count or 2 * change * contraction / (1 - contraction) <= tolerance * total:
             pagerank_column = (F.col("rank") / F.lit(total).cast("double")).alias("pagerank")
@@ -56,7 +60,10 @@ def pagerank(
         received = F.expr("sum(rank * share)") + returning
         latest = ranks
         for _ in range(RANK_STEPS_PER_PASS):
-            sent = shares.join(latest.hint("shuffle_hash"), "page_id")
+            if most_links > HOT_KEY_ROWS:
+                sent = join_summary(shares, latest, "page_id")
+            else:
+                sent = shares.join(latest.hint("shuffle_hash"), "page_id")
             latest = sent.groupBy("page_id_y").agg(received).toDF("page_id", "rank")
         compared = latest.join(ranks.withColumnRenamed("rank", "before"), "page_id")
         ranks = materialize(
@@ -77,7 +84,7 @@ def hop_depths(starts: DataFrame, edges: DataFrame) -> DataFrame:
         waves = [reached]
         for _ in range(HOPS_PER_PASS):
             depth += 1
-            touched = frontier.join(edges, node).selectExpr("graph", "page_id_y page_id")
+            touched = join_summary(edges, frontier, node).selectExpr("graph", "page_id_y page_id")
             frontier = touched.distinct().join(reached, node, "left_anti")
             waves.append(frontier.withColumn("depth", F.lit(depth)))
         merged = reduce(DataFrame.unionByName, waves).groupBy(*node)
@@ -126,7 +133,7 @@ def name_groups(members: DataFrame, id_column: str, size_column: str) -> DataFra
     groups = members.groupBy("node").agg(
         F.min("page_id").alias(id_column), F.count("*").alias(size_column)
     )
-    return members.join(groups, "node").select("page_id", id_column, size_column)
+    return join_summary(members, groups, "node").select("page_id", id_column, size_column)
 
 
 def walk_scores(edges: DataFrame, neighbours: int, steps: int) -> DataFrame:

@@ -41,7 +41,11 @@ class LogisticModel:
 
 
 def fit_logistic(
-    examples: DataFrame, features: Sequence[str], label: str, penalty: float
+    examples: DataFrame,
+    features: Sequence[str],
+    label: str,
+    penalty: float,
+    tolerance: float = 1e-5,
 ) -> LogisticModel:
     """Minimize the mean log loss plus ``penalty`` times the squared weights of unscaled features.
 
@@ -55,7 +59,7 @@ def fit_logistic(
         return LogisticModel(math.inf if highest else -math.inf, dict.fromkeys(features, 0.0))
 
     trainer = LogisticRegression(
-        weightCol="count", regParam=2 * penalty, standardization=False, tol=1e-12, maxIter=500
+        weightCol="count", regParam=2 * penalty, standardization=False, tol=tolerance, maxIter=500
     )
     fitted = trainer.fit(merged.withColumn("features", array_to_vector(F.array(*features))))
     return LogisticModel(fitted.intercept, dict(zip(features, map(float, fitted.coefficients))))

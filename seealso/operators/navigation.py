@@ -25,7 +25,7 @@ from seealso.functions.numeric import divide_or_zero, round_score
 from seealso.operators.baskets import both_directions, collect_baskets, count_pairs
 from seealso.operators.catalog import match_paths
 from seealso.operators.sessions import SESSION, label_sessions, split_readers
-from seealso.operators.skew import HotSplit, split_hot
+from seealso.operators.skew import HotSplit, join_summary, split_hot
 from seealso.settings import GAP_MINUTES, DateWindow
 from seealso.sources.schemas import PAIR
 from seealso.sources.scratch import materialize
@@ -48,10 +48,6 @@ class Visits:
     def keys(self) -> list[str]:
         return [*self.by, *self.session]
 
-    def where(self, condition: Column) -> Visits:
-        """The sessions that meet a condition on their key or their totals."""
-        return replace(self, baskets=self.baskets.where(condition))
-
 
 def page_readers(hits: DataFrame, pages: DataFrame) -> HotSplit:
     """Usable hits, split by reader, with their ``page_id``, which is null outside ``pages``."""
@@ -71,15 +67,12 @@ def visit_baskets(sessions: HotSplit, keys: Sequence[str], path: str = "page_pat
     return baskets.withColumn("views", F.size("paths")).drop("paths")
 
 
-def visits_from_hits(
-    hits: DataFrame, pages: DataFrame, gap_minutes: int = GAP_MINUTES, by: Sequence[str] = ()
-) -> Visits:
-    """Sessionize usable hits and store the result once for all counts that follow."""
-    baskets = visit_baskets(page_sessions(hits, pages, gap_minutes, by), [*by, *SESSION])
-    return Visits(materialize(baskets), by=by)
+def store_visits(sessions: HotSplit, by: Sequence[str] = ()) -> Visits:
+    """Reduce the result of ``page_sessions`` once for all counts that follow."""
+    return Visits(materialize(visit_baskets(sessions, [*by, *SESSION])), by=by)
 
 
-def visits_from_sessions(views: DataFrame) -> Visits:
+def visits_from_log(views: DataFrame) -> Visits:
     """The visits of a log that has ``session_id`` and ``page_id``; every page is eligible."""
     session = ["session_id"]
     sessions = split_hot(views.select(*session, "page_id").dropna(), session)
@@ -89,7 +82,7 @@ def visits_from_sessions(views: DataFrame) -> Visits:
 def drop_crawlers(visits: Visits, max_paths: int) -> Visits:
     """Remove all sessions of the readers who ever saw more than ``max_paths`` paths in one."""
     crawlers = visits.baskets.where(F.col("paths_total") > max_paths).select("user_id").distinct()
-    return replace(visits, baskets=visits.baskets.join(crawlers, "user_id", "left_anti"))
+    return replace(visits, baskets=join_summary(visits.baskets, crawlers, "user_id", "left_anti"))
 
 
 def segment_totals(visits: Visits) -> DataFrame:
@@ -170,14 +163,13 @@ def join_pair_stats(pairs: DataFrame, pages: DataFrame, by: Sequence[str] = ())
     )
 
 
-def navigation_score(baseline: Column | None = None) -> Column:
+def navigation_score(view_baseline: bool = False) -> Column:
     """Y's share of the traffic with X over its share without X, to four decimals.
 
-    ``baseline`` is Y's traffic without X, by default U(Y) - C. Takes the columns of
-    ``join_pair_stats``.
+    That is (C / U(X)) / (B / N(X)), where the baseline B is U(Y) - C, or D with
+    ``view_baseline``. Takes the columns of ``join_pair_stats``.
     """
-    if baseline is None:
-        baseline = F.col("with_y") - F.col("sessions_both")
+    baseline = F.expr("uniquepageviews_not_x" if view_baseline else "with_y - sessions_both")
     share_with = divide_or_zero("sessions_both", "with_x")
     return round_score(divide_or_zero(share_with, divide_or_zero(baseline, "without_x")), 4)
 
@@ -202,4 +194,4 @@ def normalize_scores(scores: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     source = ["page_id_x", *by]
     best = scores.groupBy(*source).agg(F.max("score").alias("best"))
     normalized = divide_or_zero("score", "best").alias("normalized_score")
-    return scores.join(best, source).select(*scores.columns, normalized)
+    return join_summary(scores, best, source).select(*scores.columns, normalized)

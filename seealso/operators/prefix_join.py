@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from seealso.operators.catalog import drop_self_pairs
 from seealso.operators.ranking import best_per_page, top_per_key
 from seealso.operators.similarity import cosines_from, top_k_similar
-from seealso.operators.skew import salted_join, spread
+from seealso.operators.skew import join_summary, salted_join, spread
 from seealso.operators.vectors import cosine_similarity, drop_identical_pairs, round_similarities
 from seealso.sources.schemas import PAIR
 from seealso.sources.scratch import materialize
@@ -95,7 +95,7 @@ def copy_links(vectors: DataFrame) -> DataFrame:
         .groupBy("term")
         .agg(F.min_by("page_id", F.xxhash64("page_id")).alias("anchor"))
     )
-    index = materialize(index.join(anchors, "term"))
+    index = materialize(join_summary(index, anchors, "term"))
     anchored = confirmed(index.select("anchor", "page_id").toDF(*PAIR))
     loose = index.where("page_id != anchor").join(
         anchored.toDF("anchor", "page_id"), ["anchor", "page_id"], "left_anti"
@@ -148,7 +148,7 @@ def _collapse_copies(vectors: DataFrame) -> _Originals:
     groups = pages.groupBy("digest").agg(
         F.min("page_id").alias("original"), F.count("*").alias("copies")
     )
-    copies = materialize(pages.join(groups, "digest").drop("digest"))
+    copies = materialize(join_summary(pages, groups, "digest").drop("digest"))
     kept = copies.where("page_id = original")
     return _Originals(vectors.join(kept, "page_id", "left_semi"), copies)
 
@@ -173,7 +173,8 @@ def _leads(reach: float) -> Column:
 def _crowded_pages(index: DataFrame, originals: _Originals, reach: float) -> DataFrame:
     """The pages whose meetings in the index would cost more than a product with all pages."""
     holders = index.groupBy("term").count()
-    meetings = index.where(_leads(reach)).join(holders, "term").groupBy("page_id").sum("count")
+    probes = join_summary(index.where(_leads(reach)), holders, "term")
+    meetings = probes.groupBy("page_id").sum("count")
     pages = originals.copies.where("page_id = original").agg(F.count("*")).scalar()
     limit = F.greatest(pages * MEETINGS_PER_PRODUCT, F.lit(CROWDED_MEETINGS))
     return materialize(meetings.where(F.col("sum(count)") > limit).select("page_id"))
@@ -226,7 +227,7 @@ def _probe_champions(
     evidence, reach = _split_threshold(threshold)
     index = _index(originals.vectors, reach)
     champions = top_per_key(index, ["term"], [F.desc("weight"), F.desc("page_id")], pages_per_term)
-    meetings = _as_end(index, "x").join(_as_end(champions, "y"), "term")
+    meetings = join_summary(_as_end(index, "x"), _as_end(champions, "y"), "term")
     candidates = (
         drop_self_pairs(meetings)
         .where(F.col("tail_x") * F.col("tail_y") >= reach)
@@ -242,6 +243,6 @@ def _probe_champions(
         .join(stand_ins.selectExpr("original", "page_id page_id_y"), "original")
     )
     lists = best_per_page(offers, length).selectExpr("page_id_x original", "page_id_y", "score")
-    return originals.copies.join(lists, "original").selectExpr(
+    return join_summary(originals.copies, lists, "original").selectExpr(
         "page_id page_id_x", "page_id_y", "score"
     )

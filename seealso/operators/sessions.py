@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from seealso.functions.time import more_than_minutes_apart, time_slot, utc_midnight
-from seealso.operators.skew import HotSplit, split_hot
+from seealso.operators.skew import HotSplit, join_summary, split_hot
 from seealso.settings import ALL_TIME, GAP_MINUTES, DateWindow
 
 SESSION = ["user_id", "session_start"]
@@ -71,7 +71,7 @@ def label_sessions(
         slotted = hits.withColumn("gap_slot", time_slot("ts", gap_minutes))
         spans = slotted.groupBy(*slot).agg(F.min("ts").alias("first"), F.max("ts").alias("last"))
         starts = spans.select(*slot, session_start("first", "last"))
-        return slotted.join(starts, slot).drop("gap_slot")
+        return join_summary(slotted, starts, slot).drop("gap_slot")
 
     return readers.map(by_hit, by_slot)
 
@@ -109,6 +109,6 @@ def segment_hits(sessions: HotSplit, path: str, with_page: bool) -> DataFrame:
 
     def by_join(hits: DataFrame) -> DataFrame:
         visits = hits.where(on_path).select(*SESSION).distinct()
-        return hits.distinct().join(visits, SESSION, "left_semi" if with_page else "left_anti")
+        return join_summary(hits.distinct(), visits, SESSION, "semi" if with_page else "anti")
 
     return sessions.map(by_window, by_join).union().select("hit_id", *SESSION, "ts", "page_path")

@@ -70,6 +70,17 @@ def split_hot(rows: DataFrame, keys: Sequence[str]) -> HotSplit:
     return HotSplit(rows.join(hot_keys, on, "left_anti"), rows.join(hot_keys, on, "left_semi"))
 
 
+def join_summary(
+    rows: DataFrame, summary: DataFrame, on: str | list[str], how: str = "inner"
+) -> DataFrame:
+    """Join rows to something computed per key, in a way that lets Spark split a hot key.
+
+    Adaptive execution splits a join only if both inputs come straight from a shuffle. A summary
+    is partitioned by the key already and would get none, so it is made to forget that.
+    """
+    return rows.join(summary.coalesce(parallelism(summary)), on, how)
+
+
 def salted_join(left: DataFrame, right: DataFrame, key: str, size: str, salt: str) -> DataFrame:
     """Inner join for keys that have many rows on both sides.
 

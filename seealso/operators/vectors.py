@@ -36,7 +36,7 @@ def page_vectors(weights: DataFrame, pages: DataFrame | None = None) -> DataFram
 def cosine_similarity(pairs: DataFrame, vectors: DataFrame) -> DataFrame:
     """Add the exact ``cosine`` to each distinct pair whose two pages are among ``vectors``."""
     cosine = F.coalesce(F.sum("contribution"), F.lit(0.0)).alias("cosine")
-    return _shared_terms(pairs, vectors).groupBy(*pairs.columns).agg(cosine)
+    return _shared_terms(pairs, vectors).groupBy("pair").agg(cosine).select("pair.*", "cosine")
 
 
 def round_similarities(pairs: DataFrame) -> DataFrame:
@@ -53,11 +53,15 @@ def leading_shared_terms(pairs: DataFrame, vectors: DataFrame, count: int) -> Da
     """The terms that add most to each pair's cosine, with ``rank`` and ``contribution``."""
     order = [F.desc(round_score(F.col("contribution"), 9)), F.asc("term")]
     shared = _shared_terms(pairs, vectors).dropna(subset=["term"])
-    return top_per_key(shared, PAIR, order, count).select(*PAIR, "rank", "term", "contribution")
+    best = top_per_key(shared, ["pair"], order, count)
+    return best.select("pair.*", "rank", "term", "contribution")
 
 
 def _shared_terms(pairs: DataFrame, vectors: DataFrame) -> DataFrame:
-    """Each ``term`` that a pair shares, with its ``contribution``; nulls if it shares none."""
+    """Each ``term`` that a ``pair`` shares, with its ``contribution``; nulls if it shares none.
+
+    The pair is one struct, so that grouping by it does not hold on to a hot page's partition.
+    """
     joined = spread(pairs, *PAIR)
     for end in "yx":
         side = vectors.selectExpr(
@@ -72,6 +76,8 @@ def _shared_terms(pairs: DataFrame, vectors: DataFrame) -> DataFrame:
         joined.withColumn("key", F.explode_outer(F.array_intersect("keys_x", "keys_y")))
         .withColumns(places)
         .selectExpr(
-            *pairs.columns, "terms_x[at_x] term", "weights_x[at_x] * weights_y[at_y] contribution"
+            f"struct({', '.join(pairs.columns)}) pair",
+            "terms_x[at_x] term",
+            "weights_x[at_x] * weights_y[at_y] contribution",
         )
     )

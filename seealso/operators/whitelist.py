@@ -164,9 +164,9 @@ def latest_texts(pages: DataFrame, wiki: Wiki) -> DataFrame:
     kept_texts = wiki.texts.select(F.col("old_id").alias("rev_text_id"))
     latest = (
         wiki.revisions.withColumnRenamed("rev_page", "page_id")
-        .join(pages, "page_id", "left_semi")
         .join(kept_texts, "rev_text_id", "left_semi")
         .groupBy("page_id")
         .agg(F.max_by("rev_text_id", F.struct("rev_timestamp", "rev_id")).alias("rev_text_id"))
+        .join(pages.select("page_id"), "page_id")
     )
     return join_revision_text(latest, wiki.texts)

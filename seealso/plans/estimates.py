@@ -12,9 +12,8 @@ from seealso.functions.time import utc_date
 from seealso.operators.catalog import article_hits, article_reads
 from seealso.operators.evaluation import score_quantiles
 from seealso.operators.itemsets import most_frequent_pairs, overlapping_audiences
-from seealso.operators.navigation import coview_counts
+from seealso.operators.navigation import coview_counts, page_sessions, store_visits
 from seealso.operators.sessions import SESSION, sessionize, unique_pageviews, usable_hits
-from seealso.plans.navigation import read_visits
 from seealso.plans.whitelist import whitelisted_pages
 from seealso.settings import ANALYSIS_WINDOW, DEFAULT_RULES, GAP_MINUTES, DateWindow, WhitelistRules
 from seealso.sources.inputs import Inputs
@@ -58,8 +57,10 @@ def sampled_coview_counts(
 ) -> DataFrame:
     """Estimate co-view counts from a repeatable sample of whole sessions."""
     inputs = Inputs(spark, data_dir)
-    visits = read_visits(inputs, whitelisted_pages(inputs, rules), window, gap_minutes)
-    counts = coview_counts(visits.where(hash_bucket(one_in, *SESSION) == 0))
+    hits = usable_hits(inputs.read("page_hits"), window)
+    sessions = page_sessions(hits, whitelisted_pages(inputs, rules), gap_minutes)
+    kept = sessions.map(lambda rows: rows.where(hash_bucket(one_in, *SESSION) == 0))
+    counts = coview_counts(store_visits(kept))
     return counts.select(*PAIR, (F.col("uniquepageviews_x") * one_in).alias("estimated_sessions"))
 
 

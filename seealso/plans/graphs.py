@@ -11,6 +11,7 @@ from seealso.operators.graph import connected_components, hop_depths, pagerank,
 from seealso.operators.hybrid import of_algorithm
 from seealso.operators.navigation import coview_counts, coview_edges, segment_totals
 from seealso.operators.ranking import best_per_page
+from seealso.operators.skew import join_summary
 from seealso.operators.whitelist import filter_namespace
 from seealso.plans.navigation import read_visits
 from seealso.plans.whitelist import whitelisted_pages
@@ -120,7 +121,7 @@ def coview_communities(
         .groupBy("community_id")
         .agg(F.max_by("page_title", F.struct("sessions", "page_id")).alias("portal_title"))
     )
-    return members.join(portals, "community_id").select(*members.columns, "portal_title")
+    return join_summary(members, portals, "community_id").select(*members.columns, "portal_title")
 
 
 def random_walk_recommendations(

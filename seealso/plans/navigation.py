@@ -28,10 +28,11 @@ from seealso.operators.navigation import (
     normalize_scores,
     of_window,
     page_counts,
+    page_sessions,
     score_navigation,
     score_visits,
-    visits_from_hits,
-    visits_from_sessions,
+    store_visits,
+    visits_from_log,
     window_stats,
 )
 from seealso.operators.ranking import best_per_page
@@ -105,18 +106,24 @@ def recommend_by_navigation(
     reuse_whitelist: bool = False,
     window: DateWindow = ANALYSIS_WINDOW,
     gap_minutes: int = GAP_MINUTES,
+    view_baseline: bool = False,
+    normalize: bool = False,
 ) -> DataFrame:
     """Score how much more each page is read with another than without it, from raw hits.
 
     Stores the whitelist, both count tables and the scores. If any of the scores is stored
-    already, ``DuplicateKeyError`` is raised and none is written.
+    already, ``DuplicateKeyError`` is raised and none is written. ``view_baseline`` selects the
+    other score of ``recommend_by_view_baseline``; ``normalize`` scales each list by its best.
     """
     inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
     whitelist = write_whitelist(inputs, outputs, rules, reuse_whitelist)
     pages, pairs = window_stats(read_visits(inputs, whitelist, window, gap_minutes), window)
     _store_counts(outputs.page_stats, pages, window)
     _store_counts(outputs.pair_stats, pairs, window)
-    outputs.recommendations.add_scores_or_refuse(score_window(outputs, window))
+    scores = score_window(outputs, window, view_baseline)
+    if normalize:
+        scores = normalize_scores(scores).withColumn("score", F.col("normalized_score"))
+    outputs.recommendations.add_scores_or_refuse(scores)
     return outputs.recommendations.scores(NAVIGATION)
 
 
@@ -138,7 +145,7 @@ def recommend_by_view_baseline(
     pages = page_counts(visits)
     return join_pair_stats(complement_coview_counts(coview_counts(visits), pages), pages).select(
         *PAIR,
-        navigation_score(baseline=F.col("uniquepageviews_not_x")).alias("views_score"),
+        navigation_score(view_baseline=True).alias("views_score"),
         navigation_score().alias("segment_score"),
     )
 
@@ -154,7 +161,7 @@ def recommend_from_given_sessions(
     """Score a log that already has session ids, by default the parts bought in one order."""
     log = spark.read.parquet(Inputs(spark, data_dir).path(table))
     views = log.select(session_column, item_column).toDF("session_id", "page_id")
-    return score_visits(visits_from_sessions(views), places=4)
+    return score_visits(visits_from_log(views), places=4)
 
 
 def recommend_without_crawlers(
@@ -257,15 +264,16 @@ def backfill_monthly_navigation(
     scores = outputs.table("monthly_scores", _MONTHLY_SCORES, partition_by=PERIOD)
     runs = outputs.keyed("monthly_runs", ["start_date"], "start_date date, run_id string")
     month = F.trunc(utc_date("ts"), "month")
-    finished = runs.read().where(~F.col("start_date").isin([day.replace(day=1) for day in redo]))
     months = usable_hits(inputs.read("page_hits")).select(month.alias("start_date")).distinct()
-    pending = sorted(row[0] for row in months.join(finished, "start_date", "left_anti").collect())
+    unfinished = [row[0] for row in months.join(runs.read(), "start_date", "left_anti").collect()]
+    pending = sorted({day.replace(day=1) for day in (*unfinished, *redo)})
 
     whitelist = whitelisted_pages(inputs, rules)
     for starts in batched(pending, months_per_pass):
         hits = usable_hits(inputs.read("page_hits"), DateWindow.months(starts[0], starts[-1]))
         hits = hits.withColumn("start_date", month).where(F.col("start_date").isin(*starts))
-        visits = visits_from_hits(hits, whitelist, gap_minutes, by=["start_date"])
+        by = ["start_date"]
+        visits = store_visits(page_sessions(hits, whitelist, gap_minutes, by), by)
         run = {"run_id": F.lit(uuid.uuid4().hex), "end_date": F.last_day("start_date")}
         scores.append(score_visits(visits).withColumns(run))
         runs.merge(spark.tvf.explode(F.lit(list(starts))).toDF("start_date").withColumns(run))
@@ -278,13 +286,15 @@ def read_visits(
     inputs: Inputs, whitelist: DataFrame, window: DateWindow, gap_minutes: int
 ) -> Visits:
     """The sessions of a window in the hit log, with the whitelisted pages that they viewed."""
-    return visits_from_hits(usable_hits(inputs.read("page_hits"), window), whitelist, gap_minutes)
+    hits = usable_hits(inputs.read("page_hits"), window)
+    return store_visits(page_sessions(hits, whitelist, gap_minutes))
 
 
-def score_window(outputs: Outputs, window: DateWindow) -> DataFrame:
+def score_window(outputs: Outputs, window: DateWindow, view_baseline: bool = False) -> DataFrame:
     """Labelled navigation scores from the counts that the output folder holds for a window."""
     pairs, pages = (of_window(t.read(), window) for t in (outputs.pair_stats, outputs.page_stats))
-    return labelled(score_navigation(pairs, pages), NAVIGATION)
+    scores = join_pair_stats(pairs, pages).withColumn("score", navigation_score(view_baseline))
+    return labelled(scores, NAVIGATION)
 
 
 def stored_count_scores(inputs: Inputs) -> DataFrame:

@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from seealso.operators.skew import join_summary
 from seealso.operators.whitelist import (
     compare_whitelists,
     explain_whitelist,
@@ -123,7 +124,8 @@ def _count_orphans(snapshot: Inputs) -> DataFrame:
         keys = snapshot.read(name).groupBy(*references).count()
         for column, (target, target_column) in references.items():
             known = snapshot.read(target).selectExpr(f"{target_column} {column}").distinct()
-            keys = keys.join(known.withColumn(f"{column}_known", F.lit(True)), column, "left")
+            known = known.withColumn(f"{column}_known", F.lit(True))
+            keys = join_summary(keys, known, column, "left")
         broken = " OR ".join(f"{column}_known IS NULL" for column in references)
         summaries.append(
             keys.selectExpr(

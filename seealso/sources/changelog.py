@@ -18,6 +18,10 @@ UPDATES_PER_REWRITE = 16
 
 
 class _ChangeLog(Table, ABC):
+    def has(self, tag: str) -> bool:
+        """Whether an update has been applied, even if it was since folded into a full write."""
+        return any(commit["tag"] == tag for commit in self._history())
+
     def read(self, as_of: str | None = None) -> DataFrame:
         return self._fold(self._scan(self._commits(as_of)))
 

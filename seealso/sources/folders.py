@@ -23,11 +23,11 @@ class Folder:
     def holds(self, relative_path: str) -> bool:
         return self._fs.exists(self._make_path(f"{self.path}/{relative_path}"))
 
-    def names(self) -> list[str]:
-        """The sorted names of the folder's entries; none if it is missing."""
-        if not self.exists():
-            return []
-        return sorted(entry.getPath().getName() for entry in self._fs.listStatus(self._handle))
+    def names(self, holding: str | None = None) -> list[str]:
+        """The sorted names of the folder's entries, or of the subfolders ``holding`` a file."""
+        pattern, level = (f"*/{holding}", -2) if holding else ("*", -1)
+        found = self._fs.globStatus(self._make_path(f"{self.path}/{pattern}"))
+        return sorted(entry.getPath().toString().split("/")[level] for entry in found or ())
 
 
 class TemporaryFolder(Folder):

@@ -60,7 +60,8 @@ class Inputs:
 
 def check_schema(name: str, found: StructType) -> None:
     """Raise ``SchemaError`` unless ``found`` has every declared column; others may be there too."""
-    types = {field.name.lower(): field.dataType.simpleString() for field in found}
+    # Times without a zone are read as UTC.
+    types = {f.name.lower(): f.dataType.simpleString().removesuffix("_ntz") for f in found}
     problems = [
         f"{field.name} should be {field.dataType.simpleString()}"
         f" but is {types.get(field.name, 'missing')}"

@@ -59,6 +59,10 @@ class Table:
         """The rows as they are now, or as they were just after the write tagged ``as_of``."""
         return self._scan(self._commits(as_of)).drop("commit")
 
+    def last_written(self) -> DataFrame:
+        """The rows of the latest finished write."""
+        return self._scan(self._commits()[:1]).drop("commit")
+
     def read_or(self, fallback: DataFrame) -> DataFrame:
         """The rows, or ``fallback`` if no run has created the table yet."""
         return self.read() if self.exists() else fallback
@@ -89,12 +93,16 @@ class Table:
         names = filter(_COMMIT.fullmatch, self.folder.names())
         return sorted({f"{self.folder.path}/{name}" for name in names} - {*self.current_folders()})
 
+    def _history(self) -> list[re.Match[str]]:
+        """All finished writes, newest first."""
+        names = reversed(self.folder.names(holding="_SUCCESS"))
+        return list(filter(None, map(_COMMIT.fullmatch, names)))
+
     def _commits(self, as_of: str | None = None) -> list[re.Match[str]]:
         """The finished writes that make up the table, newest first."""
         found = []
-        for commit in map(_COMMIT.fullmatch, reversed(self.folder.names())):
-            reached = commit and (found or as_of is None or commit["tag"] == as_of)
-            if reached and self.folder.holds(f"{commit.string}/_SUCCESS"):
+        for commit in self._history():
+            if found or as_of is None or commit["tag"] == as_of:
                 found.append(commit)
                 if commit["kind"] == "full":
                     break

@@ -21,6 +21,8 @@ ARRIVAL_ORDER = {
     "wiki_revision": ("rev_id",),
     "saved_reports": ("fetched_at", "report_id"),
 }
+# By default Spark ignores a file that is a week older than the newest one.
+_NEVER_TOO_OLD = "36500d"
 
 
 @dataclass(frozen=True)
@@ -65,6 +67,7 @@ def follow(
     writer = (
         spark.readStream.schema(schema)
         .option("maxFilesPerTrigger", files_per_batch)
+        .option("maxFileAge", _NEVER_TOO_OLD)
         .parquet(folder)
         .writeStream.foreachBatch(handle)
         .option("checkpointLocation", outputs.path(f"checkpoints/{stream_name}"))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from seealso.functions.time import MICROS_PER_MINUTE, time_slot
 from seealso.operators.sessions import SESSION, sessionize
+from seealso.operators.skew import join_summary
 from seealso.sources.outputs import Outputs
 from seealso.sources.scratch import materialize
 from seealso.streaming.feed import within_range
@@ -61,9 +62,8 @@ class SessionLog:
         around = F.explode(F.array(slot - width, slot, slot + width)).alias("slot")
         slots = hits.select("user_id", around)
         logged = self.table.read()
-        near = within_range(logged, slots, "slot").join(
-            slots.distinct(), ["user_id", "slot"], "left_semi"
-        )
+        recent = within_range(logged, slots, "slot")
+        near = join_summary(recent, slots.distinct(), ["user_id", "slot"], "left_semi")
         sessions = materialize(near.select(*SESSION, "start_slot").distinct())
         members = within_range(logged, sessions, "start_slot").join(sessions, SESSION, "left_semi")
         return members.select(*_HIT, F.col("session_start").alias("previous_start"))
