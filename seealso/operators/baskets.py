@@ -15,7 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seealso.functions.numeric import hash_bucket
-from seealso.operators.skew import HotSplit, join_summary, spread
+from seealso.operators.skew import HotSplit, split_hot, spread
+from seealso.sources.scratch import materialize
 
 TILE_SIDE = 128
 
@@ -40,36 +41,43 @@ def collect_baskets(groups: HotSplit, keys: Sequence[str], **items: str) -> Data
         sizes = members.groupBy(*keys).agg(*totals, F.min(F.struct(*columns)).alias("first_row"))
         arrays = {name: F.array_compact(F.array(column)) for name, column in items.items()}
         first_row = {"first_row": F.struct(*columns) == F.col("first_row")}
-        sized = join_summary(members, sizes, list(keys))
+        sized = members.join(materialize(sizes), list(keys))
         return sized.withColumns(arrays | first_row).drop(*columns)
 
     return groups.map(whole_groups, single_items).union()
 
 
-def pair_occurrences(baskets: DataFrame, keys: Sequence[str], items: str) -> DataFrame:
-    """Each group's keys with ``item_a < item_b``, lazily, for a count or a filter to consume."""
+def group_into_baskets(rows: DataFrame, keys: Sequence[str], item: str) -> DataFrame:
+    """``collect_baskets`` for plain rows, whose ``item`` column becomes ``items``."""
+    return collect_baskets(split_groups(rows.select(*keys, item), keys), keys, items=item)
+
+
+def split_groups(rows: DataFrame, keys: Sequence[str]) -> HotSplit:
+    """Set the hot groups apart, and deal the others out over all cores."""
+    groups = split_hot(rows, keys)
+    return HotSplit(spread(groups.ordinary, *keys), groups.hot)
+
+
+def pair_occurrences(
+    baskets: DataFrame, keys: Sequence[str], items: str, by: Sequence[str]
+) -> DataFrame:
+    """Pairs ``item_a < item_b`` with the ``by`` columns, lazily, for a sum or a filter to consume.
+
+    A row stands for as many ``groups`` as had the very same tile, as repeated crawls do.
+    """
     baskets = baskets.where(F.col(f"{items}_total") > 1)
     short = _is_short(items)
-    in_place = (
-        baskets.where(short)
-        .select(*keys, F.explode(items).alias("item_a"), items)
-        .select(*keys, "item_a", F.explode(items).alias("item_b"))
-        .where("item_a < item_b")
-    )
+    in_place = _pair_arrays(baskets.where(short), by, items, items).where("a < b")
 
     dealt = _deal(baskets.where(~short), keys, items, partners=items)
-    dealt = dealt.withColumns(
-        {"low": F.least("block", "partner"), "high": F.greatest("block", "partner")}
-    )
+    dealt = dealt.selectExpr("*", "least(block, partner) low", "greatest(block, partner) high")
     sides = dealt.selectExpr(
         *keys, "low", "high", "if(block = low, item, NULL) a", "if(block = high, item, NULL) b"
     )
-    tiled = (
-        _pair_within_tiles(sides, [*keys, "low", "high"])
-        .where("low < high OR a < b")
-        .selectExpr(*keys, "least(a, b) item_a", "greatest(a, b) item_b")
-    )
-    return in_place.unionByName(tiled)
+    tiles = _gather_tiles(sides, [*keys, "low", "high"]).withColumn("diagonal", F.expr("a = b"))
+    tiled = _pair_distinct_tiles(tiles, [*by, "diagonal"]).where("a < b OR NOT diagonal")
+    pairs = in_place.unionByName(tiled.drop("diagonal"))
+    return pairs.selectExpr(*by, "least(a, b) item_a", "greatest(a, b) item_b", "groups")
 
 
 def count_pairs(
@@ -79,19 +87,15 @@ def count_pairs(
 
     ``by`` names those of the keys for which separate counts are wanted.
     """
-    pairs = pair_occurrences(baskets, keys, items)
-    return pairs.groupBy(*by, "item_a", "item_b").agg(F.count("*").alias("together"))
+    pairs = pair_occurrences(baskets, keys, items, by)
+    return pairs.groupBy(*by, "item_a", "item_b").agg(F.sum("groups").alias("together"))
 
 
 def count_mixed_pairs(baskets: DataFrame, keys: Sequence[str], left: str, right: str) -> DataFrame:
     """Like ``count_pairs``, with ``item_a`` from one array and ``item_b`` from another."""
     baskets = baskets.where(f"{left}_total > 0 AND {right}_total > 0")
     short = _is_short(left) & _is_short(right)
-    in_place = (
-        baskets.where(short)
-        .select(F.explode(left).alias("a"), right)
-        .select("a", F.explode(right).alias("b"))
-    )
+    in_place = _pair_arrays(baskets.where(short), [], left, right)
 
     lefts = _deal(baskets.where(~short), keys, left, partners=right)
     rights = _deal(baskets.where(~short), keys, right, partners=left)
@@ -99,9 +103,9 @@ def count_mixed_pairs(baskets: DataFrame, keys: Sequence[str], left: str, right:
         rights.selectExpr(*keys, "partner block_a", "block block_b", "item b"),
         allowMissingColumns=True,
     )
-    tiled = _pair_within_tiles(sides, [*keys, "block_a", "block_b"]).select("a", "b")
-    pairs = in_place.unionByName(tiled).toDF("item_a", "item_b")
-    return pairs.groupBy("item_a", "item_b").agg(F.count("*").alias("together"))
+    tiled = _pair_distinct_tiles(_gather_tiles(sides, [*keys, "block_a", "block_b"]), [])
+    counts = in_place.unionByName(tiled).groupBy("a", "b").sum("groups")
+    return counts.toDF("item_a", "item_b", "together")
 
 
 def both_directions(pairs: DataFrame, ends: Sequence[str], names: Sequence[str]) -> DataFrame:
@@ -131,11 +135,18 @@ def _deal(baskets: DataFrame, keys: Sequence[str], items: str, partners: str) ->
     )
 
 
-def _pair_within_tiles(sides: DataFrame, tile: Sequence[str]) -> DataFrame:
-    return (
-        spread(sides, *tile)
-        .groupBy(*tile)
-        .agg(F.collect_list("a").alias("a"), F.collect_list("b").alias("b"))
-        .withColumn("a", F.explode("a"))
-        .withColumn("b", F.explode("b"))
-    )
+def _gather_tiles(sides: DataFrame, tile: Sequence[str]) -> DataFrame:
+    """One row per tile, with the sorted arrays ``a`` and ``b``."""
+    return sides.groupBy(*tile).agg(*(F.sort_array(F.collect_list(s)).alias(s) for s in "ab"))
+
+
+def _pair_distinct_tiles(tiles: DataFrame, by: Sequence[str]) -> DataFrame:
+    distinct = spread(tiles.groupBy(*by, "a", "b").count(), *by, "a", "b")
+    return _pair_arrays(distinct, by, "a", "b", groups="count")
+
+
+def _pair_arrays(
+    rows: DataFrame, by: Sequence[str], left: str, right: str, groups: str = "1L"
+) -> DataFrame:
+    lefts = rows.selectExpr(*by, f"{groups} groups", f"explode({left}) a", f"{right} others")
+    return lefts.selectExpr(*by, "groups", "a", "explode(others) b")

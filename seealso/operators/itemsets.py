@@ -7,11 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from seealso.operators.baskets import collect_baskets, count_pairs, pair_occurrences
+from seealso.operators.baskets import count_pairs, group_into_baskets, pair_occurrences
 from seealso.operators.navigation import Visits, segment_totals
 from seealso.operators.ranking import top_per_key
 from seealso.operators.sessions import SESSION
-from seealso.operators.skew import split_hot
 from seealso.sources.schemas import PAIR
 from seealso.sources.scratch import materialize
 
@@ -32,7 +31,7 @@ def association_rules(visits: Visits, min_support: int) -> DataFrame:
     enough = F.col("together") >= min_support
     views = visits.baskets.where("pages_total > 1").withColumn("page_id", F.explode("pages"))
     views = views.join(popular, "page_id", "left_semi")
-    baskets = materialize(_baskets(views, visits.keys, "page_id"))
+    baskets = materialize(group_into_baskets(views, visits.keys, "page_id"))
 
     frequent = count_pairs(baskets, visits.keys, "items").where(enough)
     for end in "ab":
@@ -41,7 +40,7 @@ def association_rules(visits: Visits, min_support: int) -> DataFrame:
     frequent = materialize(frequent)
 
     partners = (
-        pair_occurrences(baskets.where("items_total > 2"), visits.keys, "items")
+        pair_occurrences(baskets.where("items_total > 2"), visits.keys, "items", by=visits.keys)
         .join(frequent, ["item_a", "item_b"])
         .selectExpr(
             *visits.keys,
@@ -50,7 +49,7 @@ def association_rules(visits: Visits, min_support: int) -> DataFrame:
         )
     )
     stem = [*visits.keys, "rarest"]
-    stems = _baskets(materialize(partners), stem, "partner")
+    stems = group_into_baskets(materialize(partners), stem, "partner")
     triples = count_pairs(stems, stem, "items", by=["rarest"]).where(enough)
 
     rules = (
@@ -86,8 +85,8 @@ def most_frequent_pairs(views: DataFrame, count: int, slack: float) -> DataFrame
     paths = materialize(views.groupBy("page_path").agg(F.count("*").alias("sessions")))
 
     def best_among(chosen: DataFrame) -> DataFrame:
-        baskets = _baskets(views.join(chosen, "page_path", "left_semi"), SESSION, "page_path")
-        pairs = count_pairs(baskets, SESSION, "items")
+        kept = views.join(chosen, "page_path", "left_semi")
+        pairs = count_pairs(group_into_baskets(kept, SESSION, "page_path"), SESSION, "items")
         return pairs.orderBy(F.desc("together"), "item_a", "item_b").limit(count)
 
     first_guess = best_among(paths.orderBy(F.desc("sessions"), "page_path").limit(count + 1))
@@ -111,7 +110,7 @@ def overlapping_audiences(reads: DataFrame, threshold: float, min_readers: int)
 
     searched, skipped = _skip_busy_readers(reads, sizes, threshold, min_readers)
     sketches = top_per_key(searched, ["page_id"], [F.xxhash64("user_id")], SAMPLED_READERS)
-    baskets = _baskets(materialize(sketches.drop("rank")), ["user_id"], "page_id")
+    baskets = group_into_baskets(materialize(sketches.drop("rank")), ["user_id"], "page_id")
     candidates = count_pairs(baskets, ["user_id"], "items")
     pages = sizes.join(skipped, "page_id", "left").fillna(0)
     for end in "ab":
@@ -127,10 +126,6 @@ def overlapping_audiences(reads: DataFrame, threshold: float, min_readers: int)
     return overlaps.where(F.col("overlap") >= threshold)
 
 
-def _baskets(rows: DataFrame, keys: Sequence[str], item: str) -> DataFrame:
-    return collect_baskets(split_hot(rows.select(*keys, item), keys), keys, items=item)
-
-
 def _skip_busy_readers(
     reads: DataFrame, sizes: DataFrame, threshold: float, min_readers: int
 ) -> tuple[DataFrame, DataFrame]:

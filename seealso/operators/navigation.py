@@ -22,10 +22,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seealso.functions.numeric import divide_or_zero, round_score
-from seealso.operators.baskets import both_directions, collect_baskets, count_pairs
+from seealso.operators.baskets import both_directions, collect_baskets, count_pairs, split_groups
 from seealso.operators.catalog import match_paths
 from seealso.operators.sessions import SESSION, label_sessions, split_readers
-from seealso.operators.skew import HotSplit, join_summary, split_hot
+from seealso.operators.skew import HotSplit, join_summary
 from seealso.settings import GAP_MINUTES, DateWindow
 from seealso.sources.schemas import PAIR
 from seealso.sources.scratch import materialize
@@ -75,7 +75,7 @@ def store_visits(sessions: HotSplit, by: Sequence[str] = ()) -> Visits:
 def visits_from_log(views: DataFrame) -> Visits:
     """The visits of a log that has ``session_id`` and ``page_id``; every page is eligible."""
     session = ["session_id"]
-    sessions = split_hot(views.select(*session, "page_id").dropna(), session)
+    sessions = split_groups(views.select(*session, "page_id").dropna(), session)
     return Visits(materialize(visit_baskets(sessions, session, path="page_id")), session)
 
 

@@ -8,7 +8,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from seealso.operators.skew import join_summary, parallelism
+from seealso.operators.skew import parallelism
 from seealso.sources.scratch import materialize
 
 # ``monotonically_increasing_id`` counts the rows of a partition in this many low bits.
@@ -62,7 +62,7 @@ def rank_all(rows: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> D
     numbered = number_rows(rows, [*keys, *order], "position")
     heads = numbered.groupBy(*keys).agg(F.min("position").alias("head"))
     rank = (F.col("position") - F.col("head") + 1).cast("int")
-    return join_summary(numbered, heads, list(keys)).select(*rows.columns, rank.alias("rank"))
+    return numbered.join(materialize(heads), list(keys)).select(*rows.columns, rank.alias("rank"))
 
 
 def with_unique_ids(rows: DataFrame, name: str, above: int) -> DataFrame:

@@ -13,8 +13,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from seealso.functions.time import more_than_minutes_apart, time_slot, utc_midnight
-from seealso.operators.skew import HotSplit, join_summary, split_hot
+from seealso.operators.skew import HotSplit, split_hot, spread
 from seealso.settings import ALL_TIME, GAP_MINUTES, DateWindow
+from seealso.sources.scratch import materialize
 
 SESSION = ["user_id", "session_start"]
 
@@ -64,14 +65,14 @@ def label_sessions(
         return F.max(opening).over(in_order).alias("session_start")
 
     def by_hit(hits: DataFrame) -> DataFrame:
-        return hits.select("*", session_start("ts", "ts"))
+        return spread(hits, *reader).select("*", session_start("ts", "ts"))
 
     def by_slot(hits: DataFrame) -> DataFrame:
         slot = [*reader, "gap_slot"]
         slotted = hits.withColumn("gap_slot", time_slot("ts", gap_minutes))
         spans = slotted.groupBy(*slot).agg(F.min("ts").alias("first"), F.max("ts").alias("last"))
         starts = spans.select(*slot, session_start("first", "last"))
-        return join_summary(slotted, starts, slot).drop("gap_slot")
+        return slotted.join(materialize(starts), slot).drop("gap_slot")
 
     return readers.map(by_hit, by_slot)
 
@@ -108,7 +109,7 @@ def segment_hits(sessions: HotSplit, path: str, with_page: bool) -> DataFrame:
         return flagged.where(F.col("visited") == with_page).drop("visited").distinct()
 
     def by_join(hits: DataFrame) -> DataFrame:
-        visits = hits.where(on_path).select(*SESSION).distinct()
-        return join_summary(hits.distinct(), visits, SESSION, "semi" if with_page else "anti")
+        visits = materialize(hits.where(on_path).select(*SESSION).distinct())
+        return hits.distinct().join(visits, SESSION, "left_semi" if with_page else "left_anti")
 
     return sessions.map(by_window, by_join).union().select("hit_id", *SESSION, "ts", "page_path")

@@ -32,12 +32,20 @@ def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
     return rows.repartition(parallelism(rows), *keys)
 
 
+def use_all_cores(scan: DataFrame) -> DataFrame:
+    """Deal out a scan of a few small files; a large one is left as it is."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
+
+
 @dataclass(frozen=True)
 class HotSplit:
     """Rows divided by the size of their key.
 
     Keys in ``ordinary`` are known to be small, so one shuffle and a window or an array per key
-    will do. Keys in ``hot``, if there are any, need steps that spread each key over many tasks.
+    will do. Keys in ``hot``, if there are any, need steps that spread each key over many tasks:
+    they aggregate with partial sums, store that summary and join it back. A small stored summary
+    is broadcast, so the rows stay where they are; with a large one, Spark splits the join.
     """
 
     ordinary: DataFrame

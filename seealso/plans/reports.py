@@ -19,6 +19,7 @@ from seealso.operators.reports import (
     reported_counts,
     unusable_reports,
 )
+from seealso.operators.skew import use_all_cores
 from seealso.plans.navigation import score_window
 from seealso.plans.whitelist import whitelisted_pages, write_whitelist
 from seealso.settings import ANALYSIS_WINDOW, DEFAULT_RULES, NAVIGATION, DateWindow, WhitelistRules
@@ -110,8 +111,8 @@ def report_retry_list(
     """List the requests that still lack a usable response, so a stopped download can resume."""
     inputs = Inputs(spark, data_dir)
     reports = of_window(inputs.read("saved_reports"), window)
-    parsed = materialize(parse_reports(reports, inputs.read("wiki_page")).drop("rows"))
-    return missing_reports(parsed, whitelisted_pages(inputs, rules))
+    parsed = parse_reports(use_all_cores(reports), inputs.read("wiki_page"))
+    return missing_reports(materialize(parsed.drop("rows")), whitelisted_pages(inputs, rules))
 
 
 def audit_stored_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -127,7 +128,7 @@ def _screen_reports(inputs: Inputs, outputs: Outputs, kind: str | None = None) -
     reports = inputs.read("saved_reports")
     if kind:
         reports = reports.where(F.col("report_kind") == kind)
-    parsed = materialize(parse_reports(reports, inputs.read("wiki_page")))
+    parsed = materialize(parse_reports(use_all_cores(reports), inputs.read("wiki_page")))
     quarantine = outputs.report_quarantine
     quarantine.append(quarantine.unseen(unusable_reports(parsed)))
     return parsed

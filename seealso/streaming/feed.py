@@ -9,6 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from seealso.operators.skew import use_all_cores
 from seealso.sources.folders import Folder
 from seealso.sources.inputs import Inputs
 from seealso.sources.outputs import Outputs
@@ -55,13 +56,12 @@ def follow(
     folder = _feed_folder(inputs, table, outputs, pace.batches)
     backlog = len(spark.read.schema(schema).parquet(folder).inputFiles())
     files_per_batch = pace.files_per_batch or max(1, math.ceil(backlog / pace.batches))
-    cores = spark.sparkContext.defaultParallelism
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         with scratch_scope(spark):
             # The copy belongs to the job's own session, with all of its optimizer settings.
             copy = scratch_path(spark)
-            (batch.repartition(cores) if files_per_batch < cores else batch).write.parquet(copy)
+            use_all_cores(batch).write.parquet(copy)
             absorb(spark.read.schema(schema).parquet(copy), f"{stream_name}-{batch_id}")
 
     writer = (
