@@ -27,7 +27,8 @@ FROM (FROM stored_recommendations WHERE algorithm = 'user-navigation-based') AS
 FULL JOIN scores USING (page_id_x, page_id_y)"""
 
 PRUNE_STALE_RECOMMENDATIONS = f"""
-WITH {WHITELIST}, listed AS (SELECT page_id FROM whitelist), known AS (SELECT page_id FROM wiki_page)
+WITH {WHITELIST},
+listed AS (SELECT page_id FROM whitelist), known AS (SELECT page_id FROM wiki_page)
 SELECT rec_id, page_id_x, page_id_y, algorithm,
     if(page_id_x IN (FROM known) AND page_id_y IN (FROM known), 'not_whitelisted', 'deleted_page')
         AS reason

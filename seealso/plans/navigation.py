@@ -49,7 +49,7 @@ from seealso.settings import (
 )
 from seealso.sources.inputs import Inputs
 from seealso.sources.outputs import Outputs
-from seealso.sources.schemas import COUNTS, PAIR, PAIR_STATS_KEY, PERIOD
+from seealso.sources.schemas import COUNTS, PAGE_HITS, PAIR, PAIR_STATS_KEY, PERIOD
 from seealso.sources.tables import Table
 from seealso.streaming.live_coviews import LiveCoviews
 
@@ -227,19 +227,30 @@ def refresh_coviews_incrementally(
 ) -> DataFrame:
     """Update stored co-view counts with newer and late hits, and show them before and after.
 
-    The first load is the hits received on time before ``first_load_until``. The update recounts
-    only the sessions that its hits touch. A hit can join two sessions, so a count can also fall.
+    The first load is the hits received on time before ``first_load_until``. The update is all
+    others, and in later runs those received since. It recounts only the sessions that its hits
+    touch. A hit can join two sessions, so a count can also fall.
     """
-    inputs = Inputs(spark, data_dir)
+    inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
     hits = inputs.read("page_hits")
     in_first_load = (F.col("received_at") < utc_midnight(first_load_until)) & (
         ~more_than_minutes_apart("ts", "received_at", LATE_MINUTES)
     )
-    counts = LiveCoviews(Outputs(spark, output_dir), inputs.wiki(), rules, window, gap_minutes)
+    counts = LiveCoviews(outputs, inputs.wiki(), rules, window, gap_minutes)
     first_load = f"until-{first_load_until}"
     if not counts.has_absorbed(first_load):
         counts.absorb(hits.where(in_first_load), first_load)
-    counts.absorb(hits.where(~in_first_load), f"from-{first_load_until}")
+
+    # An update is set aside first, so that a stopped one is finished with the very same hits.
+    update = outputs.table("state/coview_update", PAGE_HITS)
+    arrived = hits.where(~in_first_load)
+    if update.exists():
+        if not counts.has_absorbed(update.last_tag()):
+            counts.absorb(update.read(), update.last_tag())
+        caught_up_to = update.read().agg(F.max("received_at")).scalar()
+        arrived = arrived.where(F.col("received_at") >= F.coalesce(caught_up_to, "received_at"))
+    update.replace(arrived, tag=uuid.uuid4().hex)
+    counts.absorb(update.read(), update.last_tag())
 
     before = counts.coviews(as_of=first_load).toDF(*PAIR, "count_before")
     return before.join(counts.coviews().toDF(*PAIR, "count_after"), PAIR, "full").fillna(0)

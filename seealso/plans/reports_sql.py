@@ -89,7 +89,9 @@ FROM scores WHERE {OF_WINDOW} AND page_id_x IN (SELECT page_id FROM whitelist)""
 REPORT_RETRY_LIST = f"""
 WITH {WHITELIST}, {REPORTS}
 SELECT page_id, report_kind, with_page, page_title
-FROM (FROM whitelist, unnest(['totals', 'paths']) k(report_kind), unnest([true, false]) w(with_page))
+FROM (
+    FROM whitelist, unnest(['totals', 'paths']) k(report_kind), unnest([true, false]) w(with_page)
+)
 ANTI JOIN (FROM reports WHERE status = 'ok' AND {OF_WINDOW})
     USING (page_id, report_kind, with_page)"""
 

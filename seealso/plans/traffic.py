@@ -132,10 +132,12 @@ def rank_coviews(
     rules: WhitelistRules = DEFAULT_RULES,
     window: DateWindow = ANALYSIS_WINDOW,
     gap_minutes: int = GAP_MINUTES,
+    length: int | None = None,
 ) -> DataFrame:
     """Report all paths seen in each whitelisted page's sessions, most frequent first.
 
-    The page's own path and paths that are no article count too, and no list is cut.
+    The page's own path and paths that are no article count too. Lists are whole unless a
+    ``length`` is given.
     """
     inputs = Inputs(spark, data_dir)
     hits = usable_hits(inputs.read("page_hits"), window)
@@ -143,7 +145,10 @@ def rank_coviews(
     baskets = materialize(collect_baskets(sessions, SESSION, pages="page_id", paths="page_path"))
     counts = count_mixed_pairs(baskets, SESSION, "pages", "paths")
     counts = counts.toDF("page_id_x", "page_path", "unique_pageviews")
-    return rank_all(counts, ["page_id_x"], [F.desc("unique_pageviews"), F.desc("page_path")])
+    order = [F.desc("unique_pageviews"), F.desc("page_path")]
+    if length is None:
+        return rank_all(counts, ["page_id_x"], order)
+    return top_per_key(counts, ["page_id_x"], order, length)
 
 
 def session_gap_sweep(

@@ -23,6 +23,12 @@ class Folder:
     def holds(self, relative_path: str) -> bool:
         return self._fs.exists(self._make_path(f"{self.path}/{relative_path}"))
 
+    def signature(self) -> tuple[int, int, int]:
+        """Size, number of files and time of change, to notice that the contents are different."""
+        summary = self._fs.getContentSummary(self._handle)
+        changed = self._fs.getFileStatus(self._handle).getModificationTime()
+        return summary.getLength(), summary.getFileCount(), changed
+
     def names(self, holding: str | None = None) -> list[str]:
         """The sorted names of the folder's entries, or of the subfolders ``holding`` a file."""
         pattern, level = (f"*/{holding}", -2) if holding else ("*", -1)

@@ -51,6 +51,10 @@ class Inputs:
     def wiki(self) -> Wiki:
         return Wiki(*map(self.read, ("wiki_page", "wiki_revision", "wiki_text", "wiki_category")))
 
+    def signature(self, *names: str) -> list[tuple[int, int, int]]:
+        """A value that changes when the files of the named tables do."""
+        return [Folder(self.spark, self.path(name)).signature() for name in names]
+
     def check(self, *names: str) -> None:
         """Compare the files with their declarations; a plain read turns gaps into nulls."""
         for name in names:

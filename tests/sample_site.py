@@ -154,10 +154,10 @@ def _add_hits(site: Site, titles: dict[int, str], chance: random.Random) -> None
     site.visit(77, at("2014-08-01"), popular)
 
     tick, gap = timedelta(microseconds=1), 30 * MINUTE
+    pauses = [(0 * gap, "P2"), (0 * gap, "P3"), (gap, "P4"), (2 * gap + tick, "P2")]
     for user in (77, 78):
-        noon = at("2014-11-02 08:45")
-        for offset, title in [(0 * gap, "P2"), (0 * gap, "P3"), (gap, "P4"), (2 * gap + tick, "P2")]:
-            site.hit(user, noon + offset, path(title))
+        for offset, title in pauses:
+            site.hit(user, at("2014-11-02 08:45") + offset, path(title))
         for edge in (at("2014-04-01"), at("2015-04-02")):
             site.hit(user, edge - tick, path("P5"))
             site.hit(user, edge, path("P6"))

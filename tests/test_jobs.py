@@ -52,6 +52,19 @@ def test_the_full_refresh_resumes_without_redoing_stages(spark, awkward_site, ou
     assert len(outputs.recommendations.obsolete_folders()) == 1
 
 
+def test_a_finished_refresh_runs_again_only_for_changed_inputs(spark, tmp_path, outputs):
+    site = Site()
+    site.article(1, "ice wind")
+    site.article(2, "ice")
+    folder = site.write(tmp_path / "in")
+    for _ in range(2):
+        assert hybrid.recommend_all(spark, folder, outputs.folder).count() == 4
+    assert not outputs.recommendations.obsolete_folders()
+
+    site.article(3, "wind")
+    assert hybrid.recommend_all(spark, site.write(tmp_path / "in"), outputs.folder).count() == 12
+
+
 @pytest.mark.parametrize("job", [hybrid.recommend_all, whitelist.snapshot_wiki_tables])
 @pytest.mark.parametrize("columns", [{"cl_from": [1]}, {"cl_from": ["1"], "cl_to": ["Glossary"]}])
 def test_a_wrong_schema_stops_a_job_before_it_writes(spark, tmp_path, outputs, job, columns):
@@ -116,7 +129,8 @@ def test_appending_keeps_stored_rows_and_is_idempotent(spark, awkward_site, outp
 
 def test_a_refused_batch_is_logged_and_the_next_one_goes_on(spark, outputs):
     schema = "page_id_x bigint, page_id_y bigint, algorithm string, score double"
-    batches = [frame(spark, schema, [(1, y, "x", 0.5) for y in ys]) for ys in ([2], [2, 3], [], [3])]
+    targets = [[2], [2, 3], [], [3]]
+    batches = [frame(spark, schema, [(1, y, "x", 0.5) for y in batch]) for batch in targets]
     log = maintenance.append_batches_strictly(outputs.recommendations, batches)
     assert rows(log) == [(1, 1, 0, 1, 1), (2, 2, 1, 0, 1), (3, 0, 0, 0, 1), (4, 1, 0, 1, 2)]
 

@@ -39,7 +39,8 @@ def cohesion(matrix: np.ndarray, groups: list) -> float:
 
 
 def stored_vectors(spark, folder, name: str, id_field: str) -> dict:
-    return dict(rows(Outputs(spark, folder).table(name, f"{id_field}, vector array<double>").read()))
+    table = Outputs(spark, folder).table(name, f"{id_field}, vector array<double>")
+    return dict(rows(table.read()))
 
 
 def test_blend_weights_minimize_the_penalized_loss(spark, site, later_pairs, tmp_path):

@@ -49,6 +49,12 @@ def test_the_two_baselines_order_pages_differently(spark, example, tmp_path):
     assert scores[-1] == (3, 2, 0.5833, 0.2188)
 
 
+def test_normalized_view_scores_can_be_stored(spark, example, tmp_path):
+    options = {"view_baseline": True, "normalize": True}
+    scores = navigation.recommend_by_navigation(spark, example.write(tmp_path), **options)
+    assert [score for *_, score in rows(scores)] == [0.75, 1, 1, 0.67, 1, 0.67]
+
+
 @pytest.mark.usefixtures("tight_limits")
 @pytest.mark.parametrize("deliveries", [1, 5], ids=["ordinary reader", "hot reader"])
 def test_only_a_pause_longer_than_the_gap_splits(spark, tmp_path, deliveries):
@@ -75,6 +81,12 @@ def test_a_late_hit_lowers_a_count_once_despite_a_stop(spark, tmp_path):
     counts = navigation.refresh_coviews_incrementally(spark, *folders)
     assert rows(counts) == [(1, 2, 2, 1), (2, 1, 2, 1)]
 
+    for user in (2, 3):
+        site.visit(user, at("2015-03-20"), ["P1", "P2"])
+    site.write(tmp_path / "in")
+    counts = navigation.refresh_coviews_incrementally(spark, *folders)
+    assert rows(counts) == [(1, 2, 2, 3), (2, 1, 2, 3)]
+
 
 def test_backfill_resumes_and_replaces_single_months(spark, example, tmp_path):
     example.visit(50, at("2014-06-30 23:58"), ["P1", "P4", "P2", "P3"])

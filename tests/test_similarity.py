@@ -74,8 +74,8 @@ def best_lists(cents: np.ndarray, length: int, lowest: int) -> list[tuple]:
 
 @pytest.mark.parametrize(("version", "close"), [("v1", 0.77), ("v2", 0.73)])
 def test_worked_example(spark, example, version, close):
-    lists = {}
-    for x, y, _, score in rows(content.recommend_by_content(spark, example, version=version, length=3)):
+    scores, lists = content.recommend_by_content(spark, example, version=version, length=3), {}
+    for x, y, _, score in rows(scores):
         lists.setdefault(x, {})[y] = score
     assert lists[1] == lists[4] == {2: close, 6: 0, 5: 0}
     assert lists[2] == {4: close, 1: close, 3: 0.41}
@@ -148,11 +148,11 @@ def test_dense_neighbours_skip_excluded_pairs(spark):
     assert rows(nearest_by_dot_product(table, 4, table, excluded)) == sorted(expected)
 
 
+TILE_SHAPES = st.tuples(st.integers(1, 3), st.integers(1, 120))
+
+
 @settings(deadline=None, database=None)
-@given(
-    arrays(np.int8, st.tuples(st.integers(1, 3), st.integers(1, 120)), elements=st.integers(-1, 99)),
-    st.integers(1, 5),
-)
+@given(arrays(np.int8, TILE_SHAPES, elements=st.integers(-1, 99)), st.integers(1, 5))
 def test_a_tile_picks_the_highest_cells_and_the_later_of_equals(levels, length):
     row_ids, column_ids = map(np.arange, levels.shape)
     picked = tiles._best_per_row(levels, row_ids, column_ids, length, lowest=0)
