@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seealso.functions.paths import path_to_title, title_to_path
+from seealso.operators.skew import broadcast_if_small
 from seealso.operators.whitelist import filter_namespace
 from seealso.settings import ARTICLE_NAMESPACE
 from seealso.sources.schemas import PAIR
@@ -27,9 +28,14 @@ def titles_to_paths(pages: DataFrame) -> DataFrame:
     return pages.withColumn("page_path", title_to_path("page_title"))
 
 
-def match_paths(rows: DataFrame, pages: DataFrame, how: str = "inner") -> DataFrame:
+def path_lookup(pages: DataFrame) -> DataFrame:
+    """The ``page_path`` and ``page_id`` of pages, ready to be joined to a much larger log."""
+    return broadcast_if_small(titles_to_paths(pages).select("page_path", "page_id"))
+
+
+def match_paths(rows: DataFrame, pages: DataFrame) -> DataFrame:
     """Add the ``page_id`` of the one among ``pages`` whose path is exactly ``page_path``."""
-    return rows.join(titles_to_paths(pages).select("page_path", "page_id"), "page_path", how)
+    return rows.join(path_lookup(pages), "page_path")
 
 
 def article_hits(hits: DataFrame, pages: DataFrame) -> DataFrame:

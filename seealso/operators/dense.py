@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 
-from seealso.operators.tiles import Scorer, nearest
+from seealso.operators.tiles import Scorer, nearest, row_strips
 
 MatrixStep = Callable[[np.ndarray], np.ndarray]
 
@@ -71,5 +71,8 @@ def nearest_by_dot_product(
 
 
 def _dot_levels(queries: pa.Table, targets: pa.Table) -> np.ndarray:
-    products = (as_matrix(queries["values"]) * _DOT_SCALE) @ as_matrix(targets["values"]).T
-    return np.rint(products, out=products).astype(np.int64)
+    left, right = as_matrix(queries["values"]) * _DOT_SCALE, as_matrix(targets["values"])
+    levels = np.empty((len(left), len(right)), np.int64)
+    for strip in row_strips(*levels.shape):
+        levels[strip] = np.rint(left[strip] @ right.T)
+    return levels

@@ -23,10 +23,10 @@ from pyspark.sql import functions as F
 
 from seealso.functions.numeric import divide_or_zero, round_score
 from seealso.operators.baskets import both_directions, collect_baskets, count_pairs, split_groups
-from seealso.operators.catalog import match_paths
+from seealso.operators.catalog import path_lookup
 from seealso.operators.sessions import SESSION, label_sessions, split_readers
 from seealso.operators.skew import HotSplit, join_summary
-from seealso.settings import GAP_MINUTES, DateWindow
+from seealso.settings import DateWindow
 from seealso.sources.schemas import PAIR
 from seealso.sources.scratch import materialize
 
@@ -49,22 +49,31 @@ class Visits:
         return [*self.by, *self.session]
 
 
-def page_readers(hits: DataFrame, pages: DataFrame) -> HotSplit:
-    """Usable hits, split by reader, with their ``page_id``, which is null outside ``pages``."""
-    return split_readers(hits).map(lambda rows: match_paths(rows, pages, "left"))
+def page_readers(hits: DataFrame, pages: DataFrame, window: DateWindow) -> HotSplit:
+    """The hits of ``split_readers``, with a ``page_id`` among ``pages`` or an ``other_path``."""
+    lookup, other_path = path_lookup(pages), F.expr("if(page_id IS NULL, page_path, NULL)")
+    return split_readers(hits, window).map(
+        lambda rows: rows.join(lookup, "page_path", "left").withColumn("other_path", other_path)
+    )
 
 
 def page_sessions(
-    hits: DataFrame, pages: DataFrame, gap_minutes: int = GAP_MINUTES, by: Sequence[str] = ()
+    hits: DataFrame, pages: DataFrame, window: DateWindow, gap_minutes: int, by: Sequence[str] = ()
 ) -> HotSplit:
     """The hits of ``page_readers`` with their session."""
-    return label_sessions(page_readers(hits, pages), gap_minutes, by)
-
-
-def visit_baskets(sessions: HotSplit, keys: Sequence[str], path: str = "page_path") -> DataFrame:
-    """The rows of ``Visits.baskets``. Paths are only counted, so no string is kept."""
-    baskets = collect_baskets(sessions, keys, pages="page_id", paths=path)
-    return baskets.withColumn("views", F.size("paths")).drop("paths")
+    return label_sessions(page_readers(hits, pages, window), gap_minutes, by)
+
+
+def visit_baskets(sessions: HotSplit, keys: Sequence[str]) -> DataFrame:
+    """The rows of ``Visits.baskets``. Pages travel as ids, and other paths are only counted."""
+    return collect_baskets(sessions, keys, pages="page_id", others="other_path").selectExpr(
+        *keys,
+        "first_row",
+        "pages",
+        "pages_total",
+        "size(pages) + size(others) views",
+        "pages_total + others_total paths_total",
+    )
 
 
 def store_visits(sessions: HotSplit, by: Sequence[str] = ()) -> Visits:
@@ -75,8 +84,9 @@ def store_visits(sessions: HotSplit, by: Sequence[str] = ()) -> Visits:
 def visits_from_log(views: DataFrame) -> Visits:
     """The visits of a log that has ``session_id`` and ``page_id``; every page is eligible."""
     session = ["session_id"]
-    sessions = split_groups(views.select(*session, "page_id").dropna(), session)
-    return Visits(materialize(visit_baskets(sessions, session, path="page_id")), session)
+    known = views.select(*session, "page_id").dropna()
+    sessions = split_groups(known.withColumn("other_path", F.lit(None).cast("string")), session)
+    return Visits(materialize(visit_baskets(sessions, session)), session)
 
 
 def drop_crawlers(visits: Visits, max_paths: int) -> Visits:

@@ -69,7 +69,7 @@ def similar_pairs(vectors: DataFrame, threshold: float) -> DataFrame:
         .agg(F.sum("product").alias("evidence"))
         .where(F.col("evidence") >= evidence)
     )
-    found = _score(candidates, originals.vectors)
+    found = _score(candidates, vectors)
     if not crowded.isEmpty():
         found = found.unionByName(_score_crowded(crowded, originals.vectors, threshold))
     return _expand_copies(found.where(F.col("score") >= threshold), originals.copies)
@@ -87,7 +87,7 @@ def copy_links(vectors: DataFrame) -> DataFrame:
 
     def confirmed(pairs: DataFrame) -> DataFrame:
         candidates = drop_self_pairs(pairs).distinct()
-        return _score(candidates, originals.vectors).where("score >= 1").select(*PAIR)
+        return _score(candidates, vectors).where("score >= 1").select(*PAIR)
 
     index = _index(originals.vectors, reach)
     anchors = (
@@ -126,7 +126,7 @@ def approximate_neighbours(
 
     originals = _collapse_copies(vectors)
     for pages_per_term in PAGES_PER_TERM:
-        found = materialize(_probe_champions(originals, threshold, length, pages_per_term))
+        found = materialize(_probe_champions(vectors, originals, threshold, length, pages_per_term))
         good = found.join(targets, "page_id_x").where("score >= bar").count()
         log.info("%d pages per term find %d of %d audited rows", pages_per_term, good, wanted)
         if good >= recall * wanted:
@@ -222,8 +222,9 @@ def _expand_copies(found: DataFrame, copies: DataFrame) -> DataFrame:
 
 
 def _probe_champions(
-    originals: _Originals, threshold: float, length: int, pages_per_term: int
+    vectors: DataFrame, originals: _Originals, threshold: float, length: int, pages_per_term: int
 ) -> DataFrame:
+    """The best neighbours that each page finds among the heaviest holders of its rare terms."""
     evidence, reach = _split_threshold(threshold)
     index = _index(originals.vectors, reach)
     champions = top_per_key(index, ["term"], [F.desc("weight"), F.desc("page_id")], pages_per_term)
@@ -235,7 +236,7 @@ def _probe_champions(
         .agg(F.sum(F.col("weight_x") * F.col("weight_y")).alias("evidence"))
         .where(F.col("evidence") >= evidence)
     )
-    found = drop_identical_pairs(_score(candidates, originals.vectors))
+    found = drop_identical_pairs(_score(candidates, vectors))
     stand_ins = top_per_key(originals.copies, ["original"], [F.desc("page_id")], length)
     offers = (
         found.where(F.col("score") >= threshold)

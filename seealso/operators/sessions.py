@@ -36,13 +36,16 @@ def is_complete_hit() -> Column:
 
 def usable_hits(hits: DataFrame, window: DateWindow = ALL_TIME) -> DataFrame:
     """The complete hits of a window. Redelivered rows stay; they cannot change a session."""
-    complete = filter_date_window(hits, window).where(is_complete_hit())
-    return complete.select("hit_id", "user_id", "ts", "page_path")
+    return filter_date_window(hits, window).where(is_complete_hit()).drop("received_at")
 
 
-def split_readers(hits: DataFrame) -> HotSplit:
-    """Set apart the hits of readers too busy for one task."""
-    return split_hot(hits, ["user_id"])
+def split_readers(hits: DataFrame, window: DateWindow) -> HotSplit:
+    """The usable hits, with those of readers too busy for one task set apart.
+
+    Readers are counted before paths are checked, so that pass does not read the widest column.
+    """
+    attributed = filter_date_window(hits, window).where("user_id IS NOT NULL")
+    return split_hot(attributed, ["user_id"]).map(usable_hits)
 
 
 def label_sessions(
@@ -77,9 +80,11 @@ def label_sessions(
     return readers.map(by_hit, by_slot)
 
 
-def sessionize(hits: DataFrame, gap_minutes: int = GAP_MINUTES) -> HotSplit:
-    """Label usable hits with their session."""
-    return label_sessions(split_readers(hits), gap_minutes)
+def sessionize(
+    hits: DataFrame, window: DateWindow = ALL_TIME, gap_minutes: int = GAP_MINUTES
+) -> HotSplit:
+    """Label the usable hits of a window with their session."""
+    return label_sessions(split_readers(hits, window), gap_minutes)
 
 
 def summarize_sessions(labelled: DataFrame) -> DataFrame:

@@ -18,6 +18,9 @@ HOT_KEY_ROWS = 10_000
 # Up to this many hot keys are told apart by a filter; more are joined.
 MAX_LISTED_KEYS = 10_000
 ROWS_PER_LANE = 1_024
+MAX_BROADCAST_BYTES = 256 * 2**20
+
+_BYTES_PER_HASHED_ROW = 64
 
 
 def parallelism(rows: DataFrame) -> int:
@@ -78,6 +81,17 @@ def split_hot(rows: DataFrame, keys: Sequence[str]) -> HotSplit:
     return HotSplit(rows.join(hot_keys, on, "left_anti"), rows.join(hot_keys, on, "left_semi"))
 
 
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """Measure a lookup table, and ask for its broadcast if it is within ``MAX_BROADCAST_BYTES``.
+
+    Spark's own limit is far lower. This one is for joins that would otherwise shuffle the hit log
+    or all texts. A larger table is joined by shuffle, where adaptive execution splits hot keys.
+    """
+    payload = " + ".join(f"octet_length(string({name}))" for name in table.columns)
+    size = table.selectExpr(f"sum({_BYTES_PER_HASHED_ROW} + {payload})").first()[0] or 0
+    return F.broadcast(table) if size <= MAX_BROADCAST_BYTES else table
+
+
 def join_summary(
     rows: DataFrame, summary: DataFrame, on: str | list[str], how: str = "inner"
 ) -> DataFrame:

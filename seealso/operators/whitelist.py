@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from seealso.functions.text import decode_text, starts_with_any_case
 from seealso.operators.ranking import number_rows
+from seealso.operators.skew import broadcast_if_small
 from seealso.settings import ARTICLE_NAMESPACE, DEFAULT_RULES, WhitelistRules
 from seealso.sources.inputs import Wiki
+from seealso.sources.scratch import materialize
 
 
 def filter_namespace(pages: DataFrame, namespace: int = ARTICLE_NAMESPACE) -> DataFrame:
@@ -55,6 +57,16 @@ def join_revision_text(revisions: DataFrame, texts: DataFrame) -> DataFrame:
     )
 
 
+def attach_texts(chosen: DataFrame, texts: DataFrame) -> DataFrame:
+    """``join_revision_text`` for a stored choice of revisions.
+
+    Most texts belong to old revisions. If the chosen ids can be broadcast, those texts are dropped
+    as they are read.
+    """
+    wanted = broadcast_if_small(chosen.selectExpr("rev_text_id old_id"))
+    return join_revision_text(chosen, texts.join(wanted, "old_id", "left_semi"))
+
+
 def infobox_history(revisions: DataFrame, texts: DataFrame, prefix: str) -> DataFrame:
     """The infobox revisions, each in the form that ``merge_histories`` combines.
 
@@ -103,7 +115,7 @@ def listed_pages(wiki: Wiki, rules: WhitelistRules = DEFAULT_RULES) -> DataFrame
 
 def listed_articles(wiki: Wiki, rules: WhitelistRules = DEFAULT_RULES) -> DataFrame:
     """The whitelisted pages with their texts."""
-    return join_revision_text(listed_pages(wiki, rules), wiki.texts)
+    return attach_texts(materialize(listed_pages(wiki, rules)), wiki.texts)
 
 
 def number_whitelist(pages: DataFrame) -> DataFrame:
@@ -113,7 +125,7 @@ def number_whitelist(pages: DataFrame) -> DataFrame:
 
 def select_whitelist(wiki: Wiki, rules: WhitelistRules = DEFAULT_RULES) -> DataFrame:
     """The whitelist in its stored form. Pages are numbered before their texts are attached."""
-    articles = join_revision_text(number_whitelist(listed_pages(wiki, rules)), wiki.texts)
+    articles = attach_texts(number_whitelist(listed_pages(wiki, rules)), wiki.texts)
     return articles.select("page_id", "whitelist_id", "page_title", "old_text")
 
 
@@ -169,4 +181,4 @@ def latest_texts(pages: DataFrame, wiki: Wiki) -> DataFrame:
         .agg(F.max_by("rev_text_id", F.struct("rev_timestamp", "rev_id")).alias("rev_text_id"))
         .join(pages.select("page_id"), "page_id")
     )
-    return join_revision_text(latest, wiki.texts)
+    return attach_texts(materialize(latest), wiki.texts)

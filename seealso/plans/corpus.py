@@ -18,7 +18,7 @@ from seealso.operators.terms import (
     raw_tfidf,
     unit_length,
 )
-from seealso.operators.whitelist import join_revision_text, listed_articles
+from seealso.operators.whitelist import attach_texts, listed_articles
 from seealso.plans.whitelist import whitelisted_pages
 from seealso.settings import DEFAULT_RULES, WhitelistRules
 from seealso.sources.inputs import Inputs
@@ -88,7 +88,7 @@ def whitelisted_corpus(inputs: Inputs, rules: WhitelistRules) -> Corpus:
 
 def corpus_of(inputs: Inputs, whitelist: DataFrame) -> Corpus:
     """The term counts of the result of ``whitelisted_pages``."""
-    return index_articles(inputs, join_revision_text(whitelist, inputs.read("wiki_text")))
+    return index_articles(inputs, attach_texts(whitelist, inputs.read("wiki_text")))
 
 
 def index_articles(

@@ -57,8 +57,8 @@ def sampled_coview_counts(
 ) -> DataFrame:
     """Estimate co-view counts from a repeatable sample of whole sessions."""
     inputs = Inputs(spark, data_dir)
-    hits = usable_hits(inputs.read("page_hits"), window)
-    sessions = page_sessions(hits, whitelisted_pages(inputs, rules), gap_minutes)
+    hits = inputs.read("page_hits")
+    sessions = page_sessions(hits, whitelisted_pages(inputs, rules), window, gap_minutes)
     kept = sessions.map(lambda rows: rows.where(hash_bucket(one_in, *SESSION) == 0))
     counts = coview_counts(store_visits(kept))
     return counts.select(*PAIR, (F.col("uniquepageviews_x") * one_in).alias("estimated_sessions"))
@@ -77,8 +77,8 @@ def approx_frequent_pairs(
 
     Counts are exact, but a pair up to ``slack`` above the last one returned may be missed.
     """
-    hits = usable_hits(Inputs(spark, data_dir).read("page_hits"), window)
-    views = sessionize(hits, gap_minutes).map(unique_pageviews).union()
+    hits = Inputs(spark, data_dir).read("page_hits")
+    views = sessionize(hits, window, gap_minutes).map(unique_pageviews).union()
     return most_frequent_pairs(views, count, slack).toDF("path_a", "path_b", "estimated_sessions")
 
 

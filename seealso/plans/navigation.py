@@ -36,7 +36,6 @@ from seealso.operators.navigation import (
     window_stats,
 )
 from seealso.operators.ranking import best_per_page
-from seealso.operators.sessions import usable_hits
 from seealso.plans.whitelist import whitelisted_pages, write_whitelist
 from seealso.settings import (
     ANALYSIS_WINDOW,
@@ -273,18 +272,18 @@ def backfill_monthly_navigation(
     """
     inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
     scores = outputs.table("monthly_scores", _MONTHLY_SCORES, partition_by=PERIOD)
-    runs = outputs.keyed("monthly_runs", ["start_date"], "start_date date, run_id string")
-    month = F.trunc(utc_date("ts"), "month")
-    months = usable_hits(inputs.read("page_hits")).select(month.alias("start_date")).distinct()
-    unfinished = [row[0] for row in months.join(runs.read(), "start_date", "left_anti").collect()]
+    month = ["start_date"]
+    runs = outputs.keyed("monthly_runs", month, "start_date date, run_id string")
+    hits = inputs.read("page_hits").withColumn("start_date", F.trunc(utc_date("ts"), "month"))
+    months = hits.select(*month).dropna().distinct()
+    unfinished = [row.start_date for row in months.join(runs.read(), month, "left_anti").collect()]
     pending = sorted({day.replace(day=1) for day in (*unfinished, *redo)})
 
     whitelist = whitelisted_pages(inputs, rules)
     for starts in batched(pending, months_per_pass):
-        hits = usable_hits(inputs.read("page_hits"), DateWindow.months(starts[0], starts[-1]))
-        hits = hits.withColumn("start_date", month).where(F.col("start_date").isin(*starts))
-        by = ["start_date"]
-        visits = store_visits(page_sessions(hits, whitelist, gap_minutes, by), by)
+        due = hits.where(F.col("start_date").isin(*starts))
+        span = DateWindow.months(starts[0], starts[-1])
+        visits = store_visits(page_sessions(due, whitelist, span, gap_minutes, month), month)
         run = {"run_id": F.lit(uuid.uuid4().hex), "end_date": F.last_day("start_date")}
         scores.append(score_visits(visits).withColumns(run))
         runs.merge(spark.tvf.explode(F.lit(list(starts))).toDF("start_date").withColumns(run))
@@ -297,8 +296,8 @@ def read_visits(
     inputs: Inputs, whitelist: DataFrame, window: DateWindow, gap_minutes: int
 ) -> Visits:
     """The sessions of a window in the hit log, with the whitelisted pages that they viewed."""
-    hits = usable_hits(inputs.read("page_hits"), window)
-    return store_visits(page_sessions(hits, whitelist, gap_minutes))
+    hits = inputs.read("page_hits")
+    return store_visits(page_sessions(hits, whitelist, window, gap_minutes))
 
 
 def score_window(outputs: Outputs, window: DateWindow, view_baseline: bool = False) -> DataFrame:

@@ -43,17 +43,17 @@ def sessionize(
     spark: SparkSession, data_dir: str, *, window: DateWindow = ANALYSIS_WINDOW
 ) -> DataFrame:
     """Label each distinct hit of the window with the start of its session."""
-    hits = sessions.usable_hits(Inputs(spark, data_dir).read("page_hits"), window)
-    labelled = sessions.sessionize(hits).map(lambda rows: rows.distinct()).union()
-    return labelled.select(*hits.columns, "session_start")
+    hits = Inputs(spark, data_dir).read("page_hits")
+    labelled = sessions.sessionize(hits, window).map(lambda rows: rows.distinct()).union()
+    return labelled.select("hit_id", "user_id", "ts", "page_path", "session_start")
 
 
 def unique_pageviews(
     spark: SparkSession, data_dir: str, *, window: DateWindow = ANALYSIS_WINDOW
 ) -> DataFrame:
     """List each session's distinct paths."""
-    hits = sessions.usable_hits(Inputs(spark, data_dir).read("page_hits"), window)
-    return sessions.sessionize(hits).map(sessions.unique_pageviews).union()
+    hits = Inputs(spark, data_dir).read("page_hits")
+    return sessions.sessionize(hits, window).map(sessions.unique_pageviews).union()
 
 
 def segment_totals(

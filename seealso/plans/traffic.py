@@ -18,14 +18,13 @@ from seealso.operators.navigation import (
     page_sessions,
     visit_baskets,
 )
-from seealso.operators.ranking import rank_all
+from seealso.operators.ranking import rank_all, top_per_key
 from seealso.operators.sessions import (
     SESSION,
     label_sessions,
     segment_hits,
     sessionize,
     summarize_sessions,
-    usable_hits,
 )
 from seealso.operators.whitelist import number_whitelist
 from seealso.plans.navigation import read_visits
@@ -48,8 +47,8 @@ def sessionize_hits(
 
     A pause of exactly the gap does not end a session, and a redelivered hit counts once.
     """
-    hits = usable_hits(Inputs(spark, data_dir).read("page_hits"), window)
-    return sessionize(hits, gap_minutes).map(summarize_sessions).union()
+    hits = Inputs(spark, data_dir).read("page_hits")
+    return sessionize(hits, window, gap_minutes).map(summarize_sessions).union()
 
 
 def sessions_with_page(
@@ -61,8 +60,8 @@ def sessions_with_page(
     gap_minutes: int = GAP_MINUTES,
 ) -> DataFrame:
     """Select all hits of the sessions that visited a path."""
-    hits = usable_hits(Inputs(spark, data_dir).read("page_hits"), window)
-    return segment_hits(sessionize(hits, gap_minutes), path, with_page=True)
+    hits = Inputs(spark, data_dir).read("page_hits")
+    return segment_hits(sessionize(hits, window, gap_minutes), path, with_page=True)
 
 
 def sessions_without_page(
@@ -74,8 +73,8 @@ def sessions_without_page(
     gap_minutes: int = GAP_MINUTES,
 ) -> DataFrame:
     """Select all hits of the sessions that never visited a path."""
-    hits = usable_hits(Inputs(spark, data_dir).read("page_hits"), window)
-    return segment_hits(sessionize(hits, gap_minutes), path, with_page=False)
+    hits = Inputs(spark, data_dir).read("page_hits")
+    return segment_hits(sessionize(hits, window, gap_minutes), path, with_page=False)
 
 
 def page_view_counts(
@@ -88,7 +87,7 @@ def page_view_counts(
 ) -> DataFrame:
     """Count the sessions, hits and readers of each whitelisted page."""
     inputs = Inputs(spark, data_dir)
-    hits = usable_hits(inputs.read("page_hits"), window)
+    hits = inputs.read("page_hits")
 
     def per_reader(labelled: DataFrame) -> DataFrame:
         per_session = labelled.dropna(subset=["page_id"]).groupBy(*SESSION, "page_id")
@@ -98,7 +97,7 @@ def page_view_counts(
             .agg(F.count("*").alias("sessions"), F.sum("hits").alias("hits"))
         )
 
-    sessions = page_sessions(hits, whitelisted_pages(inputs, rules), gap_minutes)
+    sessions = page_sessions(hits, whitelisted_pages(inputs, rules), window, gap_minutes)
     return (
         sessions.map(per_reader)
         .union()
@@ -140,8 +139,8 @@ def rank_coviews(
     ``length`` is given.
     """
     inputs = Inputs(spark, data_dir)
-    hits = usable_hits(inputs.read("page_hits"), window)
-    sessions = page_sessions(hits, whitelisted_pages(inputs, rules), gap_minutes)
+    hits = inputs.read("page_hits")
+    sessions = page_sessions(hits, whitelisted_pages(inputs, rules), window, gap_minutes)
     baskets = materialize(collect_baskets(sessions, SESSION, pages="page_id", paths="page_path"))
     counts = count_mixed_pairs(baskets, SESSION, "pages", "paths")
     counts = counts.toDF("page_id_x", "page_path", "unique_pageviews")
@@ -161,8 +160,8 @@ def session_gap_sweep(
 ) -> DataFrame:
     """Show how the inactivity gap, in minutes, changes the sessions and the co-view counts."""
     inputs = Inputs(spark, data_dir)
-    hits = usable_hits(inputs.read("page_hits"), window)
-    readers = page_readers(hits, whitelisted_pages(inputs, rules))
+    hits = inputs.read("page_hits")
+    readers = page_readers(hits, whitelisted_pages(inputs, rules), window)
     per_gap = (
         visit_baskets(label_sessions(readers, gap), SESSION).withColumn("gap_minutes", F.lit(gap))
         for gap in gaps

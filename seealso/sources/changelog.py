@@ -34,6 +34,7 @@ class _ChangeLog(Table, ABC):
         if len(commits) < UPDATES_PER_REWRITE:
             self.append(changes, tag)
         else:
+            # Names of stored writes start with a digit, so this one sorts after all of them.
             newest = changes.withColumn("commit", F.lit("pending"))
             self.replace(self._fold(self._scan(commits).unionByName(newest)), tag)
 

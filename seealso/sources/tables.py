@@ -106,6 +106,8 @@ class Table:
                 found.append(commit)
                 if commit["kind"] == "full":
                     break
+        if as_of and not found:
+            raise LookupError(f"{self.folder.path} has no write tagged {as_of!r}")
         return found
 
     def _scan(self, commits: list[re.Match[str]]) -> DataFrame:

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -14,7 +15,8 @@ from seealso.sources.folders import Folder
 from seealso.sources.inputs import Inputs
 from seealso.sources.outputs import Outputs
 from seealso.sources.schemas import INPUT_TABLES
-from seealso.sources.scratch import scratch_path, scratch_scope
+from seealso.sources.scratch import materialize, scratch_path, scratch_scope
+from seealso.sources.tables import Table
 
 # The columns that tell in which order a table's rows came in.
 ARRIVAL_ORDER = {
@@ -88,6 +90,21 @@ def within_range(stored: DataFrame, batch: DataFrame, column: str) -> DataFrame:
     return stored.where(F.col(column).between(low, high))
 
 
+def unseen_rows(rows: DataFrame, seen: Table) -> DataFrame:
+    """The distinct rows whose key is new; only stored keys in the batch's range are read."""
+    if not seen.exists():
+        return rows.distinct()
+    return rows.distinct().join(within_range(seen.read(), rows, seen.key[0]), seen.key, "left_anti")
+
+
+@contextmanager
+def first_arrivals(rows: DataFrame, seen: Table, tag: str) -> Iterator[DataFrame]:
+    """Yield the rows that no batch has delivered before, then remember their keys."""
+    fresh = materialize(unseen_rows(rows, seen))
+    yield fresh
+    seen.append(fresh, tag)
+
+
 def _feed_folder(inputs: Inputs, table: str, outputs: Outputs, batches: int) -> str:
     """A folder of files is followed where it is; a single archive file is replayed in parts."""
     source = Folder(inputs.spark, inputs.path(table))

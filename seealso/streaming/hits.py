@@ -2,17 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seealso.functions.time import more_than_minutes_apart, utc_date
-from seealso.operators.catalog import article_hits, restrict_to_pages, titles_to_paths
+from seealso.operators.catalog import path_lookup, restrict_to_pages, titles_to_paths
 from seealso.operators.hybrid import of_algorithm
 from seealso.operators.ranking import best_as_arrays, top_per_key
 from seealso.operators.sessions import SESSION, is_complete_hit, summarize_sessions, usable_hits
+from seealso.operators.skew import broadcast_if_small
 from seealso.operators.whitelist import filter_namespace
 from seealso.settings import (
     ANALYSIS_WINDOW,
@@ -27,8 +25,7 @@ from seealso.sources.inputs import Inputs
 from seealso.sources.outputs import Outputs
 from seealso.sources.schemas import PAGE_HITS
 from seealso.sources.scratch import materialize
-from seealso.sources.tables import Table
-from seealso.streaming.feed import CATCH_UP, Pace, follow, within_range
+from seealso.streaming.feed import CATCH_UP, Pace, first_arrivals, follow, unseen_rows
 from seealso.streaming.live_coviews import LiveCoviews
 from seealso.streaming.session_log import SessionLog
 
@@ -52,7 +49,7 @@ def stream_land_hits(
     seen = outputs.table("state/landed_ids", "hit_id bigint", key=["hit_id"])
 
     def absorb(batch: DataFrame, tag: str) -> None:
-        with _first_arrivals(batch, seen, tag) as hits:
+        with first_arrivals(batch, seen, tag) as hits:
             accepted = hits.where(is_complete_hit()).withColumn("hit_date", utc_date("ts"))
             landed.append(accepted.hint("rebalance", "hit_date"), tag)
             quarantine.append(hits.where(~is_complete_hit()), tag)
@@ -127,11 +124,12 @@ def stream_weekly_top_pages(
     )
     readers = outputs.counters("weekly_readers", key, f"{_WEEK_AND_PAGE}, readers bigint")
     lists = outputs.table("weekly_top_pages", f"{_WEEK_AND_PAGE}, readers bigint, rank int")
+    articles = path_lookup(filter_namespace(inputs.read("wiki_page")))
 
     def absorb(batch: DataFrame, tag: str) -> None:
         week = F.trunc(utc_date("ts"), "week").alias("week_start")
-        hits = article_hits(usable_hits(batch), inputs.read("wiki_page"))
-        with _first_arrivals(hits.select(week, "page_id", "user_id"), seen, tag) as reads:
+        hits = usable_hits(batch).join(articles, "page_path")
+        with first_arrivals(hits.select(week, "page_id", "user_id"), seen, tag) as reads:
             readers.add(reads.withColumn("readers", F.lit(1)), tag)
             # Counts only rise, so a new list comes from the old one and the pages just read.
             risen = readers.lookup(reads.select(*key).distinct())
@@ -158,37 +156,17 @@ def stream_serve_recommendations(
     pages = inputs.read("wiki_page")
     offers = of_algorithm(inputs.read("stored_recommendations"), algorithm)
     offers = restrict_to_pages(offers, pages, "page_id_y")
-    answers = materialize(
-        titles_to_paths(filter_namespace(pages))
-        .join(
-            best_as_arrays(offers, length, related_ids="page_id_y").toDF("page_id", "related_ids"),
-            "page_id",
-            "left",
-        )
-        .selectExpr("page_path", "page_id", "coalesce(related_ids, array()) related_ids")
-    )
+    lists = best_as_arrays(offers, length, ids="page_id_y").toDF("page_id", "ids")
+    answers = titles_to_paths(filter_namespace(pages)).join(lists, "page_id", "left")
+    answers = answers.selectExpr("page_path", "page_id", "coalesce(ids, array()) related_ids")
+    answers = broadcast_if_small(materialize(answers))
     served = outputs.table(
         "served_hits", "hit_id bigint, page_id bigint, related_ids array<bigint>", key=["hit_id"]
     )
 
     def absorb(batch: DataFrame, tag: str) -> None:
-        views = _unseen(batch.select("hit_id", "page_path"), served)
+        views = unseen_rows(batch.select("hit_id", "page_path"), served)
         served.append(views.join(answers, "page_path"), tag)
 
     follow(inputs, "page_hits", outputs, "serving", absorb, pace)
     return served.read()
-
-
-def _unseen(rows: DataFrame, seen: Table) -> DataFrame:
-    """The distinct rows whose key is new; only stored keys in the batch's range are read."""
-    if not seen.exists():
-        return rows.distinct()
-    return rows.distinct().join(within_range(seen.read(), rows, seen.key[0]), seen.key, "left_anti")
-
-
-@contextmanager
-def _first_arrivals(rows: DataFrame, seen: Table, tag: str) -> Iterator[DataFrame]:
-    """Yield the rows that no batch has delivered before, then remember their keys."""
-    fresh = materialize(_unseen(rows, seen))
-    yield fresh
-    seen.append(fresh, tag)

@@ -82,11 +82,11 @@ class LiveCoviews:
 
         def both_versions(hits: DataFrame) -> DataFrame:
             signed = hits.select(
-                "user_id", "page_path", "page_id", versions.alias("sign", "session_start")
+                "user_id", "page_id", "other_path", versions.alias("sign", "session_start")
             )
             return signed.dropna(subset=["session_start"])
 
-        sessions = page_readers(touched, self._whitelist.read()).map(both_versions)
+        sessions = page_readers(touched, self._whitelist.read(), self._window).map(both_versions)
         return Visits(materialize(visit_baskets(sessions, ["sign", *SESSION])), by=["sign"])
 
 

@@ -16,7 +16,7 @@ from seealso.sources.inputs import Inputs
 from seealso.sources.outputs import Outputs
 from seealso.sources.schemas import COUNTS, PAGE_STATS, PAGE_STATS_KEY
 from seealso.sources.scratch import materialize
-from seealso.streaming.feed import CATCH_UP, Pace, follow
+from seealso.streaming.feed import CATCH_UP, Pace, follow, unseen_rows
 
 _WINNERS = (
     "page_id bigint, start_date date, end_date date, with_page boolean, precedence bigint,"
@@ -41,7 +41,7 @@ def stream_page_reports(
 
     def absorb(batch: DataFrame, tag: str) -> None:
         parsed = materialize(parse_reports(batch, inputs.read("wiki_page")))
-        quarantine.append(quarantine.unseen(unusable_reports(parsed)), tag)
+        quarantine.append(unseen_rows(unusable_reports(parsed), quarantine), tag)
 
         arrived = ingest_page_reports(parsed)
         rivals = winners.lookup(arrived.select(*key).distinct())

@@ -48,7 +48,8 @@ class SessionLog:
             by_hit = labelled.groupBy(*_HIT, "session_start")
             return by_hit.agg(F.min("previous_start").alias("previous_start"))
 
-        touched = materialize(sessionize(rows, self._gap_minutes).map(once_each).union())
+        sessions = sessionize(rows, gap_minutes=self._gap_minutes)
+        touched = materialize(sessions.map(once_each).union())
         yield touched
         moved = touched.where("NOT session_start <=> previous_start")
         slots = {"slot": "ts", "start_slot": "session_start"}

@@ -5,6 +5,8 @@ import re
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from seealso.operators import skew
+from seealso.operators.navigation import normalize_scores
 from seealso.plans import content, hybrid, traffic
 
 FORBIDDEN = ["CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"]
@@ -29,8 +31,9 @@ def written_plans(monkeypatch) -> list[str]:
 
 
 @pytest.fixture
-def large_cluster(spark):
+def large_cluster(spark, monkeypatch):
     """A session to which no table looks small enough to broadcast."""
+    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", 100)
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
     session.conf.set("spark.sql.maxMetadataStringLength", 1000)
@@ -55,6 +58,23 @@ def test_ordinary_readers_take_one_shuffle_of_a_pruned_scan(large_cluster, awkwa
     assert "received_at" not in plan
 
 
+def test_a_lookup_is_broadcast_only_within_its_measured_size(large_cluster):
+    log = large_cluster.range(1000)
+    assert "Broadcast" in plan_of(log.join(skew.broadcast_if_small(large_cluster.range(1)), "id"))
+    assert "Broadcast" not in plan_of(log.join(skew.broadcast_if_small(log), "id"))
+
+
+def test_a_hot_page_is_split_when_its_best_score_is_joined_back(large_cluster):
+    for setting in ("skewJoin.skewedPartitionThresholdInBytes", "advisoryPartitionSizeInBytes"):
+        large_cluster.conf.set(f"spark.sql.adaptive.{setting}", "10k")
+    scores = large_cluster.range(0, 60_000, 1, 6).selectExpr(
+        "if(id % 20 = 0, id, 1) page_id_x", "double(hash(id)) score"
+    )
+    normalized = normalize_scores(scores)
+    normalized.collect()
+    assert "skew=true" in plan_of(normalized)
+
+
 def test_top_lists_are_cut_before_their_shuffle(large_cluster, awkward_site):
     plan = plan_of(content.recommend_similar_documents(large_cluster, awkward_site))
     assert re.search(r"WindowGroupLimit .* Partial", plan)

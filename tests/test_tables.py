@@ -40,6 +40,8 @@ def test_appends_replacements_and_tags(outputs, amounts):
     table.replace(table.read().where("name = 'b'"))
     assert rows(table.read()) == [("b", 3)]
     assert (len(table.current_folders()), len(table.obsolete_folders())) == (1, 2)
+    with pytest.raises(LookupError):
+        table.read(as_of="never")
     with pytest.raises(ValueError, match="tag"):
         table.append(amounts(c=1), "../elsewhere")
 
