@@ -10,12 +10,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from seealso.operators.skew import use_all_cores
 from seealso.sources.folders import Folder
 from seealso.sources.inputs import Inputs
 from seealso.sources.outputs import Outputs
 from seealso.sources.schemas import INPUT_TABLES
-from seealso.sources.scratch import materialize, scratch_path, scratch_scope
+from seealso.sources.scratch import materialize, scratch_scope
 from seealso.sources.tables import Table
 
 # The columns that tell in which order a table's rows came in.
@@ -26,6 +25,7 @@ ARRIVAL_ORDER = {
 }
 # By default Spark ignores a file that is a week older than the newest one.
 _NEVER_TOO_OLD = "36500d"
+_REPLAYED_FILES_PER_BATCH = 6
 
 
 @dataclass(frozen=True)
@@ -61,10 +61,7 @@ def follow(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         with scratch_scope(spark):
-            # The copy belongs to the job's own session, with all of its optimizer settings.
-            copy = scratch_path(spark)
-            use_all_cores(batch).write.parquet(copy)
-            absorb(spark.read.schema(schema).parquet(copy), f"{stream_name}-{batch_id}")
+            absorb(batch, f"{stream_name}-{batch_id}")
 
     writer = (
         spark.readStream.schema(schema)
@@ -111,5 +108,6 @@ def _feed_folder(inputs: Inputs, table: str, outputs: Outputs, batches: int) ->
     if source.exists():
         return source.path
     replay = outputs.table(f"replays/{table}", INPUT_TABLES[table])
-    replay.start_from(inputs.read(table).repartitionByRange(batches, *ARRIVAL_ORDER[table]))
+    files = batches * _REPLAYED_FILES_PER_BATCH
+    replay.start_from(inputs.read(table).repartitionByRange(files, *ARRIVAL_ORDER[table]))
     return replay.current_folders()[0]

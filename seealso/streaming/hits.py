@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seealso.functions.time import more_than_minutes_apart, utc_date
+from seealso.operators.baskets import split_groups
 from seealso.operators.catalog import path_lookup, restrict_to_pages, titles_to_paths
 from seealso.operators.hybrid import of_algorithm
 from seealso.operators.ranking import best_as_arrays, top_per_key
@@ -85,7 +86,8 @@ def stream_sessions(
         with log.absorbing(usable_hits(batch), tag) as touched:
             moved = touched.where("session_start != previous_start")
             replaced = moved.select("user_id", "previous_start").distinct().toDF(*SESSION)
-            sessions.merge(summarize_sessions(touched), deletes=replaced, tag=tag)
+            summaries = split_groups(touched, SESSION).map(summarize_sessions).union()
+            sessions.merge(summaries, deletes=replaced, tag=tag)
 
     follow(inputs, "page_hits", outputs, "sessions", absorb, pace)
     return sessions.read()

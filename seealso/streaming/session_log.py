@@ -42,7 +42,7 @@ class SessionLog:
         """
         rows = hits.select(*_HIT, F.lit(None).cast("timestamp").alias("previous_start"))
         if self.table.exists():
-            rows = materialize(rows.unionByName(self._sessions_near(hits)))
+            rows = rows.unionByName(materialize(self._sessions_near(hits)))
 
         def once_each(labelled: DataFrame) -> DataFrame:
             by_hit = labelled.groupBy(*_HIT, "session_start")
