@@ -37,7 +37,7 @@ def find_communities(edges: DataFrame, resolution: float = 1.0) -> DataFrame:
         edges = materialize(coarser)
         gain = _modularity(edges, total, resolution) - quality
         if gain > 0:
-            members, quality = materialize(follow_merges(members, merges)), quality + gain
+            members, quality = follow_merges(members, merges), quality + gain
         if gain < MIN_LEVEL_GAIN:
             break
     return name_groups(members, "community_id", "community_size")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from seealso.operators.baskets import both_directions
 from seealso.operators.catalog import drop_self_pairs
 from seealso.operators.ranking import best_per_page
-from seealso.operators.skew import HOT_KEY_ROWS, join_summary, spread
+from seealso.operators.skew import join_summary, spread
 from seealso.sources.schemas import PAIR
 from seealso.sources.scratch import materialize
 
@@ -42,33 +42,28 @@ def pagerank(
     # An empty link to itself keeps a page that nothing links to in every step's result.
     shares = materialize(links.union(nodes.selectExpr("page_id", "page_id", "0D")))
 
-    ranks = nodes.selectExpr("*", "1D rank", "1D change")
-    contraction = damping**RANK_STEPS_PER_PASS
+    # After a pass that moved the ranks by ``change``, they are within this multiple of it.
+    error_per_change = 2 / (1 - damping**RANK_STEPS_PER_PASS) - 2
+    ranks = nodes.selectExpr("*", "1D rank", "double('inf') change")
     while True:
-        count, total, stuck, change, most_links = ranks.selectExpr(
-            "count(*)",
-            "sum(rank)",
-            "sum(if(out_links = 0, rank, 0))",
-            "sum(change)",
-            "max(out_links)",
+        count, total, stuck, change = ranks.selectExpr(
+            "count(*)", "sum(rank)", "sum(if(out_links = 0, rank, 0))", "sum(change)"
         ).first()
-        if not count or 2 * change * contraction / (1 - contraction) <= tolerance * total:
-            pagerank_column = (F.col("rank") / F.lit(total).cast("double")).alias("pagerank")
-            return ranks.select("page_id", "out_links", pagerank_column)
-
+        if not count or change * error_per_change <= tolerance * total:
+            share_of_total = F.col("rank") / F.lit(total).cast("double")
+            return ranks.select("page_id", "out_links", share_of_total.alias("pagerank"))
         returning = ((1 - damping) * total + damping * stuck) / count
-        received = F.expr("sum(rank * share)") + returning
-        latest = ranks
-        for _ in range(RANK_STEPS_PER_PASS):
-            if most_links > HOT_KEY_ROWS:
-                sent = join_summary(shares, latest, "page_id")
-            else:
-                sent = shares.join(latest.hint("shuffle_hash"), "page_id")
-            latest = sent.groupBy("page_id_y").agg(received).toDF("page_id", "rank")
-        compared = latest.join(ranks.withColumnRenamed("rank", "before"), "page_id")
-        ranks = materialize(
-            compared.selectExpr("page_id", "out_links", "rank", "abs(rank - before) change")
-        )
+        ranks = materialize(_pass_rank_on(ranks, shares, returning))
+
+
+def _pass_rank_on(ranks: DataFrame, shares: DataFrame, returning: float) -> DataFrame:
+    """The ranks after one pass of steps, with the ``change`` of each."""
+    latest, received = ranks, F.expr("sum(rank * share)") + returning
+    for _ in range(RANK_STEPS_PER_PASS):
+        sent = join_summary(shares, latest, "page_id")
+        latest = sent.groupBy("page_id_y").agg(received).toDF("page_id", "rank")
+    compared = latest.join(ranks.withColumnRenamed("rank", "before"), "page_id")
+    return compared.selectExpr("page_id", "out_links", "rank", "abs(rank - before) change")
 
 
 def hop_depths(starts: DataFrame, edges: DataFrame) -> DataFrame:
@@ -108,7 +103,7 @@ def connected_components(edges: DataFrame, id_column: str, size_column: str) ->
         choices = links.selectExpr("page_id_x node", "explode(array(page_id_x, page_id_y)) choice")
         first = F.min_by("choice", F.xxhash64(F.lit(pass_no), "choice")).alias("merged")
         merges = materialize(choices.groupBy("node").agg(first))
-        members = materialize(follow_merges(members, merges))
+        members = follow_merges(members, merges)
         links = materialize(drop_self_pairs(merge_ends(links, merges)).distinct())
     return name_groups(members, id_column, size_column)
 
@@ -130,6 +125,7 @@ def merge_ends(edges: DataFrame, merges: DataFrame) -> DataFrame:
 
 def name_groups(members: DataFrame, id_column: str, size_column: str) -> DataFrame:
     """Name the pages that share a ``node`` after the smallest of them, and count them."""
+    members = materialize(members)
     groups = members.groupBy("node").agg(
         F.min("page_id").alias(id_column), F.count("*").alias(size_column)
     )
