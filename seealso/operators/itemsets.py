@@ -1,57 +1,41 @@
-"""Frequent combinations of pages, paths and readers, pruned before anything is paired."""
+"""Frequent combinations of pages and paths, pruned before anything is paired."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import math
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seealso.operators.baskets import count_pairs, group_into_baskets, pair_occurrences
+from seealso.operators.long_groups import count_frequent_pairs, set_aside_longest
 from seealso.operators.navigation import Visits, segment_totals
-from seealso.operators.ranking import top_per_key
 from seealso.operators.sessions import SESSION
-from seealso.sources.schemas import PAIR
 from seealso.sources.scratch import materialize
 
-# A pair with an overlap of 0.1 shares none of this many sampled readers once in 700,000 times.
-SAMPLED_READERS = 128
-# Readers of more pages than this are left out of the search wherever that loses no pair.
-BUSY_READER_PAGES = 256
-
 
 def association_rules(visits: Visits, min_support: int) -> DataFrame:
-    """For every three pages that ``min_support`` sessions view, the rules from two to the third.
-
-    Each page of a session is combined only with more popular pages with which it forms a
-    frequent pair. So a crawler's session yields no more than the frequent pairs allow, and a
-    popular page has few partners instead of many.
-    """
+    """For every three pages that ``min_support`` sessions view, the rules from two to the third."""
     popular = materialize(segment_totals(visits).where(F.col("sessions") >= min_support))
-    enough = F.col("together") >= min_support
     views = visits.baskets.where("pages_total > 1").withColumn("page_id", F.explode("pages"))
     views = views.join(popular, "page_id", "left_semi")
     baskets = materialize(group_into_baskets(views, visits.keys, "page_id"))
+    longest = set_aside_longest(baskets, visits.keys, "items", min_support - 1)
+    enough = F.col("together") >= min_support
 
-    frequent = count_pairs(baskets, visits.keys, "items").where(enough)
+    pairs = count_pairs(longest.rest, visits.keys, "items")
+    pairs = longest.add_to(pairs, "item_a", "item_b").where(enough)
     for end in "ab":
         sessions = popular.selectExpr(f"page_id item_{end}", f"sessions sessions_{end}")
-        frequent = frequent.join(sessions, f"item_{end}")
-    frequent = materialize(frequent)
-
-    partners = (
-        pair_occurrences(baskets.where("items_total > 2"), visits.keys, "items", by=visits.keys)
-        .join(frequent, ["item_a", "item_b"])
-        .selectExpr(
-            *visits.keys,
-            "if(sessions_a <= sessions_b, item_a, item_b) rarest",
-            "if(sessions_a <= sessions_b, item_b, item_a) partner",
-        )
-    )
-    stem = [*visits.keys, "rarest"]
-    stems = group_into_baskets(materialize(partners), stem, "partner")
-    triples = count_pairs(stems, stem, "items", by=["rarest"]).where(enough)
+        pairs = pairs.join(sessions, f"item_{end}")
+    pairs = materialize(pairs)
 
+    triples = _count_triples(longest.rest, visits.keys, pairs)
     rules = (
-        triples.selectExpr("array(rarest, item_a, item_b) pages", "together support")
+        longest.add_to(triples, "rarest", "item_a", "item_b")
+        .where(enough)
+        .selectExpr("array(rarest, item_a, item_b) pages", "together support")
         .withColumn("page_id_y", F.explode("pages"))
         .withColumn("given", F.expr("array_remove(pages, page_id_y)"))
         .selectExpr("array_min(given) item_a", "array_max(given) item_b", "page_id_y", "support")
@@ -59,7 +43,7 @@ def association_rules(visits: Visits, min_support: int) -> DataFrame:
     all_sessions = visits.baskets.where("first_row").agg(F.count("*")).scalar()
     confidence = F.col("support") / F.col("together")
     return (
-        rules.join(frequent, ["item_a", "item_b"])
+        rules.join(pairs, ["item_a", "item_b"])
         .join(popular.withColumnRenamed("page_id", "page_id_y"), "page_id_y")
         .select(
             F.col("item_a").alias("page_id_a"),
@@ -82,87 +66,37 @@ def most_frequent_pairs(views: DataFrame, count: int, slack: float) -> DataFrame
     views = materialize(views)
     paths = materialize(views.groupBy("page_path").agg(F.count("*").alias("sessions")))
 
-    def best_among(chosen: DataFrame) -> DataFrame:
+    def baskets_of(chosen: DataFrame) -> DataFrame:
         kept = views.join(chosen, "page_path", "left_semi")
-        pairs = count_pairs(group_into_baskets(kept, SESSION, "page_path"), SESSION, "items")
+        return materialize(group_into_baskets(kept, SESSION, "page_path").where("items_total > 1"))
+
+    def best(pairs: DataFrame) -> DataFrame:
         return pairs.orderBy(F.desc("together"), "item_a", "item_b").limit(count)
 
-    first_guess = best_among(paths.orderBy(F.desc("sessions"), "page_path").limit(count + 1))
-    first_guess = materialize(first_guess)
+    leading = baskets_of(paths.orderBy(F.desc("sessions"), "page_path").limit(count + 1))
+    first_guess = materialize(best(count_pairs(leading, SESSION, "items")))
     found, lowest = first_guess.selectExpr("count(*)", "min(together)").first()
-    bar = lowest * (1 + slack) if found == count else 0
-    both = best_among(paths.where(F.col("sessions") > bar)).unionByName(first_guess).distinct()
-    return both.orderBy(F.desc("together"), "item_a", "item_b").limit(count)
+    to_beat = math.floor(lowest * (1 + slack)) if found == count else 0
+    contenders = baskets_of(paths.where(F.col("sessions") > to_beat))
+    better = best(count_frequent_pairs(contenders, SESSION, "items", to_beat + 1))
+    return best(better.unionByName(first_guess).distinct())
 
 
-def overlapping_audiences(reads: DataFrame, threshold: float, min_readers: int) -> DataFrame:
-    """Nearly all pairs of pages whose readers overlap by ``threshold``, with the exact overlap.
+def _count_triples(baskets: DataFrame, keys: Sequence[str], frequent: DataFrame) -> DataFrame:
+    """Count each triple whose ``rarest`` page forms a frequent pair with both of the others.
 
-    ``reads`` holds distinct ``page_id`` and ``user_id``. Every page is represented by its first
-    readers in one pseudo-random order, which makes the search cost the same for any audience.
-    Pairs that share enough of those are then measured against their whole audiences.
+    So a crawler's session yields no more than the frequent pairs allow, and a popular page has
+    few partners to combine instead of many.
     """
-    reads = materialize(reads)
-    sizes = reads.groupBy("page_id").agg(F.count("*").alias("readers"))
-    sizes = materialize(sizes.where(F.col("readers") >= min_readers))
-
-    searched, skipped = _skip_busy_readers(reads, sizes, threshold, min_readers)
-    sketches = top_per_key(searched, ["page_id"], [F.xxhash64("user_id")], SAMPLED_READERS)
-    baskets = group_into_baskets(materialize(sketches.drop("rank")), ["user_id"], "page_id")
-    candidates = count_pairs(baskets, ["user_id"], "items")
-    pages = sizes.join(skipped, "page_id", "left").fillna(0)
-    for end in "ab":
-        facts = pages.toDF(f"item_{end}", f"readers_{end}", f"skipped_{end}")
-        candidates = candidates.join(facts, f"item_{end}")
-
-    needed = F.expr("readers_a + readers_b") * (threshold / (1 + threshold))
-    sampled_share = SAMPLED_READERS / F.greatest("readers_a", "readers_b")
-    # Where the audiences were sampled, a third of the expected evidence will do.
-    trust = F.when(sampled_share < 1, sampled_share / 3).otherwise(1)
-    promising = F.col("together") + 1e-9 >= (needed - F.greatest("skipped_a", "skipped_b")) * trust
-    overlaps = _measure_overlaps(materialize(candidates.where(promising)), reads)
-    return overlaps.where(F.col("overlap") >= threshold)
-
-
-def _skip_busy_readers(
-    reads: DataFrame, sizes: DataFrame, threshold: float, min_readers: int
-) -> tuple[DataFrame, DataFrame]:
-    """The reads to search, and per page the number of readers ``skipped``.
-
-    A page skips its busiest readers as long as they alone are too few for any overlap to reach
-    the threshold. That keeps a robot from pairing up every page that it fetched.
-    """
-    busy = reads.groupBy("user_id").count().where(F.col("count") > BUSY_READER_PAGES)
-    busy = materialize(busy.select("user_id", F.floor(F.log2("count")).alias("load")))
-    classed = reads.join(sizes, "page_id").join(busy, "user_id", "left")
-
-    busiest_first = Window.partitionBy("page_id").orderBy(F.desc("load"))
-    smallest_partner = F.greatest(F.lit(min_readers), F.col("readers") * threshold)
-    needed = (F.col("readers") + smallest_partner) * (threshold / (1 + threshold))
-    spared = materialize(
-        classed.dropna(subset=["load"])
-        .groupBy("page_id", "readers", "load")
-        .count()
-        .withColumn("skipped", F.sum("count").over(busiest_first))
-        .where(F.col("skipped") + 1e-9 < needed)
-    )
-    searched = classed.join(spared, ["page_id", "load"], "left_anti").select("page_id", "user_id")
-    return searched, spared.groupBy("page_id").agg(F.max("skipped").alias("skipped"))
-
-
-def _measure_overlaps(candidates: DataFrame, reads: DataFrame) -> DataFrame:
-    """Look each reader of the smaller audience up in the larger one."""
-    probes = candidates.selectExpr(
-        "item_a page_id_x",
-        "item_b page_id_y",
-        "readers_a + readers_b readers",
-        "if(readers_a <= readers_b, item_a, item_b) page_id",
-        "if(readers_a <= readers_b, item_b, item_a) larger",
-    )
-    return (
-        probes.join(reads, "page_id")
-        .join(reads.withColumnRenamed("page_id", "larger"), ["larger", "user_id"], "left_semi")
-        .groupBy(*PAIR, "readers")
-        .count()
-        .selectExpr(*PAIR, "count / (readers - count) overlap")
+    partners = (
+        pair_occurrences(baskets.where("items_total > 2"), keys, "items", by=keys)
+        .join(frequent, ["item_a", "item_b"])
+        .selectExpr(
+            *keys,
+            "if(sessions_a <= sessions_b, item_a, item_b) rarest",
+            "if(sessions_a <= sessions_b, item_b, item_a) partner",
+        )
     )
+    stem = [*keys, "rarest"]
+    stems = group_into_baskets(materialize(partners), stem, "partner")
+    return count_pairs(stems, stem, "items", by=["rarest"])

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from seealso.functions.numeric import divide_or_zero, round_score
 from seealso.operators.baskets import both_directions, collect_baskets, count_pairs, split_groups
 from seealso.operators.catalog import path_lookup
+from seealso.operators.long_groups import count_frequent_pairs
 from seealso.operators.sessions import SESSION, label_sessions, split_readers
 from seealso.operators.skew import HotSplit, join_summary
 from seealso.settings import DateWindow
@@ -122,6 +123,11 @@ def coview_edges(visits: Visits) -> DataFrame:
     return count_pairs(visits.baskets, visits.keys, "pages", visits.by)
 
 
+def strong_edges(visits: Visits, min_sessions: int) -> DataFrame:
+    """The ``coview_edges`` of at least ``min_sessions``, for visits without ``by`` columns."""
+    return count_frequent_pairs(visits.baskets, visits.keys, "pages", min_sessions)
+
+
 def coview_counts(visits: Visits) -> DataFrame:
     """C of every ordered pair. It is symmetric, so it is counted once and mirrored."""
     return ordered_coviews(coview_edges(visits))

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from seealso.functions.numeric import hash_bucket
 from seealso.functions.time import utc_date
+from seealso.operators.audiences import overlapping_audiences
 from seealso.operators.catalog import article_hits, article_reads
 from seealso.operators.evaluation import score_quantiles
-from seealso.operators.itemsets import most_frequent_pairs, overlapping_audiences
+from seealso.operators.itemsets import most_frequent_pairs
 from seealso.operators.navigation import coview_counts, page_sessions, store_visits
 from seealso.operators.sessions import SESSION, sessionize, unique_pageviews, usable_hits
 from seealso.plans.whitelist import whitelisted_pages

@@ -9,7 +9,7 @@ from seealso.operators.catalog import article_links, restrict_to_pages
 from seealso.operators.communities import find_communities
 from seealso.operators.graph import connected_components, hop_depths, pagerank, walk_scores
 from seealso.operators.hybrid import of_algorithm
-from seealso.operators.navigation import coview_counts, coview_edges, segment_totals
+from seealso.operators.navigation import coview_counts, segment_totals, strong_edges
 from seealso.operators.ranking import best_per_page
 from seealso.operators.skew import join_summary
 from seealso.operators.whitelist import filter_namespace
@@ -83,9 +83,8 @@ def coview_components(
     sessions = materialize(segment_totals(visits).select("page_id", "sessions"))
     either = F.expr("sessions_x + sessions_y - together")
     strong = (
-        coview_edges(visits)
+        strong_edges(visits, min_sessions)
         .toDF(*PAIR, "together")
-        .where(F.col("together") >= min_sessions)
         .join(sessions.toDF("page_id_x", "sessions_x"), "page_id_x")
         .join(sessions.toDF("page_id_y", "sessions_y"), "page_id_y")
         .where(F.col("together") * 100 >= either * min_percent)

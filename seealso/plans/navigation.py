@@ -27,11 +27,13 @@ from seealso.operators.navigation import (
     navigation_score,
     normalize_scores,
     of_window,
+    ordered_coviews,
     page_counts,
     page_sessions,
     score_navigation,
     score_visits,
     store_visits,
+    strong_edges,
     visits_from_log,
     window_stats,
 )
@@ -192,7 +194,8 @@ def suggest_missing_links(
     inputs = Inputs(spark, data_dir)
     whitelist = whitelisted_pages(inputs, rules)
     visits = read_visits(inputs, whitelist, window, gap_minutes)
-    scores = score_visits(visits).where(F.col("sessions_both") >= min_sessions)
+    pairs = ordered_coviews(strong_edges(visits, min_sessions))
+    scores = score_navigation(pairs, page_counts(visits), places=2)
     unlinked = mark_linked(scores, whitelist, inputs.read("wiki_link")).where("NOT linked")
     best = best_per_page(unlinked, length)
     return best.select(*PAIR, "title_y", "sessions_both", "score", "rank")

@@ -11,13 +11,8 @@ from pyspark.sql import functions as F
 from seealso.operators.baskets import collect_baskets, count_mixed_pairs
 from seealso.operators.catalog import paths_to_titles, resolve_page_ids, resolve_whitelist_keys
 from seealso.operators.itemsets import association_rules
-from seealso.operators.navigation import (
-    Visits,
-    coview_edges,
-    page_readers,
-    page_sessions,
-    visit_baskets,
-)
+from seealso.operators.long_groups import count_distinct_pairs
+from seealso.operators.navigation import Visits, page_readers, page_sessions, visit_baskets
 from seealso.operators.ranking import rank_all, top_per_key
 from seealso.operators.sessions import (
     SESSION,
@@ -174,12 +169,12 @@ def session_gap_sweep(
         F.sum("paths_total").alias("unique_pageviews"),
         F.expr("sum(pages_total * (pages_total - 1))").alias("coview_total"),
     )
-    pairs = coview_edges(visits).groupBy("gap_minutes").agg(F.expr("2 * count(*) coview_pairs"))
+    pairs = count_distinct_pairs(visits.baskets, visits.keys, "pages", visits.by)
     return (
         spark.tvf.explode(F.lit(list(gaps)))
         .toDF("gap_minutes")
         .join(totals, "gap_minutes", "left")
-        .join(pairs, "gap_minutes", "left")
+        .join(pairs.selectExpr("gap_minutes", "2 * pairs coview_pairs"), "gap_minutes", "left")
         .select("gap_minutes", "sessions", "unique_pageviews", "coview_pairs", "coview_total")
         .fillna(0)
     )

@@ -7,7 +7,7 @@ from itertools import combinations
 
 import pytest
 
-from seealso.operators import itemsets
+from seealso.operators import audiences
 from seealso.plans import estimates
 from seealso.plans.score_steps_sql import COVIEW_COUNTS
 from seealso.plans.traffic_sql import ARTICLES, sessions
@@ -16,12 +16,12 @@ from tests.support import frame, rows, run_sql
 
 
 def exact_overlaps(reads) -> dict[tuple, float]:
-    audiences = defaultdict(set)
+    readers_of = defaultdict(set)
     for user, page in reads:
-        audiences[page].add(user)
-    pages = sorted(page for page, readers in audiences.items() if len(readers) >= 5)
+        readers_of[page].add(user)
+    pages = sorted(page for page, readers in readers_of.items() if len(readers) >= 5)
     overlaps = {
-        (x, y): len(audiences[x] & audiences[y]) / len(audiences[x] | audiences[y])
+        (x, y): len(readers_of[x] & readers_of[y]) / len(readers_of[x] | readers_of[y])
         for x, y in combinations(pages, 2)
     }
     return {pair: overlap for pair, overlap in overlaps.items() if overlap >= 0.1}
@@ -91,10 +91,19 @@ def test_audience_overlap(spark, site):
 
 @pytest.mark.usefixtures("tight_limits")
 def test_skipping_robots_loses_no_overlap(spark, monkeypatch):
-    monkeypatch.setattr(itemsets, "BUSY_READER_PAGES", 5)
+    monkeypatch.setattr(audiences, "BUSY_READER_PAGES", 5)
     loners = [(100 * page + n, page) for page in range(1, 21) for n in range(2 + page)]
     robots = [(-step, page) for step in (1, 2, 3) for page in range(1, 21, step)]
     reads = [*loners, *robots, (7, 9), (7, 10), (8, 9), (8, 10)]
     table = frame(spark, "user_id bigint, page_id bigint", reads)
-    found = rows(itemsets.overlapping_audiences(table, threshold=0.1, min_readers=5))
+    found = rows(audiences.overlapping_audiences(table, threshold=0.1, min_readers=5))
     assert {(x, y): share for x, y, share in found} == exact_overlaps(reads)
+
+
+def test_large_audiences_are_found_from_their_samples(spark):
+    # Each page shares 400 of its 2,200 readers with the next, an overlap of exactly 0.1.
+    reads = spark.range(101).selectExpr(
+        "id page_id", "explode(sequence(id * 1800, id * 1800 + 2199)) user_id"
+    )
+    found = rows(audiences.overlapping_audiences(reads, threshold=0.1, min_readers=5))
+    assert len(found) >= 97 and all((y - x, overlap) == (1, 0.1) for x, y, overlap in found)

@@ -7,7 +7,7 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
-from seealso.operators import skew
+from seealso.operators import long_groups, skew
 from seealso.operators.baskets import collect_baskets, count_mixed_pairs, count_pairs
 from seealso.operators.ranking import number_rows, rank_all, with_unique_ids
 from tests.support import frame, rows
@@ -16,6 +16,7 @@ pytestmark = pytest.mark.usefixtures("tight_limits")
 
 SIZES = [1, 2, 4, 5, 11, 60]
 GROUPS = {size: random.Random(size).choices(range(-20, 20), k=size) for size in SIZES}
+PAIRS = Counter(pair for items in GROUPS.values() for pair in combinations(sorted(set(items)), 2))
 
 
 @pytest.fixture
@@ -24,6 +25,11 @@ def members(spark):
     return frame(spark, "basket bigint, item bigint, listed bigint", records)
 
 
+@pytest.fixture
+def baskets(members):
+    return collect_baskets(skew.split_hot(members, ["basket"]), ["basket"], items="item")
+
+
 @pytest.fixture
 def small_partitions(spark):
     """Keeps tiny shuffles in several partitions."""
@@ -40,14 +46,26 @@ def test_only_large_keys_are_hot(members, monkeypatch, listed_keys):
     assert rows(split.union()) == rows(members)
 
 
-def test_pairs_of_short_long_and_hot_groups(members):
-    baskets = collect_baskets(skew.split_hot(members, ["basket"]), ["basket"], items="item")
-    expected = Counter(p for items in GROUPS.values() for p in combinations(sorted(set(items)), 2))
-    assert {(a, b): n for a, b, n in rows(count_pairs(baskets, ["basket"], "items"))} == expected
+def test_pairs_of_short_long_and_hot_groups(baskets):
+    assert {(a, b): n for a, b, n in rows(count_pairs(baskets, ["basket"], "items"))} == PAIRS
     assert rows(baskets.where("first_row").select("basket")) == [(size,) for size in SIZES]
     assert baskets.agg(F.max(F.size("items"))).first()[0] <= skew.HOT_KEY_ROWS
 
 
+@pytest.mark.parametrize("min_count", [1, 2, 3])
+def test_frequent_pairs_without_pairing_the_longest_groups(baskets, min_count):
+    counted = rows(long_groups.count_frequent_pairs(baskets, ["basket"], "items", min_count))
+    assert counted == sorted((*pair, n) for pair, n in PAIRS.items() if n >= min_count)
+
+
+def test_given_pairs_are_counted_in_long_and_short_groups(spark, baskets, monkeypatch):
+    monkeypatch.setattr(long_groups, "MAX_SET_ASIDE", 2)
+    asked = [(x, y) for x in range(-21, 20) for y in range(-21, 20)]
+    table = frame(spark, "x bigint, y bigint", asked)
+    counted = long_groups.count_given_pairs(table, ["x", "y"], baskets, ["basket"], "items")
+    assert rows(counted) == [(x, y, PAIRS[min(x, y), max(x, y)]) for x, y in asked]
+
+
 def test_pairs_of_two_kinds_of_item(members):
     groups = skew.split_hot(members, ["basket"])
     baskets = collect_baskets(groups, ["basket"], few="listed", many="item")
