@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seealso.functions.numeric import hash_bucket
-from seealso.operators.skew import HotSplit, split_hot, spread
+from seealso.operators.skew import HotSplit, scatter, split_hot, spread
 from seealso.sources.scratch import materialize
 
 TILE_SIDE = 128
@@ -141,7 +141,7 @@ def _gather_tiles(sides: DataFrame, tile: Sequence[str]) -> DataFrame:
 
 
 def _pair_distinct_tiles(tiles: DataFrame, by: Sequence[str]) -> DataFrame:
-    distinct = spread(tiles.groupBy(*by, "a", "b").count(), *by, "a", "b")
+    distinct = scatter(tiles.groupBy(*by, "a", "b").count(), *by, "a", "b")
     return _pair_arrays(distinct, by, "a", "b", groups="count")
 
 

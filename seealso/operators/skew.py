@@ -35,6 +35,14 @@ def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
     return rows.repartition(parallelism(rows), *keys)
 
 
+def scatter(rows: DataFrame, *columns: str) -> DataFrame:
+    """``spread`` rows that may just have been grouped by the same ``columns``.
+
+    Spark would drop that second shuffle as needless, and then merge the small partitions.
+    """
+    return spread(rows, F.xxhash64(*columns))
+
+
 def use_all_cores(scan: DataFrame) -> DataFrame:
     """Deal out a scan of a few small files; a large one is left as it is."""
     cores = scan.sparkSession.sparkContext.defaultParallelism

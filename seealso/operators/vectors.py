@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from seealso.functions.numeric import round_score
 from seealso.operators.ranking import top_per_key
-from seealso.operators.skew import spread
+from seealso.operators.skew import scatter
 from seealso.sources.schemas import PAIR
 from seealso.sources.scratch import materialize
 
@@ -62,7 +62,7 @@ def _shared_terms(pairs: DataFrame, vectors: DataFrame) -> DataFrame:
 
     The pair is one struct, so that grouping by it does not hold on to a hot page's partition.
     """
-    joined = spread(pairs, *PAIR)
+    joined = scatter(pairs, *PAIR)
     for end in "yx":
         side = vectors.selectExpr(
             f"page_id page_id_{end}",

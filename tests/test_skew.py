@@ -8,7 +8,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from seealso.operators import long_groups, skew
-from seealso.operators.baskets import collect_baskets, count_mixed_pairs, count_pairs
+from seealso.operators.baskets import (
+    collect_baskets,
+    count_mixed_pairs,
+    count_pairs,
+    pair_occurrences,
+)
 from seealso.operators.ranking import number_rows, rank_all, with_unique_ids
 from tests.support import frame, rows
 
@@ -52,6 +57,11 @@ def test_pairs_of_short_long_and_hot_groups(baskets):
     assert baskets.agg(F.max(F.size("items"))).first()[0] <= skew.HOT_KEY_ROWS
 
 
+def test_one_long_group_is_paired_in_many_tasks(baskets):
+    pairs = pair_occurrences(baskets.where("basket = 60"), ["basket"], "items", by=[])
+    assert pairs.select(F.spark_partition_id()).distinct().count() > 4
+
+
 @pytest.mark.parametrize("min_count", [1, 2, 3])
 def test_frequent_pairs_without_pairing_the_longest_groups(baskets, min_count):
     counted = rows(long_groups.count_frequent_pairs(baskets, ["basket"], "items", min_count))
