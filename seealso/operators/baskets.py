@@ -59,15 +59,15 @@ def split_groups(rows: DataFrame, keys: Sequence[str]) -> HotSplit:
 
 
 def pair_occurrences(
-    baskets: DataFrame, keys: Sequence[str], items: str, by: Sequence[str]
+    baskets: DataFrame, keys: Sequence[str], items: str, by: Sequence[str], weight: str = "1L"
 ) -> DataFrame:
     """Pairs ``item_a < item_b`` with the ``by`` columns, lazily, for a sum or a filter to consume.
 
-    A row stands for as many ``groups`` as had the very same tile, as repeated crawls do.
+    Equal tiles, as repeated crawls have, are paired once; ``groups`` adds up their ``weight``.
     """
     baskets = baskets.where(F.col(f"{items}_total") > 1)
     short = _is_short(items)
-    in_place = _pair_arrays(baskets.where(short), by, items, items).where("a < b")
+    in_place = _pair_arrays(baskets.where(short), by, items, items, weight).where("a < b")
 
     dealt = _deal(baskets.where(~short), keys, items, partners=items)
     dealt = dealt.selectExpr("*", "least(block, partner) low", "greatest(block, partner) high")
@@ -75,19 +75,20 @@ def pair_occurrences(
         *keys, "low", "high", "if(block = low, item, NULL) a", "if(block = high, item, NULL) b"
     )
     tiles = _gather_tiles(sides, [*keys, "low", "high"]).withColumn("diagonal", F.expr("a = b"))
-    tiled = _pair_distinct_tiles(tiles, [*by, "diagonal"]).where("a < b OR NOT diagonal")
+    tiled = _pair_distinct_tiles(tiles, [*by, "diagonal"], weight).where("a < b OR NOT diagonal")
     pairs = in_place.unionByName(tiled.drop("diagonal"))
     return pairs.selectExpr(*by, "least(a, b) item_a", "greatest(a, b) item_b", "groups")
 
 
 def count_pairs(
-    baskets: DataFrame, keys: Sequence[str], items: str, by: Sequence[str] = ()
+    baskets: DataFrame, keys: Sequence[str], items: str, by: Sequence[str] = (), weight: str = "1L"
 ) -> DataFrame:
     """For ``item_a < item_b``, the number of groups that hold both, as ``together``.
 
-    ``by`` names those of the keys for which separate counts are wanted.
+    ``by`` names those of the keys for which separate counts are wanted. ``weight`` may name a key
+    that says how much its group counts.
     """
-    pairs = pair_occurrences(baskets, keys, items, by)
+    pairs = pair_occurrences(baskets, keys, items, by, weight)
     return pairs.groupBy(*by, "item_a", "item_b").agg(F.sum("groups").alias("together"))
 
 
@@ -140,13 +141,13 @@ def _gather_tiles(sides: DataFrame, tile: Sequence[str]) -> DataFrame:
     return sides.groupBy(*tile).agg(*(F.sort_array(F.collect_list(s)).alias(s) for s in "ab"))
 
 
-def _pair_distinct_tiles(tiles: DataFrame, by: Sequence[str]) -> DataFrame:
-    distinct = scatter(tiles.groupBy(*by, "a", "b").count(), *by, "a", "b")
-    return _pair_arrays(distinct, by, "a", "b", groups="count")
+def _pair_distinct_tiles(tiles: DataFrame, by: Sequence[str], weight: str = "1L") -> DataFrame:
+    distinct = tiles.groupBy(*by, "a", "b").agg(F.expr(f"sum({weight}) total")).where("total != 0")
+    return _pair_arrays(scatter(distinct, *by, "a", "b"), by, "a", "b", weight="total")
 
 
 def _pair_arrays(
-    rows: DataFrame, by: Sequence[str], left: str, right: str, groups: str = "1L"
+    rows: DataFrame, by: Sequence[str], left: str, right: str, weight: str = "1L"
 ) -> DataFrame:
-    lefts = rows.selectExpr(*by, f"{groups} groups", f"explode({left}) a", f"{right} others")
+    lefts = rows.selectExpr(*by, f"{weight} groups", f"explode({left}) a", f"{right} others")
     return lefts.selectExpr(*by, "groups", "a", "explode(others) b")

@@ -64,9 +64,6 @@ class KeyedTable(_ChangeLog):
     def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str]) -> None:
         super().__init__(spark, path, f"{schema}, present boolean", key)
 
-    def replace(self, rows: DataFrame, tag: str | None = None) -> None:
-        super().replace(rows.withColumn("present", F.lit(True)), tag)
-
     def merge(
         self, upserts: DataFrame, deletes: DataFrame | None = None, tag: str | None = None
     ) -> None:
@@ -77,6 +74,10 @@ class KeyedTable(_ChangeLog):
             changes = changes.unionByName(gone, allowMissingColumns=True)
         self._record(changes, tag)
 
+    def _write(self, rows: DataFrame, kind: str, tag: str | None) -> None:
+        marked = rows if "present" in rows.columns else rows.withColumn("present", F.lit(True))
+        super()._write(marked, kind, tag)
+
     def _fold(self, changes: DataFrame) -> DataFrame:
         latest = F.max_by(F.struct(*self._values()), F.struct("commit", "present"))
         rows = changes.groupBy(*self.key).agg(latest.alias("row")).select(*self.key, "row.*")

@@ -68,10 +68,16 @@ class Table:
         return self.read() if self.exists() else fallback
 
     def replace(self, rows: DataFrame, tag: str | None = None) -> None:
-        self._write(rows, "full", tag)
+        if not (tag and self.has(tag)):
+            self._write(rows, "full", tag)
 
     def append(self, rows: DataFrame, tag: str | None = None) -> None:
-        self._write(rows, "add", tag)
+        if not (tag and self.has(tag)):
+            self._write(rows, "add", tag)
+
+    def compact(self) -> None:
+        """Merge many appends into one write. The last tag stays, so a stream can still resume."""
+        self._write(self.read(), "full", self.last_tag())
 
     def start_from(self, rows: DataFrame) -> None:
         """Make the table a copy of ``rows``, unless an earlier run has created it."""
@@ -122,8 +128,6 @@ class Table:
         return rows.fillna("", self._partition_by) if self._partition_by else rows
 
     def _write(self, rows: DataFrame, kind: str, tag: str | None) -> None:
-        if tag and self.has(tag):
-            return
         begun = filter(None, map(_COMMIT.fullmatch, self.folder.names()))
         number = max((int(commit["number"]) for commit in begun), default=0) + 1
         name = "-".join(filter(None, (f"commit={number:09d}", kind, tag)))

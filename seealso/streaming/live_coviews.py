@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from seealso.operators.baskets import count_pairs
 from seealso.operators.navigation import (
     Visits,
     complement_totals,
-    coview_edges,
     ordered_coviews,
     page_readers,
     score_navigation,
@@ -64,7 +64,8 @@ class LiveCoviews:
             visits = self._signed_visits(touched)
             self._site.add(_signed(visits.baskets, "views"), tag)
             self._pages.add(_signed(segment_totals(visits), "sessions", "uniquepageviews_x"), tag)
-            self._pairs.add(_signed(coview_edges(visits), "together"), tag)
+            # The unchanged parts of a long session cancel out before they are paired.
+            self._pairs.add(count_pairs(visits.baskets, visits.keys, "pages", weight="sign"), tag)
 
     def coviews(self, as_of: str | None = None) -> DataFrame:
         """C of every ordered pair, after the batch ``as_of`` or after the last whole batch."""

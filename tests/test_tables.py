@@ -46,6 +46,15 @@ def test_appends_replacements_and_tags(outputs, amounts):
         table.append(amounts(c=1), "../elsewhere")
 
 
+def test_compaction_keeps_the_rows_and_the_last_tag(outputs, amounts):
+    table = outputs.table("t", SCHEMA)
+    table.append(amounts(a=1), "batch-0")
+    table.append(amounts(b=2), "batch-1")
+    table.compact()
+    table.append(amounts(b=2), "batch-1")
+    assert (rows(table.read()), len(table.current_folders())) == ([("a", 1), ("b", 2)], 1)
+
+
 def test_a_stopped_write_is_invisible(outputs, amounts):
     table = outputs.table("t", SCHEMA)
     table.replace(amounts(a=1))
