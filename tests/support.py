@@ -52,6 +52,14 @@ def write_inputs(folder: Path, **tables) -> str:
     return str(folder)
 
 
+def link_inputs(source: str, folder: Path, but: str) -> Path:
+    """Mirror an input folder except for one table, and return the path that this should get."""
+    folder.mkdir(parents=True, exist_ok=True)
+    for name in INPUT_TABLES.keys() - {but}:
+        (folder / f"{name}.parquet").symlink_to(Path(source, f"{name}.parquet"))
+    return folder / f"{but}.parquet"
+
+
 def tighten_limits(monkeypatch) -> None:
     """Make a handful of rows count as huge, so that small inputs take the paths for skew."""
     monkeypatch.setattr(skew, "HOT_KEY_ROWS", 12)

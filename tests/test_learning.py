@@ -3,6 +3,7 @@
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from seealso.operators.factorization import leading_directions, project
@@ -13,7 +14,7 @@ from seealso.plans.traffic_sql import AFTER_WINDOW, IN_WINDOW
 from seealso.plans.whitelist_sql import WHITELIST
 from seealso.settings import CONTENT_V2, NAVIGATION
 from seealso.sources.outputs import Outputs
-from tests.support import frame, rows, run_sql
+from tests.support import assert_same, frame, link_inputs, rows, run_sql
 
 
 @pytest.fixture(scope="module")
@@ -85,6 +86,24 @@ def test_categories_of_held_out_articles(spark, site):
     assert (correct - most_frequent) / len(result) >= 0.25
 
 
+def test_links_of_held_out_pages_change_no_probability(spark, awkward_site, tmp_path):
+    links = run_sql(awkward_site, "FROM wiki_link WHERE pl_from % 5 <> 0")
+    pq.write_table(links, link_inputs(awkward_site, tmp_path, but="wiki_link"))
+    folders = (awkward_site, str(tmp_path))
+    assert_same(*(learning.predict_links(spark, folder).drop("linked") for folder in folders))
+
+
+def test_categories_of_held_out_pages_change_no_prediction(spark, awkward_site, tmp_path):
+    swapped = """
+        SELECT cl_from, CASE WHEN cl_from % 5 <> 0 THEN cl_to
+            WHEN cl_to = 'Glossary' THEN 'Operational_Issues' ELSE 'Glossary' END AS cl_to
+        FROM wiki_category"""
+    target = link_inputs(awkward_site, tmp_path, but="wiki_category")
+    pq.write_table(run_sql(awkward_site, swapped), target)
+    folders = (awkward_site, str(tmp_path))
+    assert_same(*(learning.predict_categories(spark, f).drop("category") for f in folders))
+
+
 def test_clusters_are_tight_balanced_and_repeatable(spark, site, tfidf):
     pages, _, matrix = tfidf
     clusters = dict(rows(learning.cluster_articles(spark, site)))

@@ -49,6 +49,12 @@ def test_the_two_baselines_order_pages_differently(spark, example, tmp_path):
     assert scores[-1] == (3, 2, 0.5833, 0.2188)
 
 
+def test_coview_reports_can_be_cut(spark, example, tmp_path):
+    report = rows(traffic.rank_coviews(spark, example.write(tmp_path), length=1))
+    leading = [(1, "P1", 4), (2, "P2", 5), (3, "P3", 3), (4, "P9", 1)]
+    assert report == [(page, path(title), sessions, 1) for page, title, sessions in leading]
+
+
 def test_normalized_view_scores_can_be_stored(spark, example, tmp_path):
     options = {"view_baseline": True, "normalize": True}
     scores = navigation.recommend_by_navigation(spark, example.write(tmp_path), **options)

@@ -15,7 +15,7 @@ from seealso.operators.dense import nearest_by_dot_product
 from seealso.operators.graph import connected_components
 from seealso.operators.similarity import top_k_similar
 from seealso.operators.vectors import page_vectors
-from seealso.plans import content, corpus
+from seealso.plans import content, corpus, wiki_steps
 from seealso.sources.outputs import Outputs
 from tests.sample_site import Site
 from tests.support import frame, rows
@@ -94,6 +94,11 @@ def test_a_rerun_adds_only_missing_rows(spark, example, tmp_path):
     assert len(second) == len({row[0] for row in second}) == len({row[1:3] for row in second}) == 28
 
 
+def test_chosen_texts_can_be_read_as_bytes(spark, example):
+    texts = wiki_steps.scan_corpus(spark, example, page_ids=[5, 99], decoded=False)
+    assert rows(texts) == [(5, "Café".encode())]
+
+
 def test_any_terms_can_be_looked_up(spark, example):
     wanted = [(5, "cafe"), (5, "cafe"), (5, "ice"), (5, "nowhere")]
     requests = frame(spark, "page_id bigint, term string", wanted)

@@ -8,7 +8,7 @@ import pytest
 
 from seealso.streaming import edits, hits, reports
 from seealso.streaming.feed import Pace
-from tests.support import assert_follows_definition, stopped_before_writing
+from tests.support import assert_follows_definition, link_inputs, stopped_before_writing
 
 # Each stream with the table that it follows and the last table that a batch writes.
 STREAMS = [
@@ -27,11 +27,8 @@ STREAMS = [
 def test_resuming_with_shuffled_and_newly_arrived_files(
     spark, awkward_site, tmp_path, job, table, state
 ):
-    feed = tmp_path / "in" / f"{table}.parquet"
-    feed.mkdir(parents=True)
-    for static in Path(awkward_site).iterdir():
-        if static.name != feed.name:
-            (feed.parent / static.name).symlink_to(static)
+    feed = link_inputs(awkward_site, tmp_path / "in", but=table)
+    feed.mkdir()
     records = pq.read_table(Path(awkward_site, feed.name))
     order = random.Random(5).sample(range(len(records)), len(records))
     folders, pace = (str(feed.parent), str(tmp_path / "out")), Pace(files_per_batch=1)

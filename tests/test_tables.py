@@ -1,6 +1,7 @@
 """Output tables, scratch space and the key of the recommendations table."""
 
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 
@@ -115,9 +116,16 @@ def test_nulls_are_never_stored(spark, outputs):
     assert not outputs.recommendations.exists()
 
 
-def test_scratch_space_lies_in_the_shared_folder_and_only_its_own_part_is_freed(
-    spark, tmp_path, monkeypatch
-):
+def test_a_cluster_must_name_its_shared_folder():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    cluster = SimpleNamespace(sparkContext=context, conf={})
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        scratch._shared_root(cluster)
+    cluster.conf["spark.checkpoint.dir"] = "hdfs:///shared"
+    assert scratch._shared_root(cluster) == "hdfs:///shared"
+
+
+def test_a_scope_frees_only_its_own_scratch_space(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(scratch, "_shared_root", lambda _: str(tmp_path))
     (tmp_path / "other.txt").touch()
     with scratch.scratch_scope(spark):
