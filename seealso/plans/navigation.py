@@ -230,8 +230,9 @@ def refresh_coviews_incrementally(
     """Update stored co-view counts with newer and late hits, and show them before and after.
 
     The first load is the hits received on time before ``first_load_until``. The update is all
-    others, and in later runs those received since. It recounts only the sessions that its hits
-    touch. A hit can join two sessions, so a count can also fall.
+    others, and in later runs those received since, so the log must grow in order of receipt. It
+    recounts only the sessions that its hits touch. A hit can join two sessions, so a count can
+    also fall.
     """
     inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
     hits = inputs.read("page_hits")
@@ -249,8 +250,9 @@ def refresh_coviews_incrementally(
     if update.exists():
         if not counts.has_absorbed(update.last_tag()):
             counts.absorb(update.read(), update.last_tag())
-        caught_up_to = update.read().agg(F.max("received_at")).scalar()
-        arrived = arrived.where(F.col("received_at") >= F.coalesce(caught_up_to, "received_at"))
+        caught_up_to = update.read().agg(F.unix_micros(F.max("received_at"))).first()[0]
+        if caught_up_to is not None:
+            arrived = arrived.where(F.col("received_at") >= F.timestamp_micros(F.lit(caught_up_to)))
     update.replace(arrived, tag=uuid.uuid4().hex)
     counts.absorb(update.read(), update.last_tag())
 

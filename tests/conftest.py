@@ -13,7 +13,8 @@ from tests.support import tighten_limits, write_inputs
 @pytest.fixture(scope="session")
 def spark():
     session = build_session(
-        "local[*]",
+        # A failed task gets a second attempt, as on a cluster.
+        "local[*,2]",
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "6g",

@@ -4,6 +4,7 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark import TaskContext
 
 from seealso.sources import scratch
 from seealso.sources.outputs import Outputs
@@ -110,6 +111,19 @@ def test_one_duplicate_refuses_a_whole_batch(spark, outputs, repeated):
     assert rows(table.scores()) == [(1, 2, "x", 0.1)]
 
 
+def test_tasks_that_die_while_writing_leave_each_row_once(spark, outputs):
+    def die_once_after_the_last_row(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("lost by the test")
+
+    ids = spark.range(0, 100_000, 1, 4).mapInArrow(die_once_after_the_last_row, "id bigint")
+    table = outputs.recommendations
+    table.add_scores(ids.selectExpr("id page_id_x", "0L page_id_y", "'x' algorithm", "0D score"))
+    counts = ("count(*)", "count(DISTINCT rec_id)", "count(DISTINCT page_id_x)")
+    assert rows(table.read().selectExpr(*counts)) == [(100_000,) * 3]
+
+
 def test_nulls_are_never_stored(spark, outputs):
     with pytest.raises(Exception, match="has no score"):
         outputs.recommendations.add_scores(frame(spark, SCORES, [(1, 2, "x", None)]))
