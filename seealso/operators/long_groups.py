@@ -91,3 +91,23 @@ def count_distinct_pairs(
     outside = longest.add_to(others, "item_a", "item_b").where("together = 0")
     parts = inside.unionByName(outside.selectExpr(*by, "1L pairs"))
     return parts.groupBy(*by).agg(F.sum("pairs").alias("pairs"))
+
+
+def count_leading_pairs(
+    baskets: DataFrame, keys: Sequence[str], items: str, partners: int
+) -> DataFrame:
+    """Enough rows of ``count_pairs`` to find each item's best ``partners``, ties to the higher.
+
+    Pairs that only the longest group holds all tie at one, so among them only those with that
+    group's highest items can be anyone's best.
+    """
+    longest = set_aside_longest(baskets, keys, items, 1)
+    highest = longest.masks.orderBy(F.desc("item")).limit(partners + 1).agg(F.collect_list("item"))
+    fillers = (
+        longest.masks.withColumn("highest", highest.scalar())
+        .withColumn("other", F.explode("highest"))
+        .where("item < other")
+        .selectExpr("item item_a", "other item_b", "0L together")
+    )
+    pairs = count_pairs(longest.rest, keys, items).unionByName(fillers).groupBy("item_a", "item_b")
+    return longest.add_to(pairs.agg(F.sum("together").alias("together")), "item_a", "item_b")

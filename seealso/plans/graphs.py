@@ -9,7 +9,13 @@ from seealso.operators.catalog import article_links, restrict_to_pages
 from seealso.operators.communities import find_communities
 from seealso.operators.graph import connected_components, hop_depths, pagerank, walk_scores
 from seealso.operators.hybrid import of_algorithm
-from seealso.operators.navigation import coview_counts, segment_totals, strong_edges
+from seealso.operators.long_groups import count_leading_pairs
+from seealso.operators.navigation import (
+    coview_counts,
+    ordered_coviews,
+    segment_totals,
+    strong_edges,
+)
 from seealso.operators.ranking import best_per_page
 from seealso.operators.skew import join_summary
 from seealso.operators.whitelist import filter_namespace
@@ -137,7 +143,8 @@ def random_walk_recommendations(
     """Lengthen thin navigation lists with articles that are a few co-view steps away."""
     inputs = Inputs(spark, data_dir)
     visits = read_visits(inputs, whitelisted_pages(inputs, rules), window, gap_minutes)
-    scores = walk_scores(coview_counts(visits).toDF(*PAIR, "weight"), neighbours, steps)
+    edges = count_leading_pairs(visits.baskets, visits.keys, "pages", neighbours)
+    scores = walk_scores(ordered_coviews(edges).toDF(*PAIR, "weight"), neighbours, steps)
     # Equal chances that were summed in different orders must still tie.
     return best_per_page(scores, length, score=F.floor(F.col("score") * 1e9 + 0.501))
 

@@ -76,6 +76,15 @@ def test_given_pairs_are_counted_in_long_and_short_groups(spark, baskets, monkey
     assert rows(counted) == [(x, y, PAIRS[min(x, y), max(x, y)]) for x, y in asked]
 
 
+def test_leading_pairs_hold_the_best_partners_of_every_item(baskets):
+    counted = long_groups.count_leading_pairs(baskets, ["basket"], "items", partners=3)
+    found = {(a, b): n for a, b, n in rows(counted)}
+    assert found.items() < PAIRS.items()
+    for item in range(-20, 20):
+        ranked = sorted((n, sum(pair) - item, pair) for pair, n in PAIRS.items() if item in pair)
+        assert all(pair in found for *_, pair in ranked[-3:])
+
+
 def test_pairs_of_two_kinds_of_item(members):
     groups = skew.split_hot(members, ["basket"])
     baskets = collect_baskets(groups, ["basket"], few="listed", many="item")
