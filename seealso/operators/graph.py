@@ -18,14 +18,13 @@ from seealso.operators.skew import join_summary, spread
 from seealso.sources.schemas import PAIR
 from seealso.sources.scratch import materialize
 
-# Steps that run as one Spark job, sharing one shuffle of the edges.
+# Steps that run as one query, sharing one shuffle of the edges.
 RANK_STEPS_PER_PASS = 8
 HOPS_PER_PASS = 3
+MIN_RANK_TOLERANCE = 1e-12
 
 
-def pagerank(
-    pages: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9
-) -> DataFrame:
+def pagerank(pages: DataFrame, edges: DataFrame, damping: float, tolerance: float) -> DataFrame:
     """Each page's ``out_links`` and ``pagerank``; the errors add up to at most ``tolerance``.
 
     Rank that teleports or leaves a dead end returns to all pages equally, so its amount only
@@ -34,6 +33,8 @@ def pagerank(
     """
     if not 0 <= damping < 1:
         raise ValueError(f"damping must be at least 0 and below 1, not {damping}")
+    if tolerance < MIN_RANK_TOLERANCE:
+        raise ValueError(f"floating-point sums cannot reach a tolerance of {tolerance}")
     edges = materialize(edges.selectExpr("page_id_x page_id", "page_id_y"))
     degrees = edges.groupBy("page_id").agg(F.count("*").alias("out_links"))
     nodes = materialize(pages.select("page_id").join(degrees, "page_id", "left").fillna(0))

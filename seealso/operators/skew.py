@@ -31,7 +31,7 @@ def parallelism(rows: DataFrame) -> int:
 
 
 def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
-    """Partition by ``keys`` over all cores, ahead of a step that multiplies or chews its rows."""
+    """Partition by ``keys`` over all cores, ahead of a step that does much work per row."""
     return rows.repartition(parallelism(rows), *keys)
 
 

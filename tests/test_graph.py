@@ -61,6 +61,7 @@ def test_every_listed_page_is_in_one_community(spark, awkward_site):
         assert (community, size) == (min(fellows), len(fellows))
 
 
-def test_damping_must_let_the_ranks_settle(spark, awkward_site):
-    with pytest.raises(ValueError, match="damping"):
-        graphs.link_pagerank(spark, awkward_site, damping=1)
+@pytest.mark.parametrize(("setting", "value"), [("damping", 1), ("tolerance", 0)])
+def test_settings_must_let_the_ranks_settle(spark, awkward_site, setting, value):
+    with pytest.raises(ValueError, match=setting):
+        graphs.link_pagerank(spark, awkward_site, **{setting: value})
