@@ -71,14 +71,15 @@ class HotSplit:
         return self.ordinary if self.hot is None else self.ordinary.unionByName(self.hot)
 
 
-def split_hot(rows: DataFrame, keys: Sequence[str]) -> HotSplit:
+def split_hot(rows: DataFrame, keys: Sequence[str], limit: int | None = None) -> HotSplit:
     """Divide ``rows`` after counting each key, which reads only the key columns.
 
-    Keys are counted by their hash. A collision can only send a small key the careful way.
+    A key is hot above ``limit`` rows, by default ``HOT_KEY_ROWS``. Keys are counted by their
+    hash. A collision can only send a small key the careful way.
     """
     digest = f"xxhash64({', '.join(keys)})"
     sizes = rows.groupBy(F.expr(digest).alias("hot_key")).count()
-    hot_keys = sizes.where(f"count > {HOT_KEY_ROWS}").select("hot_key")
+    hot_keys = sizes.where(f"count > {limit or HOT_KEY_ROWS}").select("hot_key")
     listed = [f"{row.hot_key}L" for row in hot_keys.take(MAX_LISTED_KEYS + 1)]
     if not listed:
         return HotSplit(rows, None)

@@ -8,6 +8,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from pathlib import Path
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,18 +16,43 @@ from seealso.sources.folders import TemporaryFolder
 
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 _application_folders: dict[tuple[str, str], str] = {}
+_tables: WeakKeyDictionary[DataFrame, TemporaryFolder] = WeakKeyDictionary()
+
+_DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a scratch table and return that table.
 
     Unlike a cache, the table survives the loss of executors, cuts the lineage of iterative
-    jobs and tells the planner its true size.
+    jobs and tells the planner its true size. The shuffle files behind it are dropped at once.
     """
     spark = rows.sparkSession
-    path = scratch_path(spark)
-    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    folder = TemporaryFolder(spark, _scope.get() or _application_folder(spark))
+    writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
+    with session_setting(spark, _DROP_SHUFFLE_FILES, "true"):
+        writer.parquet(folder.path, mode="append")
+    table = spark.read.schema(rows.schema).parquet(folder.path)
+    _tables[table] = folder
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Free results of ``materialize`` that nothing will read again; others are left alone."""
+    for table in tables:
+        if folder := _tables.pop(table, None):
+            folder.remove()
+
+
+@contextmanager
+def session_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Change a setting for the actions that run inside the block."""
+    before = spark.conf.get(key)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
 
 
 def scratch_path(spark: SparkSession) -> str:
