@@ -5,14 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from seealso.llm.chat_trees import build_prefix_trees, read_conversations
+from seealso.llm.columns import text_or_empty
 from seealso.llm.domains import DomainClassifier, train_domain_classifier
 from seealso.llm.encoding import tokenizer_file
 from seealso.llm.exact_dedup import find_exact_copies
 from seealso.llm.html_text import extract_main_text
 from seealso.llm.line_templates import drop_recurring_lines
 from seealso.llm.mixing import Mixture, fit_rates
+from seealso.llm.near_copies import near_copy_groups
 from seealso.llm.packing import Capacity, cut_into_pieces, pack_pieces
 from seealso.llm.quality import clean_and_judge
+from seealso.llm.repeated_spans import remove_repeated_spans
 from seealso.llm.tables import labelled_examples, read_table
 from seealso.llm.token_counts import count_tokens
 
@@ -23,6 +27,7 @@ PACKING_TOKENIZER = "word_bpe_49k.json"
 END_OF_DOCUMENT = 0
 SEQUENCE = Capacity(tokens=2048)
 
+CHAT_TOKENIZER = "byte_bpe_50k.json"
 COUNTING_MODEL = "piece_bpe_32k.model"
 
 
@@ -39,6 +44,19 @@ def mixing_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return rates.select(F.col("doc.id").alias("doc_id"), "n_tokens", "posteriors", "rate", "copies")
 
 
+def repeated_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document, how much of it repeats earlier text, and a digest of the rest."""
+    cut = remove_repeated_spans(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    n_bytes = F.octet_length(text_or_empty()).cast("long")
+    return cut.select(
+        "doc_id",
+        n_bytes.alias("n_bytes"),
+        (n_bytes - F.octet_length("kept_bytes")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept_bytes", 256).alias("kept_sha256"),
+    )
+
+
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document, the size of its group of equal texts and the member that stays."""
     copies = find_exact_copies(read_table(spark, data_dir, "documents"))
@@ -56,6 +74,12 @@ def texts_without_recurring_lines(spark: SparkSession, data_dir: str) -> DataFra
     return drop_recurring_lines(docs.select("doc_id", "text"))
 
 
+def near_copy_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document, its number of shingles and the first document that links reach."""
+    groups = near_copy_groups(read_table(spark, data_dir, "documents"))
+    return groups.select(F.col("doc.id").alias("doc_id"), "n_shingles", "component_id")
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's quality measures, and whether it is kept."""
     docs = read_table(spark, data_dir, "documents")
@@ -85,3 +109,18 @@ def packing_plan(docs: DataFrame) -> DataFrame:
     tokenizer = tokenizer_file(PACKING_TOKENIZER)
     pieces = cut_into_pieces(docs, tokenizer, SEQUENCE.tokens, END_OF_DOCUMENT)
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE)
+
+
+def chat_digests(turns: DataFrame) -> DataFrame:
+    """Format chats as prefix trees, and sum up each conversation as it reads back from them."""
+    tokenizer = tokenizer_file(CHAT_TOKENIZER)
+    chats = read_conversations(build_prefix_trees(turns, tokenizer), tokenizer)
+    lines = F.transform("turns", lambda turn: F.concat_ws("\n", turn["role"], turn["text"], F.lit("")))
+    return chats.select(
+        "conv_id",
+        F.size("turns").cast("long").alias("n_turns"),
+        F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
+        F.length("loss_text").cast("long").alias("loss_chars"),
+        F.sha2("loss_text", 256).alias("loss_sha256"),
+        F.length("formatted").cast("long").alias("formatted_chars"),
+    )
