@@ -91,23 +91,23 @@ def _segment(strings: DataFrame, window: int, gram: int, with_bytes: bool = Fals
 
 
 def _with_repeated_keys(segments: DataFrame) -> DataFrame:
+    """Per ``doc``, the ``places`` of the segments whose key occurs more than once."""
     segments = materialize(segments)
     repeated = materialize(segments.groupBy("key").count().where("count > 1").select("key"))
-    suspects = materialize(segments.join(repeated, "key", "left_semi"))
+    places = F.collect_set(F.struct("start", "n_windows", "key")).alias("places")
+    suspects = materialize(segments.join(repeated, "key", "left_semi").groupBy("doc").agg(places))
     release(segments, repeated)
     return suspects
 
 
-def _cut_out(texts: DataFrame, segments: DataFrame, window: int) -> DataFrame:
-    """Give the segments their ``bytes``; a text travels once, however many it has."""
-    place = F.struct("start", "n_windows", "key")
-    places = segments.groupBy("doc").agg(F.collect_list(place).alias("places"))
+def _cut_out(texts: DataFrame, suspects: DataFrame, window: int) -> DataFrame:
+    """One row per segment, with its ``bytes``; a text travels once, however many it has."""
 
     def cut(data: Column, at: Column) -> Column:
         return at.withField("bytes", data.substr(at["start"] + 1, at["n_windows"] + window - 1))
 
     parts = bind(F.col("bytes"), lambda data: F.transform("places", lambda at: cut(data, at)))
-    return texts.join(places, "doc").select("doc", F.inline(parts))
+    return texts.join(suspects, "doc").select("doc", F.inline(parts))
 
 
 def _first_of_equal(segments: DataFrame) -> DataFrame:
@@ -171,8 +171,9 @@ def _span_edges(suspects: DataFrame, firsts: DataFrame, window: int) -> DataFram
         both = f"stack(2, start, {sign}, start + n_windows, {-sign}) AS (edge, step)"
         return runs.selectExpr("doc", both)
 
-    net = steps(suspects, 1).union(steps(firsts, -1)).groupBy("doc", "edge").sum("step")
-    repeats = net.where(F.col("sum(step)") != 0).groupBy("doc").agg(F.collect_list("edge").alias("at"))
+    all_steps = steps(suspects.select("doc", F.inline("places")), 1).union(steps(firsts, -1))
+    changes = all_steps.groupBy("doc", "edge").sum("step").where(F.col("sum(step)") != 0)
+    repeats = changes.groupBy("doc").agg(F.collect_list("edge").alias("at"))
 
     def without_overlaps(edges: Column) -> Column:
         def borders_gap(edge: Column, i: Column) -> Column:
