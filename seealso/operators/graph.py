@@ -1,7 +1,7 @@
 """Iterative algorithms on graphs whose edges lead from ``page_id_x`` to ``page_id_y``.
 
 Every step is a join and an aggregation that combines before it shuffles, so no page's
-neighbours are ever gathered in one place. State is stored between passes.
+neighbours are ever gathered in one place. State is stored between passes, and freed after the next.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from seealso.operators.catalog import drop_self_pairs
 from seealso.operators.ranking import best_per_page
 from seealso.operators.skew import join_summary, spread
 from seealso.sources.schemas import PAIR
-from seealso.sources.scratch import materialize
+from seealso.sources.scratch import materialize, release
 
 # Steps that run as one query, sharing one shuffle of the edges.
 RANK_STEPS_PER_PASS = 8
@@ -54,7 +54,8 @@ def pagerank(pages: DataFrame, edges: DataFrame, damping: float, tolerance: floa
             share_of_total = F.col("rank") / F.lit(total).cast("double")
             return ranks.select("page_id", "out_links", share_of_total.alias("pagerank"))
         returning = ((1 - damping) * total + damping * stuck) / count
-        ranks = materialize(_pass_rank_on(ranks, shares, returning))
+        earlier, ranks = ranks, materialize(_pass_rank_on(ranks, shares, returning))
+        release(earlier)
 
 
 def _pass_rank_on(ranks: DataFrame, shares: DataFrame, returning: float) -> DataFrame:
@@ -85,6 +86,7 @@ def hop_depths(starts: DataFrame, edges: DataFrame) -> DataFrame:
             waves.append(frontier.withColumn("depth", F.lit(depth)))
         merged = reduce(DataFrame.unionByName, waves).groupBy(*node)
         reached = materialize(merged.agg(F.min("depth").alias("depth")))
+        release(waves[0])
         frontier = reached.where(F.col("depth") == depth)
     return reached
 
@@ -97,15 +99,16 @@ def connected_components(edges: DataFrame, id_column: str, size_column: str) ->
     take few passes (Bögeholz, Brand and Todor, "In-database connected component analysis").
     """
     links = materialize(drop_self_pairs(both_directions(edges.select(*PAIR), PAIR, PAIR)))
-    members = links.selectExpr("page_id_x page_id", "page_id_x node").distinct()
+    members = links.selectExpr("page_id_x page_id", "page_id_x node").limit(0)
     pass_no = 0
     while not links.isEmpty():
         pass_no += 1
         choices = links.selectExpr("page_id_x node", "explode(array(page_id_x, page_id_y)) choice")
         first = F.min_by("choice", F.xxhash64(F.lit(pass_no), "choice")).alias("merged")
         merges = materialize(choices.groupBy("node").agg(first))
-        members = follow_merges(members, merges)
-        links = materialize(drop_self_pairs(merge_ends(links, merges)).distinct())
+        members = follow_merges(members, merges) if pass_no > 1 else merges.toDF("page_id", "node")
+        finer, links = links, materialize(drop_self_pairs(merge_ends(links, merges)).distinct())
+        release(finer)
     return name_groups(members, id_column, size_column)
 
 

@@ -30,7 +30,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     folder = TemporaryFolder(spark, _scope.get() or _application_folder(spark))
     writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
-    with session_setting(spark, _DROP_SHUFFLE_FILES, "true"):
+    with _dropping_shuffle_files(spark):
         writer.parquet(folder.path, mode="append")
     table = spark.read.schema(rows.schema).parquet(folder.path)
     _tables[table] = folder
@@ -44,17 +44,6 @@ def release(*tables: DataFrame) -> None:
             folder.remove()
 
 
-@contextmanager
-def session_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
-    """Change a setting for the actions that run inside the block."""
-    before = spark.conf.get(key)
-    spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        spark.conf.set(key, before)
-
-
 def scratch_path(spark: SparkSession) -> str:
     """An unused path that all executors can reach and that lasts until the application ends."""
     return f"{_scope.get() or _application_folder(spark)}/{uuid.uuid4().hex}"
@@ -78,6 +67,19 @@ def runs_in_one_process(spark: SparkSession) -> bool:
     return master == "local" or master.startswith("local[")
 
 
+@contextmanager
+def _dropping_shuffle_files(spark: SparkSession) -> Iterator[None]:
+    """Of blocks that overlap in several threads, only one that turned this on turns it off."""
+    was_off = spark.conf.get(_DROP_SHUFFLE_FILES) == "false"
+    if was_off:
+        spark.conf.set(_DROP_SHUFFLE_FILES, "true")
+    try:
+        yield
+    finally:
+        if was_off:
+            spark.conf.set(_DROP_SHUFFLE_FILES, "false")
+
+
 def _shared_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if root:
