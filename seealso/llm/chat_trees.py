@@ -105,7 +105,8 @@ def read_conversations(trees: DataFrame, tokenizer_path: str) -> DataFrame:
         ids, mask = (np.asarray(tree[name].values) for name in ("token_ids", "loss_mask"))
         for conversation in tree["conversations"].as_py():
             last = tree["turns"][conversation["last_turn"]].as_py()
-            seen = np.r_[*(slice(span["start"], span["end"]) for span in [*last["ancestors"], last])]
+            spans = [*last["ancestors"], last]
+            seen = np.concatenate([np.arange(span["start"], span["end"]) for span in spans])
             formatted, learned = tokenizer().decode_batch(
                 [ids[seen].tolist(), ids[seen[mask[seen]]].tolist()], skip_special_tokens=False
             )
@@ -117,11 +118,12 @@ def read_conversations(trees: DataFrame, tokenizer_path: str) -> DataFrame:
             }
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        decoded = (row for batch in batches for tree in batch.to_struct_array() for row in decode(tree))
+        each_tree = (tree for batch in batches for tree in batch.to_struct_array())
+        decoded = (conversation for tree in each_tree for conversation in decode(tree))
         for rows in batched(decoded, _ROWS_PER_BATCH):
             yield pa.RecordBatch.from_pylist(rows, schema)
 
-    return trees.select("token_ids", "loss_mask", "turns", "conversations").mapInArrow(read, READ_BACK)
+    return trees.drop("position_ids").mapInArrow(read, READ_BACK)
 
 
 def _sorted_conversations(turns: DataFrame) -> DataFrame:
@@ -139,7 +141,8 @@ def _sorted_conversations(turns: DataFrame) -> DataFrame:
             chat_template.escape_text(each["text"]).alias("text"),
         ),
     )
-    whole = turns.groupBy(F.col("conv_id").cast("long").alias("conv_id")).agg(escaped.alias("turns"))
+    conv_id = F.col("conv_id").cast("long").alias("conv_id")
+    whole = turns.groupBy(conv_id).agg(escaped.alias("turns"))
     keyed = whole.withColumn("path", F.transform("turns", lambda each: F.xxhash64(each)))
     order = "path", "conv_id"
     return keyed.repartitionByRange(*order).sortWithinPartitions(*order).drop("path")
@@ -174,7 +177,8 @@ class _Tree:
 
     def shared_turns(self, turns: list[_Turn]) -> int:
         """How many opening turns a conversation has in common with the latest branch."""
-        alike = (np.array_equal(self._turns[i].ids, turn.ids) for i, turn in zip(self._branch, turns))
+        pairs = zip(self._branch, turns)
+        alike = (np.array_equal(self._turns[i].ids, turn.ids) for i, turn in pairs)
         return sum(takewhile(bool, alike))
 
     def add(self, conv_id: int, turns: list[_Turn], n_shared: int) -> None:

@@ -21,10 +21,11 @@ _CUT_RULES = ((_VISIBLE, b" "), (_VISIBLE, b"\n"), (_LETTERS, b".,"), (_NON_ASCI
 # Exercises each of those rules beside the things that could make it fail.
 _PROBE = (
     "It's one, two. Three,four.com e.g. U.S. 1 2 , 3.5 's x  y \n z.\n\nA\nb!\n"
-    "é è, ΑΣ.Β ΑΣ Σ ́a 漢 字       b     c... (d) etc., -- ok"
+    "é è, ΑΣ.Β ΑΣ Σ \u0301a 漢 字 \u00a0 \u00a0\u00a0 \u00a0b \u2003  \u2003c"
+    "... (d) etc., -- ok"
 )
 # A code point that Unicode reserves for a program's own use.
-_DIVIDER = "￿"
+_DIVIDER = "\uffff"
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:

@@ -8,7 +8,9 @@ from dataclasses import dataclass, field
 from html.parser import HTMLParser
 
 # HTML's elements by what they mean for the text of a page.
-VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+VOID_TAGS = frozenset(
+    "area base br col embed hr img input link meta param source track wbr".split()
+)
 INLINE_TAGS = frozenset(
     "a abbr b bdi bdo big cite code data del dfn em font i ins kbd mark nobr q rp rt ruby s samp"
     " small span strike strong sub sup time tt u var".split()
@@ -139,7 +141,8 @@ class _TreeBuilder(HTMLParser):
         node = self._open[-1][1]
         given = {name: value or "" for name, value in attrs}
         hints = _hints(tag, given)
-        if tag in INVISIBLE_TAGS or "hidden" in given or _HIDDEN_STYLE.search(given.get("style", "")):
+        is_hidden = "hidden" in given or _HIDDEN_STYLE.search(given.get("style", ""))
+        if tag in INVISIBLE_TAGS or is_hidden:
             node = None
         elif node and (hints or tag not in INLINE_TAGS):
             self.end_run()
@@ -186,5 +189,6 @@ def _hints(tag: str, attributes: dict[str, str]) -> frozenset[str]:
     found = NOISE_TAGS & {tag}
     names = " ".join(attributes[key] for key in ("class", "id", "role") if key in attributes)
     if names and tag != "main":
-        found |= NOISE_WORDS & {*map(str.lower, _NAME_WORD.findall(_DESCRIPTIVE_CLASS.sub("", names)))}
+        name_words = _NAME_WORD.findall(_DESCRIPTIVE_CLASS.sub("", names))
+        found |= NOISE_WORDS.intersection(map(str.lower, name_words))
     return found

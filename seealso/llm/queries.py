@@ -34,7 +34,8 @@ COUNTING_MODEL = "piece_bpe_32k.model"
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every web page, and its length."""
     extracted = extract_main_text(read_table(spark, data_dir, "pages"))
-    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+    n_chars = F.length("text").cast("long")
+    return extracted.select("page_id", "url", "text", n_chars.alias("n_chars"))
 
 
 def mixing_rates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,7 +116,7 @@ def chat_digests(turns: DataFrame) -> DataFrame:
     """Format chats as prefix trees, and sum up each conversation as it reads back from them."""
     tokenizer = tokenizer_file(CHAT_TOKENIZER)
     chats = read_conversations(build_prefix_trees(turns, tokenizer), tokenizer)
-    lines = F.transform("turns", lambda turn: F.concat_ws("\n", turn["role"], turn["text"], F.lit("")))
+    lines = F.expr(r"transform(turns, turn -> concat(turn.role, '\n', turn.text, '\n'))")
     return chats.select(
         "conv_id",
         F.size("turns").cast("long").alias("n_turns"),

@@ -37,7 +37,7 @@ _WINDOWS = "doc struct<id: bigint, text_hash: bigint>, start int, n_windows int"
 
 
 def remove_repeated_spans(docs: DataFrame, window: int = 100) -> DataFrame:
-    """Add the removed byte ``spans`` of each text, as ``start`` and ``end``, and its ``kept_bytes``.
+    """Add each text's removed byte ``spans``, as ``start`` and ``end``, and its ``kept_bytes``.
 
     A byte goes if it lies in a window of so many UTF-8 bytes that also starts earlier: in the
     same text or in one with a smaller ``doc_id``. Windows are judged on the input and never cross
@@ -51,7 +51,7 @@ def remove_repeated_spans(docs: DataFrame, window: int = 100) -> DataFrame:
     if window < 2:
         raise ValueError(f"a window must have at least 2 bytes, not {window}")
     content = text_or_empty().cast("binary")
-    texts = docs.select(document_key().alias("doc"), F.lit(0).alias("start"), content.alias("bytes"))
+    texts = docs.select(document_key(), F.lit(0), content).toDF("doc", "start", "bytes")
     gram = max(1, window // 3)
 
     suspects = _with_repeated_keys(_segment(texts, window, gram))
@@ -177,7 +177,8 @@ def _span_edges(suspects: DataFrame, firsts: DataFrame, window: int) -> DataFram
 
     def without_overlaps(edges: Column) -> Column:
         def borders_gap(edge: Column, i: Column) -> Column:
-            gap = F.when(i % 2 == 0, edge - F.get(edges, i - 1)).otherwise(F.get(edges, i + 1) - edge)
+            before, after = edge - F.get(edges, i - 1), F.get(edges, i + 1) - edge
+            gap = F.when(i % 2 == 0, before).otherwise(after)
             return F.coalesce(gap > 0, F.lit(True))
 
         return F.filter(edges, borders_gap)

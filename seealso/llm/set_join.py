@@ -26,7 +26,7 @@ CELL_VOLUME = 2**17
 
 
 class SetJoin:
-    """Links the distinct ``sets``, each a ``node`` with sorted ``tokens``, at ``percent`` or more."""
+    """Links distinct ``sets``, each a ``node`` with sorted ``tokens`` and their ``size``."""
 
     def __init__(self, sets: DataFrame, percent: int) -> None:
         self._sets, self._percent = sets, percent
@@ -35,7 +35,7 @@ class SetJoin:
         release(prefixes)
 
     def links(self) -> DataFrame:
-        """Every link, as ``node_x`` below ``node_y``; a group of near copies gives all its pairs."""
+        """Every link, as ``node_x`` below ``node_y``; near copies give all of their pairs."""
         homes = self._homes.withColumn("component", F.col("node"))
         postings = _postings(homes)
         found = self._search(homes, _visits(postings, postings), at_home=True, spanning=False)
@@ -70,11 +70,11 @@ class SetJoin:
         )
         size = F.col("size").cast("long")
         least_overlap = F.ceil(self._percent * size / 100).cast("int")
+        short_overlap = F.ceil(2 * self._percent * size / (100 + self._percent))
         prefix = F.transform(
             F.slice("shared.token", least_overlap, F.col("size")),
             lambda token, i: F.struct(
-                token.alias("token"),
-                is_similar(i.cast("long") + least_overlap, 2 * size, self._percent).alias("is_short"),
+                token.alias("token"), (i + least_overlap >= short_overlap).alias("is_short")
             ),
         )
         return shared.where(F.size("shared") >= least_overlap).select(
@@ -93,9 +93,9 @@ class SetJoin:
         tasks = visitors.select("cell", "lane")
         if at_home:
             tasks = tasks.union(homes.select("cell", F.lit(0)))
-        residents = join_summary(homes.select("cell", "node", "component"), tasks.distinct(), "cell")
-        members = visitors.withColumns({"resides": F.lit(False), "searches": F.lit(True)}).unionByName(
-            residents.withColumns({"resides": F.lit(True), "searches": (F.col("lane") == 0) & at_home})
+        residents = join_summary(homes, tasks.distinct(), "cell").select(*visitors.columns)
+        members = visitors.selectExpr("*", "false resides", "true searches").unionByName(
+            residents.selectExpr("*", "true resides", f"lane = 0 AND {at_home} searches")
         )
         percent = self._percent
 

@@ -30,9 +30,9 @@ def read_back(trees, path):
 
 def branching_chats(count):
     draw = random.Random(8)
-    roles = ["user", "assistant"] * 2
+    opening, roles = ("system", prose(0, 40)), ["user", "assistant"] * 2
     return [
-        [("system", prose(0, 40))] + [(role, draw.choice(["Yes.", "No."])) for role in roles[:depth]]
+        [opening, *((role, draw.choice(["Yes.", "No."])) for role in roles[:depth])]
         for depth in draw.choices(range(5), k=count)
     ]
 
@@ -40,7 +40,8 @@ def branching_chats(count):
 def test_each_conversation_sees_what_it_would_see_alone(spark, path):
     chats, tokenizer = branching_chats(80), Tokenizer.from_file(path)
     (tree,) = build_prefix_trees(table(spark, chats), path).collect()
-    assert len(tree.turns) == len({tuple(chat[: n + 1]) for chat in chats for n in range(len(chat))})
+    openings = {tuple(chat[: n + 1]) for chat in chats for n in range(len(chat))}
+    assert len(tree.turns) == len(openings)
     assert [turn.start for turn in tree.turns[1:]] == [turn.end for turn in tree.turns[:-1]]
     assert sorted(conv_id for conv_id, _ in tree.conversations) == list(range(80))
 
@@ -72,7 +73,10 @@ def test_control_strings_cannot_forge_a_turn_and_come_back_unchanged(spark, path
     def nasty():
         return "".join(draw.choices(parts, k=draw.randint(0, 12)))
 
-    chats = [[(nasty() + "!", nasty()), ("assistant", nasty()), ("assistant", nasty())] for _ in range(200)]
+    chats = [
+        [(nasty() + "!", nasty()), ("assistant", nasty()), ("assistant", nasty())]
+        for _ in range(200)
+    ]
     found = read_back(build_prefix_trees(table(spark, chats), path), path)
     for i, chat in enumerate(chats):
         assert [tuple(turn) for turn in found[i].turns] == chat

@@ -15,13 +15,14 @@ A, B, C, JUNK = prose(1, 60), prose(2, 45), prose(3, 30), prose(4, 25)
 LINKS = "<ul>" + "".join(f"<li><a href='/{i}'>Section number {i}</a>" for i in range(12)) + "</ul>"
 STORY = f"<h1>Title</h1><p>{A}</p><p>Short.</p><p>{B}</p><p>{C}</p>"
 PARAGRAPHS = STORY.removeprefix("<h1>Title</h1>")
+SCRAPS = "<p> </p> <div> </div> <a> <td> <li> <nav> <h1> <![x <!-- <svg> < & x".split()
 
 LAYOUTS = {
     "semantic": f"<header>{JUNK}</header><nav>{LINKS}</nav><article>{STORY}</article><aside>{JUNK}",
     "no names at all": f"<div>{LINKS}</div><div>{JUNK}</div><div>{STORY}</div><div><p>{JUNK}</div>",
     "table": f"<table><tr><td>{LINKS}<td>{STORY}<td>{JUNK}<tr><td>{JUNK}</table>",
     "headline apart": f"<div>{LINKS}</div><div><h1>Title</h1><div>{PARAGRAPHS}</div></div>{JUNK}",
-    "article header": f"<article><header><h1>Title</h1>By me</header><div>{PARAGRAPHS}</div></article>",
+    "article header": f"<article><header><h1>Title</h1>By me</header><div>{PARAGRAPHS}</article>",
     "line breaks": f"<div>{LINKS}</div><div>Title<br>{A}<br><br>Short.<br>{B}<br>{C}</div>",
     "unclosed tags": f"{LINKS}<div><h1>Title</h1><p><b>{A}<br><p>Short.<p><i>{B}<p>{C}</div>{JUNK}",
     "split by an advert": (
@@ -30,10 +31,11 @@ LAYOUTS = {
     ),
     "clutter inside": (
         f"<article><h1>Title</h1><p>{A}</p><div class='ad-slot'>{JUNK}</div><p>Short.</p>{LINKS}"
-        f"<p hidden>{JUNK}</p><p>{B}<script>a='</p>'</script></p><form>{JUNK}</form><p>{C}</article>"
+        f"<p hidden>{JUNK}</p><p>{B}<script>a='</p>'</script></p><form>{JUNK}</form><p>{C}"
     ),
     "longer comments": (
-        f"<div class=post>{STORY}</div><div id=userComments>{f'<article><p>{A}<p>{B}</article>' * 9}"
+        f"<div class=post>{STORY}</div><div id=userComments>"
+        + f"<article><p>{A}<p>{B}</article>" * 9
     ),
     "wrapped in hints": f"<form><div class='sidebar-left'><div>{STORY}</div>{LINKS}</div></form>",
     "notice": f"<div role=dialog>{f'<p>{JUNK}' * 9}</div><div class='has-sidebar'>{STORY}</div>",
@@ -47,12 +49,12 @@ def test_the_article_is_found_in_any_layout(layout):
 
 
 def test_references_inline_markup_and_white_space():
-    page = "<div><p> a&amp;b&#33;\n\t<b>c</b>d <a href=x>e</a> &lt;p&gt;<!-- no --></p><p>f</p></div>"
+    page = "<div><p> a&amp;b&#33;\n\t<b>c</b>d <a href=x>e</a> &lt;p&gt;<!-- no --></p><p>f</div>"
     assert main_text(page) == "a&b! cd e <p> f"
 
 
 @settings(deadline=None)
-@given(st.lists(st.sampled_from("<p> </p> <div> </div> <a> <td> <li> <nav> <h1> <![x <!-- <svg> < & x".split())))
+@given(st.lists(st.sampled_from(SCRAPS)))
 def test_no_markup_is_too_broken(parts):
     text = main_text("".join(parts))
     assert text == " ".join(text.split())
@@ -65,11 +67,11 @@ def test_every_sample_page_gives_exactly_its_article(spark, site):
 
 
 def test_odd_rows_and_columns(spark):
-    cases = [(None, ""), ("", ""), (f"<nav>{LINKS}</nav>", ""), ("plain", "plain"), ("plain", "plain")]
+    cases = [(None, ""), ("", ""), (f"<nav>{LINKS}</nav>", ""), *[("plain", "plain")] * 2]
     rivals = "".join(f"<div><div><p>{text}</div>{LINKS}</div>" for text in (A, A[::-1]))
     cases += [(rivals, A), ("<div>" * 20_000 + "deep", "deep")]
     cases += [(f"<p>{A}" * 5_000, " ".join([A] * 5_000))]
-    pages = spark.createDataFrame([(None, page) for page, _ in cases], "page_id bigint, html string")
+    pages = spark.createDataFrame([(None, page) for page, _ in cases], "page_id long, html string")
     found = extract_main_text(with_extra_columns(pages, "text", "url")).collect()
     assert [(row.text, row.url) for row in found] == [(text, "extra") for _, text in cases]
     assert extract_main_text(pages.limit(0)).collect() == []

@@ -53,14 +53,18 @@ def test_templates_equal_those_of_a_plain_count(spark):
 
 def test_variable_fields_are_generalised_and_their_lines_dropped(spark):
     names = ["ada", "bo", "cy", "di"]
-    own = [f"{prose(i, 30)}\n\nsame line\nsame line\nsame line" * (i == 0) or prose(i, 30) for i in range(4)]
-    texts = [f"Posted by {name} on day {i} at {name}@example.org\n{own[i]}" for i, name in enumerate(names)]
+    own = [prose(i, 30) for i in range(4)]
+    own[0] += "\n" + "\nsame line" * 3
+    texts = [
+        f"Posted by {name} on day {i} at {name}@example.org\n{own[i]}"
+        for i, name in enumerate(names)
+    ]
     docs = documents(spark, texts)
     assert {row.template for row in find_recurring_lines(docs, TREE).collect()} == {
         "Posted by <*> on day <*> at <*>"
     }
     cleaned = by_id(drop_recurring_lines(docs, TREE))
-    assert [(cleaned[i].text, cleaned[i].n_dropped_lines) for i in range(4)] == [(t, 1) for t in own]
+    assert [tuple(cleaned[i]) for i in range(4)] == [(i, own[i], 1) for i in range(4)]
 
 
 def test_a_much_copied_text_survives_in_its_first_document(spark):

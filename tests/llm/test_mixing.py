@@ -17,14 +17,16 @@ ALPHABETS = {"x": "ab", "y": "cd", "z": "ef"}
 @pytest.fixture(scope="module")
 def classifier(spark):
     rows = [(prose(0, 3_000, letters), domain) for domain, letters in ALPHABETS.items()]
-    return train_domain_classifier(spark.createDataFrame([*rows, ("q", None), (None, "w")], EXAMPLES))
+    useless = [("q", None), (None, "w")]
+    return train_domain_classifier(spark.createDataFrame(rows + useless, EXAMPLES))
 
 
 @pytest.fixture(scope="module")
 def corpus(spark):
     """Mostly of one domain, with some texts that are half and half."""
     pure = [prose(i, 10 + i % 30, ALPHABETS["xxxxyz"[i % 6]]) for i in range(1_200)]
-    return documents(spark, pure + [f"{prose(i, 8, 'ab')} {prose(-i, 8, 'cd')}" for i in range(200)])
+    halves = [f"{prose(i, 8, 'ab')} {prose(-i, 8, 'cd')}" for i in range(200)]
+    return documents(spark, pure + halves)
 
 
 def expected_tokens(rows):
@@ -51,7 +53,8 @@ def test_without_repeats_the_scarcest_domain_sets_the_size(corpus, classifier):
 
 
 def test_a_target_out_of_reach_is_reported(corpus, classifier, caplog):
-    rows = fit_rates(corpus, classifier, Mixture({"z": 1}, total_tokens=20_000, max_steps=6)).collect()
+    too_much = Mixture({"z": 1}, total_tokens=20_000, max_steps=6)
+    rows = fit_rates(corpus, classifier, too_much).collect()
     assert all(row.rate == 1 for row in rows if row.posteriors["z"] > 0.9)
     assert "misses a target" in caplog.text
 

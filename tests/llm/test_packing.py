@@ -14,7 +14,7 @@ from seealso.llm.encoding import cached_encoder, tokenizer_file
 from seealso.llm.packing import Capacity, assemble_sequences, cut_into_pieces, pack_pieces
 from tests.llm.support import documents, prose, with_extra_columns
 
-FRAGMENTS = [*"abcAB  \n\t.,'s1é漢😀Σ", "́", "\xa0", " ", "￿", "<|endoftext|>", "the"]
+FRAGMENTS = [*"abcAB  \n\t.,'s1é漢😀Σ", "\u0301", "\xa0", " ", "\uffff", "<|endoftext|>", "the"]
 
 
 def awkward_texts(count):
@@ -40,7 +40,7 @@ def test_cached_ids_equal_the_tokenizers_own(name, monkeypatch):
     monkeypatch.setattr(word_cache, "_MAX_CACHED_BYTES", 20_000)
     tokenizer = Tokenizer.from_file(tokenizer_file(name))
     encoder, texts = cached_encoder(Path(tokenizer_file(name)).read_text()), awkward_texts(3_000)
-    for part in (texts, [text.replace("￿", "") for text in texts], [""], []):
+    for part in (texts, [text.replace("\uffff", "") for text in texts], [""], []):
         expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in part]
         assert encoder.apply(pa.array(part, pa.string())).to_pylist() == expected
 
@@ -55,9 +55,11 @@ def test_a_tokenizer_that_adds_a_prefix_gets_whole_texts():
 
 def test_sequences_hold_every_token_of_every_row(spark):
     path = tokenizer_file("word_bpe_49k.json")
-    rows = [(None, "no id"), (1, None), (2, ""), (3, "a " * 63), (4, "a " * 64), (5, prose(0, 20_000))]
+    rows = [(None, "no id"), (1, None), (2, ""), (3, "a " * 63), (4, "a " * 64)]
+    rows += [(5, prose(0, 20_000))]
     rows += [(6, "twice")] * 2 + list(enumerate(awkward_texts(40), 10))
-    pieces = cut_into_pieces(with_extra_columns(documents(spark, rows), "ids", "length"), path, 64, 0)
+    docs = with_extra_columns(documents(spark, rows), "ids", "length")
+    pieces = cut_into_pieces(docs, path, 64, 0)
 
     found = Counter()
     for sequence in assemble_sequences(pack_pieces(pieces, Capacity(64), 500)).collect():
@@ -81,7 +83,8 @@ def test_a_piece_goes_to_the_tightest_sequence_not_the_first(spark):
 
 def test_weights_decide_which_dimension_counts(spark):
     by_attention = Capacity(20, weights=(0, 0, 1))
-    assert sequences_of(pack_pieces(pieces_of(spark, [2, 9, 14, 9]), by_attention)) == [[9, 9], [14, 2]]
+    placed = pack_pieces(pieces_of(spark, [2, 9, 14, 9]), by_attention)
+    assert sequences_of(placed) == [[9, 9], [14, 2]]
 
 
 def test_every_capacity_holds_and_an_oversized_piece_stands_alone(spark):

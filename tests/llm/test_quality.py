@@ -40,7 +40,8 @@ def test_measures_equal_a_plain_count(spark):
 
 
 def test_each_rule_removes_its_lines_and_no_others(spark):
-    good = [prose(1, 200), "", "Yes!!", "It costs $5 | £4. No more", prose(2, 40) + " Terms of use."]
+    good = [prose(1, 200), "", "Yes!!", "It costs $5 | £4. No more"]
+    good += [prose(2, 40) + " Terms of use."]
     bad = ["Home | News | About us", "Read more »", "All rights reserved.", "no end", "A!! B!! C!!"]
     (row,) = clean_and_judge(documents(spark, ["\n".join([*bad[:2], *good, *bad[2:]])])).collect()
     assert row.clean_text == "\n".join(good)

@@ -90,7 +90,8 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, site):
     ],
 )
 def test_a_stage_takes_odd_rows_extra_columns_and_no_rows(spark, site, name, ids_left):
-    odd = [(None, prose(0, 60)), (1, None), (2, ""), *[(3, prose(3, 60))] * 2, (4, prose(4, 50_000))]
+    odd = [(None, prose(0, 60)), (1, None), (2, ""), (4, prose(4, 50_000))]
+    odd += [(3, prose(3, 60))] * 2
     docs = spark.createDataFrame([(*row, None, None, None) for row in odd], SCHEMA).coalesce(2)
     docs = with_extra_columns(docs, "row", "kept", "doc", "copies", "n_dropped_lines", "length")
     stage = dict(corpus_pipeline.STAGES)[name]

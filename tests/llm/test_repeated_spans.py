@@ -40,7 +40,8 @@ def assert_exact(spark, texts, window):
 def test_the_suffix_array_is_the_sorted_order(strings):
     data, offsets = flat_bytes(pa.array(strings, pa.string()))
     suffixes = [text[i:] for text in strings for i in range(len(text))]
-    assert suffix_array(data, offsets).tolist() == sorted(range(len(data)), key=suffixes.__getitem__)
+    expected = sorted(range(len(data)), key=suffixes.__getitem__)
+    assert suffix_array(data, offsets).tolist() == expected
 
 
 @pytest.mark.parametrize("gram", [1, 4, 9, 12])
@@ -49,7 +50,8 @@ def test_segments_cover_each_window_once_and_equal_windows_share_a_key(gram, mon
     draw = random.Random(gram)
     texts = ["".join(draw.choices("aaab", k=draw.randint(0, 90))) for _ in range(60)]
     keys, covered = {}, []
-    for row, first, count, key in zip(*minimizers.minimizer_segments(*flat_bytes(pa.array(texts)), 12, gram)):
+    segments = minimizers.minimizer_segments(*flat_bytes(pa.array(texts)), 12, gram)
+    for row, first, count, key in zip(*segments):
         for start in range(first, first + count):
             covered.append((row, start))
             assert keys.setdefault(texts[row][start : start + 12], key) == key
@@ -58,9 +60,11 @@ def test_segments_cover_each_window_once_and_equal_windows_share_a_key(gram, mon
 
 def test_copies_passages_and_periodic_texts(spark):
     passage, long = prose(0, 60), prose(1, 40_000)
-    texts = [prose(2, 30) + passage + prose(3, 30), passage, long, long[:90_000] + "é" + long[90_000:]]
+    texts = [prose(2, 30) + passage + prose(3, 30), passage]
+    texts += [long, long[:90_000] + "é" + long[90_000:]]
     texts += [passage[:99], passage[:100], "a" * 5_000, "é😀" * 200, "ü" + "😀é" * 30 + "😁", ""]
-    texts += [passage[:100] + passage[150:250], prose(4, 12), prose(5, 12), prose(4, 12) + prose(5, 12)]
+    texts += [passage[:100] + passage[150:250]]
+    texts += [prose(4, 12), prose(5, 12), prose(4, 12) + prose(5, 12)]
     assert_exact(spark, texts, 100)
 
 
@@ -68,13 +72,15 @@ def test_crowded_keys_are_split_without_loss(spark, monkeypatch):
     monkeypatch.setattr(repeated_spans, "MAX_SEGMENTS_PER_KEY", 3)
     monkeypatch.setattr(repeated_spans, "SEGMENTS_PER_SHARD", 200)
     draw = random.Random(7)
-    assert_exact(spark, ["".join(draw.choices("ab", k=draw.randint(0, 99))) for _ in range(150)], 16)
+    texts = ["".join(draw.choices("ab", k=draw.randint(0, 99))) for _ in range(150)]
+    assert_exact(spark, texts, 16)
 
 
 def test_odd_rows_and_columns(spark):
     shared, own = prose(0, 30), prose(1, 30)
     docs = documents(spark, [(1, shared), (None, shared), (2, own), (2, own), (3, None)])
-    rows = remove_repeated_spans(with_extra_columns(docs, "spans", "doc", "bytes", "start")).collect()
+    docs = with_extra_columns(docs, "spans", "doc", "bytes", "start")
+    rows = remove_repeated_spans(docs).collect()
     assert Counter((row.doc_id, row.kept_bytes.decode(), row.bytes) for row in rows) == Counter(
         [(1, "", "extra"), (None, shared, "extra"), (3, "", "extra"), *[(2, own, "extra")] * 2]
     )

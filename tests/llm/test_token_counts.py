@@ -54,7 +54,8 @@ def test_prose_counts_equal_those_of_sentencepiece(model_path):
 def test_ties_and_unknown_runs_follow_sentencepiece(seed):
     # A piece scores minus its length, so all segmentations tie and only the tie rule decides.
     draw = random.Random(seed)
-    longer = {"".join(draw.choices("ab▁c.", [5, 5, 1, 1, 1], k=draw.randint(2, 4))) for _ in range(14)}
+    lengths = draw.choices([2, 3, 4], k=14)
+    longer = {"".join(draw.choices("ab▁c.", [5, 5, 1, 1, 1], k=length)) for length in lengths}
     model = unigram_model({piece: -len(piece) for piece in sorted({*"ab▁", *longer})})
     texts = random_texts("aaabbb cd.", 500, 30)
     expected = [len(SentencePieceProcessor(model_proto=model).encode(text)) for text in texts]
@@ -63,7 +64,8 @@ def test_ties_and_unknown_runs_follow_sentencepiece(seed):
 
 def test_odd_rows_and_columns(spark, model_path, encoded_length):
     rows = [(None, "no id"), (1, None), (2, ""), (3, "twice"), (3, "twice"), (4, "ab" * 100_000)]
-    counted = count_tokens(with_extra_columns(documents(spark, rows), "n_tokens", "count"), model_path)
+    docs = with_extra_columns(documents(spark, rows), "n_tokens", "count")
+    counted = count_tokens(docs, model_path)
     assert [(row.doc_id, row.n_tokens, row["count"]) for row in counted.collect()] == [
         (doc_id, encoded_length(text or ""), "extra") for doc_id, text in rows
     ]
