@@ -8,6 +8,8 @@ of a smaller graph, and the same is done again.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,7 +17,9 @@ from seealso.functions.numeric import hash_bucket
 from seealso.operators.graph import follow_merges, merge_ends, name_groups
 from seealso.operators.skew import join_summary
 from seealso.sources.schemas import PAIR
-from seealso.sources.scratch import materialize
+from seealso.sources.scratch import materialize, release
+
+log = logging.getLogger(__name__)
 
 SWEEPS_PER_LEVEL = 3
 MIN_LEVEL_GAIN = 0.01
@@ -32,13 +36,17 @@ def find_communities(edges: DataFrame, resolution: float = 1.0) -> DataFrame:
     total = edges.agg(F.sum("weight")).first()[0]
     quality = _modularity(edges, total, resolution) if total else None
     while total:
-        merges = _move_nodes(edges, resolution / total)
+        moves = _move_nodes(edges, resolution / total)
+        merges = moves.selectExpr("node", "community merged")
         coarser = merge_ends(edges, merges).groupBy(*PAIR).agg(F.sum("weight").alias("weight"))
-        edges = materialize(coarser)
+        finer, edges = edges, materialize(coarser)
+        release(finer)
         gain = _modularity(edges, total, resolution) - quality
         if gain > 0:
             members, quality = follow_merges(members, merges), quality + gain
         if gain < MIN_LEVEL_GAIN:
+            if not moves.where("moved").isEmpty():
+                log.warning("the communities had not settled after %d sweeps", SWEEPS_PER_LEVEL)
             break
     return name_groups(members, "community_id", "community_size")
 
@@ -53,15 +61,16 @@ def _modularity(edges: DataFrame, total: float, resolution: float) -> float:
 
 
 def _move_nodes(edges: DataFrame, penalty: float) -> DataFrame:
-    """The community that each ``node`` is ``merged`` into after a few sweeps."""
+    """Each ``node``'s ``community`` after a few sweeps, and whether it has just ``moved``."""
     degrees = edges.groupBy(F.col("page_id_x").alias("node")).agg(F.sum("weight").alias("degree"))
     nodes = materialize(degrees.withColumn("community", F.col("node")))
     links = edges.where("page_id_x != page_id_y").toDF("node", "neighbour", "weight")
     for sweep in range(SWEEPS_PER_LEVEL):
         for half in (0, 1):
             active = hash_bucket(2, F.lit(sweep), "node") == half
-            nodes = materialize(_best_moves(nodes, links.where(active), penalty))
-    return nodes.selectExpr("node", "community merged")
+            earlier, nodes = nodes, materialize(_best_moves(nodes, links.where(active), penalty))
+            release(earlier)
+    return nodes
 
 
 def _best_moves(nodes: DataFrame, links: DataFrame, penalty: float) -> DataFrame:
@@ -81,6 +90,7 @@ def _best_moves(nodes: DataFrame, links: DataFrame, penalty: float) -> DataFrame
     return (
         join_summary(pull, volumes, "option")
         .join(nodes, "node")
-        .groupBy("node", "degree")
-        .agg(F.max_by("option", F.struct(gain, stays, "option")).alias("community"))
+        .groupBy("node", "degree", "community")
+        .agg(F.max_by("option", F.struct(gain, stays, "option")).alias("best"))
+        .selectExpr("node", "degree", "best community", "best != community moved")
     )

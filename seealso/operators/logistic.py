@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -13,7 +14,10 @@ from pyspark.sql import functions as F
 
 from seealso.sources.scratch import materialize
 
+log = logging.getLogger(__name__)
+
 WEIGHTS_SCHEMA = "feature string, weight double"
+MAX_STEPS = 500
 
 _INTERCEPT = "(intercept)"
 
@@ -59,7 +63,13 @@ def fit_logistic(
         return LogisticModel(math.inf if highest else -math.inf, dict.fromkeys(features, 0.0))
 
     trainer = LogisticRegression(
-        weightCol="count", regParam=2 * penalty, standardization=False, tol=tolerance, maxIter=500
+        weightCol="count",
+        regParam=2 * penalty,
+        standardization=False,
+        tol=tolerance,
+        maxIter=MAX_STEPS,
     )
     fitted = trainer.fit(merged.withColumn("features", array_to_vector(F.array(*features))))
+    if fitted.summary.totalIterations >= MAX_STEPS:
+        log.warning("the weights had not settled after %d steps", MAX_STEPS)
     return LogisticModel(fitted.intercept, dict(zip(features, map(float, fitted.coefficients))))
