@@ -2,72 +2,91 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from seealso.operators.baskets import count_pairs, group_into_baskets
-from seealso.operators.ranking import top_per_key
 from seealso.sources.schemas import PAIR
 from seealso.sources.scratch import materialize
 
-# A pair with an overlap of 0.1 shares none of this many sampled readers once in 700,000 times.
-SAMPLED_READERS = 128
 # Readers of more pages than this are left out of the search wherever that loses no pair.
 BUSY_READER_PAGES = 256
 
+# A sampled pair must show this share of its expected shared readers. By the Chernoff bound, the
+# chance that it does not is at most exp(-_MISS_EXPONENT * expected).
+_EVIDENCE_SHARE = 1 / 3
+_MISS_EXPONENT = 1 - _EVIDENCE_SHARE + _EVIDENCE_SHARE * math.log(_EVIDENCE_SHARE)
+
 
-def overlapping_audiences(reads: DataFrame, threshold: float, min_readers: int) -> DataFrame:
-    """Nearly all pairs of pages whose readers overlap by ``threshold``, with the exact overlap.
+def overlapping_audiences(
+    reads: DataFrame, threshold: float, min_readers: int, recall: float = 0.99
+) -> DataFrame:
+    """Pairs of pages whose readers overlap by ``threshold``, with the exact overlap.
 
-    ``reads`` holds distinct ``page_id`` and ``user_id``. Every page is represented by its first
-    readers in one pseudo-random order, which makes the search cost the same for any audience.
-    Pairs that share enough of those are then measured against their whole audiences.
+    ``reads`` holds distinct ``page_id`` and ``user_id``. Each such pair is found with a chance of
+    at least ``recall``, at any threshold and audience size. The search samples each audience at
+    the lowest rate that guarantees this, which leaves about 7 ln(1 / (1 - recall)) / threshold
+    readers per page. With a recall of 1 nothing is sampled. Pairs that share enough sampled
+    readers are then measured against their whole audiences.
     """
+    if not (0 < threshold <= 1 and 0 < recall <= 1):
+        raise ValueError("threshold and recall must be above 0 and at most 1")
+    enough = -math.log(1 - recall) / _MISS_EXPONENT if recall < 1 else math.inf
+    shared_per_reader = threshold / (1 + threshold)
+
     reads = materialize(reads)
-    sizes = reads.groupBy("page_id").agg(F.count("*").alias("readers"))
-    sizes = materialize(sizes.where(F.col("readers") >= min_readers))
+    smallest_partner = F.greatest(F.lit(min_readers), F.col("readers") * threshold)
+    sizes = materialize(
+        reads.groupBy("page_id")
+        .agg(F.count("*").alias("readers"))
+        .where(F.col("readers") >= min_readers)
+        .withColumn("needed", (F.col("readers") + smallest_partner) * shared_per_reader)
+        .withColumn("rate", F.least(F.lit(1.0), 2 * enough / F.col("needed")))
+    )
 
-    searched, skipped = _skip_busy_readers(reads, sizes, threshold, min_readers)
-    sketches = top_per_key(searched, ["page_id"], [F.xxhash64("user_id")], SAMPLED_READERS)
-    baskets = group_into_baskets(materialize(sketches.drop("rank")), ["user_id"], "page_id")
+    searched, skipped = _skip_busy_readers(reads, sizes, enough)
+    sampled = searched.where("xxhash64(user_id) / power(2, 64) + 0.5 <= rate")
+    sketches = materialize(sampled.select("page_id", "user_id"))
+    baskets = group_into_baskets(sketches, ["user_id"], "page_id")
     candidates = count_pairs(baskets, ["user_id"], "items")
-    pages = materialize(sizes.join(skipped, "page_id", "left").fillna(0))
+    pages = materialize(sizes.drop("needed").join(skipped, "page_id", "left").fillna(0))
     for end in "ab":
-        facts = pages.toDF(f"item_{end}", f"readers_{end}", f"skipped_{end}")
+        facts = pages.toDF(f"item_{end}", f"readers_{end}", f"rate_{end}", f"skipped_{end}")
         candidates = candidates.join(facts, f"item_{end}")
 
-    needed = F.expr("readers_a + readers_b") * (threshold / (1 + threshold))
-    sampled_share = SAMPLED_READERS / F.greatest("readers_a", "readers_b")
-    # Where the audiences were sampled, a third of the expected evidence will do.
-    trust = F.when(sampled_share < 1, sampled_share / 3).otherwise(1)
+    needed = F.expr("readers_a + readers_b") * shared_per_reader
+    rate = F.least("rate_a", "rate_b")
+    trust = F.when(rate < 1, rate * _EVIDENCE_SHARE).otherwise(1)
     promising = F.col("together") + 1e-9 >= (needed - F.greatest("skipped_a", "skipped_b")) * trust
     overlaps = _measure_overlaps(materialize(candidates.where(promising)), reads)
     return overlaps.where(F.col("overlap") >= threshold)
 
 
 def _skip_busy_readers(
-    reads: DataFrame, sizes: DataFrame, threshold: float, min_readers: int
+    reads: DataFrame, sizes: DataFrame, enough: float
 ) -> tuple[DataFrame, DataFrame]:
     """The reads to search, and per page the number of readers ``skipped``.
 
-    A page skips its busiest readers as long as they alone are too few for any overlap to reach
-    the threshold. That keeps a robot from pairing up every page that it fetched.
+    A page skips its busiest readers as long as they are fewer than the shared readers ``needed``
+    for any overlap. That keeps a robot from pairing up every page that it fetched. Beyond
+    ``enough`` it skips at most half of those, which leaves a sample ``enough`` to find.
     """
     busy = reads.groupBy("user_id").count().where(F.col("count") > BUSY_READER_PAGES)
     busy = materialize(busy.select("user_id", F.floor(F.log2("count")).alias("load")))
     classed = reads.join(sizes, "page_id").join(busy, "user_id", "left")
 
     busiest_first = Window.partitionBy("page_id").orderBy(F.desc("load"))
-    smallest_partner = F.greatest(F.lit(min_readers), F.col("readers") * threshold)
-    needed = (F.col("readers") + smallest_partner) * (threshold / (1 + threshold))
+    allowed = F.least("needed", F.greatest(F.col("needed") / 2, F.lit(enough)))
     spared = materialize(
         classed.dropna(subset=["load"])
-        .groupBy("page_id", "readers", "load")
+        .groupBy("page_id", "needed", "load")
         .count()
         .withColumn("skipped", F.sum("count").over(busiest_first))
-        .where(F.col("skipped") + 1e-9 < needed)
+        .where(F.col("skipped") + 1e-9 < allowed)
     )
-    searched = classed.join(spared, ["page_id", "load"], "left_anti").select("page_id", "user_id")
+    searched = classed.join(spared, ["page_id", "load"], "left_anti")
     return searched, spared.groupBy("page_id").agg(F.max("skipped").alias("skipped"))
 
 

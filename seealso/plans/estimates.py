@@ -96,12 +96,19 @@ def approx_score_quantiles(
 
 
 def approx_audience_overlap(
-    spark: SparkSession, data_dir: str, *, threshold: float = 0.1, min_readers: int = 5
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    threshold: float = 0.1,
+    min_readers: int = 5,
+    recall: float = 0.99,
 ) -> DataFrame:
     """Find articles that share much of their readership, even if read in separate sessions.
 
-    The overlap is the readers of both over the readers of either. A few pairs may be missed.
+    The overlap is the readers of both over the readers of either. Each pair that reaches
+    ``threshold`` is found with a chance of at least ``recall``.
     """
     inputs = Inputs(spark, data_dir)
     reads = article_reads(inputs.read("page_hits"), inputs.read("wiki_page"))
-    return overlapping_audiences(reads, threshold, min_readers).toDF(*PAIR, "estimated_overlap")
+    overlaps = overlapping_audiences(reads, threshold, min_readers, recall)
+    return overlaps.toDF(*PAIR, "estimated_overlap")

@@ -6,16 +6,18 @@ from collections import defaultdict
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
 from seealso.operators import audiences
 from seealso.plans import estimates
 from seealso.plans.score_steps_sql import COVIEW_COUNTS
 from seealso.plans.traffic_sql import ARTICLES, sessions
+from seealso.sources.outputs import Outputs
 from tests.sample_site import Site, at, path
 from tests.support import frame, rows, run_sql
 
 
-def exact_overlaps(reads) -> dict[tuple, float]:
+def exact_overlaps(reads, threshold=0.1) -> dict[tuple, float]:
     readers_of = defaultdict(set)
     for user, page in reads:
         readers_of[page].add(user)
@@ -24,7 +26,7 @@ def exact_overlaps(reads) -> dict[tuple, float]:
         (x, y): len(readers_of[x] & readers_of[y]) / len(readers_of[x] | readers_of[y])
         for x, y in combinations(pages, 2)
     }
-    return {pair: overlap for pair, overlap in overlaps.items() if overlap >= 0.1}
+    return {pair: overlap for pair, overlap in overlaps.items() if overlap >= threshold}
 
 
 def test_reader_counts(spark, site):
@@ -39,6 +41,19 @@ def test_reader_counts(spark, site):
         assert guess[2] == pytest.approx(truth[2], rel=0.05, abs=2)
 
 
+def test_stored_sketches_combine_over_any_months(spark, site, tmp_path):
+    estimates.approx_page_readers(spark, site, str(tmp_path))
+    schema = "page_id bigint, period string, sketch binary"
+    sketches = Outputs(spark, tmp_path).table("reader_sketches", schema).read()
+    summer = sketches.where("period BETWEEN '2014-06' AND '2014-08'").groupBy("page_id")
+    exact = f"""
+        WITH {ARTICLES}, {sessions("true")}
+        SELECT page_id, count(DISTINCT user_id) FROM hits JOIN articles USING (page_path)
+        WHERE strftime(ts, '%Y-%m') BETWEEN '2014-06' AND '2014-08' GROUP BY ALL"""
+    combined = dict(rows(summer.agg(F.hll_sketch_estimate(F.hll_union_agg("sketch")))))
+    assert combined == pytest.approx(dict(rows(run_sql(site, exact))), rel=0.05, abs=2)
+
+
 def test_sampled_counts(spark, site):
     exact = {(x, y): count for x, y, count in rows(run_sql(site, COVIEW_COUNTS))}
     sampled = {(x, y): n for x, y, n in rows(estimates.sampled_coview_counts(spark, site))}
@@ -107,3 +122,16 @@ def test_large_audiences_are_found_from_their_samples(spark):
     )
     found = rows(audiences.overlapping_audiences(reads, threshold=0.1, min_readers=5))
     assert len(found) >= 97 and all((y - x, overlap) == (1, 0.1) for x, y, overlap in found)
+
+
+@pytest.mark.parametrize(("threshold", "shared"), [(0.02, 160), (0.25, 1_632)])
+def test_recall_holds_for_large_audiences_at_any_threshold(spark, tmp_path, threshold, shared):
+    # Each page's overlap with the next is exactly the threshold.
+    site, when = Site(), at("2014-05-01")
+    for page_id in range(31):
+        site.article(page_id)
+        first = page_id * (4_080 - shared)
+        for user in range(first, first + 4_080):
+            site.hit(user, when, path(f"P{page_id}"))
+    found = estimates.approx_audience_overlap(spark, site.write(tmp_path), threshold=threshold)
+    assert rows(found) == [(page_id, page_id + 1, threshold) for page_id in range(30)]
