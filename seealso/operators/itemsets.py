@@ -9,31 +9,44 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seealso.operators.baskets import count_pairs, group_into_baskets, pair_occurrences
-from seealso.operators.long_groups import count_frequent_pairs, set_aside_longest
+from seealso.operators.bitmaps import GroupBitmaps
+from seealso.operators.long_groups import count_frequent_pairs
 from seealso.operators.navigation import Visits, segment_totals
 from seealso.operators.sessions import SESSION
 from seealso.sources.scratch import materialize
 
+# A session with more popular pages than this is never expanded into triples.
+LONG_SESSION_PAGES = 24
+
+_TRIPLE = ["rarest", "item_a", "item_b"]
+
 
 def association_rules(visits: Visits, min_support: int) -> DataFrame:
-    """For every three pages that ``min_support`` sessions view, the rules from two to the third."""
+    """For every three pages that ``min_support`` sessions view, the rules from two to the third.
+
+    Short sessions list their triples. Long ones are bits on their pages: they add to a triple's
+    count by intersection, and suggest only triples whose pairs they make frequent on their own.
+    """
     popular = materialize(segment_totals(visits).where(F.col("sessions") >= min_support))
     views = visits.baskets.where("pages_total > 1").withColumn("page_id", F.explode("pages"))
     views = views.join(popular, "page_id", "left_semi")
     baskets = materialize(group_into_baskets(views, visits.keys, "page_id"))
-    longest = set_aside_longest(baskets, visits.keys, "items", min_support - 1)
     enough = F.col("together") >= min_support
 
-    pairs = count_pairs(longest.rest, visits.keys, "items")
-    pairs = longest.add_to(pairs, "item_a", "item_b").where(enough)
+    pairs = count_frequent_pairs(baskets, visits.keys, "items", min_support)
     for end in "ab":
         sessions = popular.selectExpr(f"page_id item_{end}", f"sessions sessions_{end}")
         pairs = pairs.join(sessions, f"item_{end}")
     pairs = materialize(pairs)
 
-    triples = _count_triples(longest.rest, visits.keys, pairs)
+    is_long = F.col("items_total") > LONG_SESSION_PAGES
+    crawls = GroupBitmaps(baskets.where(is_long), visits.keys, "items")
+    crawled_pairs = crawls.add_to(pairs.withColumn("together", F.lit(0)), "item_a", "item_b")
+    triples = _count_triples(baskets.where(~is_long), visits.keys, pairs).unionByName(
+        _suggest_triples(crawled_pairs.where(enough))
+    )
     rules = (
-        longest.add_to(triples, "rarest", "item_a", "item_b")
+        crawls.add_to(triples.groupBy(*_TRIPLE).agg(F.sum("together").alias("together")), *_TRIPLE)
         .where(enough)
         .selectExpr("array(rarest, item_a, item_b) pages", "together support")
         .withColumn("page_id_y", F.explode("pages"))
@@ -85,18 +98,25 @@ def most_frequent_pairs(views: DataFrame, count: int, slack: float) -> DataFrame
 def _count_triples(baskets: DataFrame, keys: Sequence[str], frequent: DataFrame) -> DataFrame:
     """Count each triple whose ``rarest`` page forms a frequent pair with both of the others.
 
-    So a crawler's session yields no more than the frequent pairs allow, and a popular page has
-    few partners to combine instead of many.
+    So a popular page has few partners to combine instead of many.
     """
-    partners = (
-        pair_occurrences(baskets.where("items_total > 2"), keys, "items", by=keys)
-        .join(frequent, ["item_a", "item_b"])
-        .selectExpr(
-            *keys,
-            "if(sessions_a <= sessions_b, item_a, item_b) rarest",
-            "if(sessions_a <= sessions_b, item_b, item_a) partner",
-        )
-    )
+    viewed = pair_occurrences(baskets.where("items_total > 2"), keys, "items", by=keys)
     stem = [*keys, "rarest"]
-    stems = group_into_baskets(materialize(partners), stem, "partner")
+    stems = _partners_of_rarest(viewed.join(frequent, ["item_a", "item_b"]), stem)
     return count_pairs(stems, stem, "items", by=["rarest"])
+
+
+def _suggest_triples(pairs: DataFrame) -> DataFrame:
+    """Each triple whose ``rarest`` page forms one of ``pairs`` with both others, uncounted."""
+    stems = _partners_of_rarest(pairs, ["rarest"])
+    triples = pair_occurrences(stems, ["rarest"], "items", by=["rarest"])
+    return triples.selectExpr(*_TRIPLE, "0L together")
+
+
+def _partners_of_rarest(pairs: DataFrame, stem: Sequence[str]) -> DataFrame:
+    oriented = pairs.selectExpr(
+        *stem[:-1],
+        "if(sessions_a <= sessions_b, item_a, item_b) rarest",
+        "if(sessions_a <= sessions_b, item_b, item_a) partner",
+    )
+    return group_into_baskets(materialize(oriented), stem, "partner")

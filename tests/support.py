@@ -16,7 +16,7 @@ import pytest
 from pyspark.sql import DataFrame
 
 from seealso.jobs import Job
-from seealso.operators import baskets, prefix_join, skew, tiles
+from seealso.operators import baskets, itemsets, prefix_join, skew, tiles
 from seealso.sources import changelog
 from seealso.sources.schemas import INPUT_TABLES
 from seealso.sources.tables import Table
@@ -65,6 +65,7 @@ def tighten_limits(monkeypatch) -> None:
     monkeypatch.setattr(skew, "HOT_KEY_ROWS", 12)
     monkeypatch.setattr(skew, "ROWS_PER_LANE", 3)
     monkeypatch.setattr(baskets, "TILE_SIDE", 4)
+    monkeypatch.setattr(itemsets, "LONG_SESSION_PAGES", 3)
     monkeypatch.setattr(tiles, "MAX_BLOCK_VALUES", 60)
     monkeypatch.setattr(tiles, "STRIP_CELLS", 20)
     monkeypatch.setattr(prefix_join, "CROWDED_MEETINGS", 40)
