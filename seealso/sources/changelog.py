@@ -1,45 +1,90 @@
 """Tables that change a little at a time.
 
-An update writes only the keys that it changes; reading folds those changes together. Every
-few updates the folded table is written in full, so reads stay cheap however long a stream runs.
+An update writes only the keys that it changes; reading folds those changes together. The keys are
+divided into parts by their first column. A lookup opens only the parts that hold its keys, and a
+part is rewritten in folded form only once it has itself gathered many updates.
 """
 
 from __future__ import annotations
 
+import re
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Collection, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from seealso.functions.numeric import hash_bucket
 from seealso.sources.tables import Table
 
+# Part of the stored layout: tables that were written with another number must be built again.
+PARTS = 64
 UPDATES_PER_REWRITE = 16
 
 
 class _ChangeLog(Table, ABC):
+    def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str]) -> None:
+        super().__init__(spark, path, f"{schema}, part int", key, partition_by=["part"])
+
     def has(self, tag: str) -> bool:
-        """Whether an update has been applied, even if it was since folded into a full write."""
+        """Whether an update has been applied, even if it was since folded into a later write."""
         return any(commit["tag"] == tag for commit in self._history())
 
     def read(self, as_of: str | None = None) -> DataFrame:
-        return self._fold(self._scan(self._commits(as_of)))
+        return self._fold(self._scan_parts(range(PARTS), as_of))
 
     def lookup(self, wanted: DataFrame) -> DataFrame:
-        """The rows that match ``wanted``, which holds some or all of the key columns."""
-        return self._fold(self._scan(self._commits()).join(wanted, wanted.columns, "left_semi"))
+        """The rows that match ``wanted``, which holds the first key column and any others."""
+        parts = {part for (part,) in wanted.select(self._part()).distinct().collect()}
+        return self._fold(self._scan_parts(parts).join(wanted, wanted.columns, "left_semi"))
+
+    def current_folders(self) -> list[str]:
+        live = {commit.string for commits in self._commits_by_part().values() for commit in commits}
+        return [f"{self.folder.path}/{name}" for name in sorted(live)]
+
+    def obsolete_folders(self) -> list[str]:
+        """The last update's folder is never among these: its tag lets a stream resume."""
+        last_update = next((commit.string for commit in self._history() if commit["tag"]), None)
+        return [path for path in super().obsolete_folders() if path.split("/")[-1] != last_update]
 
     def _record(self, changes: DataFrame, tag: str | None) -> None:
-        commits = self._commits()
-        if len(commits) < UPDATES_PER_REWRITE:
-            self.append(changes, tag)
-        else:
-            # Names of stored writes start with a digit, so this one sorts after all of them.
-            newest = changes.withColumn("commit", F.lit("pending"))
-            self.replace(self._fold(self._scan(commits).unionByName(newest)), tag)
+        self.append(changes, tag)
+        if len(self._commits()) > UPDATES_PER_REWRITE:
+            by_part = self._commits_by_part()
+            if crowded := [part for part in by_part if len(by_part[part]) > UPDATES_PER_REWRITE]:
+                self._write(self._fold(self._scan_parts(crowded)), "parts", None)
+
+    def _write(self, rows: DataFrame, kind: str, tag: str | None) -> None:
+        super()._write(rows.withColumn("part", self._part()).hint("rebalance", "part"), kind, tag)
+
+    def _part(self) -> Column:
+        leading = [F.col(name).cast(self.schema[name].dataType) for name in self.key[:1]]
+        return hash_bucket(PARTS, *leading) if leading else F.lit(0)
+
+    def _commits_by_part(self, as_of: str | None = None) -> dict[int, list[re.Match[str]]]:
+        """The writes that make up each part, newest first, back to one that holds all of it."""
+        found = defaultdict(list)
+        for commit in self._commits(as_of):
+            for name in self.folder.child(commit.string).names():
+                if name.startswith("part="):
+                    newer = found[int(name.removeprefix("part="))]
+                    if not newer or newer[-1]["kind"] == "add":
+                        newer.append(commit)
+        return found
+
+    def _scan_parts(self, parts: Collection[int], as_of: str | None = None) -> DataFrame:
+        """The changes in the given parts; the condition on folders prunes all other files."""
+        by_part = self._commits_by_part(as_of)
+        commits = {commit.string: commit for part in parts for commit in by_part[part]}
+        since = defaultdict(list)
+        for part in filter(by_part.get, parts):
+            since[by_part[part][-1]["number"]].append(str(part))
+        spans = (f"part IN ({', '.join(held)}) AND commit >= '{n}'" for n, held in since.items())
+        return self._scan(list(commits.values())).where(" OR ".join(spans) or "false")
 
     def _values(self) -> list[str]:
-        return [name for name in self.schema.names if name not in self.key]
+        return [name for name in self.schema.names if name not in (*self.key, "part")]
 
     @abstractmethod
     def _fold(self, changes: DataFrame) -> DataFrame:
@@ -68,7 +113,7 @@ class KeyedTable(_ChangeLog):
         self, upserts: DataFrame, deletes: DataFrame | None = None, tag: str | None = None
     ) -> None:
         """Remove the keys of ``deletes``, then insert or overwrite the rows of ``upserts``."""
-        changes = upserts.withColumn("present", F.lit(True)).select(*self.schema.names)
+        changes = upserts.withColumn("present", F.lit(True)).select(*self.key, *self._values())
         if deletes is not None:
             gone = deletes.select(*self.key, F.lit(False).alias("present"))
             changes = changes.unionByName(gone, allowMissingColumns=True)
@@ -81,4 +126,4 @@ class KeyedTable(_ChangeLog):
     def _fold(self, changes: DataFrame) -> DataFrame:
         latest = F.max_by(F.struct(*self._values()), F.struct("commit", "present"))
         rows = changes.groupBy(*self.key).agg(latest.alias("row")).select(*self.key, "row.*")
-        return rows.where("present").select(*self.schema.names).drop("present")
+        return rows.where("present").select(*self.schema.names[:-2])

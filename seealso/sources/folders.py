@@ -11,7 +11,7 @@ class Folder:
     """A path, resolved through the session's Hadoop configuration."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self.path = str(path).rstrip("/")
+        self._spark, self.path = spark, str(path).rstrip("/")
         self._make_path = spark._jvm.org.apache.hadoop.fs.Path
         self._handle = self._make_path(self.path)
         self._fs = self._handle.getFileSystem(spark._jsc.hadoopConfiguration())
@@ -20,6 +20,9 @@ class Folder:
         """Whether the path is there and is a folder rather than a file."""
         return self._fs.isDirectory(self._handle)
 
+    def child(self, name: str) -> Folder:
+        return Folder(self._spark, f"{self.path}/{name}")
+
     def holds(self, relative_path: str) -> bool:
         return self._fs.exists(self._make_path(f"{self.path}/{relative_path}"))
 

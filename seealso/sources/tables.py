@@ -13,6 +13,7 @@ lets jobs and streams resume. One writer at a time is assumed.
 
 from __future__ import annotations
 
+import hashlib
 import re
 from collections.abc import Sequence
 
@@ -22,7 +23,12 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from seealso.sources.folders import Folder
 
-_COMMIT = re.compile(r"commit=(?P<number>\d+)-(?P<kind>full|add)(?:-(?P<tag>[\w-]+))?")
+_COMMIT = re.compile(r"commit=(?P<number>\d+)-(?P<kind>full|add|parts)(?:-(?P<tag>[\w-]+))?")
+
+
+def tag_for(*values: object) -> str:
+    """A short tag that changes with the given settings or input signatures."""
+    return hashlib.sha256(repr(values).encode()).hexdigest()[:10]
 
 
 class Table:
@@ -59,9 +65,15 @@ class Table:
         """The rows as they are now, or as they were just after the write tagged ``as_of``."""
         return self._scan(self._commits(as_of)).drop("commit")
 
-    def last_written(self) -> DataFrame:
-        """The rows of the latest finished write."""
-        return self._scan(self._commits()[:1]).drop("commit")
+    def read_existing(self) -> DataFrame:
+        """The rows of a table that some run must have written; a wrong folder is not empty."""
+        if not self.exists():
+            raise LookupError(f"no job has stored {self.folder.path}")
+        return self.read()
+
+    def last_written(self, tag: str | None = None) -> DataFrame:
+        """The rows of the latest finished write, or of the latest with that ``tag``."""
+        return self._scan(self._commits(tag)[:1]).drop("commit")
 
     def read_or(self, fallback: DataFrame) -> DataFrame:
         """The rows, or ``fallback`` if no run has created the table yet."""

@@ -16,7 +16,7 @@ from seealso.sources.inputs import Inputs
 from seealso.sources.outputs import Outputs
 from seealso.sources.schemas import COUNTS, PAGE_STATS, PAGE_STATS_KEY
 from seealso.sources.scratch import materialize
-from seealso.streaming.feed import CATCH_UP, Pace, follow, unseen_rows
+from seealso.streaming.feed import CATCH_UP, Pace, follow, unseen_rows, within_range
 
 _WINNERS = (
     "page_id bigint, start_date date, end_date date, with_page boolean, precedence bigint,"
@@ -46,7 +46,7 @@ def stream_page_reports(
         arrived = ingest_page_reports(parsed)
         rivals = winners.lookup(arrived.select(*key).distinct())
         current = materialize(winning_reports(arrived.unionByName(rivals), key))
-        touched = earlier.join(current, key, "left_semi")
+        touched = within_range(earlier, current, "page_id").join(current, key, "left_semi")
         stats.merge(merge_stats(touched, reported_counts(current, key), key), tag=tag)
         winners.merge(current, tag=tag)
 

@@ -75,7 +75,7 @@ def test_counters_add_up_across_rewrites(outputs, amounts):
         table.add(amounts(**change), f"batch-{number}")
     assert rows(table.read()) == [("a", 4), ("b", 5)]
     assert rows(table.read(as_of="batch-1")) == [("b", 2)]
-    assert len(table.current_folders()) == 2
+    assert any(folder.endswith("-parts") for folder in table.current_folders())
 
     table.add(amounts(a=1, b=2), "batch-0")
     assert rows(table.read()) == [("a", 4), ("b", 5)]
@@ -91,6 +91,22 @@ def test_the_latest_write_of_a_key_wins(outputs, amounts):
     assert rows(table.lookup(amounts(b=0, c=0).select("name"))) == [("b", 5)]
 
 
+@pytest.mark.usefixtures("tight_limits")
+def test_only_the_touched_part_of_a_state_table_is_read_or_rewritten(outputs, amounts):
+    table = outputs.counters("t", ["name"], SCHEMA)
+    table.add(amounts(**{f"key{n}": 1 for n in range(200)}))
+    for _ in range(3):
+        table.add(amounts(key0=1))
+    (rewrite,) = (name for name in table.folder.names() if name.endswith("-parts"))
+    (part,) = (name for name in table.folder.child(rewrite).names() if name.startswith("part="))
+
+    found = table.lookup(amounts(key0=0).select("name"))
+    assert rows(found) == [("key0", 4)] and table.read().count() == 200
+    assert all(f"/{part}/" in file for file in found.inputFiles())
+    plan = table.lookup(amounts(key1=0).select("name"))._jdf.queryExecution().toString()
+    assert "PartitionFilters: [isnotnull(part" in plan
+
+
 def test_stored_keys_win_over_new_scores(spark, outputs):
     table = outputs.recommendations
     table.add_scores(frame(spark, SCORES, [(1, 2, "x", 0.125)]))
