@@ -12,7 +12,7 @@ import tomllib
 import types
 import typing
 from collections.abc import Callable, Sequence
-from datetime import date
+from datetime import date, datetime
 from pathlib import Path
 from typing import Any
 
@@ -27,6 +27,7 @@ _PARSERS: dict[Any, Callable[[str], Any]] = {
     float: float,
     str: str,
     date: date.fromisoformat,
+    datetime: datetime.fromisoformat,
 }
 # Settings that are given field by field, and the pattern of their options' names.
 _GROUPS = {WhitelistRules: "{}", DateWindow: "{}_date", Pace: "{}"}

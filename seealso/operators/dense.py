@@ -14,12 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 
-from seealso.operators.tiles import Scorer, nearest, row_strips
-
 MatrixStep = Callable[[np.ndarray], np.ndarray]
 
-_DOT_SCALE = 1e12
-
 
 def as_matrix(values: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """A non-empty column of equally long arrays as a matrix."""
@@ -57,22 +53,3 @@ def unit_rows(matrix: np.ndarray) -> np.ndarray:
     """Scale along the last axis to length one; zero vectors stay."""
     lengths = np.linalg.norm(matrix, axis=-1, keepdims=True)
     return matrix / np.where(lengths > 0, lengths, 1)
-
-
-def nearest_by_dot_product(
-    targets: DataFrame,
-    length: int,
-    queries: DataFrame | None = None,
-    excluded: DataFrame | None = None,
-) -> DataFrame:
-    """``nearest`` for rows of ``id`` and ``values`` whose length is at most one."""
-    scorer = Scorer(_dot_levels, np.int64, _DOT_SCALE, lowest=int(-2 * _DOT_SCALE))
-    return nearest(targets, scorer, length, queries, excluded)
-
-
-def _dot_levels(queries: pa.Table, targets: pa.Table) -> np.ndarray:
-    left, right = as_matrix(queries["values"]) * _DOT_SCALE, as_matrix(targets["values"])
-    levels = np.empty((len(left), len(right)), np.int64)
-    for strip in row_strips(*levels.shape):
-        levels[strip] = np.rint(left[strip] @ right.T)
-    return levels

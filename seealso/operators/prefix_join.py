@@ -10,32 +10,34 @@ Karypis, "L2AP", ICDE 2014).
 
 from __future__ import annotations
 
-import logging
 import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from seealso.operators.baskets import both_directions
 from seealso.operators.catalog import drop_self_pairs
-from seealso.operators.ranking import best_per_page, top_per_key
-from seealso.operators.similarity import cosines_from, top_k_similar
+from seealso.operators.ranking import best_per_page
+from seealso.operators.similarity import cosines_from
 from seealso.operators.skew import join_summary, salted_join, spread
-from seealso.operators.vectors import cosine_similarity, drop_identical_pairs, round_similarities
+from seealso.operators.vectors import (
+    cosine_similarity,
+    drop_identical_pairs,
+    equal_pages,
+    lists_for_all_copies,
+    originals_of,
+    round_similarities,
+)
 from seealso.sources.schemas import PAIR
 from seealso.sources.scratch import materialize
 
-log = logging.getLogger(__name__)
-
 # The share of the threshold that a pair must gather on indexed terms to be worth scoring.
 EVIDENCE_SHARE = 0.25
 # Comparing two pages in a tile costs about this many meetings in the index. A page with fewer
 # meetings than the second number is never worth taking out of the index.
 MEETINGS_PER_PRODUCT = 0.25
 CROWDED_MEETINGS = 10_000
-# The approximate search tries these numbers of pages per term before it turns to the exact one.
-PAGES_PER_TERM = (64, 512)
-AUDITED_PAGES = 500
 
 _ROUNDING_MARGIN = 0.005 + 1e-6
 _ASCENDING = ("least(page_id_x, page_id_y) page_id_x", "greatest(page_id_x, page_id_y) page_id_y")
@@ -50,29 +52,17 @@ class _Originals:
 
 
 def similar_pairs(vectors: DataFrame, threshold: float) -> DataFrame:
-    """All pairs ``page_id_x < page_id_y`` whose rounded cosine reaches ``threshold``.
-
-    A page with no rare terms to speak of, such as one of thousands of near copies, would meet the
-    same pages again on every term. Such *crowded* pages go through the tiled product instead.
-    """
-    evidence, reach = _split_threshold(threshold)
+    """All pairs ``page_id_x < page_id_y`` whose rounded cosine reaches ``threshold``."""
     originals = _collapse_copies(vectors)
-    index = _index(originals.vectors, reach)
-    crowded = _crowded_pages(index, originals, reach)
+    return _expand_copies(_similar_originals(vectors, originals, threshold), originals.copies)
 
-    index = index.join(crowded, "page_id", "left_anti")
-    candidates = (
-        _meet(index.where(_leads(reach)), index, reach)
-        .where("tail_x > tail_y OR (tail_x = tail_y AND page_id_x < page_id_y)")
-        .selectExpr(*_ASCENDING, "weight_x * weight_y product")
-        .groupBy(*PAIR)
-        .agg(F.sum("product").alias("evidence"))
-        .where(F.col("evidence") >= evidence)
-    )
-    found = _score(candidates, vectors)
-    if not crowded.isEmpty():
-        found = found.unionByName(_score_crowded(crowded, originals.vectors, threshold))
-    return _expand_copies(found.where(F.col("score") >= threshold), originals.copies)
+
+def close_neighbours(vectors: DataFrame, threshold: float, length: int) -> DataFrame:
+    """Each page's best neighbours from ``threshold`` up, without its copies. None is missed."""
+    originals = _collapse_copies(vectors)
+    pairs = drop_identical_pairs(_similar_originals(vectors, originals, threshold))
+    best = best_per_page(both_directions(pairs, PAIR, PAIR), length)
+    return lists_for_all_copies(best, originals.copies, length).drop("rank")
 
 
 def copy_links(vectors: DataFrame) -> DataFrame:
@@ -105,33 +95,30 @@ def copy_links(vectors: DataFrame) -> DataFrame:
     return anchored.unionByName(others).unionByName(equal)
 
 
-def approximate_neighbours(
-    vectors: DataFrame, threshold: float, length: int, recall: float
-) -> DataFrame:
-    """Most of each page's best neighbours above ``threshold``, with their true scores.
+def _similar_originals(vectors: DataFrame, originals: _Originals, threshold: float) -> DataFrame:
+    """The pairs of originals that reach ``threshold``, the lower id first.
 
-    Each term keeps only the pages that weigh it most, so the work grows linearly with the corpus.
-    The lists of a fixed number of pages are also computed exactly; if too few of their rows were
-    found, the search is repeated with more pages per term, and in the end done exactly.
+    A page with no rare terms to speak of, such as one of thousands of near copies, would meet the
+    same pages again on every term. Such *crowded* pages are multiplied in tiles instead, with
+    those pages that they would have met.
     """
-    sample = materialize(vectors.orderBy(F.xxhash64("page_id")).limit(AUDITED_PAGES))
-    strong = F.col("score") >= threshold
-    targets = materialize(
-        top_k_similar(vectors, length, sample, pad_zeros=False)
-        .where(strong)
-        .groupBy("page_id_x")
-        .agg(F.count("*").alias("wanted"), F.min("score").alias("bar"))
-    )
-    wanted = targets.agg(F.sum("wanted")).first()[0] or 0
+    evidence, reach = _split_threshold(threshold)
+    index = _index(originals.vectors, reach)
+    crowded = _crowded_pages(index, originals, reach)
 
-    originals = _collapse_copies(vectors)
-    for pages_per_term in PAGES_PER_TERM:
-        found = materialize(_probe_champions(vectors, originals, threshold, length, pages_per_term))
-        good = found.join(targets, "page_id_x").where("score >= bar").count()
-        log.info("%d pages per term find %d of %d audited rows", pages_per_term, good, wanted)
-        if good >= recall * wanted:
-            return found
-    return top_k_similar(vectors, length, pad_zeros=False).where(strong).drop("rank")
+    roomy = index.join(crowded, "page_id", "left_anti")
+    candidates = (
+        _meet(roomy.where(_leads(reach)), roomy, reach)
+        .where("tail_x > tail_y OR (tail_x = tail_y AND page_id_x < page_id_y)")
+        .selectExpr(*_ASCENDING, "weight_x * weight_y product")
+        .groupBy(*PAIR)
+        .agg(F.sum("product").alias("evidence"))
+        .where(F.col("evidence") >= evidence)
+    )
+    found = _score(candidates, vectors)
+    if not crowded.isEmpty():
+        found = found.unionByName(_score_crowded(crowded, index, vectors, threshold))
+    return found.where(F.col("score") >= threshold)
 
 
 def _split_threshold(threshold: float) -> tuple[float, float]:
@@ -143,14 +130,8 @@ def _split_threshold(threshold: float) -> tuple[float, float]:
 
 
 def _collapse_copies(vectors: DataFrame) -> _Originals:
-    digest = F.struct(F.xxhash64("terms", "values"), F.xxhash64("values", "terms"))
-    pages = vectors.where("norm > 0").select("page_id", digest.alias("digest"))
-    groups = pages.groupBy("digest").agg(
-        F.min("page_id").alias("original"), F.count("*").alias("copies")
-    )
-    copies = materialize(join_summary(pages, groups, "digest").drop("digest"))
-    kept = copies.where("page_id = original")
-    return _Originals(vectors.join(kept, "page_id", "left_semi"), copies)
+    copies = equal_pages(vectors)
+    return _Originals(originals_of(vectors, copies), copies)
 
 
 def _index(vectors: DataFrame, reach: float) -> DataFrame:
@@ -180,10 +161,15 @@ def _crowded_pages(index: DataFrame, originals: _Originals, reach: float) -> Dat
     return materialize(meetings.where(F.col("sum(count)") > limit).select("page_id"))
 
 
-def _score_crowded(crowded: DataFrame, vectors: DataFrame, threshold: float) -> DataFrame:
+def _score_crowded(
+    crowded: DataFrame, index: DataFrame, vectors: DataFrame, threshold: float
+) -> DataFrame:
     """The pairs with a crowded page; two crowded pages find each other and are kept once."""
     queries = vectors.join(crowded, "page_id", "left_semi")
-    found = cosines_from(vectors, queries, threshold - _ROUNDING_MARGIN)
+    their_terms = index.join(crowded, "page_id", "left_semi").select("term").distinct()
+    met = join_summary(index, their_terms, "term", "left_semi").select("page_id").distinct()
+    targets = materialize(vectors.join(met, "page_id", "left_semi"))
+    found = cosines_from(targets, queries, threshold - _ROUNDING_MARGIN)
     repeated = F.expr("page_id_y = page_id AND page_id_y <= page_id_x")
     once = found.join(crowded, repeated, "left_anti")
     return round_similarities(once.selectExpr(*_ASCENDING, "cosine"))
@@ -219,31 +205,3 @@ def _expand_copies(found: DataFrame, copies: DataFrame) -> DataFrame:
         .where("original_x != original OR page_id_x < page_id_y")
         .selectExpr(*_ASCENDING, "cosine", "score")
     )
-
-
-def _probe_champions(
-    vectors: DataFrame, originals: _Originals, threshold: float, length: int, pages_per_term: int
-) -> DataFrame:
-    """The best neighbours that each page finds among the heaviest holders of its rare terms."""
-    evidence, reach = _split_threshold(threshold)
-    index = _index(originals.vectors, reach)
-    champions = top_per_key(index, ["term"], [F.desc("weight"), F.desc("page_id")], pages_per_term)
-    meetings = join_summary(_as_end(index, "x"), _as_end(champions, "y"), "term")
-    candidates = (
-        drop_self_pairs(meetings)
-        .where(F.col("tail_x") * F.col("tail_y") >= reach)
-        .groupBy(*PAIR)
-        .agg(F.sum(F.col("weight_x") * F.col("weight_y")).alias("evidence"))
-        .where(F.col("evidence") >= evidence)
-    )
-    found = drop_identical_pairs(_score(candidates, vectors))
-    stand_ins = top_per_key(originals.copies, ["original"], [F.desc("page_id")], length)
-    offers = (
-        found.where(F.col("score") >= threshold)
-        .withColumnRenamed("page_id_y", "original")
-        .join(stand_ins.selectExpr("original", "page_id page_id_y"), "original")
-    )
-    lists = best_per_page(offers, length).selectExpr("page_id_x original", "page_id_y", "score")
-    return join_summary(originals.copies, lists, "original").selectExpr(
-        "page_id page_id_x", "page_id_y", "score"
-    )

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from seealso.functions.time import more_than_minutes_apart, time_slot, utc_midnight
+from seealso.operators.ranking import number_rows
 from seealso.operators.skew import HotSplit, split_hot, spread
 from seealso.settings import ALL_TIME, GAP_MINUTES, DateWindow
 from seealso.sources.scratch import materialize
@@ -87,6 +88,29 @@ def sessionize(
     return label_sessions(split_readers(hits, window), gap_minutes)
 
 
+def page_moves(readers: HotSplit, gap_minutes: int = GAP_MINUTES) -> DataFrame:
+    """Each step within a session from a hit's ``page_id`` straight to a different one.
+
+    A redelivered hit follows itself, which is no move. A hot reader's hits are numbered across
+    many tasks and joined with their successors instead of being sorted in one.
+    """
+    order, step = ["user_id", "ts", "hit_id"], F.struct("user_id", "ts", "page_id")
+
+    def by_window(hits: DataFrame) -> DataFrame:
+        in_order = Window.partitionBy("user_id").orderBy(*order)
+        return hits.select(step.alias("here"), F.lead(step).over(in_order).alias("next"))
+
+    def by_number(hits: DataFrame) -> DataFrame:
+        numbered = number_rows(hits.select(*order, "page_id").distinct(), order, "position")
+        following = numbered.select((F.col("position") - 1).alias("position"), step.alias("next"))
+        return numbered.join(following, "position").select(step.alias("here"), "next")
+
+    paused = more_than_minutes_apart("here.ts", "next.ts", gap_minutes)
+    steps = readers.map(by_window, by_number).union().where(~paused)
+    moves = steps.where("here.user_id = next.user_id AND here.page_id != next.page_id")
+    return moves.selectExpr("here.page_id page_id_x", "next.page_id page_id_y")
+
+
 def summarize_sessions(labelled: DataFrame) -> DataFrame:
     """One row per session, with its end and its numbers of distinct hits and paths."""
     per_path = labelled.groupBy(*SESSION, "page_path").agg(

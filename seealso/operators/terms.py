@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from seealso.functions.text import article_body, word_counts, words
+from seealso.operators.ranking import with_unique_ids
 from seealso.operators.skew import spread
 from seealso.sources.scratch import materialize
 
@@ -59,9 +60,19 @@ def fit_vocabulary(corpus: Corpus) -> DataFrame:
     return terms.withColumn("idf", F.log((pages + 1) / (F.col("doc_freq") + 1)) + 1)
 
 
+def numbered_vocabulary(corpus: Corpus) -> DataFrame:
+    """The stored vocabulary with a small ``term_id``, for jobs that never show a term."""
+    return materialize(with_unique_ids(fit_vocabulary(corpus), "term_id", above=0))
+
+
 def weigh_by_idf(counts: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    """Add ``doc_freq`` and the raw TF-IDF ``weight``; terms outside the vocabulary drop out."""
-    known = counts.join(vocabulary.select("term", "doc_freq", "idf"), "term")
+    """Add ``doc_freq`` and the raw TF-IDF ``weight``; terms outside the vocabulary drop out.
+
+    If the vocabulary is numbered, each ``term`` is replaced by its number.
+    """
+    known = counts.join(vocabulary.drop("total_count"), "term")
+    if "term_id" in known.columns:
+        known = known.drop("term").withColumnRenamed("term_id", "term")
     return known.withColumn("weight", F.col("term_count") * F.col("idf")).drop("idf")
 
 

@@ -3,8 +3,11 @@
 Both collections are hashed into blocks of bounded size, and each two blocks meet in one task,
 which scores them with NumPy and hands back only each row's best matches. A window then picks
 the best of those. Memory per task is fixed, no popular term or large group of copies can
-unbalance the tasks, and no list of all pairs ever exists. The arithmetic does grow with the
-product of the two sizes, as it must when even the weakest scores have to be ranked exactly.
+unbalance the tasks, and no list of all pairs ever exists.
+
+With many blocks, a few tiles go first and give each row a *floor*, its last place so far. The
+other tiles hand back only what beats it. The arithmetic still grows with the product of the two
+sizes, unless the caller has a bound by which to leave tiles out, as ``dense_search`` has.
 """
 
 from __future__ import annotations
@@ -22,13 +25,18 @@ from pyspark.sql import functions as F
 
 from seealso.functions.numeric import hash_bucket
 from seealso.operators.ranking import top_per_key
+from seealso.sources.scratch import materialize
 
 MAX_BLOCK_VALUES = 2_000_000
 MAX_TILE_BYTES = 256 * 2**20
 TASKS_PER_CORE = 16
 STRIP_CELLS = 500_000
+# With fewer blocks than this, floors save less than a second pass costs.
+TWO_PASS_BLOCKS = 9
+
+# The ``side`` of a row in its ``tile``.
+QUERY, TARGET, EXCLUDED = range(3)
 
-_QUERY, _TARGET, _EXCLUDED = range(3)
 _MATCH = pa.schema([("query", pa.int64()), ("target", pa.int64()), ("level", pa.int64())])
 _COLUMNS_PER_GROUP = 16
 
@@ -62,16 +70,31 @@ def nearest(
     Without ``queries`` the targets are matched with each other, and each tile serves both of its
     blocks. Otherwise ``excluded`` may list pairs of ``query`` and ``target`` to leave out.
     """
-    pick = partial(_best_per_row, length=length, lowest=scorer.lowest)
-    matches = _match_all_tiles(targets, queries, excluded, scorer, pick)
-    best = top_per_key(matches, ["query"], [F.desc("level"), F.desc("target")], length)
-    return best.select("query", "target", (F.col("level") / scorer.scale).alias("score"), "rank")
+    layout = _Layout(targets, queries, excluded, scorer)
+    if layout.across < TWO_PASS_BLOCKS:
+        return _scored(_best_matches(layout.rows(), scorer, length), scorer)
+    early = layout.rows("is_early")
+    return nearest_in_two_passes(early, partial(layout.rows, "NOT is_early"), scorer, length)
+
+
+def nearest_in_two_passes(
+    early: DataFrame, late: Callable[[DataFrame], DataFrame], scorer: Scorer, length: int
+) -> DataFrame:
+    """``nearest`` for rows that have their ``tile`` and ``side`` and are partitioned by tile.
+
+    ``late`` gets the ``floor`` level and ``floor_id`` of each query ``id`` whose list the early
+    tiles have filled, and returns the rows of the other tiles, with those two columns added.
+    """
+    first = materialize(_best_matches(early, scorer, length))
+    last_places = first.where(F.col("rank") == length)
+    floors = last_places.selectExpr("query id", "level floor", "target floor_id")
+    return _scored(_best_matches(late(floors), scorer, length, first.drop("rank")), scorer)
 
 
 def all_matches(targets: DataFrame, scorer: Scorer, queries: DataFrame) -> DataFrame:
     """Every ``query`` and ``target`` whose ``score`` reaches the scorer's lowest level."""
     pick = partial(_cells_from, lowest=scorer.lowest)
-    matches = _match_all_tiles(targets, queries, None, scorer, pick)
+    matches = _match_tiles(_Layout(targets, queries, None, scorer).rows(), scorer, pick)
     return matches.select("query", "target", (F.col("level") / scorer.scale).alias("score"))
 
 
@@ -81,30 +104,61 @@ def row_strips(height: int, width: int) -> Iterator[slice]:
     return (slice(top, min(top + step, height)) for top in range(0, height, step))
 
 
-def _match_all_tiles(
-    targets: DataFrame,
-    queries: DataFrame | None,
-    excluded: DataFrame | None,
-    scorer: Scorer,
-    pick: _Picker,
+class _Layout:
+    """The tiles in which all blocks of queries meet the ``across`` blocks of targets."""
+
+    def __init__(
+        self,
+        targets: DataFrame,
+        queries: DataFrame | None,
+        excluded: DataFrame | None,
+        scorer: Scorer,
+    ) -> None:
+        self._targets, self._queries, self._excluded = targets, queries, excluded
+        cores = targets.sparkSession.sparkContext.defaultParallelism
+        if queries is None:
+            self.across = _count_blocks(targets, scorer, at_least=math.isqrt(4 * cores))
+            tiles = self.across * (self.across + 1) // 2
+        else:
+            self.across = _count_blocks(targets, scorer, at_least=math.isqrt(cores))
+            self._down = _count_blocks(queries, scorer, at_least=math.ceil(cores / self.across))
+            tiles = self._down * self.across
+        self._tasks = min(tiles, cores * TASKS_PER_CORE)
+
+    def rows(self, wanted_tiles: str = "true", floors: DataFrame | None = None) -> DataFrame:
+        """A query's early tiles hold the square root of the number of target blocks."""
+        asking = self._targets if self._queries is None else self._queries
+        if floors is not None:
+            asking = asking.join(floors, "id", "left")
+        early_blocks = math.isqrt(self.across)
+        if self._queries is None:
+            rows = _lay_out_triangle(asking, self.across, early_blocks)
+        else:
+            rows = _lay_out_grid(asking, self._targets, self._excluded, self._down, self.across)
+            rows = rows.withColumn("is_early", F.col("tile") % self.across < early_blocks)
+        return rows.where(wanted_tiles).drop("is_early").repartitionById(self._tasks, "tile")
+
+
+def _best_matches(
+    rows: DataFrame, scorer: Scorer, length: int, earlier: DataFrame | None = None
 ) -> DataFrame:
-    cores = targets.sparkSession.sparkContext.defaultParallelism
-    if queries is None:
-        blocks = _count_blocks(targets, scorer, at_least=math.isqrt(4 * cores))
-        rows, tiles = _lay_out_triangle(targets, blocks), blocks * (blocks + 1) // 2
-    else:
-        across = _count_blocks(targets, scorer, at_least=math.isqrt(cores))
-        down = _count_blocks(queries, scorer, at_least=math.ceil(cores / across))
-        rows, tiles = _lay_out_grid(queries, targets, excluded, down, across), down * across
+    pick = partial(_best_per_row, length=length, lowest=scorer.lowest)
+    matches = _match_tiles(rows, scorer, pick)
+    if earlier is not None:
+        matches = matches.unionByName(earlier)
+    return top_per_key(matches, ["query"], [F.desc("level"), F.desc("target")], length)
+
 
+def _scored(best: DataFrame, scorer: Scorer) -> DataFrame:
+    return best.select("query", "target", (F.col("level") / scorer.scale).alias("score"), "rank")
+
+
+def _match_tiles(rows: DataFrame, scorer: Scorer, pick: _Picker) -> DataFrame:
     def match_tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from _match_tile(pa.Table.from_batches(list(batches)), scorer, pick)
 
-    return (
-        rows.repartitionById(min(tiles, cores * TASKS_PER_CORE), "tile")
-        .groupBy("tile")
-        .applyInArrow(match_tile, "query bigint, target bigint, level bigint")
-    )
+    schema = "query bigint, target bigint, level bigint"
+    return rows.groupBy("tile").applyInArrow(match_tile, schema)
 
 
 def _count_blocks(vectors: DataFrame, scorer: Scorer, at_least: int) -> int:
@@ -117,15 +171,16 @@ def _each_of(blocks: int) -> Column:
     return F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
 
 
-def _lay_out_triangle(vectors: DataFrame, blocks: int) -> DataFrame:
+def _lay_out_triangle(vectors: DataFrame, blocks: int, early_blocks: int) -> DataFrame:
     """Send each row to the tiles where its block meets itself and each other block."""
     meetings = vectors.withColumn("own", hash_bucket(blocks, "id"))
     return meetings.withColumn("other", _each_of(blocks)).selectExpr(
         *vectors.columns,
         "int(bigint(greatest(own, other)) * (greatest(own, other) + 1) div 2) + least(own, other)"
         " AS tile",
-        f"if(own <= other, {_QUERY}, {_TARGET}) AS side",
+        f"if(own <= other, {QUERY}, {TARGET}) AS side",
         "own = other AS diagonal",
+        f"own div {early_blocks} = other div {early_blocks} AS is_early",
     )
 
 
@@ -140,20 +195,20 @@ def _lay_out_grid(
     other = F.col("other")
     along = queries.withColumn("other", _each_of(across))
     downwards = targets.withColumn("other", _each_of(down))
-    rows = place(along, _QUERY, hash_bucket(down, "id"), other).unionByName(
-        place(downwards, _TARGET, other, hash_bucket(across, "id"))
+    rows = place(along, QUERY, hash_bucket(down, "id"), other).unionByName(
+        place(downwards, TARGET, other, hash_bucket(across, "id")), allowMissingColumns=True
     )
     if excluded is None:
         return rows
     bans = excluded.selectExpr("query id", "target banned")
-    bans = place(bans, _EXCLUDED, hash_bucket(down, "id"), hash_bucket(across, "banned"))
+    bans = place(bans, EXCLUDED, hash_bucket(down, "id"), hash_bucket(across, "banned"))
     return rows.unionByName(bans, allowMissingColumns=True)
 
 
 def _match_tile(tile: pa.Table, scorer: Scorer, pick: _Picker) -> Iterator[pa.RecordBatch]:
     queries, targets, bans = (
         tile.filter(pc.equal(tile["side"], side)).sort_by("id")
-        for side in (_QUERY, _TARGET, _EXCLUDED)
+        for side in (QUERY, TARGET, EXCLUDED)
     )
     symmetric = "diagonal" in tile.column_names
     diagonal = symmetric and tile["diagonal"][0].as_py()
@@ -172,9 +227,21 @@ def _match_tile(tile: pa.Table, scorer: Scorer, pick: _Picker) -> Iterator[pa.Re
         cells = pa.table({"row": rows, "column": columns}).drop_null()
         levels[cells["row"].to_numpy(), cells["column"].to_numpy()] = scorer.lowest - 1
 
-    yield from pick(levels, query_ids, target_ids)
+    for matches in pick(levels, query_ids, target_ids):
+        yield _above_floors(matches, queries)
     if symmetric and not diagonal:
-        yield from pick(levels.T, target_ids, query_ids)
+        for matches in pick(levels.T, target_ids, query_ids):
+            yield _above_floors(matches, targets)
+
+
+def _above_floors(matches: pa.RecordBatch, queries: pa.Table) -> pa.RecordBatch:
+    if "floor" not in queries.column_names:
+        return matches
+    rows = queries["id"].to_numpy().searchsorted(matches["query"])
+    floor, floor_id = (queries[name].take(rows).combine_chunks() for name in ("floor", "floor_id"))
+    loses_tie = pc.less(matches["target"], floor_id).cast(pa.int64())
+    beats = pc.greater_equal(pc.subtract(matches["level"], loses_tie), floor)
+    return matches.filter(beats.fill_null(True))
 
 
 def _cells_from(

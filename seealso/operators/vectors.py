@@ -5,12 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from seealso.functions.numeric import round_score
-from seealso.operators.ranking import top_per_key
-from seealso.operators.skew import scatter
+from seealso.functions.numeric import hash_bucket, round_score
+from seealso.operators import skew
+from seealso.operators.ranking import best_per_page, top_per_key
 from seealso.sources.schemas import PAIR
 from seealso.sources.scratch import materialize
 
+_PRODUCTS = "map_zip_with(vector_x, vector_y, (term, x, y) -> x * y)"
+
 
 def page_vectors(weights: DataFrame, pages: DataFrame | None = None) -> DataFrame:
     """One stored row per page: its sorted ``terms``, their weights in ``values``, and ``norm``.
@@ -35,8 +37,8 @@ def page_vectors(weights: DataFrame, pages: DataFrame | None = None) -> DataFram
 
 def cosine_similarity(pairs: DataFrame, vectors: DataFrame) -> DataFrame:
     """Add the exact ``cosine`` to each distinct pair whose two pages are among ``vectors``."""
-    cosine = F.coalesce(F.sum("contribution"), F.lit(0.0)).alias("cosine")
-    return _shared_terms(pairs, vectors).groupBy("pair").agg(cosine).select("pair.*", "cosine")
+    cosine = f"aggregate(map_values({_PRODUCTS}), 0D, (total, part) -> total + coalesce(part, 0))"
+    return with_both_vectors(pairs, vectors).selectExpr(*pairs.columns, f"{cosine} cosine")
 
 
 def round_similarities(pairs: DataFrame) -> DataFrame:
@@ -51,33 +53,71 @@ def drop_identical_pairs(pairs: DataFrame) -> DataFrame:
 
 def leading_shared_terms(pairs: DataFrame, vectors: DataFrame, count: int) -> DataFrame:
     """The terms that add most to each pair's cosine, with ``rank`` and ``contribution``."""
-    order = [F.desc(round_score(F.col("contribution"), 9)), F.asc("term")]
-    shared = _shared_terms(pairs, vectors).dropna(subset=["term"])
-    best = top_per_key(shared, ["pair"], order, count)
-    return best.select("pair.*", "rank", "term", "contribution")
+    shared = F.transform(
+        F.expr(f"filter(map_entries({_PRODUCTS}), entry -> entry.value IS NOT NULL)"),
+        lambda entry: F.struct(
+            (-round_score(entry["value"], 9)).alias("order"),
+            entry["key"].alias("term"),
+            entry["value"].alias("contribution"),
+        ),
+    )
+    best = F.posexplode(F.slice(F.sort_array(shared), 1, count)).alias("place", "entry")
+    ranked = with_both_vectors(pairs, vectors).select(*pairs.columns, best)
+    return ranked.selectExpr(*pairs.columns, "place + 1 rank", "entry.term", "entry.contribution")
 
 
-def _shared_terms(pairs: DataFrame, vectors: DataFrame) -> DataFrame:
-    """Each ``term`` that a ``pair`` shares, with its ``contribution``; nulls if it shares none.
+def with_both_vectors(pairs: DataFrame, vectors: DataFrame) -> DataFrame:
+    """Add ``vector_x`` and ``vector_y``, which map each term to its unit weight.
 
-    The pair is one struct, so that grouping by it does not hold on to a hot page's partition.
+    A page's pairs are dealt into lanes of bounded size, each with its own copy of the vector, so
+    a hub that is in a third of all pairs is spread over a third of all tasks.
     """
-    joined = scatter(pairs, *PAIR)
+    laned = pairs = materialize(pairs)
+    for end in "xy":
+        sizes = pairs.groupBy(f"page_id_{end}").count()
+        lane = hash_bucket(F.ceil(F.col("count") / skew.ROWS_PER_LANE), *PAIR)
+        laned = skew.join_summary(laned, sizes, f"page_id_{end}")
+        laned = laned.withColumn(f"lane_{end}", lane).drop("count")
+    laned = materialize(laned)
+
+    joined = skew.scatter(laned, *PAIR)
+    unit = "map_from_arrays(terms, transform(values, weight -> weight / norm))"
     for end in "yx":
-        side = vectors.selectExpr(
-            f"page_id page_id_{end}",
-            f"terms terms_{end}",
-            f"transform(terms, term -> xxhash64(term)) keys_{end}",
-            f"transform(values, weight -> weight / norm) weights_{end}",
-        )
-        joined = joined.join(side, f"page_id_{end}")
-    places = {f"at_{end}": F.expr(f"int(array_position(keys_{end}, key)) - 1") for end in "xy"}
-    return (
-        joined.withColumn("key", F.explode_outer(F.array_intersect("keys_x", "keys_y")))
-        .withColumns(places)
-        .selectExpr(
-            f"struct({', '.join(pairs.columns)}) pair",
-            "terms_x[at_x] term",
-            "weights_x[at_x] * weights_y[at_y] contribution",
-        )
+        on = [f"page_id_{end}", f"lane_{end}"]
+        side = vectors.selectExpr(f"page_id page_id_{end}", f"{unit} vector_{end}")
+        joined = joined.join(skew.join_summary(side, laned.select(*on).distinct(), on[0]), on)
+    return joined
+
+
+def equal_pages(vectors: DataFrame) -> DataFrame:
+    """Each ``page_id`` with its number of equal ``copies`` and their highest id as ``original``.
+
+    A page without terms is a copy of no other.
+    """
+    digest = "struct(xxhash64(terms, values), if(norm > 0, xxhash64(values, terms), page_id))"
+    pages = vectors.selectExpr("page_id", f"{digest} digest")
+    groups = pages.groupBy("digest").agg(
+        F.max("page_id").alias("original"), F.count("*").alias("copies")
+    )
+    return materialize(skew.join_summary(pages, groups, "digest").drop("digest"))
+
+
+def originals_of(vectors: DataFrame, copies: DataFrame) -> DataFrame:
+    """One vector for each set of ``equal_pages``."""
+    return vectors.join(copies.where("page_id = original"), "page_id", "left_semi")
+
+
+def lists_for_all_copies(scores: DataFrame, copies: DataFrame, length: int) -> DataFrame:
+    """From each original's best originals to every page's best pages, with ``rank``.
+
+    An original has the highest id of its copies and so wins their ties. The best pages are
+    therefore all copies of the best originals.
+    """
+    stand_ins = top_per_key(copies, ["original"], [F.desc("page_id")], length)
+    offers = scores.selectExpr("page_id_x", "page_id_y original", "score").join(
+        stand_ins.selectExpr("original", "page_id page_id_y"), "original"
+    )
+    lists = best_per_page(offers.drop("original"), length).withColumnRenamed(PAIR[0], "original")
+    return skew.join_summary(copies, lists, "original").selectExpr(
+        "page_id page_id_x", "page_id_y", "score", "rank"
     )

@@ -113,9 +113,12 @@ def listed_pages(wiki: Wiki, rules: WhitelistRules = DEFAULT_RULES) -> DataFrame
     return eligible_pages(wiki, rules).join(chosen, "page_id")
 
 
-def listed_articles(wiki: Wiki, rules: WhitelistRules = DEFAULT_RULES) -> DataFrame:
-    """The whitelisted pages with their texts."""
-    return attach_texts(materialize(listed_pages(wiki, rules)), wiki.texts)
+def unfiled_pages(wiki: Wiki, rules: WhitelistRules = DEFAULT_RULES) -> DataFrame:
+    """The pages that would be among ``listed_pages`` if they had one of the categories."""
+    pages = exclude_titles(filter_namespace(wiki.pages, rules.namespace), rules.excluded_titles)
+    unfiled = pages.join(eligible_pages(wiki, rules), "page_id", "left_anti")
+    chosen = latest_infobox_revision(wiki.revisions, wiki.texts, rules.text_prefix)
+    return unfiled.select("page_id", "page_title").join(chosen, "page_id")
 
 
 def number_whitelist(pages: DataFrame) -> DataFrame:

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,14 +10,14 @@ from pyspark.sql import functions as F
 from seealso.operators.catalog import restrict_to_pages
 from seealso.operators.graph import connected_components
 from seealso.operators.hybrid import labelled, of_algorithm
-from seealso.operators.prefix_join import approximate_neighbours, copy_links, similar_pairs
+from seealso.operators.prefix_join import close_neighbours, copy_links, similar_pairs
 from seealso.operators.similarity import top_k_similar
 from seealso.operators.terms import (
     Corpus,
     clean_articles,
     count_terms,
-    fit_vocabulary,
     index_corpus,
+    numbered_vocabulary,
     raw_tfidf,
     weigh_by_count,
     weigh_by_idf,
@@ -31,7 +30,12 @@ from seealso.operators.whitelist import (
     listed_pages,
 )
 from seealso.plans.corpus import corpus_of, index_articles, whitelisted_corpus
-from seealso.plans.whitelist import LAST_BUILT, whitelisted_pages, write_whitelist
+from seealso.plans.whitelist import (
+    LAST_BUILT,
+    reusing_whitelist,
+    whitelisted_pages,
+    write_whitelist,
+)
 from seealso.settings import CONTENT_V1, CONTENT_V2, DEFAULT_RULES, LIST_LENGTH, WhitelistRules
 from seealso.sources.inputs import Inputs
 from seealso.sources.outputs import Outputs
@@ -62,7 +66,7 @@ def recommend_by_content(
     if version not in _LABELS:
         raise ValueError(f"the version must be one of {sorted(_LABELS)}, not {version!r}")
     inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
-    whitelist = write_whitelist(inputs, outputs, rules, reuse_whitelist)
+    whitelist = write_whitelist(inputs, outputs, reusing_whitelist(rules, outputs, reuse_whitelist))
     corpus = index_articles(inputs, whitelist, stop_words, legacy_trim)
     scores = labelled(content_scores(corpus, version, length, pad_zeros), _LABELS[version])
     table = outputs.recommendations
@@ -71,17 +75,49 @@ def recommend_by_content(
 
 
 def recommend_by_tfidf(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, **options
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    length: int = LIST_LENGTH,
+    stop_words: Sequence[str] | None = None,
+    rules: WhitelistRules = DEFAULT_RULES,
+    reuse_whitelist: bool = False,
 ) -> DataFrame:
     """Run ``recommend_by_content`` in its default version, in which rare terms weigh more."""
-    return recommend_by_content(spark, data_dir, output_dir, version="v2", **options)
+    return recommend_by_content(
+        spark,
+        data_dir,
+        output_dir,
+        version="v2",
+        length=length,
+        stop_words=stop_words,
+        rules=rules,
+        reuse_whitelist=reuse_whitelist,
+    )
 
 
 def recommend_by_term_counts(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, **options
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    length: int = LIST_LENGTH,
+    stop_words: Sequence[str] | None = None,
+    rules: WhitelistRules = DEFAULT_RULES,
+    reuse_whitelist: bool = False,
 ) -> DataFrame:
     """Run ``recommend_by_content`` in its first version, on plain term counts."""
-    return recommend_by_content(spark, data_dir, output_dir, version="v1", **options)
+    return recommend_by_content(
+        spark,
+        data_dir,
+        output_dir,
+        version="v1",
+        length=length,
+        stop_words=stop_words,
+        rules=rules,
+        reuse_whitelist=reuse_whitelist,
+    )
 
 
 def recommend_for_unlisted_pages(
@@ -95,7 +131,7 @@ def recommend_for_unlisted_pages(
     inputs = Inputs(spark, data_dir)
     wiki, whitelist = inputs.wiki(), whitelisted_pages(inputs, rules)
     corpus = corpus_of(inputs, whitelist)
-    vocabulary = materialize(fit_vocabulary(corpus))
+    vocabulary = numbered_vocabulary(corpus)
 
     unlisted = filter_namespace(wiki.pages, rules.namespace).join(whitelist, "page_id", "left_anti")
     counts = count_terms(clean_articles(latest_texts(unlisted, wiki)), inputs.read("stop_words"))
@@ -129,9 +165,8 @@ def refresh_content_recommendations(
     Lists of articles that have left the whitelist are deleted; all other rows stay as stored.
     """
     inputs, table = Inputs(spark, data_dir), Outputs(spark, output_dir).recommendations
-    wiki, whitelist = inputs.wiki(), whitelisted_pages(inputs, rules)
-    old_wiki = replace(wiki, revisions=wiki.revisions.where(F.col("rev_timestamp") < since))
-    changes = compare_whitelists(listed_pages(old_wiki, rules), whitelist)
+    whitelist = materialize(listed_pages(inputs.wiki(), rules))
+    changes = compare_whitelists(listed_pages(inputs.wiki().before(since), rules), whitelist)
     changed = materialize(changes.where("change != 'unchanged'"))
 
     vectors = tfidf_vectors(corpus_of(inputs, whitelist))
@@ -146,12 +181,18 @@ def refresh_content_recommendations(
 
 
 def explain_content_recommendations(
-    spark: SparkSession, data_dir: str, *, rules: WhitelistRules = DEFAULT_RULES, terms: int = 3
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    rules: WhitelistRules = DEFAULT_RULES,
+    scores_from: str | None = None,
+    terms: int = 3,
 ) -> DataFrame:
     """Show the shared terms that contribute most to each stored TF-IDF recommendation."""
     inputs = Inputs(spark, data_dir)
-    pairs = of_algorithm(inputs.read("stored_recommendations"), CONTENT_V2).select(*PAIR)
-    return leading_shared_terms(pairs, _article_vectors(inputs, rules), terms)
+    pairs = of_algorithm(inputs.recommendations(scores_from), CONTENT_V2).select(*PAIR)
+    vectors = page_vectors(raw_tfidf(whitelisted_corpus(inputs, rules)))
+    return leading_shared_terms(pairs, vectors, terms)
 
 
 def similar_page_pairs(
@@ -181,28 +222,28 @@ def approx_content_neighbours(
     rules: WhitelistRules = DEFAULT_RULES,
     threshold: float = 0.2,
     length: int = LIST_LENGTH,
-    recall: float = 0.96,
 ) -> DataFrame:
-    """Find most close neighbours of each article, on a wiki too large for the exact job.
+    """Find the close neighbours of each article, on a wiki too large for the full content job.
 
-    Scores are exact. ``recall`` is the share of the exact job's rows above the threshold that
-    must be found for a sample of articles.
+    The result is that job's rows from ``threshold`` up. Only the weaker rows are given up, and
+    that is what lets a search on rare terms skip most pairs; a higher threshold skips more.
     """
-    vectors = _article_vectors(Inputs(spark, data_dir), rules)
-    return approximate_neighbours(vectors, threshold, length, recall)
+    return close_neighbours(_article_vectors(Inputs(spark, data_dir), rules), threshold, length)
 
 
 def content_scores(
     corpus: Corpus, version: str = "v2", length: int = LIST_LENGTH, pad_zeros: bool = True
 ) -> DataFrame:
     """The ranked content lists of a corpus."""
-    weights = raw_tfidf(corpus) if version == "v2" else weigh_by_count(corpus.counts)
+    weights = weigh_by_idf(corpus.counts, numbered_vocabulary(corpus))
+    if version == "v1":
+        weights = weigh_by_count(weights)
     return top_k_similar(page_vectors(weights, corpus.pages), length, pad_zeros=pad_zeros)
 
 
 def tfidf_vectors(corpus: Corpus) -> DataFrame:
-    """A vector for every page of a corpus, weighted by its own vocabulary."""
-    return page_vectors(raw_tfidf(corpus), corpus.pages)
+    """A vector for every page of a corpus, weighted by its own vocabulary, with numbered terms."""
+    return page_vectors(weigh_by_idf(corpus.counts, numbered_vocabulary(corpus)), corpus.pages)
 
 
 def _article_vectors(inputs: Inputs, rules: WhitelistRules) -> DataFrame:

@@ -18,8 +18,7 @@ from seealso.operators.terms import (
     raw_tfidf,
     unit_length,
 )
-from seealso.operators.whitelist import attach_texts, listed_articles
-from seealso.plans.whitelist import whitelisted_pages
+from seealso.plans.whitelist import whitelisted_pages, with_texts
 from seealso.settings import DEFAULT_RULES, WhitelistRules
 from seealso.sources.inputs import Inputs
 
@@ -31,7 +30,7 @@ def clean_corpus(
 
     ``legacy_text`` loses a character wherever a marker is missing, as in older stored scores.
     """
-    return listed_articles(Inputs(spark, data_dir).wiki(), rules).select(
+    return whitelisted_articles(Inputs(spark, data_dir), rules).select(
         "page_id",
         article_body(F.col("old_text")).alias("clean_text"),
         article_body(F.col("old_text"), legacy_trim=True).alias("legacy_text"),
@@ -43,7 +42,7 @@ def term_counts(
 ) -> DataFrame:
     """Count each term in each article: lower-cased, without accents and without stop words."""
     inputs = Inputs(spark, data_dir)
-    texts = clean_articles(listed_articles(inputs.wiki(), rules))
+    texts = clean_articles(whitelisted_articles(inputs, rules))
     return count_terms(texts, inputs.read("stop_words"))
 
 
@@ -81,14 +80,19 @@ def lookup_term_weights(
     return lookup_weights(requests, corpus_of(inputs, whitelist))
 
 
+def whitelisted_articles(inputs: Inputs, rules: WhitelistRules) -> DataFrame:
+    """The whitelisted pages with their texts."""
+    return with_texts(inputs, whitelisted_pages(inputs, rules))
+
+
 def whitelisted_corpus(inputs: Inputs, rules: WhitelistRules) -> Corpus:
     """The term counts of the articles that the rules select."""
-    return index_articles(inputs, listed_articles(inputs.wiki(), rules))
+    return index_articles(inputs, whitelisted_articles(inputs, rules))
 
 
 def corpus_of(inputs: Inputs, whitelist: DataFrame) -> Corpus:
     """The term counts of the result of ``whitelisted_pages``."""
-    return index_articles(inputs, attach_texts(whitelist, inputs.read("wiki_text")))
+    return index_articles(inputs, with_texts(inputs, whitelist))
 
 
 def index_articles(

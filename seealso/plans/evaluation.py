@@ -34,14 +34,20 @@ def evaluate_on_later_visits(
 
 
 def recommendation_coverage(
-    spark: SparkSession, data_dir: str, *, rules: WhitelistRules = DEFAULT_RULES
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    rules: WhitelistRules = DEFAULT_RULES,
+    scores_from: str | None = None,
 ) -> DataFrame:
     """Measure how much of the whitelist each algorithm covers, and how often it repeats links."""
     inputs = Inputs(spark, data_dir)
     whitelist = whitelisted_pages(inputs, rules)
-    return coverage(inputs.read("stored_recommendations"), whitelist, inputs.read("wiki_link"))
+    return coverage(inputs.recommendations(scores_from), whitelist, inputs.read("wiki_link"))
 
 
-def algorithm_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+def algorithm_agreement(
+    spark: SparkSession, data_dir: str, *, scores_from: str | None = None
+) -> DataFrame:
     """Measure how far the stored algorithms recommend the same pairs and score them alike."""
-    return agreement(Inputs(spark, data_dir).read("stored_recommendations"))
+    return agreement(Inputs(spark, data_dir).recommendations(scores_from))

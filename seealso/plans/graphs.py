@@ -48,7 +48,13 @@ def link_pagerank(
     return pagerank(filter_namespace(pages), links, damping, tolerance)
 
 
-def click_depth(spark: SparkSession, data_dir: str, *, start_title: str = "Main_Page") -> DataFrame:
+def click_depth(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    start_title: str = "Main_Page",
+    scores_from: str | None = None,
+) -> DataFrame:
     """Count the clicks from the main page to each article, without and with related lists.
 
     A depth is null where the article cannot be reached.
@@ -59,7 +65,7 @@ def click_depth(spark: SparkSession, data_dir: str, *, start_title: str = "Main_
     in_both = F.explode(F.lit(graphs))
 
     links = article_links(articles, inputs.read("wiki_link")).withColumn("graph", in_both)
-    related = of_algorithm(inputs.read("stored_recommendations"), CONTENT_V2).select(*PAIR)
+    related = of_algorithm(inputs.recommendations(scores_from), CONTENT_V2).select(*PAIR)
     related = restrict_to_pages(related, articles, "page_id_y")
     edges = links.unionByName(related.withColumn("graph", F.lit("assisted_depth")))
     starts = articles.where(F.col("page_title") == start_title).withColumn("graph", in_both)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
 from itertools import batched
 
@@ -38,7 +38,7 @@ from seealso.operators.navigation import (
     window_stats,
 )
 from seealso.operators.ranking import best_per_page
-from seealso.plans.whitelist import whitelisted_pages, write_whitelist
+from seealso.plans.whitelist import reusing_whitelist, whitelisted_pages, write_whitelist
 from seealso.settings import (
     ANALYSIS_WINDOW,
     DEFAULT_RULES,
@@ -50,6 +50,7 @@ from seealso.settings import (
 )
 from seealso.sources.inputs import Inputs
 from seealso.sources.outputs import Outputs
+from seealso.sources.recommendations import require_new_keys
 from seealso.sources.schemas import COUNTS, PAGE_HITS, PAIR, PAIR_STATS_KEY, PERIOD
 from seealso.sources.tables import Table
 from seealso.streaming.live_coviews import LiveCoviews
@@ -109,23 +110,29 @@ def recommend_by_navigation(
     gap_minutes: int = GAP_MINUTES,
     view_baseline: bool = False,
     normalize: bool = False,
+    replace_scores: bool = False,
 ) -> DataFrame:
     """Score how much more each page is read with another than without it, from raw hits.
 
-    Stores the whitelist, both count tables and the scores. If any of the scores is stored
-    already, ``DuplicateKeyError`` is raised and none is written. ``view_baseline`` selects the
-    other score of ``recommend_by_view_baseline``; ``normalize`` scales each list by its best.
+    Stores the whitelist, the scores, and both count tables, in which this run's counts replace
+    all earlier ones of the window. If a pair has a navigation score already, ``DuplicateKeyError``
+    is raised and no table is written, unless ``replace_scores`` is set. ``view_baseline`` selects
+    the other score of ``recommend_by_view_baseline``; ``normalize`` scales each list by its best.
     """
     inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
-    whitelist = write_whitelist(inputs, outputs, rules, reuse_whitelist)
-    pages, pairs = window_stats(read_visits(inputs, whitelist, window, gap_minutes), window)
-    _store_counts(outputs.page_stats, pages, window)
-    _store_counts(outputs.pair_stats, pairs, window)
-    scores = score_window(outputs, window, view_baseline)
-    if normalize:
-        scores = normalize_scores(scores).withColumn("score", F.col("normalized_score"))
-    outputs.recommendations.add_scores_or_refuse(scores)
-    return outputs.recommendations.scores(NAVIGATION)
+    rules = reusing_whitelist(rules, outputs, reuse_whitelist)
+
+    def count_and_score(target: Outputs) -> DataFrame:
+        visits = read_visits(inputs, write_whitelist(inputs, target, rules), window, gap_minutes)
+        pages, pairs = window_stats(visits, window)
+        _replace_window(target.page_stats, pages, window)
+        _replace_window(target.pair_stats, pairs, window)
+        scores = score_window(target, window, view_baseline)
+        if normalize:
+            return normalize_scores(scores).withColumn("score", F.col("normalized_score"))
+        return scores
+
+    return store_navigation(outputs, count_and_score, replace_scores)
 
 
 def recommend_by_view_baseline(
@@ -229,10 +236,9 @@ def refresh_coviews_incrementally(
 ) -> DataFrame:
     """Update stored co-view counts with newer and late hits, and show them before and after.
 
-    The first load is the hits received on time before ``first_load_until``. The update is all
-    others, and in later runs those received since, so the log must grow in order of receipt. It
-    recounts only the sessions that its hits touch. A hit can join two sessions, so a count can
-    also fall.
+    The first load is the hits received on time before ``first_load_until``. An update is every
+    hit whose id has not been counted yet, in whatever order the hits have landed. It recounts only
+    the sessions that its hits touch. A hit can join two sessions, so a count can also fall.
     """
     inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
     hits = inputs.read("page_hits")
@@ -246,14 +252,9 @@ def refresh_coviews_incrementally(
 
     # An update is set aside first, so that a stopped one is finished with the very same hits.
     update = outputs.table("state/coview_update", PAGE_HITS)
-    arrived = hits.where(~in_first_load)
-    if update.exists():
-        if not counts.has_absorbed(update.last_tag()):
-            counts.absorb(update.read(), update.last_tag())
-        caught_up_to = update.read().agg(F.unix_micros(F.max("received_at"))).first()[0]
-        if caught_up_to is not None:
-            arrived = arrived.where(F.col("received_at") >= F.timestamp_micros(F.lit(caught_up_to)))
-    update.replace(arrived, tag=uuid.uuid4().hex)
+    if update.exists() and not counts.has_absorbed(update.last_tag()):
+        counts.absorb(update.read(), update.last_tag())
+    update.replace(counts.uncounted(hits), tag=uuid.uuid4().hex)
     counts.absorb(update.read(), update.last_tag())
 
     before = counts.coviews(as_of=first_load).toDF(*PAIR, "count_before")
@@ -312,6 +313,31 @@ def score_window(outputs: Outputs, window: DateWindow, view_baseline: bool = Fal
     return labelled(scores, NAVIGATION)
 
 
+def store_navigation(
+    outputs: Outputs,
+    count_and_score: Callable[[Outputs], DataFrame],
+    replace_scores: bool,
+    tag: str | None = None,
+) -> DataFrame:
+    """Run a step that writes count tables and returns their scores, and store those scores.
+
+    Where a key could clash, the step first runs in scratch space, so a refused run leaves no trace.
+    """
+    table = outputs.recommendations
+    if replace_scores:
+        table.replace_scores(NAVIGATION, count_and_score(outputs), tag)
+    else:
+        if table.exists() and not table.scores(NAVIGATION).isEmpty():
+            require_new_keys(table, count_and_score(Outputs(outputs.spark)))
+        table.add_scores(count_and_score(outputs), tag)
+    return navigation_rows(table.last_written())
+
+
+def navigation_rows(recommendations: DataFrame) -> DataFrame:
+    """The keys and scores under the navigation label."""
+    return labelled(recommendations.where(F.col("algorithm") == NAVIGATION), NAVIGATION)
+
+
 def stored_count_scores(inputs: Inputs) -> DataFrame:
     """Four-decimal scores of the counts that earlier runs left, for pages that still exist."""
     pages = restrict_to_pages(inputs.read("stored_page_stats"), inputs.read("wiki_page"), "page_id")
@@ -321,3 +347,8 @@ def stored_count_scores(inputs: Inputs) -> DataFrame:
 def _store_counts(table: Table, counts: DataFrame, window: DateWindow) -> DataFrame:
     table.append(table.unseen(counts))
     return of_window(table.read(), window).select(*table.key, *COUNTS)
+
+
+def _replace_window(table: Table, counts: DataFrame, window: DateWindow) -> None:
+    same = F.col("start_date").eqNullSafe(window.start) & F.col("end_date").eqNullSafe(window.end)
+    table.replace(table.read().where(~same).unionByName(counts.select(*table.schema.names)))

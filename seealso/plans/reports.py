@@ -20,14 +20,16 @@ from seealso.operators.reports import (
     unusable_reports,
 )
 from seealso.operators.skew import use_all_cores
-from seealso.plans.navigation import score_window
-from seealso.plans.whitelist import whitelisted_pages, write_whitelist
-from seealso.settings import ANALYSIS_WINDOW, DEFAULT_RULES, NAVIGATION, DateWindow, WhitelistRules
+from seealso.plans.navigation import navigation_rows, score_window, store_navigation
+from seealso.plans.whitelist import reusing_whitelist, whitelisted_pages, write_whitelist
+from seealso.settings import ANALYSIS_WINDOW, DEFAULT_RULES, DateWindow, WhitelistRules
 from seealso.sources.inputs import Inputs
 from seealso.sources.outputs import Outputs
 from seealso.sources.schemas import COUNTS
 from seealso.sources.scratch import materialize
-from seealso.sources.tables import Table
+from seealso.sources.tables import Table, tag_for
+
+_SCORING_INPUTS = ("wiki_page", "saved_reports", "stored_page_stats", "stored_pair_stats")
 
 
 def validate_reports(
@@ -81,24 +83,32 @@ def recommend_from_reports(
     rules: WhitelistRules = DEFAULT_RULES,
     reuse_whitelist: bool = False,
     window: DateWindow = ANALYSIS_WINDOW,
+    replace_scores: bool = False,
 ) -> DataFrame:
     """Load all saved reports, then score and store the navigation pairs of one window.
 
-    A restart ends with the same tables. Scores that any other run has stored for the same pairs
-    raise ``DuplicateKeyError``, and then none is written.
+    A restart with the same inputs and settings ends with the same tables. Any other run raises
+    ``DuplicateKeyError`` and writes nothing if a pair has a navigation score already. So after
+    new reports have arrived, set ``replace_scores``.
     """
     inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
-    whitelist = write_whitelist(inputs, outputs, rules, reuse_whitelist)
-    parsed = _screen_reports(inputs, outputs)
-    page_reports, pair_reports = ingest_page_reports(parsed), ingest_pair_reports(parsed, whitelist)
-    _merge_reported(outputs.page_stats, inputs.read("stored_page_stats"), page_reports)
-    _merge_reported(outputs.pair_stats, inputs.read("stored_pair_stats"), pair_reports)
-
-    table, tag = outputs.recommendations, f"reports-{window.start}-{window.end}"
-    if not table.has(tag):
-        scores = servable(score_window(outputs, window), whitelist, inputs.read("wiki_page"))
-        table.add_scores_or_refuse(scores, tag)
-    return table.scores(NAVIGATION)
+    rules = reusing_whitelist(rules, outputs, reuse_whitelist)
+    whitelist = whitelisted_pages(inputs, rules)
+    listed = whitelist.agg(F.bit_xor(F.xxhash64("page_id", "page_title"))).first()[0]
+    tag = f"reports-{tag_for(window, listed, inputs.signature(*_SCORING_INPUTS))}"
+    if outputs.recommendations.has(tag):
+        return navigation_rows(outputs.recommendations.last_written(tag))
+
+    def load_and_score(target: Outputs) -> DataFrame:
+        write_whitelist(inputs, target, rules, whitelist)
+        parsed = _screen_reports(inputs, target)
+        pages = outputs.page_stats.read_or(inputs.read("stored_page_stats"))
+        pairs = outputs.pair_stats.read_or(inputs.read("stored_pair_stats"))
+        _merge_reported(target.page_stats, pages, ingest_page_reports(parsed))
+        _merge_reported(target.pair_stats, pairs, ingest_pair_reports(parsed, whitelist))
+        return servable(score_window(target, window), whitelist, inputs.read("wiki_page"))
+
+    return store_navigation(outputs, load_and_score, replace_scores, tag)
 
 
 def report_retry_list(

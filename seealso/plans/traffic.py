@@ -9,23 +9,35 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seealso.operators.baskets import collect_baskets, count_mixed_pairs
-from seealso.operators.catalog import paths_to_titles, resolve_page_ids, resolve_whitelist_keys
+from seealso.operators.catalog import (
+    mark_linked,
+    match_paths,
+    path_lookup,
+    paths_to_titles,
+    resolve_page_ids,
+    resolve_whitelist_keys,
+)
 from seealso.operators.itemsets import association_rules
 from seealso.operators.long_groups import count_distinct_pairs
 from seealso.operators.navigation import Visits, page_readers, page_sessions, visit_baskets
 from seealso.operators.ranking import rank_all, top_per_key
+from seealso.operators.redirects import follow_redirects, redirect_targets
 from seealso.operators.sessions import (
     SESSION,
     label_sessions,
+    page_moves,
     segment_hits,
     sessionize,
+    split_readers,
     summarize_sessions,
 )
-from seealso.operators.whitelist import number_whitelist
+from seealso.operators.skew import join_summary
+from seealso.operators.whitelist import filter_namespace, latest_texts, number_whitelist
 from seealso.plans.navigation import read_visits
 from seealso.plans.whitelist import whitelisted_pages
 from seealso.settings import ANALYSIS_WINDOW, DEFAULT_RULES, GAP_MINUTES, DateWindow, WhitelistRules
 from seealso.sources.inputs import Inputs
+from seealso.sources.schemas import PAIR
 from seealso.sources.scratch import materialize
 
 FEATURED_PATH = "/index.php/Velmora_Checklist"
@@ -119,6 +131,51 @@ def resolve_hit_paths(
     )
 
 
+def resolve_redirects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Follow every redirect to its final article, and count the hits under the redirect's title.
+
+    The status is ``resolved``, ``broken`` or ``loop``. The navigation job credits those hits to
+    no article, so large counts show where it loses traffic.
+    """
+    inputs = Inputs(spark, data_dir)
+    articles = filter_namespace(inputs.read("wiki_page"))
+    ends = follow_redirects(redirect_targets(latest_texts(articles, inputs.wiki()), articles))
+    hits = match_paths(inputs.read("page_hits"), articles.join(ends, "page_id", "left_semi"))
+    counts = hits.groupBy("page_id").agg(F.count_distinct("hit_id").alias("hit_count"))
+    return ends.join(counts, "page_id", "left").fillna({"hit_count": 0})
+
+
+def count_page_transitions(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    window: DateWindow = ANALYSIS_WINDOW,
+    gap_minutes: int = GAP_MINUTES,
+    scores_from: str | None = None,
+) -> DataFrame:
+    """Count readers' direct moves between articles, and show which a link or a list serves.
+
+    A reload is no move, and neither is a detour through another path. ``share`` is the part of
+    all moves from the first article.
+    """
+    inputs = Inputs(spark, data_dir)
+    articles = filter_namespace(inputs.read("wiki_page"))
+    lookup = path_lookup(articles)
+    readers = split_readers(inputs.read("page_hits"), window)
+    identified = readers.map(lambda hits: hits.join(lookup, "page_path", "left"))
+    moves = page_moves(identified, gap_minutes)
+    counts = materialize(moves.groupBy(*PAIR).agg(F.count("*").alias("moves")))
+
+    totals = counts.groupBy("page_id_x").agg(F.sum("moves").alias("total"))
+    counts = join_summary(counts, totals, "page_id_x")
+    marked = mark_linked(counts, articles, inputs.read("wiki_link"))
+    labels = F.sort_array(F.collect_set("algorithm")).alias("labels")
+    offered = inputs.recommendations(scores_from).groupBy(*PAIR).agg(labels)
+    return marked.join(offered, PAIR, "left").selectExpr(
+        *PAIR, "moves", "moves / total share", "linked", "coalesce(labels, array()) recommended_by"
+    )
+
+
 def rank_coviews(
     spark: SparkSession,
     data_dir: str,

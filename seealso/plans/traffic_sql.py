@@ -1,6 +1,6 @@
 """The traffic jobs' results in DuckDB SQL."""
 
-from seealso.plans.whitelist_sql import WHITELIST
+from seealso.plans.whitelist_sql import TEXTS, WHITELIST
 
 IN_WINDOW = """
     ts >= TIMESTAMPTZ '2014-04-01 00:00:00+00' AND ts < TIMESTAMPTZ '2015-04-02 00:00:00+00'"""
@@ -113,3 +113,46 @@ FROM frequent_views b JOIN frequent_views y USING (user_id, session_start, page_
 JOIN page_counts ON page_id = y.page_id_y
 WHERE page_id_x < b.page_id_y AND y.page_id_y <> b.page_id_y
 GROUP BY page_id_x, b.page_id_y, y.page_id_y, b.c, v HAVING count(*) >= 5"""
+
+COUNT_PAGE_TRANSITIONS = f"""
+WITH {ARTICLES}, {sessions()}, steps AS (
+    SELECT page_id AS page_id_x,
+        lead(page_id) OVER (PARTITION BY user_id, session_start ORDER BY ts, hit_id) AS page_id_y
+    FROM labelled LEFT JOIN articles USING (page_path)
+),
+counted AS (SELECT *, count(*) AS moves FROM steps WHERE page_id_x <> page_id_y GROUP BY ALL)
+SELECT c.*, moves / sum(moves) OVER (PARTITION BY page_id_x) AS share,
+    EXISTS (FROM wiki_link WHERE pl_from = page_id_x AND pl_title = page_title) AS linked,
+    coalesce((
+        SELECT list(algorithm ORDER BY algorithm) FROM stored_recommendations s
+        WHERE s.page_id_x = c.page_id_x AND s.page_id_y = c.page_id_y
+    ), []) AS recommended_by
+FROM counted c JOIN articles ON page_id = page_id_y"""
+
+_REDIRECT = r"'(?s)^#[Rr][Ee][Dd][Ii][Rr][Ee][Cc][Tt] *\[\[(.*?)\]\]'"
+
+RESOLVE_REDIRECTS = f"""
+WITH RECURSIVE {ARTICLES}, {TEXTS}, latest AS (
+    SELECT page_id, old_text FROM articles
+    JOIN wiki_revision ON rev_page = page_id JOIN texts ON old_id = rev_text_id
+    QUALIFY row_number() OVER (PARTITION BY page_id ORDER BY rev_timestamp DESC, rev_id DESC) = 1
+),
+redirects AS MATERIALIZED (
+    SELECT latest.page_id AS source, articles.page_id AS target
+    FROM latest LEFT JOIN articles ON page_title = replace(
+        regexp_extract(regexp_extract(old_text, {_REDIRECT}, 1), '^[^#|]*'), ' ', '_')
+    WHERE regexp_matches(old_text, {_REDIRECT})
+),
+walks(page_id, reached, seen) AS (
+    SELECT source, target, [source] FROM redirects
+    UNION ALL
+    SELECT page_id, target, seen || [source] FROM walks JOIN redirects ON source = reached
+    WHERE NOT list_contains(seen, source)
+),
+ends AS (FROM walks ANTI JOIN redirects ON source = reached)
+SELECT source AS page_id,
+    CASE WHEN seen IS NULL THEN 'loop' WHEN reached IS NULL THEN 'broken'
+        ELSE 'resolved' END AS status,
+    reached AS target_id, CASE WHEN reached IS NOT NULL THEN len(seen)::INT END AS hops,
+    (SELECT count(DISTINCT hit_id) FROM page_hits h WHERE h.page_path = a.page_path) AS hit_count
+FROM redirects JOIN articles a ON a.page_id = source LEFT JOIN ends ON ends.page_id = source"""

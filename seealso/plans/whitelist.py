@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,9 +10,11 @@ from pyspark.sql import functions as F
 
 from seealso.operators.skew import join_summary
 from seealso.operators.whitelist import (
+    attach_texts,
     compare_whitelists,
     explain_whitelist,
     listed_pages,
+    number_whitelist,
     select_whitelist,
 )
 from seealso.settings import DEFAULT_RULES, WhitelistRules
@@ -32,12 +35,15 @@ def build_whitelist(
     output_dir: str | None = None,
     *,
     rules: WhitelistRules = DEFAULT_RULES,
+    before: str | None = None,
 ) -> DataFrame:
     """Store the articles that get recommendations, each with its latest infobox text.
 
-    A rerun replaces the stored list.
+    With ``before``, only earlier edits count. A rerun replaces the stored list.
     """
-    return write_whitelist(Inputs(spark, data_dir), Outputs(spark, output_dir), rules)
+    wiki, table = Inputs(spark, data_dir).wiki(), Outputs(spark, output_dir).whitelist
+    table.replace(select_whitelist(wiki.before(before) if before else wiki, rules))
+    return table.read()
 
 
 def whitelist_exclusion_reasons(
@@ -93,21 +99,50 @@ def snapshot_wiki_tables(
     return _count_orphans(Inputs(spark, outputs.folder))
 
 
+def reusing_whitelist(rules: WhitelistRules, outputs: Outputs, reuse: bool) -> WhitelistRules:
+    """Rules that take the output folder's own list, if ``reuse`` is set and there is one."""
+    if reuse and outputs.whitelist.exists():
+        return replace(rules, whitelist_from=outputs.folder)
+    return rules
+
+
 def write_whitelist(
-    inputs: Inputs, outputs: Outputs, rules: WhitelistRules, reuse: bool = False
+    inputs: Inputs,
+    outputs: Outputs,
+    rules: WhitelistRules,
+    pages: DataFrame | None = None,
+    tag: str | None = None,
 ) -> DataFrame:
-    """The stored whitelist, rebuilt first unless ``reuse`` is set and there is one."""
-    table = outputs.whitelist
-    if not (reuse and table.exists()):
-        table.replace(select_whitelist(inputs.wiki(), rules))
-    return table.read()
+    """Store the whitelist, from the result of ``whitelisted_pages`` if the job has that already.
+
+    A list that comes from this very folder is written again only to get a ``tag``.
+    """
+    if not rules.whitelist_from:
+        pages = listed_pages(inputs.wiki(), rules) if pages is None else pages
+        outputs.whitelist.replace(with_texts(inputs, number_whitelist(pages)), tag)
+    elif tag or rules.whitelist_from != outputs.folder:
+        outputs.whitelist.replace(_stored_whitelist(inputs, rules), tag)
+    return outputs.whitelist.read_existing()
 
 
 def whitelisted_pages(inputs: Inputs, rules: WhitelistRules) -> DataFrame:
     """The whitelist's ids and titles, computed once, for jobs that do not store the list."""
+    if rules.whitelist_from:
+        return _stored_whitelist(inputs, rules).drop("whitelist_id")
     return materialize(listed_pages(inputs.wiki(), rules))
 
 
+def with_texts(inputs: Inputs, whitelist: DataFrame) -> DataFrame:
+    """The result of ``whitelisted_pages`` with ``old_text``, which a stored list has already."""
+    if "old_text" in whitelist.columns:
+        return whitelist
+    return attach_texts(whitelist, inputs.read("wiki_text"))
+
+
+def _stored_whitelist(inputs: Inputs, rules: WhitelistRules) -> DataFrame:
+    return Outputs(inputs.spark, rules.whitelist_from).whitelist.read_existing()
+
+
 # For each table, its columns and the table and column in which their values should appear.
 _REFERENCES = {
     "wiki_page": {"page_id": ("wiki_revision", "rev_page")},

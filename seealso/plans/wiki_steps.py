@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from seealso.functions.paths import title_to_path
 from seealso.operators import catalog, terms, whitelist
+from seealso.plans.corpus import whitelisted_articles
+from seealso.plans.whitelist import whitelisted_pages
 from seealso.settings import ARTICLE_NAMESPACE, DEFAULT_RULES, WhitelistRules
 from seealso.sources.database import Database, read_wiki_table
 from seealso.sources.inputs import Inputs
@@ -87,8 +89,7 @@ def scan_whitelist(
     spark: SparkSession, data_dir: str, *, rules: WhitelistRules = DEFAULT_RULES
 ) -> DataFrame:
     """List the ids and titles of the whitelisted pages."""
-    pages = whitelist.listed_pages(Inputs(spark, data_dir).wiki(), rules)
-    return pages.select("page_id", "page_title")
+    return whitelisted_pages(Inputs(spark, data_dir), rules).select("page_id", "page_title")
 
 
 def number_whitelist(
@@ -107,7 +108,7 @@ def scan_corpus(
     decoded: bool = True,
 ) -> DataFrame:
     """Give the cleaned text of all or chosen whitelisted pages, as a string or as UTF-8 bytes."""
-    articles = whitelist.listed_articles(Inputs(spark, data_dir).wiki(), rules)
+    articles = whitelisted_articles(Inputs(spark, data_dir), rules)
     if page_ids is not None:
         articles = articles.where(F.col("page_id").isin(list(page_ids)))
     texts = terms.clean_articles(articles)

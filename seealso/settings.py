@@ -15,6 +15,7 @@ NAVIGATION = "user-navigation-based"
 CONTENT_V1 = "content-based-v1"
 CONTENT_V2 = "content-based-v2"
 HYBRID = "hybrid"
+REFRESHED_LABELS = (NAVIGATION, CONTENT_V2, HYBRID)
 
 LIST_LENGTH = 30
 # A longer pause between two hits of a reader starts a new session.
@@ -29,6 +30,9 @@ class WhitelistRules:
 
     ``excluded_titles`` is a case-sensitive LIKE pattern. ``text_prefix`` is what a revision
     must start with to count, in any ASCII case.
+
+    ``whitelist_from`` may name an output folder. Its stored whitelist is then used as it is, and
+    no revision, text or category is read. Jobs that build, update or explain a list ignore it.
     """
 
     namespace: int = ARTICLE_NAMESPACE
@@ -40,6 +44,7 @@ class WhitelistRules:
         "Accidents_and_Incidents",
         "Glossary",
     )
+    whitelist_from: str | None = None
 
 
 @dataclass(frozen=True)

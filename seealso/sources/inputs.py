@@ -6,12 +6,13 @@ job writes it.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from seealso.sources.folders import Folder
+from seealso.sources.outputs import Outputs
 from seealso.sources.schemas import INPUT_TABLES
 from seealso.sources.tables import Table
 
@@ -29,6 +30,10 @@ class Wiki:
     texts: DataFrame
     categories: DataFrame
 
+    def before(self, edit_time: str) -> Wiki:
+        """The wiki without the revisions from ``edit_time`` on."""
+        return replace(self, revisions=self.revisions[self.revisions.rev_timestamp < edit_time])
+
 
 @dataclass(frozen=True)
 class Inputs:
@@ -51,6 +56,12 @@ class Inputs:
     def wiki(self) -> Wiki:
         return Wiki(*map(self.read, ("wiki_page", "wiki_revision", "wiki_text", "wiki_category")))
 
+    def recommendations(self, output_dir: str | None = None) -> DataFrame:
+        """The table that jobs have stored in ``output_dir``, or else the input folder's own."""
+        if output_dir is None:
+            return self.read("stored_recommendations")
+        return Outputs(self.spark, output_dir).recommendations.read_existing()
+
     def signature(self, *names: str) -> list[tuple[int, int, int]]:
         """A value that changes when the files of the named tables do."""
         return [Folder(self.spark, self.path(name)).signature() for name in names]

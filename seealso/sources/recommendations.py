@@ -74,12 +74,10 @@ class RecommendationTable(Table):
         """Append scores whose keys are known to be new."""
         self.append(conform_recommendations(scores, self.last_id()), tag)
 
-    def add_scores_or_refuse(self, scores: DataFrame, tag: str | None = None) -> None:
-        """Append scores with distinct keys, unless any of those keys is stored."""
-        if self.exists():
-            insert_strict_recommendations(self, scores, tag)
-        else:
-            self.add_scores(scores, tag)
+    def replace_scores(self, algorithm: str, scores: DataFrame, tag: str | None = None) -> None:
+        """In one step, put labelled ``scores`` in the place of all rows of their ``algorithm``."""
+        others = self.read().where(F.col("algorithm") != algorithm)
+        self.replace(others.unionByName(conform_recommendations(scores, self.last_id())), tag)
 
     def rewrite(self, stored: DataFrame, kept: DataFrame, added: DataFrame) -> None:
         """In one step, keep some of the ``stored`` rows and add scores, whose ids are all new."""
@@ -100,14 +98,20 @@ def insert_strict_recommendations(
     table: RecommendationTable, scores: DataFrame, tag: str | None = None
 ) -> Receipt:
     """Append all of the scores, or raise ``DuplicateKeyError`` and append none."""
+    offered, receipt = require_new_keys(table, scores)
+    table.add_scores(offered, tag)
+    log.info("inserted %d rows", receipt.written_rows)
+    return receipt
+
+
+def require_new_keys(table: RecommendationTable, scores: DataFrame) -> tuple[DataFrame, Receipt]:
+    """The scores and their tally; ``DuplicateKeyError`` if a key is stored or comes twice."""
     offered, receipt = _compare_keys(table, scores)
     if receipt.conflict_rows:
         conflicts = offered.where("stored OR copies > 1").select(*table.key)
         examples = conflicts.orderBy(*table.key).take(_KEYS_NAMED_IN_ERRORS)
         raise DuplicateKeyError(replace(receipt, written_rows=0), list(map(tuple, examples)))
-    table.add_scores(offered, tag)
-    log.info("inserted %d rows", receipt.written_rows)
-    return receipt
+    return offered, receipt
 
 
 def _last_id(recommendations: DataFrame) -> int:

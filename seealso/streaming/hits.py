@@ -149,6 +149,7 @@ def stream_serve_recommendations(
     data_dir: str,
     output_dir: str | None = None,
     *,
+    scores_from: str | None = None,
     algorithm: str = CONTENT_V2,
     length: int = 5,
     pace: Pace = CATCH_UP,
@@ -156,7 +157,7 @@ def stream_serve_recommendations(
     """Answer each view of an article, once, with the best stored related articles."""
     inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
     pages = inputs.read("wiki_page")
-    offers = of_algorithm(inputs.read("stored_recommendations"), algorithm)
+    offers = of_algorithm(inputs.recommendations(scores_from), algorithm)
     offers = restrict_to_pages(offers, pages, "page_id_y")
     lists = best_as_arrays(offers, length, ids="page_id_y").toDF("page_id", "ids")
     answers = titles_to_paths(filter_namespace(pages)).join(lists, "page_id", "left")

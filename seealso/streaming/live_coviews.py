@@ -15,7 +15,7 @@ from seealso.operators.navigation import (
     segment_totals,
     visit_baskets,
 )
-from seealso.operators.sessions import SESSION, usable_hits
+from seealso.operators.sessions import SESSION, filter_date_window, is_complete_hit, usable_hits
 from seealso.operators.whitelist import listed_pages
 from seealso.settings import DateWindow, WhitelistRules
 from seealso.sources.inputs import Wiki
@@ -58,6 +58,11 @@ class LiveCoviews:
     def has_absorbed(self, tag: str) -> bool:
         return self._log.table.has(tag)
 
+    def uncounted(self, hits: DataFrame) -> DataFrame:
+        """The raw hits that belong in the counts but have not been absorbed."""
+        due = filter_date_window(hits, self._window).where(is_complete_hit())
+        return due.join(self._log.table.read(), "hit_id", "left_anti")
+
     def absorb(self, hits: DataFrame, tag: str) -> None:
         """Take in raw hits. Hits that were seen before change nothing."""
         with self._log.absorbing(usable_hits(hits, self._window), tag) as touched:

@@ -83,6 +83,7 @@ def write_awkward_site(folder: Path) -> str:
     _add_hits(site, titles, chance)
     _add_reports(site, titles, chance)
     _add_earlier_runs(site, titles, chance)
+    _add_redirects(site)
     for table in ("page_hits", "saved_reports", "lineitem"):
         site.tables[table] += site.tables[table][::7]
     for records in site.tables.values():
@@ -208,5 +209,18 @@ def _add_earlier_runs(site: Site, titles: dict[int, str], chance: random.Random)
     for target in titles:
         site.recommend(30, target, chance.choice([0.0, 0.3]), CONTENT_V2)
     site.recommend(30, 2, -0.5, NAVIGATION)
+    site.recommend(6, 7, 0.9, CONTENT_V2)
     for label in ("Content-Based-V2", "a/b=c 100%", "007", ""):
         site.recommend(2, 3, 0.5, label, loaded=at("2014-11-02 08:30:00.000001"))
+
+
+def _add_redirects(site: Site) -> None:
+    texts = ["#REDIRECT [[Main Page#Top|x]] ]]", "#redirect[[R100]]", "#Redirect  [[R101|a]]"]
+    texts += ["#REDIRECT [[p2]]", "#REDIRECT [[R103]]", "#REDIRECT [[]]", "#REDIRECT [[P61]]"]
+    texts += [f"#REDIRECT [[R{target}]]" for target in (107, 109, 108, 109, 102, *range(111, 118))]
+    texts += [" #REDIRECT [[P2]]", "#REDIRECT\n[[P2]]", "#REDIRECT [[P2]", "#REDİRECT [[P2]]"]
+    for page_id, text in enumerate(texts, start=100):
+        site.page(page_id, f"R{page_id}", categories=[])
+        site.edit(page_id, site.text("#REDIRECT [[P3]]"))
+        site.edit(page_id, site.text(text))
+        site.hit(None, None, path(f"R{page_id - page_id % 3}"))

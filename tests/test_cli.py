@@ -39,3 +39,10 @@ def test_a_storing_job_needs_an_output_folder(capsys):
     with pytest.raises(SystemExit):
         cli.main(["build_whitelist", "--input", "somewhere"])
     assert "--output" in capsys.readouterr().err
+
+
+@pytest.mark.parametrize("job", ["recommend_by_tfidf", "recommend_by_term_counts"])
+def test_the_content_jobs_take_their_options(job):
+    command = f"{job} --input a --output b --length 5 --whitelist-from c"
+    options = cli._options(cli.build_parser().parse_args(command.split()))
+    assert (options["length"], options["rules"].whitelist_from) == (5, "c")

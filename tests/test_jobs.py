@@ -41,15 +41,17 @@ def assert_sound(table) -> None:
 
 
 def test_the_full_refresh_resumes_without_redoing_stages(spark, awkward_site, outputs):
-    with stopped_before_writing("recommendations", after_writes=1):
-        hybrid.recommend_all(spark, awkward_site, outputs.folder)
-    assert rows(outputs.recommendations.read().select("algorithm").distinct()) == [(NAVIGATION,)]
+    for table, after_writes in (("staged_scores", 1), ("recommendations", 0)):
+        with stopped_before_writing(table, after_writes):
+            hybrid.recommend_all(spark, awkward_site, outputs.folder)
+        assert not outputs.recommendations.exists()
 
     assert_follows_definition(hybrid.recommend_all, spark, awkward_site, outputs.folder)
     assert_sound(outputs.recommendations)
     for table in (outputs.whitelist, outputs.page_stats, outputs.pair_stats):
         assert len(table.folder.names()) == 1
     assert len(outputs.recommendations.obsolete_folders()) == 1
+    assert len(list(Path(outputs.path("staged_scores")).iterdir())) == 3
 
 
 def test_a_finished_refresh_runs_again_only_for_changed_inputs(spark, tmp_path, outputs):

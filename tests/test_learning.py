@@ -6,14 +6,17 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
+from seealso.operators import clustering, factorization, logistic, topics
 from seealso.operators.factorization import leading_directions, project
 from seealso.operators.logistic import WEIGHTS_SCHEMA, LogisticModel, fit_logistic
 from seealso.plans import corpus_sql, learning
 from seealso.plans.evaluation_sql import LATER_PAIRS
+from seealso.plans.score_steps_sql import COVIEW_COUNTS
 from seealso.plans.traffic_sql import AFTER_WINDOW, IN_WINDOW
-from seealso.plans.whitelist_sql import WHITELIST
+from seealso.plans.whitelist_sql import CATEGORIES, WHITELIST
 from seealso.settings import CONTENT_V2, NAVIGATION
 from seealso.sources.outputs import Outputs
+from tests.sample_site import Site
 from tests.support import assert_same, frame, link_inputs, rows, run_sql
 
 
@@ -33,6 +36,15 @@ def later_pairs(site) -> set[tuple]:
     return set(rows(run_sql(site, f"WITH {WHITELIST}, {LATER_PAIRS} FROM later_pairs")))
 
 
+@pytest.fixture(scope="module")
+def filed(site) -> dict[int, str]:
+    """The category of each whitelisted page that has exactly one."""
+    single = f"""
+        WITH {WHITELIST} SELECT page_id, min(cl_to) FROM whitelist JOIN wiki_category
+        ON cl_from = page_id AND cl_to IN {CATEGORIES} GROUP BY page_id HAVING count(*) = 1"""
+    return dict(rows(run_sql(site, single)))
+
+
 def cohesion(matrix: np.ndarray, groups: list) -> float:
     """The mean cosine within groups over the mean cosine of all pairs."""
     cosines, different = matrix @ matrix.T, ~np.eye(len(matrix), dtype=bool)
@@ -72,18 +84,55 @@ def test_a_label_that_never_varies_is_certain(spark, label):
     assert rows(examples.select(model.probability())) == [(float(label),)] * 3
 
 
-def test_linked_pairs_get_higher_probabilities(spark, site):
-    result = rows(learning.predict_links(spark, site))
-    assert all(x % 5 == 0 and 0 <= probability <= 1 for x, _, _, probability in result)
+def test_linked_pairs_get_higher_probabilities(spark, site, tmp_path):
+    result = rows(learning.predict_links(spark, site, str(tmp_path)))
+    held_out = f"""
+        SELECT page_id_x, page_id_y,
+            EXISTS (FROM wiki_link WHERE pl_from = page_id_x AND pl_title = page_title)
+        FROM ({COVIEW_COUNTS}) JOIN wiki_page ON page_id = page_id_y WHERE page_id_x % 5 = 0"""
+    assert [row[:3] for row in result] == rows(run_sql(site, held_out))
+    assert all(0 <= probability <= 1 for *_, probability in result)
     linked, others = ([row[3] for row in result if row[2] == kind] for kind in (True, False))
     assert np.greater.outer(linked, others).mean() >= 0.75
 
+    stored = Outputs(spark, tmp_path).table("link_model", WEIGHTS_SCHEMA).read()
+    weights = LogisticModel.from_rows(stored).weights
+    assert weights.keys() == learning.LINK_FEATURES.keys() and weights["text_similarity"] > 0
 
-def test_categories_of_held_out_articles(spark, site):
+
+def test_categories_of_held_out_articles(spark, site, filed):
     result = rows(learning.predict_categories(spark, site))
-    most_frequent = max(Counter(category for _, category, _ in result).values())
-    correct = sum(category == predicted for _, category, predicted in result)
-    assert (correct - most_frequent) / len(result) >= 0.25
+    assert [row[:2] for row in result] == [row for row in filed.items() if row[0] % 5 == 0]
+    trained = Counter(category for page, category in filed.items() if page % 5)
+    most_frequent = min(trained, key=lambda category: (-trained[category], category))
+    gains = [(category == guess) - (category == most_frequent) for _, category, guess in result]
+    assert np.mean(gains) >= 0.25
+
+
+def test_unfiled_articles_get_their_nearest_category(spark, site, tfidf, filed, tmp_path):
+    pages, terms, matrix = tfidf
+    unfiled = f"""
+        WITH wiki_category AS (
+            SELECT page_id AS cl_from, 'Glossary' AS cl_to FROM wiki_page ANTI JOIN
+            (FROM main.wiki_category WHERE cl_to IN {CATEGORIES}) ON cl_from = page_id
+        ), {corpus_sql.BODIES}"""
+    idf = {term: weight for term, *_, weight in rows(run_sql(site, corpus_sql.VOCABULARY))}
+    counts = rows(run_sql(site, f"{unfiled} FROM {corpus_sql.counts('bodies')}"))
+    cosines = defaultdict(Counter)
+    for category in set(filed.values()):
+        trained = [filed.get(page) == category and page % 5 != 0 for page in pages]
+        centre = dict(zip(terms, matrix[trained].mean(axis=0)))
+        for page, term, count in counts:
+            cosines[page][category] += count * idf.get(term, 0) * centre.get(term, 0)
+
+    result = rows(learning.suggest_categories(spark, site, str(tmp_path)))
+    expected = rows(run_sql(site, f"{unfiled} SELECT page_id, page_title FROM whitelist"))
+    assert [row[:2] for row in result] == expected
+    agree = [cosines[page].most_common(1)[0][0] == got for page, _, got in result if +cosines[page]]
+    assert len(agree) >= 20 and np.mean(agree) >= 0.75
+
+    assert rows(learning.suggest_categories(spark, site, str(tmp_path))) == result
+    assert len(list((tmp_path / "category_model").iterdir())) == 1
 
 
 def test_links_of_held_out_pages_change_no_probability(spark, awkward_site, tmp_path):
@@ -149,7 +198,7 @@ def test_embedding_neighbours_are_read_together_later(spark, site, later_pairs,
     assert len({y for _, _, y, _ in result}) >= len(vectors) / 2
 
 
-def test_readers_go_on_to_read_their_recommendations(spark, site):
+def test_readers_go_on_to_read_their_recommendations(spark, site, tmp_path):
     def reads(when: str) -> set[tuple]:
         query = f"""
             WITH {WHITELIST} SELECT user_id, page_id FROM page_hits JOIN whitelist USING (page_path)
@@ -162,11 +211,17 @@ def test_readers_go_on_to_read_their_recommendations(spark, site):
     wanted = {r for r in reads(AFTER_WINDOW) - before if r[1] not in obvious and r[0] in per_reader}
     by_chance = sum(10 / (len(per_page) - per_reader[user]) for user, _ in wanted)
 
-    result = rows(learning.latent_reader_recommendations(spark, site))
+    result = rows(learning.latent_reader_recommendations(spark, site, str(tmp_path)))
     offered = {(user, page) for user, _, page, _ in result}
     assert len(offered) == 10 * len(per_reader) and not offered & before
     assert len(offered & wanted) >= 1.5 * by_chance
 
+    readers = stored_vectors(spark, tmp_path, "reader_factors", "user_id bigint")
+    pages = stored_vectors(spark, tmp_path, "page_factors", "page_id bigint")
+    scores = np.array([*readers.values()]) @ np.array([*pages.values()]).T
+    scores[np.array([[(user, page) in before for page in pages] for user in readers])] = -2
+    assert [row[3] for row in result] == pytest.approx(-np.sort(-scores)[:, :10].ravel())
+
 
 def test_topics_are_mixes_that_group_similar_articles(spark, site, tfidf):
     pages, terms, matrix = tfidf
@@ -174,3 +229,29 @@ def test_topics_are_mixes_that_group_similar_articles(spark, site, tfidf):
     assert np.reshape([row[3] for row in result], (len(pages), -1)).sum(axis=1) == pytest.approx(1)
     assert cohesion(matrix, [topic for _, topic, rank, _, _ in result if rank == 1]) >= 1.5
     assert {word for row in result for word in row[4].split()} <= set(terms)
+
+
+def test_topics_cover_a_large_vocabulary_in_any_layout(spark, tmp_path):
+    site = Site()
+    for page_id in range(60):
+        own = " ".join(f"w{page_id}x{n} " * 2 for n in range(200))
+        site.article(page_id, f"{own} {f'theme{page_id % 3} ' * 30}")
+    site.article(99, "solitary unheard")
+    folder, other_layout = site.write(tmp_path), spark.newSession()
+    other_layout.conf.set("spark.sql.shuffle.partitions", 11)
+
+    result = learning.article_topics(spark, folder, topics=3)
+    totals = [total for _, total in rows(result.groupBy("page_id").sum("weight"))]
+    assert totals == pytest.approx([1] * 61)
+    assert_same(result, learning.article_topics(other_layout, folder, topics=3))
+
+
+def test_a_limit_that_ends_an_unsettled_fit_is_reported(spark, awkward_site, monkeypatch, caplog):
+    monkeypatch.setattr(factorization, "MAX_PASSES", 1)
+    monkeypatch.setattr(clustering, "MAX_STEPS", 1)
+    monkeypatch.setattr(topics, "MAX_PASSES", 1)
+    monkeypatch.setattr(logistic, "MAX_STEPS", 1)
+    learning.article_topics(spark, awkward_site)
+    fit_logistic(spark.range(9).selectExpr("double(id) x", "id > 2 y"), ["x"], "y", penalty=0.01)
+    for subject in ("directions", "clusters", "topics", "weights"):
+        assert f"the {subject} had not settled" in caplog.text

@@ -1,15 +1,18 @@
 """Sessions and navigation scores on examples small enough to count by hand."""
 
+import random
 from datetime import date, timedelta
+from pathlib import Path
 
 import pytest
 
-from seealso.plans import navigation, traffic
+from seealso.operators import bitmaps
+from seealso.plans import navigation, reports, traffic
 from seealso.settings import DateWindow
 from seealso.sources.outputs import Outputs
 from seealso.sources.recommendations import DuplicateKeyError
-from tests.sample_site import MINUTE, Site, at, path
-from tests.support import rows, stopped_before_writing
+from tests.sample_site import MINUTE, Site, at, path, response
+from tests.support import assert_follows_definition, rows, stopped_before_writing
 
 # Pages 1 to 4 are whitelisted; page 9 is not.
 SESSIONS = [[1, 2, 1], [1, 2, 3], [1, 3, 9], [2, 3], [2], [4, 9], [1, 2]]
@@ -43,6 +46,48 @@ def test_counts_and_scores_are_stored_once(spark, example, tmp_path):
     assert [row[:3] for row in rows(outputs.page_stats.read())] == pages
 
 
+def test_counts_that_other_jobs_left_do_not_reach_the_scores(spark, awkward_site, tmp_path):
+    folders = awkward_site, str(tmp_path)
+    reports.load_page_reports(spark, *folders)
+    year_before = rows(reports.load_pair_reports(spark, *folders).where("year(start_date) = 2013"))
+    navigation.count_pair_stats(spark, *folders, gap_minutes=1440)
+    assert_follows_definition(navigation.recommend_by_navigation, spark, *folders)
+    kept = Outputs(spark, tmp_path).pair_stats.read().where("year(start_date) = 2013")
+    assert kept.count() == len(year_before) > 0
+
+
+def test_new_reports_are_scored_or_refused_without_a_trace(spark, example, tmp_path):
+    def report_on(title: str, other: str, total: str) -> str:
+        example.report("totals", response(title, [[total]]))
+        example.report("totals", response(title, [["90"]], "!="))
+        example.report("paths", response(title, [[path(other), "2"]]))
+        return example.write(tmp_path / "in")
+
+    report_on("P1", "P2", "10")
+    folders = report_on("P2", "P1", "20"), str(tmp_path / "out")
+    assert reports.recommend_from_reports(spark, *folders).count() == 2
+    files = sorted(Path(folders[1]).rglob("*"))
+    assert reports.recommend_from_reports(spark, *folders).count() == 2
+
+    report_on("P3", "P1", "30")
+    with pytest.raises(DuplicateKeyError):
+        reports.recommend_from_reports(spark, *folders)
+    assert sorted(Path(folders[1]).rglob("*")) == files
+    assert_follows_definition(reports.recommend_from_reports, spark, *folders, replace_scores=True)
+
+
+@pytest.mark.parametrize("words_per_slice", [32, 1])
+def test_rules_hold_with_many_overlapping_crawls(spark, tmp_path, monkeypatch, words_per_slice):
+    monkeypatch.setattr(bitmaps, "WORDS_PER_SLICE", words_per_slice)
+    site, chance, titles = Site(), random.Random(1), [f"P{page}" for page in range(150)]
+    for page_id in range(150):
+        site.article(page_id)
+    for user in range(400):
+        pages = chance.sample(titles, 30) if user < 140 else chance.sample(titles[:12], 4)
+        site.visit(user, at("2014-05-01"), pages)
+    assert_follows_definition(traffic.page_set_rules, spark, site.write(tmp_path))
+
+
 def test_the_two_baselines_order_pages_differently(spark, example, tmp_path):
     scores = rows(navigation.recommend_by_view_baseline(spark, example.write(tmp_path)))
     assert scores[:2] == [(1, 2, 0.75, 0.2143), (1, 3, 1.0, 0.1667)]
@@ -93,6 +138,15 @@ def test_a_late_hit_lowers_a_count_once_despite_a_stop(spark, tmp_path):
     counts = navigation.refresh_coviews_incrementally(spark, *folders)
     assert rows(counts) == [(1, 2, 2, 3), (2, 1, 2, 3)]
 
+    # These land last, though they were received before the newest hit and before the first load.
+    site.visit(4, at("2015-03-19"), ["P1", "P2"])
+    site.visit(5, at("2014-07-01"), ["P1", "P2"])
+    site.write(tmp_path / "in")
+    counts = navigation.refresh_coviews_incrementally(spark, *folders)
+    recount = navigation.count_pair_stats(spark, folders[0])
+    assert rows(recount.select("uniquepageviews_x")) == [(5,)] * 2
+    assert rows(counts.select("count_after")) == [(5,)] * 2
+
 
 def test_backfill_resumes_and_replaces_single_months(spark, example, tmp_path):
     example.visit(50, at("2014-06-30 23:58"), ["P1", "P4", "P2", "P3"])

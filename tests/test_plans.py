@@ -4,10 +4,14 @@ import re
 
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
-from seealso.operators import skew
+from seealso.operators import similarity, skew
 from seealso.operators.navigation import normalize_scores
-from seealso.plans import content, hybrid, traffic
+from seealso.operators.vectors import page_vectors, with_both_vectors
+from seealso.plans import content, corpus, hybrid, navigation, traffic, whitelist
+from seealso.settings import WhitelistRules
+from tests.support import assert_same, definition_of, run_sql
 
 FORBIDDEN = ["CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"]
 WINDOW_WITHOUT_PARTITION = re.compile(r"Window \[.*\n.*Sort .*\n.*Exchange SinglePartition")
@@ -75,7 +79,30 @@ def test_a_hot_page_is_split_when_its_best_score_is_joined_back(large_cluster):
     assert "skew=true" in plan_of(normalized)
 
 
-def test_top_lists_are_cut_before_their_shuffle(large_cluster, awkward_site):
+def test_top_lists_are_cut_before_their_shuffle(large_cluster, awkward_site, monkeypatch):
+    monkeypatch.setattr(similarity, "MIN_COPY_SHARE", 1)
     plan = plan_of(content.recommend_similar_documents(large_cluster, awkward_site))
     assert re.search(r"WindowGroupLimit .* Partial", plan)
     assert plan.count("Exchange") == 2
+
+
+@pytest.mark.parametrize("ends", [("0L", "id"), ("id", "0L")], ids=["source", "target"])
+def test_the_pairs_of_a_hub_are_scored_in_many_tasks(large_cluster, ends):
+    large_cluster.conf.set("spark.sql.adaptive.enabled", False)
+    pages = large_cluster.range(40_000)
+    vectors = page_vectors(pages.selectExpr("id page_id", "1 term", "1D weight"))
+    joined = with_both_vectors(pages.selectExpr(*ends).toDF("page_id_x", "page_id_y"), vectors)
+    for end in "xy":
+        assert re.search(rf"Join \[page_id_{end}#\w+, lane_{end}#", plan_of(joined))
+    per_task = dict(joined.groupBy(F.spark_partition_id()).count().collect())
+    assert sum(per_task.values()) == 40_000 and max(per_task.values()) < 14_000
+
+
+def test_jobs_on_a_stored_whitelist_read_no_edit_history(spark, awkward_site, tmp_path):
+    whitelist.build_whitelist(spark, awkward_site, str(tmp_path))
+    for name in ("page_hits", "stop_words"):
+        (tmp_path / f"{name}.parquet").symlink_to(f"{awkward_site}/{name}.parquet")
+    rules = WhitelistRules(whitelist_from=str(tmp_path))
+    for job in (navigation.count_pair_stats, corpus.tfidf_weights):
+        result = job(spark, str(tmp_path), rules=rules)
+        assert_same(result, run_sql(awkward_site, definition_of(job)))

@@ -1,7 +1,7 @@
 """Content similarity against a worked example and against the full matrix of cosines."""
 
 import random
-from collections import Counter
+import time
 
 import numpy as np
 import pyarrow as pa
@@ -10,15 +10,14 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from hypothesis.extra.numpy import arrays
 
-from seealso.operators import prefix_join, tiles
-from seealso.operators.dense import nearest_by_dot_product
+from seealso.operators import dense_search, prefix_join, similarity, tiles
 from seealso.operators.graph import connected_components
 from seealso.operators.similarity import top_k_similar
-from seealso.operators.vectors import page_vectors
+from seealso.operators.vectors import cosine_similarity, page_vectors
 from seealso.plans import content, corpus, wiki_steps
 from seealso.sources.outputs import Outputs
 from tests.sample_site import Site
-from tests.support import frame, rows
+from tests.support import assert_same, frame, rows
 
 TEXTS = [
     "Runway runway ice",
@@ -113,6 +112,22 @@ def test_top_lists_equal_the_full_matrix(vectors, cents, pad_zeros):
     assert rows(top_k_similar(vectors, 7, queries=vectors, pad_zeros=pad_zeros)) == expected
 
 
+@pytest.mark.parametrize("copy_share", [0.1, 1], ids=["copies scored once", "all pages scored"])
+def test_floors_from_a_first_pass_change_no_row(vectors, cents, monkeypatch, copy_share):
+    monkeypatch.setattr(tiles, "TWO_PASS_BLOCKS", 2)
+    monkeypatch.setattr(similarity, "MIN_COPY_SHARE", copy_share)
+    queries = vectors if copy_share == 1 else None
+    assert rows(top_k_similar(vectors, 7, queries)) == best_lists(cents, 7, lowest=0)
+
+
+def test_a_pair_costs_its_length_and_not_the_square(spark):
+    weights = spark.range(400_000).selectExpr("id % 2 page_id", "id div 2 term", "1D weight")
+    vectors, started = page_vectors(weights), time.monotonic()
+    pair = frame(spark, "page_id_x bigint, page_id_y bigint", [(0, 1)])
+    assert rows(cosine_similarity(pair, vectors)) == [(0, 1, pytest.approx(1))]
+    assert time.monotonic() - started < 60
+
+
 @pytest.mark.parametrize(("threshold", "crowded_from"), [(1, 10**9), (30, 60), (75, 10**9)])
 def test_threshold_join_misses_nothing(vectors, cents, monkeypatch, threshold, crowded_from):
     monkeypatch.setattr(prefix_join, "CROWDED_MEETINGS", crowded_from)
@@ -127,18 +142,43 @@ def test_copy_links_connect_the_same_groups_as_all_copies(vectors, cents):
     assert rows(connected_components(prefix_join.copy_links(vectors), "id", "size")) == expected
 
 
-@pytest.mark.parametrize("widths", [(64,), (1,)], ids=["enough champions", "exact fallback"])
-def test_approximate_neighbours_reach_their_recall(vectors, cents, monkeypatch, widths):
-    monkeypatch.setattr(prefix_join, "PAGES_PER_TERM", widths)
-    found = rows(prefix_join.approximate_neighbours(vectors, 0.2, 5, recall=0.96))
-    targets = best_lists(cents, 5, lowest=20)
-    bars = {x: score for x, _, score, _ in sorted(targets, key=lambda row: -row[2])}
-    assert all(x != y and 0.2 <= score == cents[x, y] / 100 < 1 for x, y, score in found)
-    assert max(Counter(x for x, _, _ in found).values()) <= 5
-    assert sum(score >= bars[x] for x, _, score in found) >= 0.96 * len(targets)
-
-
-def test_dense_neighbours_skip_excluded_pairs(spark):
+@pytest.mark.parametrize(("threshold", "crowded_from"), [(5, 10**9), (40, 60)])
+def test_close_neighbours_miss_nothing(vectors, cents, monkeypatch, threshold, crowded_from):
+    monkeypatch.setattr(prefix_join, "CROWDED_MEETINGS", crowded_from)
+    found = rows(prefix_join.close_neighbours(vectors, threshold / 100, 5))
+    assert found == [row[:3] for row in best_lists(cents, 5, lowest=threshold)]
+
+
+def test_close_neighbours_are_the_strong_rows_of_the_content_job(spark, tmp_path):
+    # More than 600 pages lean on one term, and their best neighbours come from all over them.
+    site, chance = Site(), random.Random(3)
+    for page_id in range(900):
+        words = [f"w{chance.randrange(400)}" for _ in range(6)]
+        site.article(page_id, " ".join(words + ["hub"] * (page_id % 4) * 3))
+    folder = site.write(tmp_path)
+    exact = content.recommend_by_tfidf(spark, folder).drop("algorithm")
+    for threshold in (0.1, 0.4):
+        found = content.approx_content_neighbours(spark, folder, threshold=threshold)
+        assert_same(found, exact.where(exact.score >= threshold))
+
+
+def test_most_clusters_are_skipped_without_changing_a_list(spark, monkeypatch):
+    chance = np.random.default_rng(4)
+    points = np.repeat(chance.normal(size=(20, 8)), 30, axis=0) + chance.normal(0, 0.2, (600, 8))
+    points /= np.linalg.norm(points, axis=1, keepdims=True)
+    visits, lay_out = [], dense_search._lay_out
+    monkeypatch.setattr(
+        dense_search, "_lay_out", lambda *args: visits.append(args[0].count()) or lay_out(*args)
+    )
+    table = spark.createDataFrame(pa.table({"id": range(600), "values": points.tolist()}))
+    found = rows(dense_search.nearest_by_dot_product(table, 5).select("query", "rank", "target"))
+    nearest = np.argsort(-points @ points.T, axis=1)[:, 1:6]
+    assert [target for _, _, target in found] == nearest.ravel().tolist()
+    assert sum(visits) < 0.2 * 600 * 48
+
+
+def test_dense_neighbours_skip_excluded_pairs(spark, monkeypatch):
+    monkeypatch.setattr(dense_search, "TILE_SIDE", 4)
     chance = random.Random(2)
     points = {n: [chance.randint(-4, 4) / 8 for _ in range(3)] for n in range(40)}
     banned = {(chance.randrange(45), chance.randrange(45)) for _ in range(300)}
@@ -150,7 +190,7 @@ def test_dense_neighbours_skip_excluded_pairs(spark):
         offers = [(np.dot(points[x], points[y]), y) for y in points if (x, y) not in banned]
         best = enumerate(sorted(offers, reverse=True)[:4], start=1)
         expected += [(x, y, score, rank) for rank, (score, y) in best]
-    assert rows(nearest_by_dot_product(table, 4, table, excluded)) == sorted(expected)
+    assert rows(dense_search.nearest_by_dot_product(table, 4, table, excluded)) == sorted(expected)
 
 
 TILE_SHAPES = st.tuples(st.integers(1, 3), st.integers(1, 120))
