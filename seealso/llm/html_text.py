@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seealso.llm.columns import text_or_empty
-from seealso.llm.html_tree import Node, parse_body
+from seealso.llm.html_tree import PARAGRAPH_TAGS, Node, parse_body
 
 # A block with more of its characters in links than this is a list of links, not prose.
 _MAX_LINK_SHARE = 0.5
@@ -42,10 +42,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 def main_text(html: str) -> str:
     nodes = parse_body(html)
     _measure(nodes)
-    peak = max((node for node in nodes if not node.is_noise), key=lambda node: node.density_sum)
-    path = [peak]
-    while path[-1].parent:
-        path.append(path[-1].parent)
+    path = _path_to_body(_peak(nodes))
     threshold = min(node.density for node in path)
     selected = sorted(_select(path, threshold), key=lambda node: node.number)
     return " ".join(block for node in selected for block in _blocks(node, threshold))
@@ -75,34 +72,71 @@ def _measure(nodes: list[Node]) -> None:
     link_share = nodes[0].link_chars / max(nodes[0].chars, 1)
     for node in nodes:
         node.density = composite_density(node, link_share)
-        if node.parent and not node.parent.is_paragraph():
+        if node.parent:
             node.parent.density_sum += node.density
 
 
+def _peak(nodes: list[Node]) -> Node:
+    """The node with the largest density sum, of those that could be the body of an article.
+
+    A mere frame of layout boxes cannot be, nor can a single paragraph. And if the page puts its
+    headline into an ``article`` element, so is its text.
+    """
+    marked = [node for node in _path_to_body(nodes[0].headline) if node.tag == "article"]
+    inside = set(marked[:1] or nodes[:1])
+    for node in nodes:
+        if node.parent in inside and not node.is_noise:
+            inside.add(node)
+    return max(inside, key=lambda node: (_holds_prose(node), node.density_sum, -node.number))
+
+
+def _path_to_body(node: Node | None) -> list[Node]:
+    path = []
+    while node:
+        path.append(node)
+        node = node.parent
+    return path
+
+
 def _select(path: list[Node], threshold: float) -> Iterator[Node]:
-    """The densest subtree, and what continues it along its path to the body.
+    """The densest subtree, and those siblings along its path to the body that continue it.
 
-    A sibling continues it if it reaches the threshold and is styled like the node on the path.
-    Inside an ``article`` element it need only reach the threshold or be free of links, and the
-    search ends with that element. Elsewhere the nearest headline above is added.
+    Within an ``article`` element that is all but link lists. Within the box that also holds the
+    headline, it is paragraphs and the prose that reaches the threshold. Further out, a sibling
+    must reach the threshold and be styled like the node on the path.
     """
     yield path[0]
     articles = [level for level, node in enumerate(path) if node.tag == "article"]
-    has_headline = path[0].headline is not None
     for node in path[: articles[0] if articles else -1]:
-        for sibling in reversed(node.parent.children):
+        headline = None if node.headline else node.parent.headline
+        under_headline = not node.headline and path[-2].headline is not None
+        for sibling in node.parent.children:
             if sibling is node or sibling.is_noise:
                 continue
             is_dense = sibling.density >= threshold
-            if articles and (is_dense or not _is_link_list(sibling)):
-                yield sibling
-            elif is_dense and node.style and sibling.style == node.style:
-                yield sibling
-            elif sibling.headline and sibling.number < node.number and not has_headline:
-                yield sibling.headline
+            if articles:
+                continues = is_dense or not _is_link_list(sibling)
+            elif under_headline and sibling.tag in PARAGRAPH_TAGS:
+                continues = not _is_link_list(sibling)
             else:
-                continue
-            has_headline |= sibling.headline is not None
+                is_alike = node.style and sibling.style == node.style
+                continues = is_dense and (is_alike or under_headline and _holds_prose(sibling))
+            if continues:
+                yield sibling
+            elif headline and sibling.headline is headline and sibling.number < node.number:
+                yield headline
+
+
+def _holds_prose(node: Node) -> bool:
+    """Whether a box has most of its text in paragraphs of its own.
+
+    Beside a box with the headline, other boxes and loose text are its surroundings.
+    """
+    own = [child for child in node.children if child.is_paragraph]
+    if any(child.headline and not child.is_paragraph for child in node.children):
+        own = [child for child in own if child.tag in PARAGRAPH_TAGS]
+    own_chars = sum(child.kept_chars for child in own)
+    return not node.is_paragraph and 2 * own_chars > node.kept_chars
 
 
 def _is_link_list(node: Node) -> bool:

@@ -33,15 +33,17 @@ SELF_ENDING_TAGS = {
 }
 # Words in a class, id or role that name the surroundings of an article.
 NOISE_WORDS = frozenset(
-    "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments"
-    " complementary consent contentinfo cookie cookies dialog footer gdpr header masthead menu"
-    " modal nav navbar navigation newsletter notice pagination popup promo related replies share"
-    " sidebar social sponsor sponsored subscribe widget".split()
+    "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs byline comment"
+    " comments complementary consent contentinfo cookie cookies dialog footer gdpr header masthead"
+    " menu modal nav navbar navigation newsletter notice pagination popup promo related replies"
+    " share sidebar social sponsor sponsored subscribe widget".split()
 )
 
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
-# Classes such as "has-sidebar" and "tag-social" describe the article itself.
-_DESCRIPTIVE_CLASS = re.compile(r"\b(?:has|with|no|tag|category)[-_]\S*")
+# Classes such as "has-sidebar", "tag-social" and "post-header" describe the article itself.
+_DESCRIPTIVE_CLASS = re.compile(
+    r"\b(?:has|with|no|tag|category)[-_]\S*|\b(?:article|entry|post|story)[-_]+header"
+)
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -50,6 +52,7 @@ class Node:
     """An element, or with no ``tag`` a run of text. Inline formatting makes no node of its own.
 
     ``kept_chars``, ``kept_link_chars`` and ``headline`` describe the subtree without its noise.
+    A node ``is_paragraph`` if it is a part of a text rather than a box that could hold a whole one.
     """
 
     tag: str
@@ -60,6 +63,7 @@ class Node:
     text: str = ""
     children: list[Node] = field(default_factory=list)
     is_noise: bool = False
+    is_paragraph: bool = False
     headline: Node | None = None
     kept_chars: int = 0
     kept_link_chars: int = 0
@@ -70,11 +74,6 @@ class Node:
     density: float = 0.0
     density_sum: float = 0.0
 
-    def is_paragraph(self) -> bool:
-        """Whether this is a part of a text rather than something that could hold a whole one."""
-        holds_one_run = self.tag == "div" and len(self.children) == 1 and self.children[0].text
-        return self.tag in PARAGRAPH_TAGS or bool(holds_one_run)
-
 
 def parse_body(html: str) -> list[Node]:
     """The visible nodes in page order, the body first, with the known noise marked."""
@@ -84,6 +83,7 @@ def parse_body(html: str) -> list[Node]:
     builder.close()
     builder.end_run()
     _mark_noise(builder.nodes)
+    _describe_subtrees(builder.nodes)
     return builder.nodes
 
 
@@ -107,7 +107,11 @@ def _mark_noise(nodes: list[Node]) -> None:
         is_hinted = node.hints and not is_wrapper and not is_title_block
         node.is_noise = bool(node.parent.is_noise or is_hinted or is_byline)
 
+
+def _describe_subtrees(nodes: list[Node]) -> None:
     for node in reversed(nodes[1:]):
+        wraps_one = node.tag == "div" and [child.is_paragraph for child in node.children] == [True]
+        node.is_paragraph = not node.tag or node.tag in PARAGRAPH_TAGS or wraps_one
         if not node.is_noise:
             if node.text and node.parent.tag == "h1":
                 node.headline = node
@@ -123,6 +127,7 @@ class _TreeBuilder(HTMLParser):
         # Each open element, with the node that receives its text: None if that is invisible.
         self._open: list[tuple[str, Node | None]] = [("", self.nodes[0])]
         self._open_count: Counter[str] = Counter()
+        self._holder = self.nodes[0]
         self._run: list[str] = []
         self._run_links: list[str] = []
 

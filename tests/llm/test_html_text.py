@@ -3,6 +3,7 @@
 import html
 import re
 
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -29,6 +30,10 @@ LAYOUTS = {
         f"<div class=x><h1>Title</h1><p>{A}<p>Short.</div><div class=y><a href=z>{JUNK}</a></div>"
         f"<div class=x><p>{B}<p>{C}</div>{LINKS}"
     ),
+    "plain sections": (
+        f"<div>{JUNK}</div><div><h1>Title</h1><div><p>{A}<p>Short.</div><div><p>{B}<p>{C}</div>"
+        f"<div>{f'<div><h4>Reader</h4><p>{JUNK}</div>' * 3}</div></div><div><p>{JUNK}<p>End.</div>"
+    ),
     "clutter inside": (
         f"<article><h1>Title</h1><p>{A}</p><div class='ad-slot'>{JUNK}</div><p>Short.</p>{LINKS}"
         f"<p hidden>{JUNK}</p><p>{B}<script>a='</p>'</script></p><form>{JUNK}</form><p>{C}"
@@ -60,16 +65,27 @@ def test_no_markup_is_too_broken(parts):
     assert text == " ".join(text.split())
 
 
+def article_of(page: str) -> str:
+    markup = re.search("<article>(.*)</article>", page, re.DOTALL)[1]
+    return " ".join(html.unescape(re.sub("<[^>]*>", " ", markup)).split())
+
+
 def test_every_sample_page_gives_exactly_its_article(spark, site):
     for row in extract_main_text(read_table(spark, site, "pages")).collect():
-        article = re.search("<article>(.*)</article>", row.html, re.DOTALL)[1]
-        assert row.text == " ".join(html.unescape(re.sub("<[^>]*>", " ", article)).split())
+        assert row.text == article_of(row.html)
+
+
+def test_density_alone_finds_the_article_when_no_element_has_a_telling_name(site):
+    pages = pq.read_table(f"{site}/pages.parquet")["html"].to_pylist()
+    nameless = (re.sub("<(/?)(article|nav|footer|div)[^>]*>", r"<\1div>", page) for page in pages)
+    exact = [main_text(hidden) == article_of(page) for page, hidden in zip(pages, nameless)]
+    assert sum(exact) >= 0.98 * len(pages)
 
 
 def test_odd_rows_and_columns(spark):
     cases = [(None, ""), ("", ""), (f"<nav>{LINKS}</nav>", ""), *[("plain", "plain")] * 2]
-    rivals = "".join(f"<div><div><p>{text}</div>{LINKS}</div>" for text in (A, A[::-1]))
-    cases += [(rivals, A), ("<div>" * 20_000 + "deep", "deep")]
+    rivals = "".join(f"<div><p>{text}<p>End.</div>" for text in (A, A[::-1]))
+    cases += [(rivals, f"{A} End."), ("<div>" * 20_000 + "deep", "deep")]
     cases += [(f"<p>{A}" * 5_000, " ".join([A] * 5_000))]
     pages = spark.createDataFrame([(None, page) for page, _ in cases], "page_id long, html string")
     found = extract_main_text(with_extra_columns(pages, "text", "url")).collect()
