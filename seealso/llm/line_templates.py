@@ -36,7 +36,8 @@ def find_recurring_lines(docs: DataFrame, tree: TemplateTree = TemplateTree()) -
     ``n_documents``, and ``first_doc``, the smallest key among those.
 
     Within a leaf, a token is constant if ``min_documents`` documents have it at that position;
-    any other becomes a wildcard. A line with too few constant tokens has no template.
+    any other becomes a wildcard. A line with too few constant tokens has no template. A line of
+    nothing but numbers or links, such as a row of a table, is compared as it stands.
     """
     lines = _lines_in_busy_leaves(docs, tree)
     templated = materialize(_generalise(lines, tree))
@@ -100,7 +101,12 @@ def _lines_in_busy_leaves(docs: DataFrame, tree: TemplateTree) -> DataFrame:
 
 def _generalise(lines: DataFrame, tree: TemplateTree) -> DataFrame:
     """Each line's ``template``, if it has one."""
-    tokenized = lines.withColumn("tokens", _masked(words(F.col("line"))))
+
+    def masked_unless_all_variable(raw: Column) -> Column:
+        is_all_variable = F.forall(raw, lambda token: token.rlike(VARIABLE_TOKEN))
+        return F.when(is_all_variable, raw).otherwise(_masked(raw))
+
+    tokenized = lines.withColumn("tokens", bind(words(F.col("line")), masked_unless_all_variable))
     tokens = tokenized.withColumn("n_tokens", F.size("tokens")).select(
         "doc", "line_no", "leaf", "n_tokens", F.posexplode("tokens").alias("position", "token")
     )

@@ -12,8 +12,13 @@ TREE = TemplateTree(leading_tokens=2, min_documents=3)
 
 def recurring_lines(texts, tree):
     """The same templates, from dictionaries."""
+
+    def masked(tokens):
+        marks = ["<*>" if re.search(r"[0-9@]|://", token) else token for token in tokens]
+        return tokens if set(marks) == {"<*>"} else marks
+
     lines = {
-        (doc, line_no): ["<*>" if re.search(r"[0-9@]|://", token) else token for token in tokens]
+        (doc, line_no): masked(tokens)
         for doc, text in enumerate(texts)
         for line_no, line in enumerate(text.split("\n"))
         if (tokens := line.split())
@@ -53,7 +58,7 @@ def test_templates_equal_those_of_a_plain_count(spark):
 
 def test_variable_fields_are_generalised_and_their_lines_dropped(spark):
     names = ["ada", "bo", "cy", "di"]
-    own = [prose(i, 30) for i in range(4)]
+    own = [f"{prose(i, 30)}\n{i} {i}.5 1{i}" for i in range(4)]
     own[0] += "\n" + "\nsame line" * 3
     texts = [
         f"Posted by {name} on day {i} at {name}@example.org\n{own[i]}"
