@@ -32,7 +32,7 @@ def find_communities(edges: DataFrame, resolution: float = 1.0) -> DataFrame:
     smaller communities.
     """
     edges = materialize(edges.select(*PAIR, "weight"))
-    members = edges.selectExpr("page_id_x page_id", "page_id_x node").distinct()
+    members = materialize(edges.selectExpr("page_id_x page_id", "page_id_x node").distinct())
     total = edges.agg(F.sum("weight")).first()[0]
     quality = _modularity(edges, total, resolution) if total else None
     while total:

@@ -233,8 +233,9 @@ def test_topics_are_mixes_that_group_similar_articles(spark, site, tfidf):
 
 def test_topics_cover_a_large_vocabulary_in_any_layout(spark, tmp_path):
     site = Site()
+    # The lengths differ, because perfectly symmetric articles have no single best set of topics.
     for page_id in range(60):
-        own = " ".join(f"w{page_id}x{n} " * 2 for n in range(200))
+        own = " ".join(f"w{page_id}x{n} " * 2 for n in range(100 + 4 * page_id))
         site.article(page_id, f"{own} {f'theme{page_id % 3} ' * 30}")
     site.article(99, "solitary unheard")
     folder, other_layout = site.write(tmp_path), spark.newSession()
