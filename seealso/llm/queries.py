@@ -65,8 +65,9 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The place of every piece of every document in a training sequence."""
-    return packing_plan(read_table(spark, data_dir, "documents"))
+    """The place of every piece of every document in a training sequence, without the ids."""
+    pieces = checksummed_pieces(read_table(spark, data_dir, "documents"))
+    return pack_pieces(pieces.drop("ids"), SEQUENCE)
 
 
 def texts_without_recurring_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,11 +106,11 @@ def language_classifier(
     return train_domain_classifier(labelled_examples(docs, labels, max_examples))
 
 
-def packing_plan(docs: DataFrame) -> DataFrame:
-    """Pack the documents, carrying a checksum of each piece's ids in place of the ids."""
+def checksummed_pieces(docs: DataFrame) -> DataFrame:
+    """The documents' token ids in pieces that fit a sequence, each with a checksum."""
     tokenizer = tokenizer_file(PACKING_TOKENIZER)
     pieces = cut_into_pieces(docs, tokenizer, SEQUENCE.tokens, END_OF_DOCUMENT)
-    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE)
+    return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
 
 def chat_digests(turns: DataFrame) -> DataFrame:
