@@ -14,6 +14,7 @@ from seealso.llm import queries
 from seealso.llm.line_templates import drop_recurring_lines
 from seealso.llm.mixing import fit_rates, resample
 from seealso.llm.near_copies import drop_near_copies
+from seealso.llm.packing import pack_pieces
 from seealso.llm.quality import clean_and_judge
 from seealso.llm.tables import read_table
 from seealso.sources.scratch import materialize, release
@@ -57,11 +58,11 @@ def mix_to_targets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of a document, with its place in a training sequence.
+    """One row per piece of a document, with its token ids and its place in a training sequence.
 
     A null or empty text is one end-of-document token, and every repeated row is packed.
     """
-    return queries.packing_plan(docs)
+    return pack_pieces(queries.checksummed_pieces(docs), queries.SEQUENCE)
 
 
 STAGES = [
