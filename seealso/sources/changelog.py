@@ -22,10 +22,13 @@ from seealso.sources.tables import Table
 PARTS = 64
 UPDATES_PER_REWRITE = 16
 
+_PART = re.compile(r"part=(\d+)")
+
 
 class _ChangeLog(Table, ABC):
     def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str]) -> None:
         super().__init__(spark, path, f"{schema}, part int", key, partition_by=["part"])
+        self._listed_parts: dict[str, list[int]] = {}
 
     def has(self, tag: str) -> bool:
         """Whether an update has been applied, even if it was since folded into a later write."""
@@ -66,13 +69,18 @@ class _ChangeLog(Table, ABC):
         """The writes that make up each part, newest first, back to one that holds all of it."""
         found = defaultdict(list)
         for commit in self._commits(as_of):
-            for name in self.folder.child(commit.string).names():
-                if name.startswith("part="):
-                    newer = found[int(name.removeprefix("part="))]
-                    if not newer or newer[-1]["kind"] == "add":
-                        newer.append(commit)
+            for part in self._parts_in(commit.string):
+                if not found[part] or found[part][-1]["kind"] == "add":
+                    found[part].append(commit)
         return found
 
+    def _parts_in(self, commit: str) -> list[int]:
+        """A finished write never changes, so its folder is listed only once."""
+        if commit not in self._listed_parts:
+            found = map(_PART.fullmatch, self.folder.child(commit).names())
+            self._listed_parts[commit] = [int(match[1]) for match in found if match]
+        return self._listed_parts[commit]
+
     def _scan_parts(self, parts: Collection[int], as_of: str | None = None) -> DataFrame:
         """The changes in the given parts; the condition on folders prunes all other files."""
         by_part = self._commits_by_part(as_of)
