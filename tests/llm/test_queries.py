@@ -67,7 +67,7 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, site):
     def most_holders_of_a_line(kept):
         return max(Counter(line for row in kept for line in set(row.text.split("\n"))).values())
 
-    assert len(raw) > len(judged) >= len(lined) > len(distinct) > len(mixed) > len(raw) / 2
+    assert len(raw) > len(judged) >= len(lined) > len(distinct) > len(mixed)
     assert not any(re.search(r"\$\$\$|\w!! \w+!! ", row.text) for row in judged)
     assert most_holders_of_a_line(judged) > 50 and most_holders_of_a_line(lined) < 5
     assert len({row.text for row in distinct}) == len(distinct)
@@ -77,6 +77,9 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, site):
     words = Counter(row.lang for row in mixed for _ in row.text.split())
     shares = {language: count / words.total() for language, count in words.items()}
     assert shares == pytest.approx(queries.LANGUAGE_MIXTURE.weights, abs=0.04)
+    # The mixture is as large as it can be: its scarcest language is used up.
+    supply = Counter(row.lang for row in distinct for _ in row.text.split())
+    assert max(words[language] / supply[language] for language in supply) >= 0.98
 
 
 @pytest.mark.parametrize(
