@@ -4,10 +4,11 @@ One suffix array of a whole corpus fits on no machine, but only equal windows ne
 share their minimizer, so the corpus is sharded by minimizer and each shard is sorted by itself:
 
 1. Segments whose minimizer occurs once in the corpus cannot repeat. Only keys travel for this.
-2. The others are cut out, and equal ones are combined into their first occurrence.
+2. The passages of the others are cut out. Equal passages, and then equal segments, are combined
+   into their first occurrence.
 3. Keys that still have many segments, as within boilerplate, are cut again by longer grams.
 4. Each shard's suffix array shows which of its windows are the first of their kind.
-5. All other windows of the segments of step 2 are repeats.
+5. All other windows of the passages of step 2 are repeats.
 """
 
 from __future__ import annotations
@@ -26,7 +27,7 @@ from seealso.llm.batches import flat_bytes, offsets_of, ranges, slices
 from seealso.llm.columns import bind, document_key, text_or_empty, with_findings
 from seealso.llm.minimizers import minimizer_segments
 from seealso.llm.suffix_array import equal_windows
-from seealso.operators.skew import split_hot, spread
+from seealso.operators.skew import HotSplit, split_hot, spread
 from seealso.sources.scratch import materialize, release
 
 SEGMENTS_PER_SHARD = 4096
@@ -55,10 +56,11 @@ def remove_repeated_spans(docs: DataFrame, window: int = 100) -> DataFrame:
     gram = max(1, window // 3)
 
     suspects = _with_repeated_keys(_segment(texts, window, gram))
-    segments = materialize(_first_of_equal(_cut_out(texts, suspects, window)))
-    firsts = _first_windows(_without_crowded_keys(segments, window, gram), window)
+    passages = materialize(_first_of_equal(_cut_out(texts, suspects, window), "bytes"))
+    tables, segments = zip(*_uncrowded_segments(passages, window, gram))
+    firsts = _first_windows(reduce(DataFrame.unionByName, segments), window)
     edges = materialize(_span_edges(suspects, firsts, window))
-    release(suspects, segments)
+    release(suspects, passages, *tables)
 
     def cut(found: Column) -> Column:
         return bind(content, lambda data: _cut_spans(data, F.coalesce(found["edges"], F.array())))
@@ -68,9 +70,11 @@ def remove_repeated_spans(docs: DataFrame, window: int = 100) -> DataFrame:
 
 def _segment(strings: DataFrame, window: int, gram: int, with_bytes: bool = False) -> DataFrame:
     """The minimizer segments of ``bytes``, which lie at ``start`` in their ``doc``."""
+    # Longer grams give more segments per byte.
+    slice_bytes = _SLICE_BYTES * (window - gram + 1) // window + 1
 
     def segment(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "bytes", _SLICE_BYTES // (window if with_bytes else 1) + 1):
+        for batch in slices(batches, "bytes", slice_bytes):
             data, offsets = flat_bytes(batch["bytes"])
             found = minimizer_segments(data, offsets, window, gram)
             columns = {
@@ -91,45 +95,53 @@ def _segment(strings: DataFrame, window: int, gram: int, with_bytes: bool = Fals
 
 
 def _with_repeated_keys(segments: DataFrame) -> DataFrame:
-    """Per ``doc``, the ``places`` of the segments whose key occurs more than once."""
+    """Per ``doc``, the ``runs`` of windows in the segments whose key occurs more than once."""
     segments = materialize(segments)
     repeated = materialize(segments.groupBy("key").count().where("count > 1").select("key"))
-    places = F.collect_set(F.struct("start", "n_windows", "key")).alias("places")
-    suspects = materialize(segments.join(repeated, "key", "left_semi").groupBy("doc").agg(places))
+    span = F.struct("start", (F.col("start") + F.col("n_windows")).alias("end"))
+    by_doc = segments.join(repeated, "key", "left_semi").groupBy("doc")
+    runs = F.zip_with(
+        F.sort_array(F.array_except("spans.start", "spans.end")),
+        F.sort_array(F.array_except("spans.end", "spans.start")),
+        lambda start, end: F.struct(start.alias("start"), (end - start).alias("n_windows")),
+    )
+    spans = by_doc.agg(F.collect_set(span).alias("spans"))
+    suspects = materialize(spans.select("doc", runs.alias("runs")))
     release(segments, repeated)
     return suspects
 
 
 def _cut_out(texts: DataFrame, suspects: DataFrame, window: int) -> DataFrame:
-    """One row per segment, with its ``bytes``; a text travels once, however many it has."""
+    """One row per run, with its ``bytes``; a text travels once, however many it has."""
 
-    def cut(data: Column, at: Column) -> Column:
-        return at.withField("bytes", data.substr(at["start"] + 1, at["n_windows"] + window - 1))
+    def cut(data: Column, run: Column) -> Column:
+        return run.withField("bytes", data.substr(run["start"] + 1, run["n_windows"] + window - 1))
 
-    parts = bind(F.col("bytes"), lambda data: F.transform("places", lambda at: cut(data, at)))
+    parts = bind(F.col("bytes"), lambda data: F.transform("runs", lambda run: cut(data, run)))
     return texts.join(suspects, "doc").select("doc", F.inline(parts))
 
 
-def _first_of_equal(segments: DataFrame) -> DataFrame:
+def _first_of_equal(strings: DataFrame, *columns: str) -> DataFrame:
     first = F.min(F.struct("doc", "start")).alias("first")
-    return segments.groupBy("key", "bytes").agg(first).select("key", "bytes", "first.*")
+    return strings.groupBy(*columns).agg(first).select(*columns, "first.*")
 
 
-def _without_crowded_keys(segments: DataFrame, window: int, gram: int) -> DataFrame:
-    """Cut the segments of crowded keys again, by ever longer grams, until no key is crowded.
+def _uncrowded_segments(
+    strings: DataFrame, window: int, gram: int
+) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """For each gram, the table of distinct segments and those of them whose key is not crowded.
 
-    Equal windows share each key, so they move together. At the latest this ends when the gram is
-    the whole window, for then a key has a single distinct segment.
+    The others are cut again by a longer gram. Equal windows share each key, so they move together.
+    At the latest this ends when the gram is the whole window, for then a key has one segment.
     """
-    settled = []
-    while gram < window:
-        split = split_hot(segments, ["key"], MAX_SEGMENTS_PER_KEY)
-        if split.hot is None:
-            break
-        settled.append(split.ordinary)
-        gram = window - (window - gram) // 4
-        segments = materialize(_first_of_equal(_segment(split.hot, window, gram, with_bytes=True)))
-    return reduce(DataFrame.unionByName, settled, segments)
+    while strings is not None:
+        segments = _segment(strings, window, gram, with_bytes=True)
+        table = materialize(_first_of_equal(segments, "key", "bytes"))
+        split = HotSplit(table, None)
+        if gram < window:
+            split = split_hot(table, ["key"], MAX_SEGMENTS_PER_KEY)
+        yield table, split.ordinary
+        strings, gram = split.hot, window - (window - gram) // 4
 
 
 def _first_windows(segments: DataFrame, window: int) -> DataFrame:
@@ -171,7 +183,7 @@ def _span_edges(suspects: DataFrame, firsts: DataFrame, window: int) -> DataFram
         both = f"stack(2, start, {sign}, start + n_windows, {-sign}) AS (edge, step)"
         return runs.selectExpr("doc", both)
 
-    all_steps = steps(suspects.select("doc", F.inline("places")), 1).union(steps(firsts, -1))
+    all_steps = steps(suspects.select("doc", F.inline("runs")), 1).union(steps(firsts, -1))
     changes = all_steps.groupBy("doc", "edge").sum("step").where(F.col("sum(step)") != 0)
     repeats = changes.groupBy("doc").agg(F.collect_list("edge").alias("at"))
 
