@@ -112,6 +112,28 @@ def join_summary(
     return rows.join(summary.coalesce(parallelism(summary)), on, how)
 
 
+def join_counted(
+    rows: DataFrame, counted: DataFrame, key: str, salt: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join rows to a stored table that has one row per ``key``, with the ``count`` of its rows.
+
+    A hot key's rows are dealt into lanes by ``salt`` and its one row is copied to each, so it is
+    split whether or not adaptive execution finds it large. A key is hot only above a share of one
+    in ``MAX_LISTED_KEYS``. With keys of fixed width, that bounds the list that is broadcast.
+    """
+    total, largest = counted.agg(F.sum("count"), F.max("count")).first()
+    lane_rows = max(HOT_KEY_ROWS, (total or 0) // MAX_LISTED_KEYS)
+    if (largest or 0) <= lane_rows:
+        return rows.join(counted, key, how)
+
+    lanes = F.ceil(F.col("count") / lane_rows).cast("int")
+    hot = counted.where(F.col("count") > lane_rows).select(key, lanes.alias("lanes"))
+    lane = F.coalesce(hash_bucket(F.col("lanes"), *salt), F.lit(0))
+    dealt = rows.join(F.broadcast(hot), key, "left").withColumn("lane", lane).drop("lanes")
+    copies = counted.withColumn("lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
+    return dealt.join(copies, [key, "lane"], how).drop("lane")
+
+
 def salted_join(left: DataFrame, right: DataFrame, key: str, size: str, salt: str) -> DataFrame:
     """Inner join for keys that have many rows on both sides.
 

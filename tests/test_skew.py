@@ -43,6 +43,14 @@ def small_partitions(spark):
     spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
 
 
+@pytest.fixture
+def shuffled_joins(spark, small_partitions):
+    """Joins as they run when neither side is small."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 @pytest.mark.parametrize("listed_keys", [0, 10])
 def test_only_large_keys_are_hot(members, monkeypatch, listed_keys):
     monkeypatch.setattr(skew, "MAX_LISTED_KEYS", listed_keys)
@@ -102,6 +110,18 @@ def test_salted_join_is_complete_and_spreads_one_key(members):
     assert joined.where("basket = 60").select(F.spark_partition_id()).distinct().count() > 4
 
 
+@pytest.mark.usefixtures("shuffled_joins")
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi"])
+def test_counted_join_is_complete_and_spreads_only_the_hot_key(spark, members, how):
+    counted = frame(spark, "basket bigint, count bigint", [(size, size) for size in SIZES[1:]])
+    joined = skew.join_counted(members, counted, "basket", ["item"], how)
+    placed = joined.withColumn("task", F.spark_partition_id()).collect()
+    expected = members.join(counted, "basket", how).collect()
+    assert Counter(row[:-1] for row in placed) == Counter(map(tuple, expected))
+    tasks = Counter(basket for basket, _ in {(row.basket, row.task) for row in placed})
+    assert tasks.pop(60) > 2 and set(tasks.values()) == {1}
+
+
 @pytest.mark.usefixtures("small_partitions")
 def test_numbers_and_ranks_run_across_partitions(spark):
     records = [(int(n % 10 == 0), n * n) for n in range(200)]
