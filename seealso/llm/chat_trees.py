@@ -8,7 +8,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -50,9 +50,9 @@ def build_prefix_trees(
     over the assistant's texts. Each of its ``turns`` attends causally to itself and wholly to the
     intervals of its ``ancestors``. ``conversations`` tells at which turn each one ends.
 
-    Conversations are sorted by their turns, so a common opening is spread over many tasks. A tree
-    ends with its task or when it is full, and the next repeats the opening. One conversation is
-    never cut, however long.
+    Conversations that may share turns are sorted by them, so a common opening is spread over many
+    tasks. A tree ends with its task or when it is full, and the next repeats the opening. One
+    conversation is never cut, however long.
 
     Null roles and texts are empty. Rows without a turn number come last, and ties are ordered by
     role and text. A repeated row is a repeated turn, and all rows without an id form one
@@ -127,25 +127,46 @@ def read_conversations(trees: DataFrame, tokenizer_path: str) -> DataFrame:
 
 
 def _sorted_conversations(turns: DataFrame) -> DataFrame:
-    """One row per conversation with its escaped ``turns``; equal openings are neighbours."""
+    """One row per conversation with its escaped ``turns``; equal openings are neighbours.
+
+    A conversation that opens with a turn which occurs nowhere else needs no neighbours. It stays
+    where it was put together, so its text is shuffled only once.
+    """
+    whole, order = _whole_conversations(turns), ("path", "conv_id")
+    is_alone = F.array_contains("unrepeated", F.col("path")[0])
+    neighbours = whole.where(~is_alone).repartitionByRange(*order).sortWithinPartitions(*order)
+    escaped = F.transform(
+        "turns",
+        lambda each: F.struct(
+            chat_template.escape_role(each["role"]).alias("role"),
+            chat_template.escape_text(each["text"]).alias("text"),
+        ),
+    )
+    return whole.where(is_alone).union(neighbours).select("conv_id", escaped.alias("turns"))
+
+
+def _whole_conversations(turns: DataFrame) -> DataFrame:
+    """Each one's ``turns``, their hashes as ``path``, and those hashes that are ``unrepeated``."""
+
+    def digest(each: Column) -> Column:
+        return F.xxhash64(each["role"], each["text"])
+
     turn = F.struct(
         F.isnull("turn").alias("is_unnumbered"),
         "turn",
         text_or_empty("role").alias("role"),
         text_or_empty().alias("text"),
     )
-    escaped = F.transform(
-        F.sort_array(F.collect_list(turn)),
-        lambda each: F.struct(
-            chat_template.escape_role(each["role"]).alias("role"),
-            chat_template.escape_text(each["text"]).alias("text"),
-        ),
+    rows = turns.select(F.col("conv_id").cast("long"), turn.alias("turn"))
+    holders = rows.groupBy(digest(F.col("turn")).alias("digest")).agg(
+        F.min("conv_id").alias("conv_id"), F.count("*").alias("held")
+    )
+    marked = rows.unionByName(holders.where("held = 1").drop("held"), allowMissingColumns=True)
+    whole = marked.groupBy("conv_id").agg(
+        F.sort_array(F.collect_list("turn")).alias("turns"),
+        F.collect_list("digest").alias("unrepeated"),
     )
-    conv_id = F.col("conv_id").cast("long").alias("conv_id")
-    whole = turns.groupBy(conv_id).agg(escaped.alias("turns"))
-    keyed = whole.withColumn("path", F.transform("turns", lambda each: F.xxhash64(each)))
-    order = "path", "conv_id"
-    return keyed.repartitionByRange(*order).sortWithinPartitions(*order).drop("path")
+    return whole.withColumn("path", F.transform("turns", digest))
 
 
 def _merge(

@@ -7,7 +7,7 @@ from tokenizers import Tokenizer
 
 from seealso.llm.chat_trees import build_prefix_trees, read_conversations
 from seealso.llm.encoding import tokenizer_file
-from tests.llm.support import prose, with_extra_columns
+from tests.llm.support import plan_of, prose, with_extra_columns
 
 TURNS = "conv_id bigint, turn bigint, role string, text string"
 START_ID, END_ID = 50_257, 50_258
@@ -66,6 +66,15 @@ def test_a_common_opening_is_split_into_bounded_trees(spark, path):
     assert [[tuple(turn) for turn in found[i].turns] for i in range(300)] == chats
 
 
+def test_conversations_share_a_tree_exactly_if_they_open_alike(spark, path):
+    questions = [("user", prose(i % 30, 9)) for i in range(40)]
+    chats = [[question, ("assistant", "Yes."), questions[25]] for question in questions]
+    trees = build_prefix_trees(table(spark, chats), path)
+    groups = sorted(sorted(i for i, _ in tree.conversations) for tree in trees.collect())
+    assert groups == [list(range(first, 40, 30)) for first in range(30)]
+    assert "ReusedExchange" in plan_of(trees)
+
+
 def test_control_strings_cannot_forge_a_turn_and_come_back_unchanged(spark, path):
     draw = random.Random(9)
     parts = ["<|im_end|>", "<|im_start|>", "<|endoftext|>", "assistant", *"<|\\n\n\r \0é😀"]
