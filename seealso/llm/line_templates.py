@@ -13,12 +13,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seealso.llm.columns import array_sum, bind, document_key, text_or_empty, with_findings, words
+from seealso.operators.skew import join_counted
 from seealso.sources.scratch import materialize, release
 
 WILDCARD = "<*>"
 # Numbers, mail addresses and links are variable wherever they stand.
 VARIABLE_TOKEN = r"[0-9@]|://"
 
+_LINE = ("doc", "line_no")
+
 
 @dataclass(frozen=True)
 class TemplateTree:
@@ -37,17 +40,19 @@ def find_recurring_lines(docs: DataFrame, tree: TemplateTree = TemplateTree()) -
 
     Within a leaf, a token is constant if ``min_documents`` documents have it at that position;
     any other becomes a wildcard. A line with too few constant tokens has no template. A line of
-    nothing but numbers or links, such as a row of a table, is compared as it stands.
+    nothing but numbers or links, such as a row of a table, is compared as it stands. Leaves,
+    fields and templates are counted by their 64-bit hashes.
     """
     lines = _lines_in_busy_leaves(docs, tree)
-    templated = materialize(_generalise(lines, tree))
-    recurring = materialize(
-        templated.groupBy("template")
-        .agg(F.count_distinct("doc").alias("n_documents"), F.min("doc").alias("first_doc"))
-        .where(F.col("n_documents") >= tree.min_documents)
+    templated = materialize(_generalise(lines, tree).withColumn("digest", F.xxhash64("template")))
+    counted = templated.groupBy("digest").agg(
+        F.count("*").alias("count"),
+        F.count_distinct("doc").alias("n_documents"),
+        F.min("doc").alias("first_doc"),
     )
+    recurring = materialize(counted.where(F.col("n_documents") >= tree.min_documents))
     release(lines)
-    return templated.join(recurring, "template")
+    return join_counted(templated, recurring, "digest", _LINE).drop("digest", "count")
 
 
 def drop_recurring_lines(docs: DataFrame, tree: TemplateTree = TemplateTree()) -> DataFrame:
@@ -94,7 +99,7 @@ def _lines_in_busy_leaves(docs: DataFrame, tree: TemplateTree) -> DataFrame:
     keyed = docs.select(document_key().alias("doc"), "text")
     lines = keyed.select("doc", F.inline(parsed)).where("leaf IS NOT NULL")
     busy = materialize(_held_by_enough(lines, "leaf", tree))
-    chosen = materialize(lines.join(busy, "leaf", "left_semi"))
+    chosen = materialize(join_counted(lines, busy, "leaf", _LINE, "left_semi"))
     release(busy)
     return chosen
 
@@ -113,7 +118,7 @@ def _generalise(lines: DataFrame, tree: TemplateTree) -> DataFrame:
     fields = tokens.withColumn("field", F.xxhash64("leaf", "position", "token"))
     constant = materialize(_held_by_enough(fields, "field", tree))
     matched = (
-        fields.join(constant, "field", "left_semi")
+        join_counted(fields, constant, "field", _LINE, "left_semi")
         .groupBy("doc", "line_no", "n_tokens")
         .agg(F.collect_list(F.struct("position", "token")).alias("constants"))
         .where(F.size("constants") >= tree.min_constant_share * F.col("n_tokens"))
@@ -128,9 +133,11 @@ def _generalise(lines: DataFrame, tree: TemplateTree) -> DataFrame:
 
 
 def _held_by_enough(rows: DataFrame, key: str, tree: TemplateTree) -> DataFrame:
-    """The values of ``key`` that occur in at least ``min_documents`` documents."""
-    holders = rows.groupBy(key).agg(F.count_distinct(F.xxhash64("doc")).alias("n_documents"))
-    return holders.where(F.col("n_documents") >= tree.min_documents).select(key)
+    """Each ``key`` that at least ``min_documents`` documents hold, and its ``count`` of rows."""
+    holders = rows.groupBy(key).agg(
+        F.count("*").alias("count"), F.count_distinct(F.xxhash64("doc")).alias("n_documents")
+    )
+    return holders.where(F.col("n_documents") >= tree.min_documents).select(key, "count")
 
 
 def _without(lines: Column, places: Column) -> Column:

@@ -14,7 +14,7 @@ from seealso.llm.batches import list_array, offsets_of, slices
 from seealso.llm.columns import document_key, text_or_empty, unused_name
 from seealso.llm.set_join import SetJoin
 from seealso.llm.shingles import shingle_sets
-from seealso.operators.skew import join_summary
+from seealso.operators.skew import join_counted, join_summary
 from seealso.sources.scratch import materialize, release
 
 # The screen looks at this many times the share of a set that a partner may lack.
@@ -38,13 +38,14 @@ def near_copy_groups(docs: DataFrame, percent: int = 80, shingle_words: int = 5)
     release(classes, sets)
 
     firsts = placed.groupBy("component").agg(F.min("first")["doc"].alias("keeper"))
-    keepers = materialize(join_summary(placed, firsts, "component").select("digest", "keeper"))
-    keeper = F.coalesce("keeper", "doc")
-    return rows.join(keepers, "digest", "left").select(
+    keepers = join_summary(placed, firsts, "component").select("digest", "count", "keeper")
+    members = _class_members(rows, materialize(keepers))
+    wordless = rows.where("size = 0").withColumn("keeper", F.col("doc"))
+    return members.unionByName(wordless).select(
         "doc",
         F.col("size").cast("long").alias("n_shingles"),
-        keeper["id"].alias("component_id"),
-        (keeper == F.col("doc")).alias("kept"),
+        F.col("keeper.id").alias("component_id"),
+        (F.col("keeper") == F.col("doc")).alias("kept"),
     )
 
 
@@ -65,14 +66,19 @@ def similar_pairs(
     members are ``doc_id`` and ``class_id``. Documents without words are in neither.
     """
     rows, classes, sets = _distinct_sets(docs, percent, shingle_words)
-    names = classes.selectExpr("digest", "node", "first.doc.id class_id")
+    names = classes.selectExpr("digest", "count", "node", "first.doc.id class_id")
     links = SetJoin(sets, percent).links()
     for end in "xy":
         links = links.join(names.selectExpr(f"node node_{end}", f"class_id {end}"), f"node_{end}")
-    members = rows.join(names, "digest").selectExpr("doc.id doc_id", "class_id")
+    members = _class_members(rows, names.drop("node")).selectExpr("doc.id doc_id", "class_id")
     return links.selectExpr("if(y < x, y, x) class_x", "if(y < x, x, y) class_y"), members
 
 
+def _class_members(rows: DataFrame, classes: DataFrame) -> DataFrame:
+    """The rows that have words, each with the columns of its class."""
+    return join_counted(rows.where("size > 0"), classes, "digest", ["node"]).drop("count")
+
+
 def _distinct_sets(
     docs: DataFrame, percent: int, shingle_words: int
 ) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -96,8 +102,11 @@ def _distinct_sets(
     release(screened)
 
     first = F.struct(F.isnull("doc.id").alias("is_nameless"), "doc")
-    classes = rows.where("size > 0").groupBy("digest", "size")
-    classes = materialize(classes.agg(F.min("node").alias("node"), F.min(first).alias("first")))
+    classes = materialize(
+        rows.where("size > 0")
+        .groupBy("digest", "size")
+        .agg(F.count("*").alias("count"), F.min("node").alias("node"), F.min(first).alias("first"))
+    )
     may_link = f"100 * (size - coalesce(n_own, 0)) >= {percent}L * size"
     chosen = classes.join(own, "node", "left").where(may_link).select("node", "first.doc")
     chosen_texts = texts.join(chosen, "doc").select("node", "text").distinct()

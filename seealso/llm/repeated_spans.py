@@ -27,7 +27,7 @@ from seealso.llm.batches import flat_bytes, offsets_of, ranges, slices
 from seealso.llm.columns import bind, document_key, text_or_empty, with_findings
 from seealso.llm.minimizers import minimizer_segments
 from seealso.llm.suffix_array import equal_windows
-from seealso.operators.skew import HotSplit, split_hot, spread
+from seealso.operators.skew import HotSplit, join_counted, split_hot, spread
 from seealso.sources.scratch import materialize, release
 
 SEGMENTS_PER_SHARD = 4096
@@ -97,9 +97,9 @@ def _segment(strings: DataFrame, window: int, gram: int, with_bytes: bool = Fals
 def _with_repeated_keys(segments: DataFrame) -> DataFrame:
     """Per ``doc``, the ``runs`` of windows in the segments whose key occurs more than once."""
     segments = materialize(segments)
-    repeated = materialize(segments.groupBy("key").count().where("count > 1").select("key"))
+    repeated = materialize(segments.groupBy("key").count().where("count > 1"))
     span = F.struct("start", (F.col("start") + F.col("n_windows")).alias("end"))
-    by_doc = segments.join(repeated, "key", "left_semi").groupBy("doc")
+    by_doc = join_counted(segments, repeated, "key", ["doc", "start"], "left_semi").groupBy("doc")
     runs = F.zip_with(
         F.sort_array(F.array_except("spans.start", "spans.end")),
         F.sort_array(F.array_except("spans.end", "spans.start")),

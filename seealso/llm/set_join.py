@@ -18,7 +18,7 @@ from seealso.functions.numeric import hash_bucket
 from seealso.llm.batches import offsets_of
 from seealso.llm.count_tree import GROUPS, CountTree, is_similar
 from seealso.operators.graph import connected_components
-from seealso.operators.skew import join_summary, spread
+from seealso.operators.skew import join_counted, join_summary, spread
 from seealso.sources.scratch import materialize, release
 
 # Tokens and coordinates in a cell, and again in each lane of its visitors.
@@ -64,7 +64,8 @@ class SetJoin:
         """
         tokens = self._sets.select("node", "size", F.explode("tokens").alias("token"))
         holders = materialize(tokens.groupBy("token").count().where("count > 1"))
-        shared = spread(tokens.join(holders, "token"), "node").groupBy("node", "size").agg(
+        counted = join_counted(tokens, holders, "token", ["node"])
+        shared = spread(counted, "node").groupBy("node", "size").agg(
             F.sort_array(F.collect_list(F.struct("count", "token")), asc=False).alias("shared"),
             F.min("token").alias("bucket"),
         )

@@ -72,6 +72,13 @@ def test_variable_fields_are_generalised_and_their_lines_dropped(spark):
     assert [tuple(cleaned[i]) for i in range(4)] == [(i, own[i], 1) for i in range(4)]
 
 
+def test_a_line_of_all_documents_is_found_in_every_lane(spark, tight_limits):
+    own = [prose(i, 30) for i in range(60)]
+    texts = [f"{text}\nPrinted on day {i} of the year" for i, text in enumerate(own)]
+    cleaned = by_id(drop_recurring_lines(documents(spark, texts), TREE))
+    assert [tuple(cleaned[i]) for i in range(60)] == [(i, own[i], 1) for i in range(60)]
+
+
 def test_a_much_copied_text_survives_in_its_first_document(spark):
     text = f"{prose(1, 30_000)}\n{prose(2, 20)}"
     cleaned = by_id(drop_recurring_lines(documents(spark, [(i, text) for i in (7, 3, 9)]), TREE))

@@ -75,6 +75,12 @@ def test_groups_that_span_many_cells(spark, monkeypatch, percent, size):
     assert len(sizes) > 40 and max(sizes.values()) > 10
 
 
+def test_hot_classes_and_shingles_are_looked_up_in_lanes(spark, tight_limits):
+    copied, edited = prose(0, 40), prose(1, 40)
+    texts = [copied, ""] * 40 + [f"{edited} {i}" for i in range(40)]
+    assert sorted(Counter(assert_exact(spark, texts)).values()) == [1] * 40 + [40, 40]
+
+
 def test_all_links_between_different_sets(spark, monkeypatch):
     monkeypatch.setattr(set_join, "CELL_VOLUME", 3_000)
     texts = drifting_copies(200, 1)

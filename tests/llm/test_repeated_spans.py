@@ -76,6 +76,10 @@ def test_crowded_keys_are_split_without_loss(spark, monkeypatch):
     assert_exact(spark, texts, 16)
 
 
+def test_a_passage_of_all_documents_is_found_in_every_lane(spark, tight_limits):
+    assert_exact(spark, [prose(i, 20) + prose(0, 40) for i in range(1, 50)], 100)
+
+
 def test_odd_rows_and_columns(spark):
     shared, own = prose(0, 30), prose(1, 30)
     docs = documents(spark, [(1, shared), (None, shared), (2, own), (2, own), (3, None)])
