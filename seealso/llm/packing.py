@@ -16,7 +16,7 @@ from seealso.llm.batches import offsets_of, per_worker, ranges, slices
 from seealso.llm.columns import text_or_empty
 from seealso.llm.encoding import cached_encoder
 from seealso.llm.word_cache import SLICE_BYTES
-from seealso.operators.skew import spread
+from seealso.operators.skew import parallelism
 from seealso.sources.scratch import materialize
 
 PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
@@ -108,10 +108,10 @@ def pack_pieces(
         return shard
 
     # Until they are filled in, the result columns carry each row's shard and its place in ties.
-    shard_no = hash_bucket(n_shards, "sequence_id").cast("long")
+    shard_no = hash_bucket(n_shards, "sequence_id")
     sharded = dealt.withColumns({"sequence_id": shard_no, "offset": F.col("sequence_id")})
-    shards = spread(sharded, "sequence_id").groupBy("sequence_id")
-    return shards.applyInArrow(pack_shard, dealt.schema)
+    in_turn = sharded.repartitionById(min(n_shards, parallelism(dealt)), F.col("sequence_id"))
+    return in_turn.groupBy("sequence_id").applyInArrow(pack_shard, dealt.schema)
 
 
 def assemble_sequences(placed: DataFrame) -> DataFrame:

@@ -12,7 +12,8 @@ from tokenizers import Tokenizer, normalizers
 from seealso.llm import word_cache
 from seealso.llm.encoding import cached_encoder, tokenizer_file
 from seealso.llm.packing import Capacity, assemble_sequences, cut_into_pieces, pack_pieces
-from tests.llm.support import documents, prose, with_extra_columns
+from seealso.operators.skew import parallelism
+from tests.llm.support import documents, plan_of, prose, with_extra_columns
 
 FRAGMENTS = [*"abcAB  \n\t.,'s1é漢😀Σ", "\u0301", "\xa0", " ", "\uffff", "<|endoftext|>", "the"]
 
@@ -102,3 +103,11 @@ def test_shards_waste_little(spark):
     lengths = [min(2048, int(draw.lognormvariate(6, 0.9)) + 1) for _ in range(12_000)]
     packed = sequences_of(pack_pieces(pieces_of(spark, lengths), shard_pieces=3_000))
     assert len(packed) <= 1.003 * sum(lengths) / 2048
+
+
+def test_every_task_packs_equally_many_shards_after_one_shuffle(spark):
+    n_tasks = parallelism(spark.range(0))
+    placed = pack_pieces(pieces_of(spark, [1] * 100 * n_tasks), shard_pieces=50)
+    assert plan_of(placed).count("Exchange") == 1
+    sequences = set(placed.selectExpr("spark_partition_id()", "sequence_id").collect())
+    assert Counter(task for task, _ in sequences) == dict.fromkeys(range(n_tasks), 2)
