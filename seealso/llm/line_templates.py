@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from seealso.llm.columns import array_sum, bind, document_key, text_or_empty, with_findings, words
+from seealso.llm.columns import array_sum, bind, document_key, text_or_empty, with_findings
 from seealso.operators.skew import join_counted
 from seealso.sources.scratch import materialize, release
 
@@ -40,11 +40,13 @@ def find_recurring_lines(docs: DataFrame, tree: TemplateTree = TemplateTree()) -
 
     Within a leaf, a token is constant if ``min_documents`` documents have it at that position;
     any other becomes a wildcard. A line with too few constant tokens has no template. A line of
-    nothing but numbers or links, such as a row of a table, is compared as it stands. Leaves,
-    fields and templates are counted by their 64-bit hashes.
+    nothing but numbers or links, such as a row of a table, is compared as it stands. Lines,
+    leaves, fields and templates are counted by their 64-bit hashes.
     """
     lines = _lines_in_busy_leaves(docs, tree)
-    templated = materialize(_generalise(lines, tree).withColumn("digest", F.xxhash64("template")))
+    templates = _generalise(lines, tree).withColumn("digest", F.xxhash64("template"))
+    places = lines.select(*_LINE, "line_id")
+    templated = materialize(join_counted(places, templates, "line_id", _LINE).drop("line_id"))
     counted = templated.groupBy("digest").agg(
         F.count("*").alias("count"),
         F.count_distinct("doc").alias("n_documents"),
@@ -83,43 +85,40 @@ def _masked(tokens: Column) -> Column:
     )
 
 
-def _lines_in_busy_leaves(docs: DataFrame, tree: TemplateTree) -> DataFrame:
-    """The lines of the leaves that enough documents reach to hold a recurring template."""
+def _worded_lines(docs: DataFrame) -> DataFrame:
+    """Each ``line`` that has tokens, with exactly one space between them."""
+    text = text_or_empty()
+    is_uneven = text.contains("  ") | text.rlike(r"[\t\x0B\f\r]")
+    spaced = F.when(is_uneven, F.regexp_replace(text, r"[ \t\x0B\f\r]+", " ")).otherwise(text)
+    lines = docs.select(document_key().alias("doc"), "text").select(
+        "doc", F.posexplode(F.split(spaced, "\n")).alias("line_no", "line")
+    )
+    return lines.withColumn("line", F.trim("line")).where("line != ''")
 
-    def leaf(tokens: Column) -> Column:
-        path = _masked(F.slice(tokens, 1, tree.leading_tokens))
-        return F.when(F.size(tokens) > 0, F.xxhash64(F.size(tokens), path))
 
-    parsed = F.transform(
-        F.split(text_or_empty(), "\n"),
-        lambda line, line_no: F.struct(
-            line_no.alias("line_no"), line.alias("line"), bind(words(line), leaf).alias("leaf")
-        ),
-    )
-    keyed = docs.select(document_key().alias("doc"), "text")
-    lines = keyed.select("doc", F.inline(parsed)).where("leaf IS NOT NULL")
-    busy = materialize(_held_by_enough(lines, "leaf", tree))
-    chosen = materialize(join_counted(lines, busy, "leaf", _LINE, "left_semi"))
+def _lines_in_busy_leaves(docs: DataFrame, tree: TemplateTree) -> DataFrame:
+    """The lines of the leaves that enough documents reach to hold a recurring template.
+
+    Most lines get no further, so a leaf is found without splitting the line into its tokens.
+    """
+    n_spaces = F.octet_length("line") - F.octet_length(F.replace("line", F.lit(" ")))
+    leading = F.substring_index("line", " ", tree.leading_tokens)
+    path = F.regexp_replace(leading, rf"(?<!\S)\S*?(?:{VARIABLE_TOKEN})\S*+", WILDCARD)
+    lines = _worded_lines(docs).withColumn("leaf", F.xxhash64(n_spaces, path))
+    busy = materialize(_count_holders(lines, tree, "leaf").where("is_common").drop("is_common"))
+    chosen = join_counted(lines, busy, "leaf", _LINE, "left_semi")
+    chosen = materialize(chosen.withColumn("line_id", F.xxhash64("line")))
     release(busy)
     return chosen
 
 
 def _generalise(lines: DataFrame, tree: TemplateTree) -> DataFrame:
-    """Each line's ``template``, if it has one."""
-
-    def masked_unless_all_variable(raw: Column) -> Column:
-        is_all_variable = F.forall(raw, lambda token: token.rlike(VARIABLE_TOKEN))
-        return F.when(is_all_variable, raw).otherwise(_masked(raw))
-
-    tokenized = lines.withColumn("tokens", bind(words(F.col("line")), masked_unless_all_variable))
-    tokens = tokenized.withColumn("n_tokens", F.size("tokens")).select(
-        "doc", "line_no", "leaf", "n_tokens", F.posexplode("tokens").alias("position", "token")
-    )
-    fields = tokens.withColumn("field", F.xxhash64("leaf", "position", "token"))
-    constant = materialize(_held_by_enough(fields, "field", tree))
+    """The ``template`` of each distinct line that has one, with its ``line_id`` and ``count``."""
+    distinct = materialize(_count_holders(lines, tree, "line_id", "leaf", "line"))
+    constant = materialize(_constant_fields(lines, distinct, tree))
     matched = (
-        join_counted(fields, constant, "field", _LINE, "left_semi")
-        .groupBy("doc", "line_no", "n_tokens")
+        join_counted(_fields(distinct), constant, "field", ["line_id"], "left_semi")
+        .groupBy("line_id", "count", "n_tokens")
         .agg(F.collect_list(F.struct("position", "token")).alias("constants"))
         .where(F.size("constants") >= tree.min_constant_share * F.col("n_tokens"))
     )
@@ -129,15 +128,49 @@ def _generalise(lines: DataFrame, tree: TemplateTree) -> DataFrame:
         lambda position: F.struct(position.alias("position"), F.lit(WILDCARD).alias("token")),
     )
     template = F.array_join(F.sort_array(F.concat("constants", wildcards))["token"], " ")
-    return matched.select("doc", "line_no", template.alias("template"))
+    templates = materialize(matched.select("line_id", "count", template.alias("template")))
+    release(distinct, constant)
+    return templates
+
 
+def _constant_fields(lines: DataFrame, distinct: DataFrame, tree: TemplateTree) -> DataFrame:
+    """Each ``field`` that enough documents hold, with a ``count`` of at least its distinct lines.
 
-def _held_by_enough(rows: DataFrame, key: str, tree: TemplateTree) -> DataFrame:
-    """Each ``key`` that at least ``min_documents`` documents hold, and its ``count`` of rows."""
-    holders = rows.groupBy(key).agg(
-        F.count("*").alias("count"), F.count_distinct(F.xxhash64("doc")).alias("n_documents")
+    A line that enough documents hold proves this for all its fields, so it is parsed only once.
+    """
+    common = distinct.where("is_common")
+    rare = join_counted(lines, common.select("line_id", "count"), "line_id", _LINE, "left_anti")
+    witnesses = rare.unionByName(common.drop("count"), allowMissingColumns=True)
+    is_constant = F.bool_or("is_common") | _has_enough_holders(tree)
+    counted = _fields(witnesses).groupBy("field").agg(
+        F.count("*").alias("count"), is_constant.alias("is_constant")
+    )
+    return counted.where("is_constant").drop("is_constant")
+
+
+def _fields(lines: DataFrame) -> DataFrame:
+    """One row per ``token`` of each line; its ``field`` also tells its leaf and ``position``."""
+
+    def masked_unless_all_variable(raw: Column) -> Column:
+        is_all_variable = F.forall(raw, lambda token: token.rlike(VARIABLE_TOKEN))
+        return F.when(is_all_variable, raw).otherwise(_masked(raw))
+
+    tokenized = lines.withColumn("tokens", bind(F.split("line", " "), masked_unless_all_variable))
+    tokens = tokenized.withColumn("n_tokens", F.size("tokens")).select(
+        "*", F.posexplode("tokens").alias("position", "token")
     )
-    return holders.where(F.col("n_documents") >= tree.min_documents).select(key, "count")
+    field = F.xxhash64("leaf", "position", "token")
+    return tokens.drop("line", "tokens").withColumn("field", field)
+
+
+def _count_holders(rows: DataFrame, tree: TemplateTree, *keys: str) -> DataFrame:
+    """Each key's ``count`` of rows, and whether it ``is_common`` to enough documents."""
+    is_common = _has_enough_holders(tree).alias("is_common")
+    return rows.groupBy(*keys).agg(F.count("*").alias("count"), is_common)
+
+
+def _has_enough_holders(tree: TemplateTree) -> Column:
+    return F.count_distinct(F.xxhash64("doc")) >= tree.min_documents
 
 
 def _without(lines: Column, places: Column) -> Column:

@@ -56,6 +56,14 @@ def test_templates_equal_those_of_a_plain_count(spark):
     assert 100 < len(expected) < 700
 
 
+def test_any_white_space_divides_tokens_alike(spark):
+    lines = ["No. 1 of all", " No.\t22  of all\r", "No.\x0ba@b\x0cof \t all ", "No. 4 of\xa0all"]
+    found = find_recurring_lines(documents(spark, [f" \t\n{line}" for line in lines]), TREE)
+    assert {(row.doc.id, row.line_no, row.template) for row in found.collect()} == {
+        (doc, 1, "No. <*> of all") for doc in range(3)
+    }
+
+
 def test_variable_fields_are_generalised_and_their_lines_dropped(spark):
     names = ["ada", "bo", "cy", "di"]
     own = [f"{prose(i, 30)}\n{i} {i}.5 1{i}" for i in range(4)]
