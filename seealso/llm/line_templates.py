@@ -36,25 +36,24 @@ def find_recurring_lines(docs: DataFrame, tree: TemplateTree = TemplateTree()) -
     """One row per line whose template occurs in at least ``min_documents`` documents.
 
     The columns are ``doc`` (a ``document_key``), ``line_no`` from 0, ``template``, its
-    ``n_documents``, and ``first_doc``, the smallest key among those.
+    ``n_documents``, and ``first_doc``, the smallest key among the rows with that template.
 
-    Within a leaf, a token is constant if ``min_documents`` documents have it at that position;
-    any other becomes a wildcard. A line with too few constant tokens has no template. A line of
-    nothing but numbers or links, such as a row of a table, is compared as it stands. Lines,
-    leaves, fields and templates are counted by their 64-bit hashes.
+    Among similar lines, a line's core is the ``min_constant_share`` of its tokens that are held
+    most often at their positions. Lines with the same core share a template, with wildcards
+    wherever they differ, and a line with several templates takes that of the most documents. A
+    line of nothing but numbers or links, such as a row of a table, is compared as it stands.
+    Lines, leaves, fields and templates are counted by their 64-bit hashes.
     """
     lines = _lines_in_busy_leaves(docs, tree)
-    templates = _generalise(lines, tree).withColumn("digest", F.xxhash64("template"))
+    templates = _generalise(lines, tree)
     places = lines.select(*_LINE, "line_id")
-    templated = materialize(join_counted(places, templates, "line_id", _LINE).drop("line_id"))
-    counted = templated.groupBy("digest").agg(
-        F.count("*").alias("count"),
-        F.count_distinct("doc").alias("n_documents"),
-        F.min("doc").alias("first_doc"),
+    templated = join_counted(places, templates, "line_id", _LINE).drop("line_id", "count")
+    templated = materialize(templated.withColumn("digest", F.xxhash64("template")))
+    release(lines, templates)
+    firsts = templated.groupBy("digest").agg(
+        F.count("*").alias("count"), F.min("doc").alias("first_doc")
     )
-    recurring = materialize(counted.where(F.col("n_documents") >= tree.min_documents))
-    release(lines)
-    return join_counted(templated, recurring, "digest", _LINE).drop("digest", "count")
+    return join_counted(templated, materialize(firsts), "digest", _LINE).drop("digest", "count")
 
 
 def drop_recurring_lines(docs: DataFrame, tree: TemplateTree = TemplateTree()) -> DataFrame:
@@ -79,10 +78,20 @@ def drop_recurring_lines(docs: DataFrame, tree: TemplateTree = TemplateTree()) -
     return with_findings(docs, materialize(found), rewrite)
 
 
-def _masked(tokens: Column) -> Column:
-    return F.transform(
-        tokens, lambda token: F.when(token.rlike(VARIABLE_TOKEN), WILDCARD).otherwise(token)
-    )
+def _masked(line: Column) -> Column:
+    return F.regexp_replace(line, rf"(?<!\S)\S*?(?:{VARIABLE_TOKEN})\S*+", WILDCARD)
+
+
+def _tokens() -> Column:
+    """The tokens of ``line``, with wildcards for the variable ones unless it has no others."""
+    line = F.col("line")
+    has_words = F.trim(F.replace(_masked(line), F.lit(WILDCARD))) != ""
+    is_mixed = line.rlike(VARIABLE_TOKEN) & has_words
+    return F.split(F.when(is_mixed, _masked(line)).otherwise(line), " ")
+
+
+def _core_size(n_tokens: Column, tree: TemplateTree) -> Column:
+    return F.greatest(F.ceil(tree.min_constant_share * n_tokens).cast("int"), F.lit(1))
 
 
 def _worded_lines(docs: DataFrame) -> DataFrame:
@@ -102,10 +111,10 @@ def _lines_in_busy_leaves(docs: DataFrame, tree: TemplateTree) -> DataFrame:
     Most lines get no further, so a leaf is found without splitting the line into its tokens.
     """
     n_spaces = F.octet_length("line") - F.octet_length(F.replace("line", F.lit(" ")))
-    leading = F.substring_index("line", " ", tree.leading_tokens)
-    path = F.regexp_replace(leading, rf"(?<!\S)\S*?(?:{VARIABLE_TOKEN})\S*+", WILDCARD)
+    path = _masked(F.substring_index("line", " ", tree.leading_tokens))
     lines = _worded_lines(docs).withColumn("leaf", F.xxhash64(n_spaces, path))
-    busy = materialize(_count_holders(lines, tree, "leaf").where("is_common").drop("is_common"))
+    leaves = _count_holders(lines, "leaf")
+    busy = materialize(leaves.where(F.col("n_documents") >= tree.min_documents))
     chosen = join_counted(lines, busy, "leaf", _LINE, "left_semi")
     chosen = materialize(chosen.withColumn("line_id", F.xxhash64("line")))
     release(busy)
@@ -113,64 +122,104 @@ def _lines_in_busy_leaves(docs: DataFrame, tree: TemplateTree) -> DataFrame:
 
 
 def _generalise(lines: DataFrame, tree: TemplateTree) -> DataFrame:
-    """The ``template`` of each distinct line that has one, with its ``line_id`` and ``count``."""
-    distinct = materialize(_count_holders(lines, tree, "line_id", "leaf", "line"))
-    constant = materialize(_constant_fields(lines, distinct, tree))
-    matched = (
-        join_counted(_fields(distinct), constant, "field", ["line_id"], "left_semi")
-        .groupBy("line_id", "count", "n_tokens")
-        .agg(F.collect_list(F.struct("position", "token")).alias("constants"))
-        .where(F.size("constants") >= tree.min_constant_share * F.col("n_tokens"))
-    )
-    positions = F.sequence(F.lit(0), F.col("n_tokens") - 1)
-    wildcards = F.transform(
-        F.array_except(positions, "constants.position"),
-        lambda position: F.struct(position.alias("position"), F.lit(WILDCARD).alias("token")),
+    """Each recurring ``line_id`` with its ``count``, its ``template`` and its ``n_documents``."""
+    distinct = _count_holders(lines, "line_id", "leaf", "line")
+    distinct = materialize(distinct.withColumn("tokens", _tokens()).drop("line"))
+    cored = _with_cores(distinct, tree)
+    core = F.explode("cores").alias("core")
+    held = join_counted(lines, cored, "line_id", _LINE).select("doc", core)
+    recurring = _count_holders(held, "core").where(F.col("n_documents") >= tree.min_documents)
+    recurring = materialize(recurring)
+
+    members = cored.select("line_id", F.col("count").alias("n_places"), "tokens", core)
+    shared = _shared_tokens(join_counted(members, recurring, "core", ["line_id"], "left_semi"))
+    templates = materialize(recurring.join(shared, "core"))
+    chosen = materialize(
+        join_counted(members, templates, "core", ["line_id"])
+        .groupBy("line_id", "n_places")
+        .agg(F.max(F.struct("n_documents", "template")).alias("best"))
+        .select("line_id", F.col("n_places").alias("count"), "best.template", "best.n_documents")
     )
-    template = F.array_join(F.sort_array(F.concat("constants", wildcards))["token"], " ")
-    templates = materialize(matched.select("line_id", "count", template.alias("template")))
-    release(distinct, constant)
-    return templates
+    release(distinct, cored, recurring, templates)
+    return chosen
 
 
-def _constant_fields(lines: DataFrame, distinct: DataFrame, tree: TemplateTree) -> DataFrame:
-    """Each ``field`` that enough documents hold, with a ``count`` of at least its distinct lines.
+def _with_cores(distinct: DataFrame, tree: TemplateTree) -> DataFrame:
+    """The lines that have ``cores``: one from each leaf or group of similar lines they are in.
 
-    A line that enough documents hold proves this for all its fields, so it is parsed only once.
+    In a whole leaf, the values of a large template can outnumber the constants of a small one.
+    So the fields are ranked again among the lines that resemble the same model line.
     """
-    common = distinct.where("is_common")
-    rare = join_counted(lines, common.select("line_id", "count"), "line_id", _LINE, "left_anti")
-    witnesses = rare.unionByName(common.drop("count"), allowMissingColumns=True)
-    is_constant = F.bool_or("is_common") | _has_enough_holders(tree)
-    counted = _fields(witnesses).groupBy("field").agg(
-        F.count("*").alias("count"), is_constant.alias("is_constant")
-    )
-    return counted.where("is_constant").drop("is_constant")
+    in_leaves = _rank_fields(distinct.withColumnRenamed("leaf", "group"), tree)
+    similar = _similar_to_models(distinct, in_leaves.select("line_id", "models"), tree)
+    in_groups = _rank_fields(similar, tree)
+    cores = in_leaves.union(in_groups).groupBy("line_id").agg(F.collect_set("core").alias("cores"))
+    cored = materialize(distinct.select("line_id", "count", "tokens").join(cores, "line_id"))
+    release(in_leaves, similar, in_groups)
+    return cored
 
 
-def _fields(lines: DataFrame) -> DataFrame:
-    """One row per ``token`` of each line; its ``field`` also tells its leaf and ``position``."""
+def _rank_fields(grouped: DataFrame, tree: TemplateTree) -> DataFrame:
+    """The ``core`` of each line in each ``group``, and the ``models`` that it may resemble.
 
-    def masked_unless_all_variable(raw: Column) -> Column:
-        is_all_variable = F.forall(raw, lambda token: token.rlike(VARIABLE_TOKEN))
-        return F.when(is_all_variable, raw).otherwise(_masked(raw))
-
-    tokenized = lines.withColumn("tokens", bind(F.split("line", " "), masked_unless_all_variable))
-    tokens = tokenized.withColumn("n_tokens", F.size("tokens")).select(
-        "*", F.posexplode("tokens").alias("position", "token")
+    A field is a token at a position, and its model is the holder with the smallest ``line_id``.
+    A template's rarest constant ranks last in the core or later, so only those fields give models.
+    """
+    sized = grouped.withColumn("n_tokens", F.size("tokens"))
+    fields = sized.select("*", F.posexplode("tokens").alias("position", "token")).drop("count")
+    fields = fields.withColumn("field", F.xxhash64("group", "position", "token"))
+    counted = fields.groupBy("field").agg(
+        F.count("*").alias("count"),
+        F.sum("n_documents").alias("weight"),
+        F.min("line_id").alias("model"),
+    )
+    common = materialize(counted.where(F.col("weight") >= tree.min_documents))
+
+    mark = F.xxhash64("position", "token").alias("mark")
+    entry = F.struct(-F.col("weight"), "position", mark, "model")
+    size = _core_size(F.col("n_tokens"), tree)
+    core = F.xxhash64("n_tokens", F.sort_array(F.slice("ranked.mark", 1, size)))
+    models = F.array_distinct(F.slice("ranked.model", size, F.col("n_tokens")))
+    ranked = materialize(
+        join_counted(fields, common, "field", ["line_id"])
+        .groupBy("group", "line_id", "n_tokens")
+        .agg(F.sort_array(F.collect_list(entry)).alias("ranked"))
+        .where(F.size("ranked") >= size)
+        .select("line_id", core.alias("core"), models.alias("models"))
+    )
+    release(common)
+    return ranked
+
+
+def _similar_to_models(distinct: DataFrame, named: DataFrame, tree: TemplateTree) -> DataFrame:
+    """Each line in the ``group`` of each of its ``models`` that it agrees with in enough places."""
+    pairs = named.select("line_id", F.explode("models").alias("group")).distinct()
+    models = distinct.select(F.col("line_id").alias("group"), F.col("tokens").alias("model"))
+    models = materialize(models.join(pairs.groupBy("group").count(), "group"))
+    visitors = distinct.select("line_id", "n_documents", "tokens").join(pairs, "line_id")
+    n_equal = array_sum(F.zip_with("tokens", "model", lambda a, b: (a == b).cast("int")))
+    similar = materialize(
+        join_counted(visitors, models, "group", ["line_id"])
+        .where(n_equal >= _core_size(F.size("tokens"), tree))
+        .select(*visitors.columns)
     )
-    field = F.xxhash64("leaf", "position", "token")
-    return tokens.drop("line", "tokens").withColumn("field", field)
+    release(models)
+    return similar
 
 
-def _count_holders(rows: DataFrame, tree: TemplateTree, *keys: str) -> DataFrame:
-    """Each key's ``count`` of rows, and whether it ``is_common`` to enough documents."""
-    is_common = _has_enough_holders(tree).alias("is_common")
-    return rows.groupBy(*keys).agg(F.count("*").alias("count"), is_common)
+def _shared_tokens(members: DataFrame) -> DataFrame:
+    """The ``template`` of each ``core``, with a wildcard wherever its lines differ."""
+    tokens = members.select("core", F.posexplode("tokens").alias("position", "token"))
+    token = F.when(F.min("token") == F.max("token"), F.min("token")).otherwise(WILDCARD)
+    shared = tokens.groupBy("core", "position").agg(token.alias("token"))
+    in_order = F.sort_array(F.collect_list(F.struct("position", "token")))
+    return shared.groupBy("core").agg(F.array_join(in_order["token"], " ").alias("template"))
 
 
-def _has_enough_holders(tree: TemplateTree) -> Column:
-    return F.count_distinct(F.xxhash64("doc")) >= tree.min_documents
+def _count_holders(rows: DataFrame, *keys: str) -> DataFrame:
+    """Each key's ``count`` of rows, and the ``n_documents`` that hold them."""
+    n_documents = F.count_distinct(F.xxhash64("doc")).alias("n_documents")
+    return rows.groupBy(*keys).agg(F.count("*").alias("count"), n_documents)
 
 
 def _without(lines: Column, places: Column) -> Column:

@@ -1,9 +1,13 @@
 """Recurring line templates. The names and addresses in these lines are made up."""
 
+import math
 import random
 import re
 from collections import Counter, defaultdict
 
+import pytest
+import xxhash
+
 from seealso.llm.line_templates import TemplateTree, drop_recurring_lines, find_recurring_lines
 from tests.llm.support import by_id, documents, prose, with_extra_columns
 
@@ -17,30 +21,66 @@ def recurring_lines(texts, tree):
         marks = ["<*>" if re.search(r"[0-9@]|://", token) else token for token in tokens]
         return tokens if set(marks) == {"<*>"} else marks
 
-    lines = {
-        (doc, line_no): masked(tokens)
-        for doc, text in enumerate(texts)
-        for line_no, line in enumerate(text.split("\n"))
-        if (tokens := line.split())
-    }
-
-    def fields(tokens):
-        return [(len(tokens), *tokens[: tree.leading_tokens], *at) for at in enumerate(tokens)]
-
-    holders, places = defaultdict(set), defaultdict(set)
-    for (doc, _), tokens in lines.items():
-        for field in fields(tokens):
-            holders[field].add(doc)
-    for place, tokens in lines.items():
-        constant = [len(holders[field]) >= tree.min_documents for field in fields(tokens)]
-        if sum(constant) >= tree.min_constant_share * len(tokens):
-            places[" ".join(t if keep else "<*>" for t, keep in zip(tokens, constant))].add(place)
-    return {
-        (*place, template)
-        for template, found in places.items()
-        if len({doc for doc, _ in found}) >= tree.min_documents
-        for place in found
-    }
+    places = defaultdict(set)
+    for doc, text in enumerate(texts):
+        for line_no, line in enumerate(text.split("\n")):
+            if line:
+                places[line].add((doc, line_no))
+    tokens = {line: masked(line.split()) for line in places}
+    fields = {line: set(enumerate(tokens[line])) for line in places}
+    needed = {line: math.ceil(tree.min_constant_share * len(tokens[line])) for line in places}
+
+    def n_documents(lines):
+        return len({doc for line in lines for doc, _ in places[line]})
+
+    def line_id(line):
+        return int.from_bytes(xxhash.xxh64_digest(line.encode(), seed=42), signed=True)
+
+    leaves, similar, cores = defaultdict(set), defaultdict(set), defaultdict(set)
+
+    def compare(line, holders):
+        model = min(holders, key=line_id)
+        if len(fields[line] & fields[model]) >= needed[line]:
+            similar[model].add(line)
+
+    def rank(group, is_leaf):
+        for line in group:
+            holders = {at: [each for each in group if at in fields[each]] for at in fields[line]}
+            weight = {at: sum(n_documents([each]) for each in holders[at]) for at in holders}
+            common = [at for at in holders if weight[at] >= tree.min_documents]
+            common.sort(key=lambda at: (-weight[at], at))
+            if len(common) >= needed[line]:
+                cores[len(tokens[line]), frozenset(common[: needed[line]])].add(line)
+            for at in common[needed[line] - 1 :] if is_leaf else []:
+                compare(line, holders[at])
+
+    for line in places:
+        path = [re.sub(r".*([0-9@]|://).*", "<*>", token) for token in tokens[line]]
+        leaves[len(path), *path[: tree.leading_tokens]].add(line)
+    for groups in (leaves, similar):
+        for group in groups.values():
+            rank(group, groups is leaves)
+
+    offers = defaultdict(list)
+    for lines in cores.values():
+        if n_documents(lines) >= tree.min_documents:
+            columns = zip(*(tokens[line] for line in lines))
+            template = " ".join(seen[0] if len(set(seen)) == 1 else "<*>" for seen in columns)
+            for line in lines:
+                offers[line].append((n_documents(lines), template))
+    return {(*place, max(offers[line])[1]) for line in offers for place in places[line]}
+
+
+def filled(template, n_lines, n_values=300):
+    """Lines in which each ``<*>`` is one of ``n_values`` made-up words."""
+    draw = random.Random(template)
+    values = [prose(seed, 3).replace(" ", "")[:-1] for seed in range(n_values)]
+    return [re.sub(r"<\*>", lambda _: draw.choice(values), template) for _ in range(n_lines)]
+
+
+def lines_per_template(spark, lines):
+    found = find_recurring_lines(documents(spark, lines), TemplateTree())
+    return Counter(row.template for row in found.collect())
 
 
 def test_templates_equal_those_of_a_plain_count(spark):
@@ -56,6 +96,26 @@ def test_templates_equal_those_of_a_plain_count(spark):
     assert 100 < len(expected) < 700
 
 
+@pytest.mark.parametrize("n_documents", [100, 10_000])
+def test_word_fields_stay_wildcards_as_the_corpus_grows(spark, n_documents):
+    template = "This page was last edited by <*> in <*> for our readers."
+    found = lines_per_template(spark, filled(template, n_documents))
+    assert found.total() == n_documents
+    assert set(found) == {template}
+
+
+def test_a_small_template_is_found_beside_a_large_one_with_the_same_values(spark):
+    recurring = {
+        "This page was last edited by <*> in <*> for our readers.": 1_000,
+        "This page was first written by <*> in <*> as a draft.": 5,
+    }
+    too_few = filled("This page was never read by <*> in <*> or anywhere else.", 4, 30)
+    lines = [line for template, n in recurring.items() for line in filled(template, n, 30)]
+    found = lines_per_template(spark, lines + too_few)
+    assert found.total() == len(lines)
+    assert found == recurring
+
+
 def test_any_white_space_divides_tokens_alike(spark):
     lines = ["No. 1 of all", " No.\t22  of all\r", "No.\x0ba@b\x0cof \t all ", "No. 4 of\xa0all"]
     found = find_recurring_lines(documents(spark, [f" \t\n{line}" for line in lines]), TREE)
