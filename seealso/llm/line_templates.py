@@ -3,6 +3,7 @@
 The tree is that of log parsers (He, Zhu, Zheng and Lyu, "Drain"): a line's token count and leading
 tokens lead to a leaf, and the leaf's lines are merged into templates whose variable fields are
 wildcards. Here the fields are told apart by counting, so the order of the rows plays no part.
+As a leading token may itself be variable, each line also goes down a wildcard branch.
 """
 
 from __future__ import annotations
@@ -44,12 +45,14 @@ def find_recurring_lines(docs: DataFrame, tree: TemplateTree = TemplateTree()) -
     line of nothing but numbers or links, such as a row of a table, is compared as it stands.
     Lines, leaves, fields and templates are counted by their 64-bit hashes.
     """
-    lines = _lines_in_busy_leaves(docs, tree)
-    templates = _generalise(lines, tree)
+    worded = _worded_lines(docs).withColumn("line_id", F.xxhash64("line"))
+    branches = _wildcard_branches(worded, tree)
+    lines = materialize(join_counted(worded, branches, "line_id", _LINE, "left_semi"))
+    templates = _generalise(lines, branches, tree)
     places = lines.select(*_LINE, "line_id")
     templated = join_counted(places, templates, "line_id", _LINE).drop("line_id", "count")
     templated = materialize(templated.withColumn("digest", F.xxhash64("template")))
-    release(lines, templates)
+    release(branches, lines, templates)
     firsts = templated.groupBy("digest").agg(
         F.count("*").alias("count"), F.min("doc").alias("first_doc")
     )
@@ -105,26 +108,45 @@ def _worded_lines(docs: DataFrame) -> DataFrame:
     return lines.withColumn("line", F.trim("line")).where("line != ''")
 
 
-def _lines_in_busy_leaves(docs: DataFrame, tree: TemplateTree) -> DataFrame:
-    """The lines of the leaves that enough documents reach to hold a recurring template.
+def _runs(lines: DataFrame, tree: TemplateTree) -> DataFrame:
+    """Cut each line into one ``run`` of tokens more than its template can have word fields."""
+    n_tokens = F.size("tokens").cast("long")
+    sized = lines.select(*_LINE, "line_id", _tokens().alias("tokens")).withColumns(
+        {"n_tokens": n_tokens, "n_runs": n_tokens - _core_size(n_tokens, tree) + 1}
+    )
+    runs = sized.withColumn("run_no", F.explode(F.sequence(F.lit(0), F.col("n_runs") - 1)))
+    start, end = (F.expr(f"int((run_no + {step}) * n_tokens div n_runs)") for step in (0, 1))
+    run = F.xxhash64("n_tokens", "run_no", F.slice("tokens", start + 1, end - start))
+    return runs.select(*_LINE, "line_id", "run_no", run.alias("run"))
+
 
-    Most lines get no further, so a leaf is found without splitting the line into its tokens.
+def _wildcard_branches(lines: DataFrame, tree: TemplateTree) -> DataFrame:
+    """Each ``line_id`` that can recur, with a ``count`` of at least its rows.
+
+    Wherever a template's fields stand, they leave one run whole, so a line without a busy run has
+    no template. The ``branch`` is the path of wildcards and the line's busiest run, and ``models``
+    has the smallest ``line_id`` of each busy run.
     """
-    n_spaces = F.octet_length("line") - F.octet_length(F.replace("line", F.lit(" ")))
-    path = _masked(F.substring_index("line", " ", tree.leading_tokens))
-    lines = _worded_lines(docs).withColumn("leaf", F.xxhash64(n_spaces, path))
-    leaves = _count_holders(lines, "leaf")
-    busy = materialize(leaves.where(F.col("n_documents") >= tree.min_documents))
-    chosen = join_counted(lines, busy, "leaf", _LINE, "left_semi")
-    chosen = materialize(chosen.withColumn("line_id", F.xxhash64("line")))
+    runs = _runs(lines, tree)
+    counted = runs.groupBy("run").agg(F.count("*").alias("count"), F.min("line_id").alias("model"))
+    busy = materialize(counted.where(F.col("count") >= tree.min_documents))
+    busiest = F.max(F.struct("count", "run_no", "run"))["run"].alias("branch")
+    branches = materialize(
+        join_counted(runs, busy, "run", _LINE)
+        .groupBy("line_id")
+        .agg(busiest, F.collect_set("model").alias("models"), F.count("*").alias("count"))
+    )
     release(busy)
-    return chosen
+    return branches
 
 
-def _generalise(lines: DataFrame, tree: TemplateTree) -> DataFrame:
+def _generalise(lines: DataFrame, branches: DataFrame, tree: TemplateTree) -> DataFrame:
     """Each recurring ``line_id`` with its ``count``, its ``template`` and its ``n_documents``."""
-    distinct = _count_holders(lines, "line_id", "leaf", "line")
-    distinct = materialize(distinct.withColumn("tokens", _tokens()).drop("line"))
+    distinct = _count_holders(lines, "line_id", "line").join(branches.drop("count"), "line_id")
+    path = _masked(F.substring_index("line", " ", tree.leading_tokens))
+    leaves = F.array(F.xxhash64(F.size("tokens"), path), "branch")
+    distinct = distinct.withColumn("tokens", _tokens()).withColumn("leaves", leaves)
+    distinct = materialize(distinct.drop("line", "branch"))
     cored = _with_cores(distinct, tree)
     core = F.explode("cores").alias("core")
     held = join_counted(lines, cored, "line_id", _LINE).select("doc", core)
@@ -150,8 +172,9 @@ def _with_cores(distinct: DataFrame, tree: TemplateTree) -> DataFrame:
     In a whole leaf, the values of a large template can outnumber the constants of a small one.
     So the fields are ranked again among the lines that resemble the same model line.
     """
-    in_leaves = _rank_fields(distinct.withColumnRenamed("leaf", "group"), tree)
-    similar = _similar_to_models(distinct, in_leaves.select("line_id", "models"), tree)
+    in_leaves = _rank_fields(distinct.withColumn("group", F.explode("leaves")), tree)
+    named = in_leaves.select("line_id", "models").union(distinct.select("line_id", "models"))
+    similar = _similar_to_models(distinct, named, tree)
     in_groups = _rank_fields(similar, tree)
     cores = in_leaves.union(in_groups).groupBy("line_id").agg(F.collect_set("core").alias("cores"))
     cored = materialize(distinct.select("line_id", "count", "tokens").join(cores, "line_id"))

@@ -54,7 +54,22 @@ def recurring_lines(texts, tree):
             for at in common[needed[line] - 1 :] if is_leaf else []:
                 compare(line, holders[at])
 
+    def runs(line):
+        n, n_runs = len(tokens[line]), len(tokens[line]) - needed[line] + 1
+        cuts = [i * n // n_runs for i in range(n_runs + 1)]
+        return [(n, start, *tokens[line][start:end]) for start, end in zip(cuts, cuts[1:])]
+
+    holders = defaultdict(list)
+    for line in places:
+        for run in runs(line):
+            holders[run] += [line] * len(places[line])
     for line in places:
+        busy = [run for run in runs(line) if len(holders[run]) >= tree.min_documents]
+        if not busy:
+            continue
+        for run in busy:
+            compare(line, holders[run])
+        leaves[max(busy, key=lambda run: (len(holders[run]), run))].add(line)
         path = [re.sub(r".*([0-9@]|://).*", "<*>", token) for token in tokens[line]]
         leaves[len(path), *path[: tree.leading_tokens]].add(line)
     for groups in (leaves, similar):
@@ -116,6 +131,15 @@ def test_a_small_template_is_found_beside_a_large_one_with_the_same_values(spark
     assert found == recurring
 
 
+def test_word_fields_may_stand_among_the_leading_tokens(spark):
+    names = filled("<*>", 1_000, 100_000)
+    lines = [f"Posted by {name} on day {i} at {name}@example.org" for i, name in enumerate(names)]
+    lines += [f"Posted by ada on day {i} at ada@example.org" for i in range(50)]
+    thanked = "<*> <*> <*> has read this page and left a note of thanks for <*>"
+    found = lines_per_template(spark, lines + filled(thanked, 5) + filled("<*> <*> was here", 9))
+    assert found == {"Posted by <*> on day <*> at <*>": 1_050, thanked: 5}
+
+
 def test_any_white_space_divides_tokens_alike(spark):
     lines = ["No. 1 of all", " No.\t22  of all\r", "No.\x0ba@b\x0cof \t all ", "No. 4 of\xa0all"]
     found = find_recurring_lines(documents(spark, [f" \t\n{line}" for line in lines]), TREE)
