@@ -17,6 +17,12 @@ def words(text: Column) -> Column:
     return F.array_remove(F.split(text, r"\s"), "")
 
 
+def is_finite_vector(name: str) -> Column:
+    """Whether an array has entries and all are finite; null, rather than true, beside a null."""
+    is_finite = F.forall(name, lambda entry: F.abs(entry.cast("double")) < float("inf"))
+    return (F.size(name) > 0) & is_finite
+
+
 def document_key() -> Column:
     """Names a document even if its ``doc_id`` is null or is shared with another text.
 

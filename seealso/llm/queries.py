@@ -10,15 +10,19 @@ from seealso.llm.columns import text_or_empty
 from seealso.llm.domains import DomainClassifier, train_domain_classifier
 from seealso.llm.encoding import tokenizer_file
 from seealso.llm.exact_dedup import find_exact_copies
+from seealso.llm.fill_in_middle import fill_in_middle, restore_texts
 from seealso.llm.html_text import extract_main_text
 from seealso.llm.line_templates import drop_recurring_lines
 from seealso.llm.mixing import Mixture, fit_rates
 from seealso.llm.near_copies import near_copy_groups
+from seealso.llm.near_vectors import near_vector_groups
 from seealso.llm.packing import Capacity, cut_into_pieces, pack_pieces
 from seealso.llm.quality import clean_and_judge
 from seealso.llm.repeated_spans import remove_repeated_spans
 from seealso.llm.tables import labelled_examples, read_table
 from seealso.llm.token_counts import count_tokens
+from seealso.llm.whitening import fit_whitening, identity_error, whiten
+from seealso.sources.scratch import materialize, release
 
 LANGUAGE_MIXTURE = Mixture({"en": 0.45, "de": 0.20, "fr": 0.20, "es": 0.15})
 MAX_LABELLED_EXAMPLES = 10_000
@@ -30,6 +34,8 @@ SEQUENCE = Capacity(tokens=2048)
 CHAT_TOKENIZER = "byte_bpe_50k.json"
 COUNTING_MODEL = "piece_bpe_32k.model"
 
+WHITENED_COMPONENTS = 8
+
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every web page, and its length."""
@@ -98,6 +104,23 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return count_tokens(docs, tokenizer_file(COUNTING_MODEL)).select("doc_id", "n_tokens")
 
 
+def infilling_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's fill-in-the-middle form, with digests of it and of the text restored."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return restore_texts(fill_in_middle(docs)).select(
+        "doc_id",
+        F.col("n_units").alias("n"),
+        *("form", "prefix_chars", "middle_chars"),
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2("restored", 256).alias("restored_sha256"),
+    )
+
+
+def near_vector_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every embedding, its number of close neighbours and the first one that links reach."""
+    return near_vector_groups(read_table(spark, data_dir, "embeddings"))
+
+
 def language_classifier(
     spark: SparkSession, data_dir: str, max_examples: int = MAX_LABELLED_EXAMPLES
 ) -> DomainClassifier:
@@ -126,3 +149,32 @@ def chat_digests(turns: DataFrame) -> DataFrame:
         F.sha2("loss_text", 256).alias("loss_sha256"),
         F.length("formatted").cast("long").alias("formatted_chars"),
     )
+
+
+def whitening_report(embeddings: DataFrame, components: int = WHITENED_COMPONENTS) -> DataFrame:
+    """Whiten vectors of whole numbers, and list each one's place along each ``component``.
+
+    Beside it stand the ``n`` fitted vectors, the component's ``explained`` share of the variance,
+    and the result's measured ``identity_error``. ``deviation`` is the vector's exact squared
+    distance from the mean times n squared, or null where that does not fit 64 bits.
+    """
+    vectors = materialize(embeddings.select("vec_id", "embedding"))
+    whitening = fit_whitening(vectors, components)
+    n = F.lit(whitening.moments.count).cast("long")
+    sums = F.lit(whitening.moments.sums).try_cast("array<bigint>")
+    offsets = F.zip_with("embedding", sums, lambda x, s: F.try_subtract(F.try_multiply(n, x), s))
+    deviation = F.aggregate(
+        offsets, F.lit(0).cast("long"), lambda total, d: F.try_add(total, F.try_multiply(d, d))
+    )
+    placed = whiten(vectors, whitening).select("vec_id", deviation.alias("deviation"), "whitened")
+    placed = materialize(placed)
+    release(vectors)
+    return placed.select("vec_id", "deviation", F.posexplode("whitened")).select(
+        "vec_id",
+        (F.col("pos") + 1).alias("component"),
+        n.alias("n"),
+        "deviation",
+        F.col("col").alias("whitened"),
+        F.lit(whitening.explained)[F.col("pos")].alias("explained"),
+        F.lit(identity_error(placed, whitening)).alias("identity_error"),
+    )

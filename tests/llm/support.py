@@ -3,6 +3,7 @@
 import random
 
 DOCUMENTS = "doc_id bigint, text string"
+EMBEDDINGS = "vec_id bigint, embedding array<double>, label int"
 
 
 def prose(seed: int, n_words: int, alphabet: str = "abcdefghijklmnopqrstuvwxyz") -> str:
@@ -18,6 +19,16 @@ def documents(spark, rows, partitions: int = 3):
     return spark.createDataFrame(pairs, DOCUMENTS).coalesce(partitions)
 
 
+def embeddings(spark, rows, partitions: int = 3):
+    """A table of ``(vec_id, vector, label)`` triples, or of vectors numbered from 0."""
+    triples = [row if isinstance(row, tuple) else (i, row, 0) for i, row in enumerate(rows)]
+    doubles = [
+        (vec_id, None if vector is None else [x if x is None else float(x) for x in vector], label)
+        for vec_id, vector, label in triples
+    ]
+    return spark.createDataFrame(doubles, EMBEDDINGS).coalesce(partitions)
+
+
 def with_extra_columns(table, *names: str):
     return table.selectExpr("*", *(f"'extra' AS {name}" for name in names))
 
