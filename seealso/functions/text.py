@@ -5,9 +5,11 @@ from __future__ import annotations
 import re
 import string
 import unicodedata
-from collections import Counter
+from collections.abc import Callable
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StringType, StructType
@@ -18,9 +20,12 @@ TEMPLATE_END = "}}"
 CLOSING_HEADING = "== Further Reading =="
 
 # A word is a run of two or more letters, numbers or underscores.
-WORD = re.compile(r"\w{2,}")
+MIN_WORD_LENGTH = 2
+SEPARATOR = re.compile(r"[^\w\n]")
 
-_NON_ASCII_RUN = re.compile(r"[^\x00-\x7f]+")
+# Lower-cases ASCII letters, and turns every other ASCII character that no word holds into a space.
+_ASCII_FOLDING = np.arange(256, dtype=np.uint8)
+_ASCII_FOLDING[:128] = list(re.sub(rb"\W", b" ", bytes(range(128)).lower()))
 
 
 def decode_text(raw: Column) -> Column:
@@ -66,27 +71,58 @@ def word_counts(text: Column | str) -> Column:
     return F.arrow_udf(_count_words, ArrayType(entry))(text)
 
 
-def _split(text: str | None) -> list[str]:
-    """Runs in Python because Spark SQL has no Unicode normalization."""
-    return WORD.findall(_NON_ASCII_RUN.sub(_unaccented, text.lower())) if text else []
+def _list_words(texts: pa.Array) -> pa.Array:
+    rows, numbers, vocabulary = _number_words(texts)
+    return _by_row(rows, vocabulary.take(numbers), len(texts))
 
 
-def _unaccented(run: re.Match[str]) -> str:
-    decomposed = unicodedata.normalize("NFKD", run.group())
-    return "".join(char for char in decomposed if not unicodedata.combining(char))
+def _count_words(texts: pa.Array) -> pa.Array:
+    rows, numbers, vocabulary = _number_words(texts)
+    cells, counts = np.unique(rows << 32 | numbers, return_counts=True)
+    fields = [vocabulary.take(cells & 0xFFFFFFFF), counts]
+    entries = pa.StructArray.from_arrays(fields, ["term", "term_count"])
+    return _by_row(cells >> 32, entries, len(texts))
 
 
-def _list_words(texts: pa.Array) -> pa.Array:
-    return pa.array(map(_split, texts.to_pylist()), pa.list_(pa.string()))
+def _by_row(rows: np.ndarray, values: pa.Array, n_rows: int) -> pa.Array:
+    return pa.ListArray.from_arrays(rows.searchsorted(np.arange(n_rows + 1)), values)
 
 
-def _count_words(texts: pa.Array) -> pa.Array:
-    terms, counts, offsets = [], [], [0]
-    for text in texts:
-        counted = Counter(_split(text.as_py()))
-        terms += counted.keys()
-        counts += counted.values()
-        offsets.append(len(terms))
-    fields = [pa.array(terms, pa.string()), pa.array(counts, pa.int64())]
-    entries = pa.StructArray.from_arrays(fields, ["term", "term_count"])
-    return pa.ListArray.from_arrays(offsets, entries)
+def _number_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+    """The row and the number of each word of a batch in order, and the words by their number.
+
+    Spark SQL has no Unicode normalization. So Arrow cuts the whole batch at its ASCII separators,
+    and Python sees only the distinct pieces that hold other characters, once each.
+    """
+    texts = texts.fill_null("")
+    # The lower case of a capital sigma depends on what lies beyond the piece that holds it.
+    texts = _rewrite(texts, pc.match_substring(texts, "Σ"), lambda found: [*map(str.lower, found)])
+    _, offsets, data = texts.buffers()
+    folded = pa.py_buffer(_ASCII_FOLDING[np.frombuffer(data or b"", np.uint8)])
+    texts = pa.Array.from_buffers(texts.type, len(texts), [None, offsets, folded], 0, texts.offset)
+    pieces = pc.ascii_split_whitespace(texts)
+    encoded = pieces.flatten().dictionary_encode()
+
+    distinct = encoded.dictionary
+    distinct = _rewrite(distinct, pc.invert(pc.string_is_ascii(distinct)), _fold)
+    parts = pc.ascii_split_whitespace(distinct)
+    numbered = parts.flatten().dictionary_encode()
+    found = pa.ListArray.from_arrays(parts.offsets, numbered.indices).take(encoded.indices)
+    rows = pieces.value_parent_indices().take(found.value_parent_indices()).to_numpy()
+    numbers = found.flatten().to_numpy()
+    is_word = (pc.utf8_length(numbered.dictionary).to_numpy() >= MIN_WORD_LENGTH)[numbers]
+    return rows[is_word], numbers[is_word], numbered.dictionary
+
+
+def _rewrite(texts: pa.Array, chosen: pa.Array, change: Callable[[list[str]], list]) -> pa.Array:
+    if not (found := texts.filter(chosen).to_pylist()):
+        return texts
+    return pc.replace_with_mask(texts, chosen, pa.array(change(found), texts.type))
+
+
+def _fold(pieces: list[str]) -> list[str]:
+    """Lower-case, strip accents and blank out other characters, on all pieces as one string."""
+    decomposed = unicodedata.normalize("NFKD", "\n".join(pieces).lower())
+    marks = "".join(filter(unicodedata.combining, set(decomposed)))
+    unaccented = re.sub(f"[{marks}]", "", decomposed) if marks else decomposed
+    return SEPARATOR.sub(" ", unaccented).split("\n")

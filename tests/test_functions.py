@@ -1,11 +1,16 @@
 """Rounding, decoding, cleaning and splitting, against values worked out by hand or in Python."""
 
+import re
 import sys
 import unicodedata
+from collections import Counter
 from datetime import date
 from itertools import product
 
+import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from seealso.functions import text
@@ -90,7 +95,31 @@ def test_words_are_folded(check):
 def test_word_characters_are_letters_numbers_and_underscore():
     for char in map(chr, range(sys.maxunicode + 1)):
         wanted = unicodedata.category(char)[0] in "LN" or char == "_"
-        assert bool(text.WORD.fullmatch(char * 2)) == wanted
+        assert bool(text.SEPARATOR.fullmatch(char) or char == "\n") != wanted
+
+
+def words_one_by_one(source: str | None) -> list[str]:
+    decomposed = unicodedata.normalize("NFKD", (source or "").lower())
+    return re.findall(r"\w{2,}", "".join(c for c in decomposed if not unicodedata.combining(c)))
+
+
+@settings(deadline=None, database=None, max_examples=400)
+@given(st.lists(st.none() | st.text() | st.text("aB_1 .'\nΣéİ™½\u0301\xa0🚧")), st.integers(0, 2))
+def test_a_batch_is_split_like_its_texts_one_by_one(sources, skipped):
+    expected = list(map(words_one_by_one, sources[skipped:]))
+    for kind in (pa.string(), pa.large_string()):
+        batch = pa.array(sources, kind)[skipped:]
+        assert text._list_words(batch).to_pylist() == expected
+        counted = text._count_words(batch).to_pylist()
+        assert [{e["term"]: e["term_count"] for e in row} for row in counted] == [
+            Counter(row) for row in expected
+        ]
+
+
+def test_every_character_is_folded_as_in_a_single_text():
+    chars = [chr(code) for code in range(sys.maxunicode + 1) if not 0xD800 <= code < 0xE000]
+    sources = ["a".join(chars[start : start + 500]) for start in range(0, len(chars), 500)]
+    assert text._list_words(pa.array(sources)).to_pylist() == list(map(words_one_by_one, sources))
 
 
 def test_windows():
