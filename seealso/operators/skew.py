@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seealso.functions.numeric import hash_bucket
@@ -25,7 +25,10 @@ _BYTES_PER_HASHED_ROW = 64
 
 def parallelism(rows: DataFrame) -> int:
     """How many tasks to use for a step whose cost its input size does not reveal."""
-    spark = rows.sparkSession
+    return session_parallelism(rows.sparkSession)
+
+
+def session_parallelism(spark: SparkSession) -> int:
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     return max(partitions, spark.sparkContext.defaultParallelism)
 
@@ -96,9 +99,14 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     Spark's own limit is far lower. This one is for joins that would otherwise shuffle the hit log
     or all texts. A larger table is joined by shuffle, where adaptive execution splits hot keys.
     """
+    return F.broadcast(table) if fits_broadcast(table) else table
+
+
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether a table, as a hash table in memory, is within ``MAX_BROADCAST_BYTES``."""
     payload = " + ".join(f"octet_length(string({name}))" for name in table.columns)
     size = table.selectExpr(f"sum({_BYTES_PER_HASHED_ROW} + {payload})").first()[0] or 0
-    return F.broadcast(table) if size <= MAX_BROADCAST_BYTES else table
+    return size <= MAX_BROADCAST_BYTES
 
 
 def join_summary(

@@ -8,8 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seealso.functions.text import decode_text, starts_with_any_case
+from seealso.operators.bloom import BloomFilter
 from seealso.operators.ranking import number_rows
-from seealso.operators.skew import broadcast_if_small
+from seealso.operators.skew import fits_broadcast
 from seealso.settings import ARTICLE_NAMESPACE, DEFAULT_RULES, WhitelistRules
 from seealso.sources.inputs import Wiki
 from seealso.sources.scratch import materialize
@@ -60,11 +61,13 @@ def join_revision_text(revisions: DataFrame, texts: DataFrame) -> DataFrame:
 def attach_texts(chosen: DataFrame, texts: DataFrame) -> DataFrame:
     """``join_revision_text`` for a stored choice of revisions.
 
-    Most texts belong to old revisions. If the chosen ids can be broadcast, those texts are dropped
-    as they are read.
+    Most texts belong to old revisions, and are dropped as they are read: by the chosen ids if
+    those can be broadcast, and otherwise by a Bloom filter of them, whose size is bounded.
     """
-    wanted = broadcast_if_small(chosen.selectExpr("rev_text_id old_id"))
-    return join_revision_text(chosen, texts.join(wanted, "old_id", "left_semi"))
+    wanted = chosen.selectExpr("rev_text_id old_id")
+    if fits_broadcast(wanted):
+        return join_revision_text(chosen, texts.join(F.broadcast(wanted), "old_id", "left_semi"))
+    return join_revision_text(chosen, BloomFilter(wanted, "old_id").screen(texts, "old_id"))
 
 
 def infobox_history(revisions: DataFrame, texts: DataFrame, prefix: str) -> DataFrame:

@@ -4,10 +4,12 @@ import os
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
+from seealso.operators import skew
 from seealso.session import build_session
 from tests.sample_site import write_awkward_site
-from tests.support import tighten_limits, write_inputs
+from tests.support import plan_of, tighten_limits, write_inputs
 
 
 @pytest.fixture(scope="session")
@@ -46,3 +48,26 @@ def empty_site(tmp_path_factory) -> str:
 @pytest.fixture
 def tight_limits(monkeypatch):
     tighten_limits(monkeypatch)
+
+
+@pytest.fixture
+def written_plans(monkeypatch) -> list[str]:
+    """The plan of everything that is written, intermediate tables included."""
+    plans, create_writer = [], DataFrameWriter.__init__
+
+    def record(writer, rows):
+        plans.append(plan_of(rows))
+        create_writer(writer, rows)
+
+    monkeypatch.setattr(DataFrameWriter, "__init__", record)
+    return plans
+
+
+@pytest.fixture
+def large_cluster(spark, monkeypatch):
+    """A session to which no table looks small enough to broadcast."""
+    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", 100)
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    session.conf.set("spark.sql.maxMetadataStringLength", 1000)
+    return session

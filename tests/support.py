@@ -68,6 +68,7 @@ def tighten_limits(monkeypatch) -> None:
     monkeypatch.setattr(itemsets, "LONG_SESSION_PAGES", 3)
     monkeypatch.setattr(tiles, "MAX_BLOCK_VALUES", 60)
     monkeypatch.setattr(tiles, "STRIP_CELLS", 20)
+    monkeypatch.setattr(tiles, "TWO_PASS_BLOCKS", 9)
     monkeypatch.setattr(prefix_join, "CROWDED_MEETINGS", 40)
     monkeypatch.setattr(changelog, "UPDATES_PER_REWRITE", 2)
 
@@ -77,18 +78,49 @@ def stopped_before_writing(table_name: str, after_writes: int = 0):
     """The block must fail at a write to that table, which leaves a half-written folder behind."""
     write, seen = Table._write, count()
 
-    def failing_write(table, rows, kind, tag):
+    def failing_write(table, *arguments):
+        write(table, *arguments)
         if table.folder.path.endswith(table_name) and next(seen) == after_writes:
-            write(table, rows, kind, tag)
-            Path(table.current_folders()[-1], "_SUCCESS").unlink()
+            Path(table.folder.path, table.folder.names()[-1], "_SUCCESS").unlink()
             raise InterruptedError("stopped by the test")
-        write(table, rows, kind, tag)
 
     with mock.patch.object(Table, "_write", failing_write):
         with pytest.raises(Exception, match="stopped by the test"):
             yield
 
 
+def plan_of(result: DataFrame) -> str:
+    return result._jdf.queryExecution().executedPlan().toString()
+
+
+def measured(result: DataFrame, node_name: str, metric: str) -> int:
+    """Compute a result, and add up a metric over the plan's nodes whose name starts as given."""
+    result.collect()
+    total, pending = 0, [result._jdf.queryExecution().executedPlan()]
+    while pending:
+        node = pending.pop()
+        if node.nodeName() == "AdaptiveSparkPlan":
+            pending.append(node.executedPlan())
+        elif node.nodeName().endswith("QueryStage"):
+            pending.append(node.plan())
+        elif node.nodeName().startswith(node_name):
+            total += node.metrics().apply(metric).value()
+        pending += [node.children().apply(i) for i in range(node.children().size())]
+    return total
+
+
+@contextmanager
+def unreadable(files):
+    """Inside the block, reading any of these Parquet files fails."""
+    contents = {file: file.read_bytes() for file in files}
+    assert contents
+    for file, content in contents.items():
+        file.write_bytes(bytes(len(content)))
+    yield
+    for file, content in contents.items():
+        file.write_bytes(content)
+
+
 def definition_of(job: Job) -> str | None:
     """The SQL that states a job's result, from the module beside the job's."""
     module = f"{job.__module__}_sql"

@@ -3,7 +3,6 @@
 import re
 
 import pytest
-from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from seealso.operators import similarity, skew
@@ -11,39 +10,13 @@ from seealso.operators.navigation import normalize_scores
 from seealso.operators.vectors import page_vectors, with_both_vectors
 from seealso.plans import content, corpus, hybrid, navigation, traffic, whitelist
 from seealso.settings import WhitelistRules
-from tests.support import assert_same, definition_of, run_sql
+from tests.support import assert_same, definition_of, plan_of, run_sql
 
 FORBIDDEN = ["CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"]
+BROADCAST_OF_BOUNDED_FILTER = re.compile(r"BroadcastExchange .*\n.*\n.*parquet \[bloom_row#")
 WINDOW_WITHOUT_PARTITION = re.compile(r"Window \[.*\n.*Sort .*\n.*Exchange SinglePartition")
 
 
-def plan_of(rows) -> str:
-    return rows._jdf.queryExecution().executedPlan().toString()
-
-
-@pytest.fixture
-def written_plans(monkeypatch) -> list[str]:
-    """The plan of everything that is written, intermediate tables included."""
-    plans, create_writer = [], DataFrameWriter.__init__
-
-    def record(writer, rows):
-        plans.append(plan_of(rows))
-        create_writer(writer, rows)
-
-    monkeypatch.setattr(DataFrameWriter, "__init__", record)
-    return plans
-
-
-@pytest.fixture
-def large_cluster(spark, monkeypatch):
-    """A session to which no table looks small enough to broadcast."""
-    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", 100)
-    session = spark.newSession()
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
-    session.conf.set("spark.sql.maxMetadataStringLength", 1000)
-    return session
-
-
 @pytest.mark.usefixtures("tight_limits")
 @pytest.mark.parametrize("job", [hybrid.recommend_all, content.similar_page_pairs])
 def test_no_cross_join_forced_broadcast_or_global_window(
@@ -51,7 +24,8 @@ def test_no_cross_join_forced_broadcast_or_global_window(
 ):
     written_plans.append(plan_of(job(large_cluster, awkward_site)))
     for plan in written_plans:
-        assert not [node for node in [*FORBIDDEN, "BroadcastExchange"] if node in plan]
+        assert not [node for node in FORBIDDEN if node in plan]
+        assert plan.count("BroadcastExchange") == len(BROADCAST_OF_BOUNDED_FILTER.findall(plan))
         assert not WINDOW_WITHOUT_PARTITION.search(plan)
 
 
