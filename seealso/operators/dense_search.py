@@ -62,10 +62,14 @@ def nearest_by_dot_product(
     queries: DataFrame | None = None,
     excluded: DataFrame | None = None,
 ) -> DataFrame:
-    """``tiles.nearest`` for rows of ``id`` and ``values`` whose length is at most one."""
+    """Each ``query`` id's best ``target`` ids with ``score`` and ``rank``; ties to the higher id.
+
+    Rows have an ``id`` and ``values`` whose length is at most one. Without ``queries`` the targets
+    are matched with each other; otherwise ``excluded`` may list pairs to leave out.
+    """
     scorer = tiles.Scorer(_dot_levels, np.int64, _DOT_SCALE, lowest=int(-2 * _DOT_SCALE))
     if targets.isEmpty():
-        return tiles.nearest(targets, scorer, length)
+        return targets.selectExpr("id query", "id target", "0D score", "0 rank")
     if queries is None:
         queries, excluded = targets, targets.selectExpr("id query", "id target")
     members, cones = _cluster(targets)

@@ -1,13 +1,13 @@
 """Exact nearest neighbours by a tiled matrix product.
 
-Both collections are hashed into blocks of bounded size, and each two blocks meet in one task,
-which scores them with NumPy and hands back only each row's best matches. A window then picks
-the best of those. Memory per task is fixed, no popular term or large group of copies can
-unbalance the tasks, and no list of all pairs ever exists.
-
-With many blocks, a few tiles go first and give each row a *floor*, its last place so far. The
-other tiles hand back only what beats it. The arithmetic still grows with the product of the two
-sizes, unless the caller has a bound by which to leave tiles out, as ``dense_search`` has.
+Both collections are hashed by their ``home`` into blocks of bounded size, and each two blocks meet
+in one task, which scores them with NumPy and hands back only each row's best matches. A window
+then picks the best of those. Memory per task is fixed, no popular term or large group of copies
+can unbalance the tasks, and no list of all pairs ever exists.
+
+The number of tiles grows with the product of the two sizes. So with many blocks, a few tiles go
+first and give each row a *floor*, its last place so far. ``similarity`` and ``dense_search`` then
+use bounds to leave out whatever cannot reach it.
 """
 
 from __future__ import annotations
@@ -32,12 +32,13 @@ MAX_TILE_BYTES = 256 * 2**20
 TASKS_PER_CORE = 16
 STRIP_CELLS = 500_000
 # With fewer blocks than this, floors save less than a second pass costs.
-TWO_PASS_BLOCKS = 9
+TWO_PASS_BLOCKS = 16
 
 # The ``side`` of a row in its ``tile``.
 QUERY, TARGET, EXCLUDED = range(3)
 
-_MATCH = pa.schema([("query", pa.int64()), ("target", pa.int64()), ("level", pa.int64())])
+MATCH = pa.schema([("query", pa.int64()), ("target", pa.int64()), ("level", pa.int64())])
+
 _COLUMNS_PER_GROUP = 16
 
 # Chooses matches from a matrix of levels, given the ids of its rows and of its columns.
@@ -57,44 +58,101 @@ class Scorer:
     scale: float
     lowest: int
 
+    def load(self) -> Column:
+        """The share of a block that a row takes up, by its values or by its cells in a tile."""
+        max_rows = math.isqrt(MAX_TILE_BYTES // np.dtype(self.dtype).itemsize)
+        return F.greatest(F.size("values") / MAX_BLOCK_VALUES, F.lit(1 / max_rows))
 
-def nearest(
-    targets: DataFrame,
-    scorer: Scorer,
-    length: int,
-    queries: DataFrame | None = None,
-    excluded: DataFrame | None = None,
-) -> DataFrame:
-    """Each ``query`` id's best ``target`` ids with ``score`` and ``rank``; ties to the higher id.
+
+class Layout:
+    """The tiles in which all blocks of queries meet the ``across`` blocks of targets.
 
     Without ``queries`` the targets are matched with each other, and each tile serves both of its
-    blocks. Otherwise ``excluded`` may list pairs of ``query`` and ``target`` to leave out.
+    blocks. Otherwise ``excluded`` may list pairs of ``query`` and ``target`` to leave out. A caller
+    that knows the targets' total ``load`` saves a pass over them.
     """
-    layout = _Layout(targets, queries, excluded, scorer)
-    if layout.across < TWO_PASS_BLOCKS:
-        return _scored(_best_matches(layout.rows(), scorer, length), scorer)
-    early = layout.rows("is_early")
-    return nearest_in_two_passes(early, partial(layout.rows, "NOT is_early"), scorer, length)
+
+    def __init__(
+        self,
+        targets: DataFrame,
+        scorer: Scorer,
+        queries: DataFrame | None = None,
+        excluded: DataFrame | None = None,
+        load: float | None = None,
+    ) -> None:
+        self._targets, self._queries, self._excluded = targets, queries, excluded
+        cores = targets.sparkSession.sparkContext.defaultParallelism
+        blocks = math.ceil(_total_load(targets, scorer) if load is None else load)
+        self.across = max(blocks, math.isqrt(4 * cores if queries is None else cores))
+        if queries is not None:
+            self._down = math.ceil(max(_total_load(queries, scorer), cores / self.across))
+
+    def rows(self, early_only: bool = False) -> DataFrame:
+        """A query's early tiles hold the square root of the number of target blocks."""
+        early_blocks = math.isqrt(self.across) if early_only else self.across
+        if self._queries is not None:
+            targets = self._targets.where(hash_bucket(self.across, "id") < early_blocks)
+            rows = _lay_out_grid(self._queries, targets, self._excluded, self._down, early_blocks)
+            return deal_tiles(rows.drop("home"), self._down * early_blocks)
+        rows = _lay_out_triangles(self._targets, self.across, early_blocks)
+        tiles = math.ceil(self.across / early_blocks) * math.comb(early_blocks + 1, 2)
+        return deal_tiles(rows.drop("home"), tiles)
+
+
+def deal_tiles(rows: DataFrame, n_tiles: int) -> DataFrame:
+    """Give the tasks the tiles, which are numbered from 0, in turn."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartitionById(max(1, min(n_tiles, cores * TASKS_PER_CORE)), "tile")
+
+
+def map_tiles(rows: DataFrame, match: Callable[[pa.Table], Iterator[pa.RecordBatch]]) -> DataFrame:
+    """The ``query``, ``target`` and ``level`` of all that ``match`` finds in each ``tile``."""
+
+    def match_tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from match(pa.Table.from_batches(list(batches)))
+
+    schema = "query bigint, target bigint, level bigint"
+    return rows.groupBy("tile").applyInArrow(match_tile, schema)
+
+
+def tile_winners(rows: DataFrame, scorer: Scorer, length: int) -> DataFrame:
+    """Each query's best matches in each tile, if they reach any floor that it has."""
+    pick = partial(best_per_row, length=length, lowest=scorer.lowest)
+    return map_tiles(rows, partial(_match_tile, scorer=scorer, pick=pick))
+
+
+def best_of(matches: DataFrame, length: int) -> DataFrame:
+    """Each query's best matches with their ``rank``; ties go to the higher target id."""
+    return top_per_key(matches, ["query"], [F.desc("level"), F.desc("target")], length)
+
+
+def floors_of(best: DataFrame, length: int) -> DataFrame:
+    """The ``floor`` level and ``floor_id`` of each query ``id`` whose list is full."""
+    last_places = best.where(F.col("rank") == length)
+    return last_places.selectExpr("query id", "level floor", "target floor_id")
+
+
+def scored(best: DataFrame, scorer: Scorer) -> DataFrame:
+    return best.select("query", "target", (F.col("level") / scorer.scale).alias("score"), "rank")
 
 
 def nearest_in_two_passes(
     early: DataFrame, late: Callable[[DataFrame], DataFrame], scorer: Scorer, length: int
 ) -> DataFrame:
-    """``nearest`` for rows that have their ``tile`` and ``side`` and are partitioned by tile.
+    """The ``scored`` lists of rows that have their ``tile`` and ``side``.
 
-    ``late`` gets the ``floor`` level and ``floor_id`` of each query ``id`` whose list the early
-    tiles have filled, and returns the rows of the other tiles, with those two columns added.
+    ``late`` gets the ``floors_of`` the early tiles, and returns the rows of the other tiles with
+    those two columns added.
     """
-    first = materialize(_best_matches(early, scorer, length))
-    last_places = first.where(F.col("rank") == length)
-    floors = last_places.selectExpr("query id", "level floor", "target floor_id")
-    return _scored(_best_matches(late(floors), scorer, length, first.drop("rank")), scorer)
+    first = materialize(best_of(tile_winners(early, scorer, length), length))
+    second = tile_winners(late(floors_of(first, length)), scorer, length)
+    return scored(best_of(second.unionByName(first.drop("rank")), length), scorer)
 
 
 def all_matches(targets: DataFrame, scorer: Scorer, queries: DataFrame) -> DataFrame:
     """Every ``query`` and ``target`` whose ``score`` reaches the scorer's lowest level."""
-    pick = partial(_cells_from, lowest=scorer.lowest)
-    matches = _match_tiles(_Layout(targets, queries, None, scorer).rows(), scorer, pick)
+    match = partial(_match_tile, scorer=scorer, pick=partial(_cells_from, lowest=scorer.lowest))
+    matches = map_tiles(Layout(targets, scorer, queries).rows(), match)
     return matches.select("query", "target", (F.col("level") / scorer.scale).alias("score"))
 
 
@@ -104,83 +162,30 @@ def row_strips(height: int, width: int) -> Iterator[slice]:
     return (slice(top, min(top + step, height)) for top in range(0, height, step))
 
 
-class _Layout:
-    """The tiles in which all blocks of queries meet the ``across`` blocks of targets."""
-
-    def __init__(
-        self,
-        targets: DataFrame,
-        queries: DataFrame | None,
-        excluded: DataFrame | None,
-        scorer: Scorer,
-    ) -> None:
-        self._targets, self._queries, self._excluded = targets, queries, excluded
-        cores = targets.sparkSession.sparkContext.defaultParallelism
-        if queries is None:
-            self.across = _count_blocks(targets, scorer, at_least=math.isqrt(4 * cores))
-            tiles = self.across * (self.across + 1) // 2
-        else:
-            self.across = _count_blocks(targets, scorer, at_least=math.isqrt(cores))
-            self._down = _count_blocks(queries, scorer, at_least=math.ceil(cores / self.across))
-            tiles = self._down * self.across
-        self._tasks = min(tiles, cores * TASKS_PER_CORE)
-
-    def rows(self, wanted_tiles: str = "true", floors: DataFrame | None = None) -> DataFrame:
-        """A query's early tiles hold the square root of the number of target blocks."""
-        asking = self._targets if self._queries is None else self._queries
-        if floors is not None:
-            asking = asking.join(floors, "id", "left")
-        early_blocks = math.isqrt(self.across)
-        if self._queries is None:
-            rows = _lay_out_triangle(asking, self.across, early_blocks)
-        else:
-            rows = _lay_out_grid(asking, self._targets, self._excluded, self._down, self.across)
-            rows = rows.withColumn("is_early", F.col("tile") % self.across < early_blocks)
-        return rows.where(wanted_tiles).drop("is_early").repartitionById(self._tasks, "tile")
-
-
-def _best_matches(
-    rows: DataFrame, scorer: Scorer, length: int, earlier: DataFrame | None = None
-) -> DataFrame:
-    pick = partial(_best_per_row, length=length, lowest=scorer.lowest)
-    matches = _match_tiles(rows, scorer, pick)
-    if earlier is not None:
-        matches = matches.unionByName(earlier)
-    return top_per_key(matches, ["query"], [F.desc("level"), F.desc("target")], length)
+def sides_of(tile: pa.Table) -> Iterator[pa.Table]:
+    """A tile's queries, targets and excluded pairs, each by ascending id."""
+    sides = (QUERY, TARGET, EXCLUDED)
+    return (tile.filter(pc.equal(tile["side"], side)).sort_by("id") for side in sides)
 
 
-def _scored(best: DataFrame, scorer: Scorer) -> DataFrame:
-    return best.select("query", "target", (F.col("level") / scorer.scale).alias("score"), "rank")
-
-
-def _match_tiles(rows: DataFrame, scorer: Scorer, pick: _Picker) -> DataFrame:
-    def match_tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield from _match_tile(pa.Table.from_batches(list(batches)), scorer, pick)
-
-    schema = "query bigint, target bigint, level bigint"
-    return rows.groupBy("tile").applyInArrow(match_tile, schema)
-
-
-def _count_blocks(vectors: DataFrame, scorer: Scorer, at_least: int) -> int:
-    rows, values = vectors.selectExpr("count(*)", "coalesce(sum(size(values)), 0)").first()
-    max_rows = math.isqrt(MAX_TILE_BYTES // np.dtype(scorer.dtype).itemsize)
-    return max(at_least, math.ceil(rows / max_rows), math.ceil(values / MAX_BLOCK_VALUES))
+def _total_load(vectors: DataFrame, scorer: Scorer) -> float:
+    return vectors.agg(F.sum(scorer.load())).first()[0] or 0
 
 
 def _each_of(blocks: int) -> Column:
     return F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
 
 
-def _lay_out_triangle(vectors: DataFrame, blocks: int, early_blocks: int) -> DataFrame:
-    """Send each row to the tiles where its block meets itself and each other block."""
-    meetings = vectors.withColumn("own", hash_bucket(blocks, "id"))
-    return meetings.withColumn("other", _each_of(blocks)).selectExpr(
+def _lay_out_triangles(vectors: DataFrame, blocks: int, side: int) -> DataFrame:
+    """Send each row to the tiles where its block meets those of its run of ``side`` blocks."""
+    block = hash_bucket(blocks, "home")
+    meetings = vectors.withColumn("block", block).withColumn("other", _each_of(side))
+    return meetings.withColumn("own", F.col("block") % side).selectExpr(
         *vectors.columns,
-        "int(bigint(greatest(own, other)) * (greatest(own, other) + 1) div 2) + least(own, other)"
-        " AS tile",
+        f"int(block div {side} * {math.comb(side + 1, 2)} + least(own, other)"
+        " + bigint(greatest(own, other)) * (greatest(own, other) + 1) div 2) AS tile",
         f"if(own <= other, {QUERY}, {TARGET}) AS side",
         "own = other AS diagonal",
-        f"own div {early_blocks} = other div {early_blocks} AS is_early",
     )
 
 
@@ -192,24 +197,25 @@ def _lay_out_grid(
     def place(rows: DataFrame, side: int, row: Column, column: Column) -> DataFrame:
         return rows.withColumns({"tile": row * across + column, "side": F.lit(side)}).drop("other")
 
+    def column_of(target: str) -> Column:
+        """Independent of the hash that chose the targets of the early tiles."""
+        return hash_bucket(across, target, F.lit(TARGET))
+
     other = F.col("other")
     along = queries.withColumn("other", _each_of(across))
     downwards = targets.withColumn("other", _each_of(down))
     rows = place(along, QUERY, hash_bucket(down, "id"), other).unionByName(
-        place(downwards, TARGET, other, hash_bucket(across, "id")), allowMissingColumns=True
+        place(downwards, TARGET, other, column_of("id")), allowMissingColumns=True
     )
     if excluded is None:
         return rows
     bans = excluded.selectExpr("query id", "target banned")
-    bans = place(bans, EXCLUDED, hash_bucket(down, "id"), hash_bucket(across, "banned"))
+    bans = place(bans, EXCLUDED, hash_bucket(down, "id"), column_of("banned"))
     return rows.unionByName(bans, allowMissingColumns=True)
 
 
 def _match_tile(tile: pa.Table, scorer: Scorer, pick: _Picker) -> Iterator[pa.RecordBatch]:
-    queries, targets, bans = (
-        tile.filter(pc.equal(tile["side"], side)).sort_by("id")
-        for side in (QUERY, TARGET, EXCLUDED)
-    )
+    queries, targets, bans = sides_of(tile)
     symmetric = "diagonal" in tile.column_names
     diagonal = symmetric and tile["diagonal"][0].as_py()
     if diagonal:
@@ -228,13 +234,14 @@ def _match_tile(tile: pa.Table, scorer: Scorer, pick: _Picker) -> Iterator[pa.Re
         levels[cells["row"].to_numpy(), cells["column"].to_numpy()] = scorer.lowest - 1
 
     for matches in pick(levels, query_ids, target_ids):
-        yield _above_floors(matches, queries)
+        yield above_floors(matches, queries)
     if symmetric and not diagonal:
         for matches in pick(levels.T, target_ids, query_ids):
-            yield _above_floors(matches, targets)
+            yield above_floors(matches, targets)
 
 
-def _above_floors(matches: pa.RecordBatch, queries: pa.Table) -> pa.RecordBatch:
+def above_floors(matches: pa.RecordBatch, queries: pa.Table) -> pa.RecordBatch:
+    """The matches that rank no lower than their query's floor."""
     if "floor" not in queries.column_names:
         return matches
     rows = queries["id"].to_numpy().searchsorted(matches["query"])
@@ -250,10 +257,10 @@ def _cells_from(
     for strip in row_strips(*levels.shape):
         rows, columns = np.nonzero(levels[strip] >= lowest)
         found = [row_ids[strip][rows], column_ids[columns], levels[strip][rows, columns]]
-        yield pa.record_batch(found, schema=_MATCH)
+        yield pa.record_batch(found, schema=MATCH)
 
 
-def _best_per_row(
+def best_per_row(
     levels: np.ndarray, row_ids: np.ndarray, column_ids: np.ndarray, length: int, lowest: int
 ) -> Iterator[pa.RecordBatch]:
     """Each row's highest cells. Columns ascend by id, so a cell's column settles its ties."""
@@ -270,7 +277,7 @@ def _best_per_row(
         rows, places = np.nonzero(best_levels >= lowest)
         columns = best_columns[rows, places]
         found = [row_ids[strip][rows], column_ids[columns], best_levels[rows, places]]
-        yield pa.record_batch(found, schema=_MATCH)
+        yield pa.record_batch(found, schema=MATCH)
 
 
 def _largest(keys: np.ndarray, count: int) -> np.ndarray:

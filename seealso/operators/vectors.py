@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from seealso.functions.numeric import hash_bucket, round_score
 from seealso.operators import skew
-from seealso.operators.ranking import best_per_page, top_per_key
+from seealso.operators.ranking import best_per_page, top_per_key, with_unique_ids
 from seealso.sources.schemas import PAIR
 from seealso.sources.scratch import materialize
 
@@ -35,6 +35,15 @@ def page_vectors(weights: DataFrame, pages: DataFrame | None = None) -> DataFram
     )
 
 
+def with_numbered_terms(vectors: DataFrame) -> DataFrame:
+    """The same vectors with ``doc_freqs``, and with small numbers in place of their terms."""
+    entries = vectors.select("page_id", F.inline(F.arrays_zip("terms", "values")))
+    vocabulary = materialize(with_unique_ids(entries.groupBy("terms").count(), "term", above=0))
+    weights = skew.join_counted(entries, vocabulary, "terms", ["page_id"])
+    weights = weights.selectExpr("page_id", "term", "values weight", "count doc_freq")
+    return page_vectors(weights, vectors)
+
+
 def cosine_similarity(pairs: DataFrame, vectors: DataFrame) -> DataFrame:
     """Add the exact ``cosine`` to each distinct pair whose two pages are among ``vectors``."""
     cosine = f"aggregate(map_values({_PRODUCTS}), 0D, (total, part) -> total + coalesce(part, 0))"

@@ -200,7 +200,7 @@ TILE_SHAPES = st.tuples(st.integers(1, 3), st.integers(1, 120))
 @given(arrays(np.int8, TILE_SHAPES, elements=st.integers(-1, 99)), st.integers(1, 5))
 def test_a_tile_picks_the_highest_cells_and_the_later_of_equals(levels, length):
     row_ids, column_ids = map(np.arange, levels.shape)
-    picked = tiles._best_per_row(levels, row_ids, column_ids, length, lowest=0)
+    picked = tiles.best_per_row(levels, row_ids, column_ids, length, lowest=0)
     expected = [
         (row, column, level)
         for row in row_ids
