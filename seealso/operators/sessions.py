@@ -16,18 +16,25 @@ from seealso.functions.time import more_than_minutes_apart, time_slot, utc_midni
 from seealso.operators.ranking import number_rows
 from seealso.operators.skew import HotSplit, split_hot, spread
 from seealso.settings import ALL_TIME, GAP_MINUTES, DateWindow
+from seealso.sources.schemas import HIT_DATE
 from seealso.sources.scratch import materialize
 
 SESSION = ["user_id", "session_start"]
 
 
 def filter_date_window(hits: DataFrame, window: DateWindow) -> DataFrame:
-    """The hits whose ``ts`` falls on one of the window's days."""
+    """The hits whose ``ts`` falls on one of the window's days.
+
+    Of a log that is stored in a folder per day, only the window's folders are read.
+    """
+    by_day = HIT_DATE in hits.columns
     if window.start:
         hits = hits.where(F.col("ts") >= utc_midnight(window.start))
+        hits = hits.where(F.col(HIT_DATE) >= window.start) if by_day else hits
     if window.end:
         hits = hits.where(F.col("ts") < utc_midnight(window.end + timedelta(days=1)))
-    return hits
+        hits = hits.where(F.col(HIT_DATE) <= window.end) if by_day else hits
+    return hits.drop(HIT_DATE)
 
 
 def is_complete_hit() -> Column:

@@ -70,7 +70,7 @@ def recommend_by_content(
     corpus = index_articles(inputs, whitelist, stop_words, legacy_trim)
     scores = labelled(content_scores(corpus, version, length, pad_zeros), _LABELS[version])
     table = outputs.recommendations
-    table.add_scores(table.unseen(scores))
+    table.add_missing_scores(scores)
     return table.scores(_LABELS[version])
 
 
@@ -235,10 +235,11 @@ def content_scores(
     corpus: Corpus, version: str = "v2", length: int = LIST_LENGTH, pad_zeros: bool = True
 ) -> DataFrame:
     """The ranked content lists of a corpus."""
-    weights = weigh_by_idf(corpus.counts, numbered_vocabulary(corpus))
     if version == "v1":
-        weights = weigh_by_count(weights)
-    return top_k_similar(page_vectors(weights, corpus.pages), length, pad_zeros=pad_zeros)
+        vectors = page_vectors(weigh_by_count(corpus.counts), corpus.pages)
+    else:
+        vectors = tfidf_vectors(corpus)
+    return top_k_similar(vectors, length, pad_zeros=pad_zeros)
 
 
 def tfidf_vectors(corpus: Corpus) -> DataFrame:

@@ -7,20 +7,28 @@ later runs go on from there.
 from __future__ import annotations
 
 import logging
+import re
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seealso.operators.catalog import mark_pages, restrict_to_pages
-from seealso.operators.hybrid import labelled
+from seealso.operators.hybrid import blend_stored, labelled, of_algorithm
 from seealso.operators.navigation import of_window, score_visits
+from seealso.operators.similarity import top_k_similar
+from seealso.operators.whitelist import compare_whitelists, listed_pages
+from seealso.plans.content import tfidf_vectors
+from seealso.plans.corpus import corpus_of
 from seealso.plans.navigation import read_visits, stored_count_scores
-from seealso.plans.whitelist import whitelisted_pages
+from seealso.plans.whitelist import LAST_BUILT, whitelisted_pages
 from seealso.settings import (
     ANALYSIS_WINDOW,
+    CONTENT_V2,
     DEFAULT_RULES,
     GAP_MINUTES,
+    HYBRID,
+    LIST_LENGTH,
     NAVIGATION,
     DateWindow,
     WhitelistRules,
@@ -32,19 +40,20 @@ from seealso.sources.recommendations import (
     RecommendationTable,
     insert_new_recommendations,
     insert_strict_recommendations,
+    score_action,
 )
 from seealso.sources.schemas import PAIR, RECOMMENDATION_KEY
 from seealso.sources.scratch import materialize
+from seealso.sources.tables import tag_for
 
 log = logging.getLogger(__name__)
 
-# Stored scores have two decimals, so a smaller difference is no change.
-SCORE_TOLERANCE = 0.005
-
 _BATCH_LOG = (
     "batch_no int, offered_rows bigint, conflict_rows bigint, written_rows bigint,"
     " table_rows bigint"
 )
+# The tag of a maintenance stage: the table's version before the run, the settings, the stage.
+_STAGE_TAG = re.compile(r"maintain-(?P<start>\d+)-(?P<settings>\w+)-(?P<stage>\d)")
 
 
 def append_new_recommendations(
@@ -97,13 +106,7 @@ def replace_navigation_recommendations(
 
     old = stored.where(is_navigation).selectExpr(*PAIR, "rec_id", "loaded_at", "score old_score")
     new = score_visits(visits).selectExpr(*PAIR, "score new_score")
-    action = (
-        F.when(F.col("old_score").isNull(), "insert")
-        .when(F.col("new_score").isNull(), "delete")
-        .when(F.abs(F.col("new_score") - F.col("old_score")) < SCORE_TOLERANCE, "keep")
-        .otherwise("update")
-    )
-    changes = materialize(old.join(new, PAIR, "full").withColumn("action", action))
+    changes = materialize(old.join(new, PAIR, "full").withColumn("action", score_action()))
 
     merged = changes.withColumns(
         {
@@ -135,3 +138,72 @@ def prune_stale_recommendations(
     return mark_pages(stale, inputs.read("wiki_page"), "pages_exist").selectExpr(
         "rec_id", *RECOMMENDATION_KEY, "if(pages_exist, 'not_whitelisted', 'deleted_page') reason"
     )
+
+
+def maintain_recommendations(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    rules: WhitelistRules = DEFAULT_RULES,
+    window: DateWindow = ANALYSIS_WINDOW,
+    gap_minutes: int = GAP_MINUTES,
+    hits_from: str | None = None,
+    since: str = LAST_BUILT,
+    length: int = LIST_LENGTH,
+) -> DataFrame:
+    """Bring the live table up to date without rebuilding it, and return what became of each row.
+
+    Four stages change the table in turn. They delete the rows of unlisted pages, renew the
+    navigation scores, recompute the TF-IDF lists that are empty or whose article was added or
+    edited from ``since`` on, and blend the hybrid scores again. Rows that stay keep their
+    ``rec_id``, and only changed ones get a new load time. The table can be read between any two
+    stages, and a stopped run is resumed after its last finished one.
+    """
+    inputs, table = Inputs(spark, data_dir, hits_from), Outputs(spark, output_dir).recommendations
+    if not table.exists():
+        table.replace(inputs.recommendations())
+    whitelist = materialize(listed_pages(inputs.wiki(), rules))
+
+    def merge(label: str, scores: DataFrame, tag: str) -> None:
+        # Not even the id of a row that this run has deleted is given out again.
+        last_id = max(table.last_id(), table.last_id(as_of=start))
+        table.merge_scores(label, labelled(scores, label), last_id, tag)
+
+    def prune(tag: str) -> None:
+        table.replace(restrict_to_pages(table.read(), whitelist, *PAIR), tag)
+
+    def renew_navigation(tag: str) -> None:
+        merge(NAVIGATION, score_visits(read_visits(inputs, whitelist, window, gap_minutes)), tag)
+
+    def renew_content(tag: str) -> None:
+        changes = compare_whitelists(listed_pages(inputs.wiki().before(since), rules), whitelist)
+        unchanged = changes.where("change = 'unchanged'")
+        kept = restrict_to_pages(of_algorithm(table.read(), CONTENT_V2), unchanged, "page_id_x")
+        served = kept.selectExpr("page_id_x page_id").distinct()
+        vectors = tfidf_vectors(corpus_of(inputs, whitelist))
+        due = materialize(vectors.join(served, "page_id", "left_anti"))
+        merge(CONTENT_V2, kept.unionByName(top_k_similar(vectors, length, due).drop("rank")), tag)
+
+    def blend(tag: str) -> None:
+        with table.bucketed() as stored:
+            merge(HYBRID, blend_stored(stored), tag)
+
+    stages = (prune, renew_navigation, renew_content, blend)
+    settings = tag_for(rules, window, gap_minutes, since, length)
+    start, finished = _progress(table, settings, len(stages))
+    for number, stage in enumerate(stages[finished:], finished + 1):
+        stage(f"maintain-{start}-{settings}-{number}")
+
+    old = table.read(as_of=start).selectExpr(*RECOMMENDATION_KEY, "score old_score")
+    new = table.read().selectExpr(*RECOMMENDATION_KEY, "score new_score")
+    changes = old.join(new, RECOMMENDATION_KEY, "full").withColumn("action", score_action())
+    return changes.select(*RECOMMENDATION_KEY, "action", "old_score", "new_score")
+
+
+def _progress(table: RecommendationTable, settings: str, n_stages: int) -> tuple[int, int]:
+    """The version from which the run starts or has started, and how many stages are finished."""
+    last = _STAGE_TAG.fullmatch(table.last_tag() or "")
+    if not last or int(last["stage"]) == n_stages:
+        return table.version(), 0
+    return int(last["start"]), int(last["stage"]) if last["settings"] == settings else 0

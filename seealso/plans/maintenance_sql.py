@@ -1,7 +1,8 @@
 """The maintenance jobs' results in DuckDB SQL."""
 
+from seealso.plans.hybrid_sql import FULL_REFRESH, blend
 from seealso.plans.navigation_sql import OF_WINDOW, STORED_SCORES, WINDOW_SCORES
-from seealso.plans.whitelist_sql import WHITELIST
+from seealso.plans.whitelist_sql import WHITELIST, WHITELIST_CHANGES
 
 INCOMING = f"""{STORED_SCORES},
 incoming AS (
@@ -34,3 +35,34 @@ SELECT rec_id, page_id_x, page_id_y, algorithm,
         AS reason
 FROM stored_recommendations WHERE page_id_x NOT IN (FROM listed) OR page_id_y NOT IN (FROM listed)
 """
+
+
+def maintenance_changes(starting_table: str) -> str:
+    """What maintaining a table of recommendations does to each of its rows."""
+    return f"""
+WITH {FULL_REFRESH}, {WHITELIST_CHANGES},
+starting AS MATERIALIZED (SELECT page_id_x, page_id_y, algorithm, score FROM {starting_table}),
+pruned AS MATERIALIZED (
+    FROM starting
+    WHERE page_id_x IN (SELECT page_id FROM whitelist)
+        AND page_id_y IN (SELECT page_id FROM whitelist)
+),
+kept_lists AS (
+    FROM pruned
+    WHERE algorithm = 'content-based-v2'
+        AND page_id_x IN (SELECT page_id FROM changes WHERE change = 'unchanged')
+),
+renewed AS MATERIALIZED (
+    FROM pruned WHERE algorithm NOT IN ('user-navigation-based', 'content-based-v2', 'hybrid')
+    UNION ALL FROM kept_lists
+    UNION ALL FROM fresh ANTI JOIN kept_lists USING (page_id_x, algorithm)
+),
+ending AS (FROM renewed UNION ALL FROM {blend("renewed")})
+SELECT page_id_x, page_id_y, algorithm,
+    CASE WHEN starting.score IS NULL THEN 'insert' WHEN ending.score IS NULL THEN 'delete'
+        WHEN abs(starting.score - ending.score) < 0.005 THEN 'keep' ELSE 'update' END AS action,
+    starting.score AS old_score, ending.score AS new_score
+FROM starting FULL JOIN ending USING (page_id_x, page_id_y, algorithm)"""
+
+
+MAINTAIN_RECOMMENDATIONS = maintenance_changes("stored_recommendations")

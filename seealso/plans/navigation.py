@@ -1,13 +1,18 @@
-"""Jobs that recommend the pages which readers view together."""
+"""Jobs that recommend the pages which readers view together.
+
+``hits_from`` names the output folder of ``stream_land_hits``. A job then reads the landed days of
+its window instead of the input folder's ``page_hits``.
+"""
 
 from __future__ import annotations
 
 import uuid
 from collections.abc import Callable, Sequence
 from datetime import date
+from functools import reduce
 from itertools import batched
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seealso.functions.time import more_than_minutes_apart, utc_date, utc_midnight
@@ -26,7 +31,6 @@ from seealso.operators.navigation import (
     join_pair_stats,
     navigation_score,
     normalize_scores,
-    of_window,
     ordered_coviews,
     page_counts,
     page_sessions,
@@ -53,6 +57,8 @@ from seealso.sources.outputs import Outputs
 from seealso.sources.recommendations import require_new_keys
 from seealso.sources.schemas import COUNTS, PAGE_HITS, PAIR, PAIR_STATS_KEY, PERIOD
 from seealso.sources.tables import Table
+from seealso.streaming.feed import Pace, follow
+from seealso.streaming.landing import Landing
 from seealso.streaming.live_coviews import LiveCoviews
 
 _MONTHLY_SCORES = (
@@ -69,12 +75,13 @@ def count_page_stats(
     rules: WhitelistRules = DEFAULT_RULES,
     window: DateWindow = ANALYSIS_WINDOW,
     gap_minutes: int = GAP_MINUTES,
+    hits_from: str | None = None,
 ) -> DataFrame:
     """Store the unique pageviews of the sessions with and without each whitelisted page.
 
     Counts that are already stored for the window stay as they are.
     """
-    inputs, table = Inputs(spark, data_dir), Outputs(spark, output_dir).page_stats
+    inputs, table = Inputs(spark, data_dir, hits_from), Outputs(spark, output_dir).page_stats
     visits = read_visits(inputs, whitelisted_pages(inputs, rules), window, gap_minutes)
     pages, _ = window_stats(visits, window)
     return _store_counts(table, pages, window)
@@ -88,12 +95,13 @@ def count_pair_stats(
     rules: WhitelistRules = DEFAULT_RULES,
     window: DateWindow = ANALYSIS_WINDOW,
     gap_minutes: int = GAP_MINUTES,
+    hits_from: str | None = None,
 ) -> DataFrame:
     """Store, for pages viewed together, the sessions with both and those with only the second.
 
     Counts that are already stored for the window stay as they are.
     """
-    inputs, table = Inputs(spark, data_dir), Outputs(spark, output_dir).pair_stats
+    inputs, table = Inputs(spark, data_dir, hits_from), Outputs(spark, output_dir).pair_stats
     visits = read_visits(inputs, whitelisted_pages(inputs, rules), window, gap_minutes)
     _, pairs = window_stats(visits, window)
     return _store_counts(table, pairs, window)
@@ -108,6 +116,7 @@ def recommend_by_navigation(
     reuse_whitelist: bool = False,
     window: DateWindow = ANALYSIS_WINDOW,
     gap_minutes: int = GAP_MINUTES,
+    hits_from: str | None = None,
     view_baseline: bool = False,
     normalize: bool = False,
     replace_scores: bool = False,
@@ -115,18 +124,17 @@ def recommend_by_navigation(
     """Score how much more each page is read with another than without it, from raw hits.
 
     Stores the whitelist, the scores, and both count tables, in which this run's counts replace
-    all earlier ones of the window. If a pair has a navigation score already, ``DuplicateKeyError``
-    is raised and no table is written, unless ``replace_scores`` is set. ``view_baseline`` selects
-    the other score of ``recommend_by_view_baseline``; ``normalize`` scales each list by its best.
+    all earlier ones of the window; other windows are neither read nor written. If a pair has a
+    navigation score already, ``DuplicateKeyError`` is raised and no table is written, unless
+    ``replace_scores`` is set. ``view_baseline`` selects the other score of
+    ``recommend_by_view_baseline``; ``normalize`` scales each list by its best.
     """
-    inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
+    inputs, outputs = Inputs(spark, data_dir, hits_from), Outputs(spark, output_dir)
     rules = reusing_whitelist(rules, outputs, reuse_whitelist)
 
     def count_and_score(target: Outputs) -> DataFrame:
         visits = read_visits(inputs, write_whitelist(inputs, target, rules), window, gap_minutes)
-        pages, pairs = window_stats(visits, window)
-        _replace_window(target.page_stats, pages, window)
-        _replace_window(target.pair_stats, pairs, window)
+        store_window(target, visits, window)
         scores = score_window(target, window, view_baseline)
         if normalize:
             return normalize_scores(scores).withColumn("score", F.col("normalized_score"))
@@ -135,6 +143,53 @@ def recommend_by_navigation(
     return store_navigation(outputs, count_and_score, replace_scores)
 
 
+def recommend_from_landed_hits(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    rules: WhitelistRules = DEFAULT_RULES,
+    starts: Sequence[date] = (ANALYSIS_WINDOW.start, date(2014, 6, 1)),
+    ends: Sequence[date] = (ANALYSIS_WINDOW.end, date(2015, 5, 31)),
+    gap_minutes: int = GAP_MINUTES,
+    pace: Pace = Pace(batches=1),
+) -> DataFrame:
+    """Land the hit log delivery by delivery, and after each run the navigation job for a window.
+
+    The windows run from ``starts`` to ``ends``. A window's delivery is what was received by the
+    end of its last day, and the last delivery is all the rest. The runs share both count tables.
+    Each keeps its scores in a folder of its own under ``runs``, and is never done again, so later
+    hits change none of its rows. Returns every run's pairs with their counts and scores.
+    """
+    inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
+    landing, landed = Landing(outputs), Inputs(spark, data_dir, outputs.folder)
+    landing.accepted.start_from(landing.accepted.read())
+    whitelist = write_whitelist(inputs, outputs, rules)
+    windows = [DateWindow(*dates) for dates in zip(starts, ends, strict=True)]
+
+    def land(name: str, is_due: Column) -> None:
+        def absorb(batch: DataFrame, tag: str) -> None:
+            landing.absorb(batch.where(is_due), tag)
+
+        follow(inputs, "page_hits", outputs, f"landing-{name}", absorb, pace)
+
+    results, was_due = [], F.lit(False)
+    for window in windows:
+        name = f"{window.start}_{window.end}"
+        in_time = F.col("received_at") < utc_midnight(window.afterwards().start)
+        is_due = F.lit(True) if window is windows[-1] else in_time
+        scores = Outputs(spark, outputs.path(f"runs/{name}")).recommendations
+        if not scores.exists():
+            land(name, is_due & ~was_due)
+            store_window(outputs, read_visits(landed, whitelist, window, gap_minutes), window)
+            scores.add_scores(score_window(outputs, window))
+        results.append(_counts_of(outputs, window).join(scores.scores().hint("merge"), PAIR))
+        was_due |= is_due
+
+    counts = ("sessions_both", "with_x uniquepageviews_x", "without_x uniquepageviews_not_x")
+    return reduce(DataFrame.union, results).selectExpr(*PAIR_STATS_KEY, *counts, "score")
+
+
 def recommend_by_view_baseline(
     spark: SparkSession,
     data_dir: str,
@@ -306,10 +361,16 @@ def read_visits(
     return store_visits(page_sessions(hits, whitelist, window, gap_minutes))
 
 
+def store_window(outputs: Outputs, visits: Visits, window: DateWindow) -> None:
+    """Replace one window's partition of both count tables."""
+    pages, pairs = window_stats(visits, window)
+    outputs.page_stats.replace_partitions(pages, window.dates)
+    outputs.pair_stats.replace_partitions(pairs, window.dates)
+
+
 def score_window(outputs: Outputs, window: DateWindow, view_baseline: bool = False) -> DataFrame:
     """Labelled navigation scores from the counts that the output folder holds for a window."""
-    pairs, pages = (of_window(t.read(), window) for t in (outputs.pair_stats, outputs.page_stats))
-    scores = join_pair_stats(pairs, pages).withColumn("score", navigation_score(view_baseline))
+    scores = _counts_of(outputs, window).withColumn("score", navigation_score(view_baseline))
     return labelled(scores, NAVIGATION)
 
 
@@ -321,14 +382,18 @@ def store_navigation(
 ) -> DataFrame:
     """Run a step that writes count tables and returns their scores, and store those scores.
 
-    Where a key could clash, the step first runs in scratch space, so a refused run leaves no trace.
+    Where a key could clash, the step runs in scratch space and its tables are taken over only once
+    the keys are found to be new, so a refused run leaves no trace.
     """
     table = outputs.recommendations
     if replace_scores:
         table.replace_scores(NAVIGATION, count_and_score(outputs), tag)
+    elif table.exists() and not table.scores(NAVIGATION).isEmpty():
+        trial = Outputs(outputs.spark)
+        scores, _ = require_new_keys(table, count_and_score(trial))
+        _take_over(trial, outputs)
+        table.add_scores(scores, tag)
     else:
-        if table.exists() and not table.scores(NAVIGATION).isEmpty():
-            require_new_keys(table, count_and_score(Outputs(outputs.spark)))
         table.add_scores(count_and_score(outputs), tag)
     return navigation_rows(table.last_written())
 
@@ -344,11 +409,21 @@ def stored_count_scores(inputs: Inputs) -> DataFrame:
     return score_navigation(inputs.read("stored_pair_stats"), pages, by=PERIOD)
 
 
-def _store_counts(table: Table, counts: DataFrame, window: DateWindow) -> DataFrame:
-    table.append(table.unseen(counts))
-    return of_window(table.read(), window).select(*table.key, *COUNTS)
+def _counts_of(outputs: Outputs, window: DateWindow) -> DataFrame:
+    tables = (outputs.pair_stats, outputs.page_stats)
+    return join_pair_stats(*(table.read_partitions(window.dates) for table in tables))
 
 
-def _replace_window(table: Table, counts: DataFrame, window: DateWindow) -> None:
-    same = F.col("start_date").eqNullSafe(window.start) & F.col("end_date").eqNullSafe(window.end)
-    table.replace(table.read().where(~same).unionByName(counts.select(*table.schema.names)))
+def _store_counts(table: Table, counts: DataFrame, window: DateWindow) -> DataFrame:
+    stored = table.read_partitions(window.dates)
+    table.append(counts.join(stored.hint("merge"), table.key, "left_anti"))
+    return table.read_partitions(window.dates).select(*table.key, *COUNTS)
+
+
+def _take_over(trial: Outputs, outputs: Outputs) -> None:
+    outputs.whitelist.replace(trial.whitelist.read_existing())
+    if trial.report_quarantine.exists():
+        quarantine = outputs.report_quarantine
+        quarantine.append(quarantine.unseen(trial.report_quarantine.read()))
+    outputs.page_stats.take_over(trial.page_stats)
+    outputs.pair_stats.take_over(trial.pair_stats)

@@ -121,3 +121,18 @@ WITH {WHITELIST}, {sessions("true", period="date_trunc('month', ts)::DATE")}, {C
 SELECT page_id_x, page_id_y, period AS start_date, last_day(period) AS end_date,
     c AS sessions_both, score
 FROM scores"""
+
+
+def _landed_run(start: str, end: str, received: str) -> str:
+    on_its_days = f"make_timestamp(epoch_us(ts))::DATE BETWEEN DATE '{start}' AND DATE '{end}'"
+    return f"""(
+    WITH {sessions(f"{on_its_days} AND {received}")}, {COUNTS}, {SCORES}
+    SELECT page_id_x, page_id_y, DATE '{start}' AS start_date, DATE '{end}' AS end_date,
+        c AS sessions_both, with_x AS uniquepageviews_x, without_x AS uniquepageviews_not_x, score
+    FROM scores)"""
+
+
+RECOMMEND_FROM_LANDED_HITS = f"""
+WITH {WHITELIST}
+FROM {_landed_run("2014-04-01", "2015-04-01", "received_at < TIMESTAMPTZ '2015-04-02 00:00:00+00'")}
+UNION ALL FROM {_landed_run("2014-06-01", "2015-05-31", "true")}"""

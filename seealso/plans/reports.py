@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +16,7 @@ from seealso.operators.reports import (
     audit_pair_stats,
     ingest_page_reports,
     ingest_pair_reports,
+    is_usable,
     merge_stats,
     missing_reports,
     parse_reports,
@@ -25,7 +29,7 @@ from seealso.plans.whitelist import reusing_whitelist, whitelisted_pages, write_
 from seealso.settings import ANALYSIS_WINDOW, DEFAULT_RULES, DateWindow, WhitelistRules
 from seealso.sources.inputs import Inputs
 from seealso.sources.outputs import Outputs
-from seealso.sources.schemas import COUNTS
+from seealso.sources.schemas import COUNTS, PERIOD
 from seealso.sources.scratch import materialize
 from seealso.sources.tables import Table, tag_for
 
@@ -54,8 +58,9 @@ def load_page_reports(
     that of the latest report. Loading the same reports again changes nothing.
     """
     inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
-    reported = ingest_page_reports(_screen_reports(inputs, outputs, TOTALS))
-    return _merge_reported(outputs.page_stats, inputs.read("stored_page_stats"), reported)
+    parsed, table = _screen_reports(inputs, outputs, TOTALS), outputs.page_stats
+    _merge_reported(table, table, inputs.read("stored_page_stats"), parsed, ingest_page_reports)
+    return table.read().select(*table.key, *COUNTS)
 
 
 def load_pair_reports(
@@ -70,9 +75,10 @@ def load_pair_reports(
     Only paths of other whitelisted pages are kept.
     """
     inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
-    parsed = _screen_reports(inputs, outputs, PATHS)
-    reported = ingest_pair_reports(parsed, whitelisted_pages(inputs, rules))
-    return _merge_reported(outputs.pair_stats, inputs.read("stored_pair_stats"), reported)
+    parsed, table = _screen_reports(inputs, outputs, PATHS), outputs.pair_stats
+    ingest = partial(ingest_pair_reports, whitelist=whitelisted_pages(inputs, rules))
+    _merge_reported(table, table, inputs.read("stored_pair_stats"), parsed, ingest)
+    return table.read().select(*table.key, *COUNTS)
 
 
 def recommend_from_reports(
@@ -102,10 +108,11 @@ def recommend_from_reports(
     def load_and_score(target: Outputs) -> DataFrame:
         write_whitelist(inputs, target, rules, whitelist)
         parsed = _screen_reports(inputs, target)
-        pages = outputs.page_stats.read_or(inputs.read("stored_page_stats"))
-        pairs = outputs.pair_stats.read_or(inputs.read("stored_pair_stats"))
-        _merge_reported(target.page_stats, pages, ingest_page_reports(parsed))
-        _merge_reported(target.pair_stats, pairs, ingest_pair_reports(parsed, whitelist))
+        pages, pairs = inputs.read("stored_page_stats"), inputs.read("stored_pair_stats")
+        ingest_pairs = partial(ingest_pair_reports, whitelist=whitelist)
+        merge = partial(_merge_reported, parsed=parsed, scored=window)
+        merge(outputs.page_stats, target.page_stats, pages, ingest=ingest_page_reports)
+        merge(outputs.pair_stats, target.pair_stats, pairs, ingest=ingest_pairs)
         return servable(score_window(target, window), whitelist, inputs.read("wiki_page"))
 
     return store_navigation(outputs, load_and_score, replace_scores, tag)
@@ -144,8 +151,21 @@ def _screen_reports(inputs: Inputs, outputs: Outputs, kind: str | None = None) -
     return parsed
 
 
-def _merge_reported(table: Table, earlier: DataFrame, reported: DataFrame) -> DataFrame:
-    """Merge counts into the table, which starts out as the ``earlier`` runs left it."""
-    stored = table.read() if table.exists() else earlier
-    table.replace(merge_stats(stored, reported_counts(reported, table.key), table.key))
-    return table.read().select(*table.key, *COUNTS)
+def _merge_reported(
+    source: Table,
+    target: Table,
+    earlier: DataFrame,
+    parsed: DataFrame,
+    ingest: Callable[[DataFrame], DataFrame],
+    scored: DateWindow | None = None,
+) -> None:
+    """Write to ``target`` the windows of ``source`` that have reports or are to be ``scored``.
+
+    A source that does not exist yet starts out as the ``earlier`` runs left it.
+    """
+    counts = reported_counts(ingest(parsed), source.key)
+    if not source.exists():
+        return target.replace(merge_stats(earlier, counts, source.key))
+    windows = parsed.where(is_usable()).select(*PERIOD).distinct().collect()
+    stored = source.read_partitions(*windows, *([scored.dates] if scored else []))
+    target.replace_partitions(merge_stats(stored, counts, source.key))

@@ -1,9 +1,12 @@
-"""The Spark session that the command line uses."""
+"""The Spark session that the command line uses, and running several steps in one at once."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 # Results do not depend on any of these; they only affect speed.
@@ -28,3 +31,14 @@ def build_session(
     settings = {"spark.sql.session.timeZone": "UTC", **TUNING, **(overrides or {})}
     builder = SparkSession.builder.appName("seealso").config(map=settings)
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> list:
+    """Run independent steps at once, so that one's small stages leave no core idle.
+
+    The steps belong to the caller's job group. An error is raised only when all have ended.
+    """
+    as_caller = inheritable_thread_target(spark)
+    with ThreadPoolExecutor(len(steps)) as pool:
+        started = [pool.submit(copy_context().run, as_caller(step)) for step in steps]
+    return [step.result() for step in started]

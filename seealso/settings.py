@@ -63,6 +63,10 @@ class DateWindow:
         """The whole calendar months from the one that holds ``first`` to that of ``last``."""
         return cls(first.replace(day=1), last.replace(day=monthrange(last.year, last.month)[1]))
 
+    @property
+    def dates(self) -> tuple[date | None, date | None]:
+        return self.start, self.end
+
     def afterwards(self) -> DateWindow:
         """All days after this window."""
         if self.end is None:

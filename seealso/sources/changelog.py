@@ -84,12 +84,12 @@ class _ChangeLog(Table, ABC):
     def _scan_parts(self, parts: Collection[int], as_of: str | None = None) -> DataFrame:
         """The changes in the given parts; the condition on folders prunes all other files."""
         by_part = self._commits_by_part(as_of)
-        commits = {commit.string: commit for part in parts for commit in by_part[part]}
+        commits = {commit.string for part in parts for commit in by_part[part]}
         since = defaultdict(list)
         for part in filter(by_part.get, parts):
             since[by_part[part][-1]["number"]].append(str(part))
         spans = (f"part IN ({', '.join(held)}) AND commit >= '{n}'" for n, held in since.items())
-        return self._scan(list(commits.values())).where(" OR ".join(spans) or "false")
+        return self._scan(sorted(commits)).where(" OR ".join(spans) or "false")
 
     def _values(self) -> list[str]:
         return [name for name in self.schema.names if name not in (*self.key, "part")]

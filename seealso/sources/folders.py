@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
@@ -23,6 +24,13 @@ class Folder:
     def child(self, name: str) -> Folder:
         return Folder(self._spark, f"{self.path}/{name}")
 
+    def make(self) -> None:
+        self._fs.mkdirs(self._handle)
+
+    def qualify(self, path: str) -> str:
+        """A path on this folder's file system as an absolute one that names that system."""
+        return self._fs.makeQualified(self._make_path(path)).toString()
+
     def holds(self, relative_path: str) -> bool:
         return self._fs.exists(self._make_path(f"{self.path}/{relative_path}"))
 
@@ -38,13 +46,20 @@ class Folder:
         found = self._fs.globStatus(self._make_path(f"{self.path}/{pattern}"))
         return sorted(entry.getPath().toString().split("/")[level] for entry in found or ())
 
+    def partitions(self, columns: Sequence[str]) -> list[str]:
+        """The sorted relative paths of the subfolders that Spark names after these columns."""
+        pattern = "/".join(f"{column}=*" for column in columns)
+        found = self._fs.globStatus(self._make_path(f"{self.path}/{pattern}")) or ()
+        paths = (entry.getPath().toString().split("/") for entry in found)
+        return sorted("/".join(path[-len(columns) :]) for path in paths)
+
 
 class TemporaryFolder(Folder):
     """A newly made folder with a random name: the only kind that this library ever removes."""
 
     def __init__(self, spark: SparkSession, parent: str) -> None:
         super().__init__(spark, f"{parent.rstrip('/')}/seealso-{uuid.uuid4().hex}")
-        self._fs.mkdirs(self._handle)
+        self.make()
 
     def remove(self) -> None:
         self._fs.delete(self._handle, True)

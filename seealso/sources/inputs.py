@@ -7,6 +7,7 @@ job writes it.
 from __future__ import annotations
 
 from dataclasses import dataclass, replace
+from itertools import filterfalse
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -37,12 +38,18 @@ class Wiki:
 
 @dataclass(frozen=True)
 class Inputs:
-    """Reads the tables of one input folder with their declared schemas."""
+    """Reads the tables of one input folder with their declared schemas.
+
+    ``hits_from`` may name an output folder, whose landed hits then stand in for ``page_hits``.
+    """
 
     spark: SparkSession
     folder: str
+    hits_from: str | None = None
 
     def path(self, name: str) -> str:
+        if landed := self._landed(name):
+            return landed.folder.path
         folder = Folder(self.spark, self.folder)
         if not folder.holds(f"{name}.parquet"):
             snapshot = Table(self.spark, f"{folder.path}/{name}", INPUT_TABLES[name])
@@ -51,6 +58,8 @@ class Inputs:
         return f"{folder.path}/{name}.parquet"
 
     def read(self, name: str) -> DataFrame:
+        if landed := self._landed(name):
+            return landed.read_existing()
         return self.spark.read.schema(INPUT_TABLES[name]).parquet(self.path(name))
 
     def wiki(self) -> Wiki:
@@ -68,10 +77,15 @@ class Inputs:
 
     def check(self, *names: str) -> None:
         """Compare the files with their declarations; a plain read turns gaps into nulls."""
-        for name in names:
+        for name in filterfalse(self._landed, names):
             found = self.spark.read.option("mergeSchema", True).parquet(self.path(name)).schema
             check_schema(name, found)
 
+    def _landed(self, name: str) -> Table | None:
+        if name == "page_hits" and self.hits_from:
+            return Outputs(self.spark, self.hits_from).landed_hits
+        return None
+
 
 def check_schema(name: str, found: StructType) -> None:
     """Raise ``SchemaError`` unless ``found`` has every declared column; others may be there too."""

@@ -46,6 +46,11 @@ class Outputs:
     def whitelist(self) -> Table:
         return self.table("whitelist", schemas.WHITELIST)
 
+    @property
+    def landed_hits(self) -> Table:
+        schema = f"{schemas.PAGE_HITS}, {schemas.HIT_DATE} date"
+        return self.table("landed_hits", schema, partition_by=[schemas.HIT_DATE])
+
     @property
     def page_stats(self) -> Table:
         key = schemas.PAGE_STATS_KEY

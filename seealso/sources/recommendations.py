@@ -5,17 +5,20 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seealso.functions.numeric import round_score
 from seealso.operators.ranking import with_unique_ids
+from seealso.sources.buckets import BucketedTable
 from seealso.sources.schemas import PAIR, RECOMMENDATION_KEY, RECOMMENDATIONS
 from seealso.sources.scratch import materialize
-from seealso.sources.tables import Table
 
 log = logging.getLogger(__name__)
 
+# Stored scores have two decimals, so a smaller difference is no change.
+SCORE_TOLERANCE = 0.005
+
 _KEYS_NAMED_IN_ERRORS = 5
 
 
@@ -41,22 +44,36 @@ class DuplicateKeyError(ValueError):
 
 
 def conform_recommendations(scores: DataFrame, last_id: int = 0) -> DataFrame:
-    """Give labelled scores their stored form: two decimals, a new id, a load time, no nulls."""
+    """Give labelled scores their stored form: two decimals, a load time and no nulls.
+
+    The table numbers them above ``last_id`` as it writes them.
+    """
     required = {
         name: F.coalesce(name, F.raise_error(f"a recommendation has no {name}"))
         for name in (*RECOMMENDATION_KEY, "score")
     }
-    return with_unique_ids(scores.withColumns(required), "rec_id", last_id).select(
-        "rec_id",
+    return scores.withColumns(required).select(
+        F.lit(None).cast("long").alias("rec_id"),
         *PAIR,
         round_score(F.col("score"), 2).alias("score"),
         "algorithm",
         F.current_timestamp().alias("loaded_at"),
+        F.lit(last_id).cast("long").alias("last_id"),
     )
 
 
-class RecommendationTable(Table):
-    """Stored recommendations, in one folder per algorithm."""
+def score_action() -> Column:
+    """What turns ``old_score`` into ``new_score``, either of which is null where it is absent."""
+    return (
+        F.when(F.col("old_score").isNull(), "insert")
+        .when(F.col("new_score").isNull(), "delete")
+        .when(F.abs(F.col("new_score") - F.col("old_score")) < SCORE_TOLERANCE, "keep")
+        .otherwise("update")
+    )
+
+
+class RecommendationTable(BucketedTable):
+    """Stored recommendations, in one folder per algorithm and in buckets by their two pages."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         super().__init__(spark, path, RECOMMENDATIONS, RECOMMENDATION_KEY, ["algorithm"])
@@ -66,22 +83,57 @@ class RecommendationTable(Table):
         rows = self.read().select(*self.key, "score")
         return rows if algorithm is None else rows.where(F.col("algorithm") == algorithm)
 
-    def last_id(self) -> int:
+    def last_id(self, as_of: int | None = None) -> int:
         """The largest ``rec_id``; new rows are numbered above it."""
-        return _last_id(self.read()) if self.exists() else 0
+        return _last_id(self.read(as_of)) if self.exists() else 0
 
     def add_scores(self, scores: DataFrame, tag: str | None = None) -> None:
         """Append scores whose keys are known to be new."""
         self.append(conform_recommendations(scores, self.last_id()), tag)
 
+    def add_missing_scores(self, scores: DataFrame) -> None:
+        """Append those of the scores, which have distinct keys, whose key is not stored."""
+        if not self.exists():
+            return self.add_scores(scores)
+        with self.bucketed() as stored:
+            self.add_scores(self.join_stored(self.in_buckets(scores), stored, "left_anti"))
+
     def replace_scores(self, algorithm: str, scores: DataFrame, tag: str | None = None) -> None:
         """In one step, put labelled ``scores`` in the place of all rows of their ``algorithm``."""
-        others = self.read().where(F.col("algorithm") != algorithm)
-        self.replace(others.unionByName(conform_recommendations(scores, self.last_id())), tag)
+        rows = conform_recommendations(scores, self.last_id())
+        self.replace_partitions(rows, [algorithm], tag=tag)
+
+    def merge_scores(
+        self, algorithm: str, scores: DataFrame, last_id: int, tag: str | None = None
+    ) -> None:
+        """Like ``replace_scores``, but a pair that stays keeps its ``rec_id``.
+
+        If its score stays too, so does its load time. New pairs are numbered above ``last_id``.
+        """
+        wanted = self.in_buckets(conform_recommendations(scores, last_id).drop("rec_id"))
+        is_same = score_action() == "keep"
+        with self.bucketed() as stored:
+            own = stored.where(F.col("algorithm") == algorithm).hint("merge")
+            own = own.selectExpr(*PAIR, "rec_id", "score old_score", "loaded_at old_time")
+            merged = wanted.withColumnRenamed("score", "new_score").join(own, PAIR, "left")
+            outcome = {
+                "score": F.when(is_same, F.col("old_score")).otherwise(F.col("new_score")),
+                "loaded_at": F.when(is_same, F.col("old_time")).otherwise(F.col("loaded_at")),
+            }
+            self.replace_partitions(merged.withColumns(outcome), [algorithm], tag=tag)
 
     def rewrite(self, stored: DataFrame, kept: DataFrame, added: DataFrame) -> None:
         """In one step, keep some of the ``stored`` rows and add scores, whose ids are all new."""
-        self.replace(kept.unionByName(conform_recommendations(added, _last_id(stored))))
+        numbered = conform_recommendations(added, _last_id(stored))
+        self.replace(kept.unionByName(numbered, allowMissingColumns=True))
+
+    def _arrange(self, rows: DataFrame, buckets: int) -> DataFrame:
+        """Ids are given after the last shuffle, where a task that runs again cannot repeat one."""
+        rows = super()._arrange(rows, buckets)
+        if "last_id" not in rows.columns:
+            return rows
+        new_id = F.col("last_id") + F.col("turn")
+        return with_unique_ids(rows, "turn", 0).withColumn("rec_id", F.coalesce("rec_id", new_id))
 
 
 def insert_new_recommendations(
@@ -120,10 +172,10 @@ def _last_id(recommendations: DataFrame) -> int:
 
 def _compare_keys(table: RecommendationTable, scores: DataFrame) -> tuple[DataFrame, Receipt]:
     """One row per offered key, with its ``copies`` and whether it is ``stored``, and the tally."""
-    by_key = scores.groupBy(*table.key).agg(
+    by_key = table.in_buckets(scores).groupBy(*table.key).agg(
         F.max("score").alias("score"), F.count("*").alias("copies")
     )
-    stored = table.read().select(*table.key, F.lit(True).alias("stored")).hint("merge")
-    offered = materialize(by_key.join(stored, table.key, "left").fillna({"stored": False}))
+    with table.bucketed() as stored:
+        offered = materialize(table.join_stored(by_key, stored, "left").fillna({"stored": False}))
     rows, new_keys = offered.selectExpr("coalesce(sum(copies), 0)", "count_if(NOT stored)").first()
     return offered, Receipt(rows, rows - new_keys, new_keys)

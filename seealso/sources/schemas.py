@@ -19,6 +19,8 @@ RECOMMENDATIONS = (
     " loaded_at timestamp"
 )
 PAGE_HITS = "hit_id bigint, user_id bigint, ts timestamp, page_path string, received_at timestamp"
+# The UTC date of ``ts``, by which a landed hit log is divided into folders.
+HIT_DATE = "hit_date"
 SAVED_REPORTS = (
     "report_id bigint, report_kind string, start_date date, end_date date, fetched_at timestamp,"
     " http_status int, response_json string"

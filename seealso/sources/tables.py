@@ -2,10 +2,12 @@
 
 Every write goes to a new numbered subfolder and counts once Spark has marked it ``_SUCCESS``::
 
-    whitelist/commit=000000001-full/
-    whitelist/commit=000000002-add-batch-7/
+    pair_stats/commit=000000001-full/
+    pair_stats/commit=000000002-add-batch-7/
+    pair_stats/commit=000000003-parts/start_date=2014-04-01/end_date=2015-04-01/
 
-A table is its last finished ``full`` folder and the finished ``add`` folders after it. Nothing
+A table is its last finished ``full`` folder and the finished folders after it. An ``add`` folder
+appends rows, and a ``parts`` folder takes the place of just those partitions that it has. Nothing
 is overwritten, so a stopped job leaves the table as it was, and a job may replace a table that
 it is reading. A write can carry a tag; repeating a tagged write does nothing, which is what
 lets jobs and streams resume. One writer at a time is assumed.
@@ -23,7 +25,14 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from seealso.sources.folders import Folder
 
-_COMMIT = re.compile(r"commit=(?P<number>\d+)-(?P<kind>full|add|parts)(?:-(?P<tag>[\w-]+))?")
+MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+
+# The values of a table's partition columns.
+Partition = Sequence[object]
+
+_COMMIT = re.compile(
+    r"commit=(?P<number>\d+)-(?P<kind>full|add|parts)(?:\.(?P<buckets>\d+))?(?:-(?P<tag>[\w-]+))?"
+)
 
 
 def tag_for(*values: object) -> str:
@@ -54,16 +63,29 @@ class Table:
         return bool(self._commits())
 
     def has(self, tag: str) -> bool:
-        """Whether a write with this tag is part of the table."""
-        return any(commit["tag"] == tag for commit in self._commits())
+        """Whether a write with this tag is part of the table, and nothing was replaced since."""
+        for commit in self._commits():
+            if commit["tag"] == tag or commit["kind"] != "add":
+                return commit["tag"] == tag
+        return False
+
+    def version(self) -> int:
+        """The number of the latest finished write, by which ``read`` can return to it."""
+        return next((int(commit["number"]) for commit in self._commits()), 0)
 
     def last_tag(self) -> str | None:
         """The tag of the latest finished write."""
         return next((commit["tag"] for commit in self._commits()), None)
 
-    def read(self, as_of: str | None = None) -> DataFrame:
-        """The rows as they are now, or as they were just after the write tagged ``as_of``."""
-        return self._scan(self._commits(as_of)).drop("commit")
+    def read(self, as_of: str | int | None = None) -> DataFrame:
+        """The rows as they are now, or just after the write with the tag or number ``as_of``."""
+        return self._scan(self._live_folders(self._commits(as_of))).drop("commit")
+
+    def read_partitions(self, *partitions: Partition) -> DataFrame:
+        """The rows of some partitions. The files of the others are not even listed."""
+        wanted = set(map(self._folder_name, partitions))
+        folders = self._partition_folders(self._commits())
+        return self._scan([f for f in folders if f.split("/", 1)[1] in wanted]).drop("commit")
 
     def read_existing(self) -> DataFrame:
         """The rows of a table that some run must have written; a wrong folder is not empty."""
@@ -73,7 +95,7 @@ class Table:
 
     def last_written(self, tag: str | None = None) -> DataFrame:
         """The rows of the latest finished write, or of the latest with that ``tag``."""
-        return self._scan(self._commits(tag)[:1]).drop("commit")
+        return self._scan([commit.string for commit in self._commits(tag)[:1]]).drop("commit")
 
     def read_or(self, fallback: DataFrame) -> DataFrame:
         """The rows, or ``fallback`` if no run has created the table yet."""
@@ -83,6 +105,22 @@ class Table:
         if not (tag and self.has(tag)):
             self._write(rows, "full", tag)
 
+    def replace_partitions(
+        self, rows: DataFrame, *partitions: Partition, tag: str | None = None
+    ) -> None:
+        """In one step, replace every partition that has ``rows``, and leave the others unread.
+
+        The named ``partitions`` are replaced even if no row is left for them.
+        """
+        if not (tag and self.has(tag)):
+            kind = "parts" if self.exists() else "full"
+            self._write(rows, kind, tag, *map(self._folder_name, partitions))
+
+    def take_over(self, other: Table) -> None:
+        """In one step, replace every partition that ``other`` has, even an empty one, by a copy."""
+        partitions = {name.split("/", 1)[1] for name in other._partition_folders(other._commits())}
+        self._write(other.read(), "parts" if self.exists() else "full", None, *partitions)
+
     def append(self, rows: DataFrame, tag: str | None = None) -> None:
         if not (tag and self.has(tag)):
             self._write(rows, "add", tag)
@@ -104,51 +142,85 @@ class Table:
 
     def current_folders(self) -> list[str]:
         """The folders that hold the table now, for readers that do not use this class."""
-        return [f"{self.folder.path}/{commit.string}" for commit in reversed(self._commits())]
+        return [f"{self.folder.path}/{name}" for name in self._live_folders(self._commits())]
 
     def obsolete_folders(self) -> list[str]:
         """Replaced and unfinished writes, for a retention job to remove while no job runs."""
-        names = filter(_COMMIT.fullmatch, self.folder.names())
-        return sorted({f"{self.folder.path}/{name}" for name in names} - {*self.current_folders()})
+        current = {path.removeprefix(f"{self.folder.path}/") for path in self.current_folders()}
+        written = set(filter(_COMMIT.fullmatch, self.folder.names()))
+        for commit in {name.split("/")[0] for name in current} - current:
+            written.remove(commit)
+            written.update(f"{commit}/{name}" for name in self._partitions_in(commit))
+        return [f"{self.folder.path}/{name}" for name in sorted(written - current)]
 
     def _history(self) -> list[re.Match[str]]:
         """All finished writes, newest first."""
         names = reversed(self.folder.names(holding="_SUCCESS"))
         return list(filter(None, map(_COMMIT.fullmatch, names)))
 
-    def _commits(self, as_of: str | None = None) -> list[re.Match[str]]:
+    def _commits(self, as_of: str | int | None = None) -> list[re.Match[str]]:
         """The finished writes that make up the table, newest first."""
         found = []
         for commit in self._history():
-            if found or as_of is None or commit["tag"] == as_of:
+            if found or as_of is None or as_of in (commit["tag"], int(commit["number"])):
                 found.append(commit)
                 if commit["kind"] == "full":
                     break
         if as_of and not found:
-            raise LookupError(f"{self.folder.path} has no write tagged {as_of!r}")
+            raise LookupError(f"{self.folder.path} has no write {as_of!r}")
         return found
 
-    def _scan(self, commits: list[re.Match[str]]) -> DataFrame:
+    def _live_folders(self, commits: list[re.Match[str]]) -> list[str]:
+        """The sorted relative paths that hold the rows: whole writes, if none replaced a part."""
+        if any(commit["kind"] == "parts" for commit in commits):
+            return self._partition_folders(commits)
+        return sorted(commit.string for commit in commits)
+
+    def _partition_folders(self, commits: list[re.Match[str]]) -> list[str]:
+        """The sorted relative paths of the writes' partitions that no later write has replaced."""
+        folders, replaced = [], set()
+        for commit in commits:
+            held = set(self._partitions_in(commit.string))
+            folders += (f"{commit.string}/{name}" for name in held - replaced)
+            if commit["kind"] == "parts":
+                replaced |= held
+        return sorted(folders)
+
+    def _partitions_in(self, commit: str) -> list[str]:
+        return self.folder.child(commit).partitions(self._partition_by)
+
+    def _folder_name(self, partition: Partition) -> str:
+        naming = self.spark._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils
+        levels = zip(self._partition_by, map(str, partition), strict=True)
+        return "/".join(naming.getPartitionPathString(*level) for level in levels)
+
+    def _scan(self, folders: Sequence[str]) -> DataFrame:
         schema = StructType([*self.schema, StructField("commit", StringType())])
-        if not commits:
+        if not folders:
             nothing = self.spark.range(1).limit(0).select(F.lit(None).cast(schema).alias("row"))
             return nothing.select("row.*")
         reader = self.spark.read.format(self._format).schema(schema)
-        paths = [f"{self.folder.path}/{commit.string}" for commit in commits]
+        paths = [f"{self.folder.path}/{name}" for name in folders]
         rows = reader.option("basePath", self.folder.path).load(paths).select(*schema.names)
         # An empty string comes back from a folder name as null.
         return rows.fillna("", self._partition_by) if self._partition_by else rows
 
-    def _write(self, rows: DataFrame, kind: str, tag: str | None) -> None:
+    def _write(self, rows: DataFrame, kind: str, tag: str | None, *partitions: str) -> None:
         begun = filter(None, map(_COMMIT.fullmatch, self.folder.names()))
         number = max((int(commit["number"]) for commit in begun), default=0) + 1
-        name = "-".join(filter(None, (f"commit={number:09d}", kind, tag)))
+        buckets = self._buckets(kind)
+        layout = f"{kind}.{buckets}" if buckets else kind
+        name = "-".join(filter(None, (f"commit={number:09d}", layout, tag)))
         if not _COMMIT.fullmatch(name):
             raise ValueError(f"a tag may hold only letters, digits, '_' and '-', not {tag!r}")
-        (
-            rows.select(*self.schema.names)
-            .write.format(self._format)
-            .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-            .partitionBy(*self._partition_by)
-            .save(f"{self.folder.path}/{name}")
-        )
+        for partition in partitions:
+            self.folder.child(f"{name}/{partition}").make()
+        self._save(rows, f"{self.folder.path}/{name}", buckets)
+
+    def _buckets(self, kind: str) -> int | None:
+        """Into how many buckets the next write of this kind divides its rows, if it does."""
+        return None
+
+    def _save(self, rows: DataFrame, path: str, buckets: int | None) -> None:
+        writer = rows.select(*self.schema.names).write.option(MARK_SUCCESS, True)
+        writer.partitionBy(*self._partition_by).save(path, self._format, mode="append")

@@ -24,9 +24,9 @@ from seealso.settings import (
 )
 from seealso.sources.inputs import Inputs
 from seealso.sources.outputs import Outputs
-from seealso.sources.schemas import PAGE_HITS
 from seealso.sources.scratch import materialize
 from seealso.streaming.feed import CATCH_UP, Pace, first_arrivals, follow, unseen_rows
+from seealso.streaming.landing import Landing
 from seealso.streaming.live_coviews import LiveCoviews
 from seealso.streaming.session_log import SessionLog
 
@@ -45,21 +45,12 @@ def stream_land_hits(
     Returns how many hits were accepted, quarantined and late on each day of receipt.
     """
     inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
-    landed = outputs.table("landed_hits", f"{PAGE_HITS}, hit_date date", partition_by=["hit_date"])
-    quarantine = outputs.table("hit_quarantine", PAGE_HITS)
-    seen = outputs.table("state/landed_ids", "hit_id bigint", key=["hit_id"])
-
-    def absorb(batch: DataFrame, tag: str) -> None:
-        with first_arrivals(batch, seen, tag) as hits:
-            accepted = hits.where(is_complete_hit()).withColumn("hit_date", utc_date("ts"))
-            landed.append(accepted.hint("rebalance", "hit_date"), tag)
-            quarantine.append(hits.where(~is_complete_hit()), tag)
-
-    follow(inputs, "page_hits", outputs, "landing", absorb, pace)
+    landing = Landing(outputs)
+    follow(inputs, "page_hits", outputs, "landing", landing.absorb, pace)
     complete, late = is_complete_hit(), more_than_minutes_apart("ts", "received_at", LATE_MINUTES)
     return (
-        landed.read()
-        .unionByName(quarantine.read(), allowMissingColumns=True)
+        landing.accepted.read()
+        .unionByName(landing.quarantine.read(), allowMissingColumns=True)
         .groupBy(utc_date("received_at").alias("received_date"))
         .agg(
             F.count_if(complete).alias("accepted_hits"),
