@@ -37,7 +37,7 @@ def find_recurring_lines(docs: DataFrame, tree: TemplateTree = TemplateTree()) -
     """One row per line whose template occurs in at least ``min_documents`` documents.
 
     The columns are ``doc`` (a ``document_key``), ``line_no`` from 0, ``template``, its
-    ``n_documents``, and ``first_doc``, the smallest key among the rows with that template.
+    ``n_documents``, and the ``share`` of its document that the line makes up.
 
     Among similar lines, a line's core is the ``min_constant_share`` of its tokens that are held
     most often at their positions. Lines with the same core share a template, with wildcards
@@ -49,36 +49,50 @@ def find_recurring_lines(docs: DataFrame, tree: TemplateTree = TemplateTree()) -
     branches = _wildcard_branches(worded, tree)
     lines = materialize(join_counted(worded, branches, "line_id", _LINE, "left_semi"))
     templates = _generalise(lines, branches, tree)
-    places = lines.select(*_LINE, "line_id")
+    places = lines.select(*_LINE, "line_id", "share")
     templated = join_counted(places, templates, "line_id", _LINE).drop("line_id", "count")
-    templated = materialize(templated.withColumn("digest", F.xxhash64("template")))
+    templated = materialize(templated)
     release(branches, lines, templates)
-    firsts = templated.groupBy("digest").agg(
-        F.count("*").alias("count"), F.min("doc").alias("first_doc")
-    )
-    return join_counted(templated, materialize(firsts), "digest", _LINE).drop("digest", "count")
+    return templated
 
 
-def drop_recurring_lines(docs: DataFrame, tree: TemplateTree = TemplateTree()) -> DataFrame:
+def drop_recurring_lines(
+    docs: DataFrame, tree: TemplateTree = TemplateTree(), keep_once_from: float | None = 0.5
+) -> DataFrame:
     """Remove the lines of recurring templates from ``text``, and add ``n_dropped_lines``.
 
-    A text that consists mostly of such lines is a much-copied work rather than a page with
-    boilerplate. So that the corpus does not lose it altogether, it keeps the templates of which
-    it is the first holder by ``doc_id``.
+    Boilerplate sits in documents that have their own text, while the lines of a much-copied work
+    are all that its copies hold. So that the corpus does not lose such a work, a template stays
+    once if recurring lines make up at least ``keep_once_from`` of its average holder. It then stays
+    in the first such holder by ``doc_id``. With 0 every template stays once, with ``None`` none.
 
     Every row comes back. Blank lines stay, and so do lines that recur within one document only.
     A null text becomes empty, and lines of any length are parsed whole. Rows that repeat both id
-    and text count as one document and are treated alike; a null id comes before all others.
-    Other columns pass through, unless a result has the same name. No rows give no rows.
+    and text count as one document and are treated alike; a null id comes before all others, and
+    a tie in ids goes by the texts' hashes. Other columns pass through, unless a result has the
+    same name. No rows give no rows.
     """
-    place = F.struct("line_no", (F.col("doc") == F.col("first_doc")).alias("is_first"))
-    found = find_recurring_lines(docs, tree).groupBy("doc").agg(F.collect_list(place).alias("at"))
-
-    def rewrite(finding: Column) -> Column:
-        places = F.coalesce(finding["at"], F.array())
-        return bind(F.split(text_or_empty(), "\n"), lambda lines: _without(lines, places))
-
-    return with_findings(docs, materialize(found), rewrite)
+    dropped = find_recurring_lines(docs, tree)
+    if keep_once_from is not None:
+        dropped = _sparing_copied_works(dropped, keep_once_from)
+    found = dropped.groupBy("doc").agg(F.collect_list("line_no").alias("line_nos"))
+    return with_findings(docs, materialize(found), lambda finding: _without(finding["line_nos"]))
+
+
+def _sparing_copied_works(recurring: DataFrame, keep_once_from: float) -> DataFrame:
+    """The ``doc`` and ``line_no`` of the recurring lines, but for those that stay once."""
+    place = F.struct("line_no", F.xxhash64("template").alias("digest"))
+    holders = materialize(
+        recurring.groupBy("doc").agg(
+            F.round(F.sum("share"), 9).alias("share"), F.collect_list(place).alias("places")
+        )
+    )
+    held = holders.select("*", F.explode(F.array_distinct("places.digest")).alias("digest"))
+    first_copy = F.min(F.when(F.col("share") >= keep_once_from, F.col("doc")))
+    keeper = F.when(F.round(F.avg("share"), 9) >= keep_once_from, first_copy)
+    keepers = held.groupBy("digest").agg(F.count("*").alias("count"), keeper.alias("keeper"))
+    places = holders.select("doc", F.inline("places"))
+    return join_counted(places, materialize(keepers), "digest", _LINE).where("NOT doc <=> keeper")
 
 
 def _masked(line: Column) -> Column:
@@ -102,10 +116,13 @@ def _worded_lines(docs: DataFrame) -> DataFrame:
     text = text_or_empty()
     is_uneven = text.contains("  ") | text.rlike(r"[\t\x0B\f\r]")
     spaced = F.when(is_uneven, F.regexp_replace(text, r"[ \t\x0B\f\r]+", " ")).otherwise(text)
-    lines = docs.select(document_key().alias("doc"), "text").select(
-        "doc", F.posexplode(F.split(spaced, "\n")).alias("line_no", "line")
+    texts = docs.select(document_key().alias("doc"), spaced.alias("text"))
+    lines = texts.withColumn("n_bytes", F.octet_length("text")).select(
+        "doc", "n_bytes", F.posexplode(F.split("text", "\n")).alias("line_no", "line")
     )
-    return lines.withColumn("line", F.trim("line")).where("line != ''")
+    share = (F.octet_length("line") + 1) / (F.col("n_bytes") + 1)
+    trimmed = lines.select(*_LINE, F.trim("line").alias("line"), share.alias("share"))
+    return trimmed.where("line != ''")
 
 
 def _runs(lines: DataFrame, tree: TemplateTree) -> DataFrame:
@@ -245,18 +262,16 @@ def _count_holders(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.groupBy(*keys).agg(F.count("*").alias("count"), n_documents)
 
 
-def _without(lines: Column, places: Column) -> Column:
-    def chars(chosen: Column) -> Column:
-        return array_sum(F.transform(chosen, F.length))
+def _without(line_nos: Column) -> Column:
+    """The ``text`` without the numbered lines, if there are any, and ``n_dropped_lines``."""
 
-    def pick(numbers: Column) -> Column:
-        return F.transform(numbers, lambda line_no: lines[line_no])
+    def others(lines: Column) -> Column:
+        left = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), line_nos)
+        return F.array_join(F.transform(left, lambda line_no: lines[line_no]), "\n")
 
-    is_copied_work = 2 * chars(pick(places["line_no"])) > chars(lines)
-    not_first = F.filter(places, lambda place: ~place["is_first"])
-    dropped = F.when(is_copied_work, not_first).otherwise(places)["line_no"]
-    left = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), dropped)
+    text = text_or_empty()
+    shortened = bind(F.split(text, "\n"), others)
     return F.struct(
-        F.array_join(pick(left), "\n").alias("text"),
-        F.size(dropped).cast("long").alias("n_dropped_lines"),
+        F.when(line_nos.isNull(), text).otherwise(shortened).alias("text"),
+        F.coalesce(F.array_size(line_nos), F.lit(0)).cast("long").alias("n_dropped_lines"),
     )

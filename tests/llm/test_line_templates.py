@@ -4,6 +4,7 @@ import math
 import random
 import re
 from collections import Counter, defaultdict
+from itertools import combinations
 
 import pytest
 import xxhash
@@ -86,6 +87,20 @@ def recurring_lines(texts, tree):
     return {(*place, max(offers[line])[1]) for line in offers for place in places[line]}
 
 
+def exhaustively_recurring(texts, tree):
+    """The places of all lines that recur under any choice of wildcards at all."""
+    holders = defaultdict(set)
+    for doc, text in enumerate(texts):
+        for line_no, line in enumerate(text.split("\n")):
+            marks = ["<*>" if re.search(r"[0-9@]|://", token) else token for token in line.split()]
+            tokens = line.split() if set(marks) == {"<*>"} else marks
+            n_constants = math.ceil(tree.min_constant_share * len(tokens))
+            for constants in combinations(enumerate(tokens), n_constants or 1):
+                holders[len(tokens), constants].add((doc, line_no))
+    recurring = (at for at in holders.values() if len(dict(at)) >= tree.min_documents)
+    return set().union(*recurring)
+
+
 def filled(template, n_lines, n_values=300):
     """Lines in which each ``<*>`` is one of ``n_values`` made-up words."""
     draw = random.Random(template)
@@ -98,7 +113,7 @@ def lines_per_template(spark, lines):
     return Counter(row.template for row in found.collect())
 
 
-def test_templates_equal_those_of_a_plain_count(spark):
+def test_templates_equal_those_of_a_plain_count_and_nearly_an_exhaustive_search(spark):
     draw = random.Random(2)
     tokens, weights = [*"abcdefghij", "7", "x9"], [30, 15, *[1] * 10]
     texts = [
@@ -110,6 +125,9 @@ def test_templates_equal_those_of_a_plain_count(spark):
     assert {(row.doc.id, row.line_no, row.template) for row in found} == expected
     assert 100 < len(expected) < 700
 
+    places, possible = {place[:2] for place in expected}, exhaustively_recurring(texts, TREE)
+    assert places <= possible and len(places) >= 0.9 * len(possible)
+
 
 @pytest.mark.parametrize("n_documents", [100, 10_000])
 def test_word_fields_stay_wildcards_as_the_corpus_grows(spark, n_documents):
@@ -177,6 +195,23 @@ def test_a_much_copied_text_survives_in_its_first_document(spark):
     assert [cleaned[i].text for i in (3, 7, 9)] == [text, "", ""]
 
 
+WORK, FOOTER = f"{prose(1, 40)}\n{prose(2, 40)}", "All of this page is the work of its own authors."
+OWN_TEXTS = [prose(10, 3), *(prose(10 + i, 60) for i in range(1, 7))]
+QUOTED_AND_FOOTED = [f"{prose(3, 300)}\n{WORK}", *[WORK] * 6]
+QUOTED_AND_FOOTED += [f"{text}\n{FOOTER}" for text in OWN_TEXTS]
+
+
+def test_a_quoted_work_stays_once_and_a_footer_goes_even_from_a_short_page(spark):
+    cleaned = by_id(drop_recurring_lines(documents(spark, QUOTED_AND_FOOTED)))
+    assert [cleaned[i].text for i in range(14)] == [prose(3, 300), WORK, *[""] * 5, *OWN_TEXTS]
+
+
+@pytest.mark.parametrize(("keep_once_from", "untouched"), [(0, {0, 7}), (None, set())])
+def test_every_template_or_none_may_stay_once(spark, keep_once_from, untouched):
+    cleaned = drop_recurring_lines(documents(spark, QUOTED_AND_FOOTED), TREE, keep_once_from)
+    assert by_id(cleaned.where("n_dropped_lines = 0")).keys() == untouched
+
+
 def test_odd_rows_and_columns(spark):
     footed = [(i, f"{prose(n, 9)}\nthe end") for n, i in enumerate((None, None, 2))]
     docs = documents(spark, [(None, None), *[(1, "only here")] * 3, *footed])
