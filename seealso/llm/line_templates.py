@@ -14,12 +14,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seealso.llm.columns import array_sum, bind, document_key, text_or_empty, with_findings
+from seealso.operators.bloom import BloomFilter
 from seealso.operators.skew import join_counted
 from seealso.sources.scratch import materialize, release
 
 WILDCARD = "<*>"
 # Numbers, mail addresses and links are variable wherever they stand.
-VARIABLE_TOKEN = r"[0-9@]|://"
+VARIABLE_CHARACTER, LINK_MARK = "[0-9@]", "://"
 
 _LINE = ("doc", "line_no")
 
@@ -47,7 +48,8 @@ def find_recurring_lines(docs: DataFrame, tree: TemplateTree = TemplateTree()) -
     """
     worded = _worded_lines(docs).withColumn("line_id", F.xxhash64("line"))
     branches = _wildcard_branches(worded, tree)
-    lines = materialize(join_counted(worded, branches, "line_id", _LINE, "left_semi"))
+    suspects = BloomFilter(branches, "line_id").screen(worded, "line_id")
+    lines = materialize(join_counted(suspects, branches, "line_id", _LINE, "left_semi"))
     templates = _generalise(lines, branches, tree)
     places = lines.select(*_LINE, "line_id", "share")
     templated = join_counted(places, templates, "line_id", _LINE).drop("line_id", "count")
@@ -96,14 +98,14 @@ def _sparing_copied_works(recurring: DataFrame, keep_once_from: float) -> DataFr
 
 
 def _masked(line: Column) -> Column:
-    return F.regexp_replace(line, rf"(?<!\S)\S*?(?:{VARIABLE_TOKEN})\S*+", WILDCARD)
+    return F.regexp_replace(line, rf"(?<!\S)\S*?(?:{VARIABLE_CHARACTER}|{LINK_MARK})\S*+", WILDCARD)
 
 
 def _tokens() -> Column:
     """The tokens of ``line``, with wildcards for the variable ones unless it has no others."""
     line = F.col("line")
     has_words = F.trim(F.replace(_masked(line), F.lit(WILDCARD))) != ""
-    is_mixed = line.rlike(VARIABLE_TOKEN) & has_words
+    is_mixed = (line.rlike(VARIABLE_CHARACTER) | line.contains(LINK_MARK)) & has_words
     return F.split(F.when(is_mixed, _masked(line)).otherwise(line), " ")
 
 
@@ -128,32 +130,37 @@ def _worded_lines(docs: DataFrame) -> DataFrame:
 def _runs(lines: DataFrame, tree: TemplateTree) -> DataFrame:
     """Cut each line into one ``run`` of tokens more than its template can have word fields."""
     n_tokens = F.size("tokens").cast("long")
-    sized = lines.select(*_LINE, "line_id", _tokens().alias("tokens")).withColumns(
+    sized = lines.select("line_id", _tokens().alias("tokens")).withColumns(
         {"n_tokens": n_tokens, "n_runs": n_tokens - _core_size(n_tokens, tree) + 1}
     )
     runs = sized.withColumn("run_no", F.explode(F.sequence(F.lit(0), F.col("n_runs") - 1)))
     start, end = (F.expr(f"int((run_no + {step}) * n_tokens div n_runs)") for step in (0, 1))
     run = F.xxhash64("n_tokens", "run_no", F.slice("tokens", start + 1, end - start))
-    return runs.select(*_LINE, "line_id", "run_no", run.alias("run"))
+    return runs.select("line_id", "run_no", run.alias("run"))
 
 
 def _wildcard_branches(lines: DataFrame, tree: TemplateTree) -> DataFrame:
-    """Each ``line_id`` that can recur, with a ``count`` of at least its rows.
+    """Each ``line_id`` that can recur, with the ``count`` of its rows.
 
     Wherever a template's fields stand, they leave one run whole, so a line without a busy run has
     no template. The ``branch`` is the path of wildcards and the line's busiest run, and ``models``
-    has the smallest ``line_id`` of each busy run.
+    has the smallest ``line_id`` of each busy run. Nearly all runs are rare, so they are shuffled
+    only once, to be counted, and a Bloom filter of the busy ones keeps them out of the lookup.
     """
-    runs = _runs(lines, tree)
-    counted = runs.groupBy("run").agg(F.count("*").alias("count"), F.min("line_id").alias("model"))
-    busy = materialize(counted.where(F.col("count") >= tree.min_documents))
+    runs = materialize(_runs(lines, tree))
+    busy = materialize(runs.groupBy("run").count().where(F.col("count") >= tree.min_documents))
+    held = BloomFilter(busy, "run").screen(runs, "run").groupBy(*runs.columns)
+    held = materialize(held.agg(F.count("*").alias("n_places")))
+    models = materialize(held.groupBy("run").agg(F.min("line_id").alias("model")).join(busy, "run"))
+    release(runs, busy)
+
     busiest = F.max(F.struct("count", "run_no", "run"))["run"].alias("branch")
     branches = materialize(
-        join_counted(runs, busy, "run", _LINE)
+        join_counted(held, models, "run", ["line_id"])
         .groupBy("line_id")
-        .agg(busiest, F.collect_set("model").alias("models"), F.count("*").alias("count"))
+        .agg(busiest, F.collect_set("model").alias("models"), F.max("n_places").alias("count"))
     )
-    release(busy)
+    release(held, models)
     return branches
 
 
