@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seealso.llm.columns import text_or_empty
-from seealso.llm.html_tree import PARAGRAPH_TAGS, Node, parse_body
+from seealso.llm.html_noise import describe_subtrees, weigh
+from seealso.llm.html_tree import HEADING_TAGS, PARAGRAPH_TAGS, Doubt, Node, parse_body
 
 # A block with more of its characters in links than this is a list of links, not prose.
 _MAX_LINK_SHARE = 0.5
@@ -40,14 +41,27 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 
 
 def main_text(html: str) -> str:
-    nodes = parse_body(html)
-    _measure(nodes)
-    path = _path_to_body(_peak(nodes))
-    threshold = min(node.density for node in path)
+    path, threshold = locate_article(parse_body(html))
     selected = sorted(_select(path, threshold), key=lambda node: node.number)
     return " ".join(block for node in selected for block in _blocks(node, threshold))
 
 
+def locate_article(nodes: list[Node]) -> tuple[list[Node], float]:
+    """The path from the densest subtree up to the body, and the lowest density along it.
+
+    Whatever they are called, the nodes on that path are no noise.
+    """
+    weigh(nodes)
+    _measure(nodes)
+    describe_subtrees(nodes)
+    path = _path_to_body(_peak(nodes))
+    if doubted := [node for node in path if node.doubt]:
+        for node in doubted:
+            node.doubt = Doubt.NONE
+        describe_subtrees(nodes)
+    return path, min(node.density for node in path)
+
+
 def composite_density(node: Node, body_link_share: float) -> float:
     """Characters per tag, scaled down as links take over and up on a page full of links."""
     plain_chars = node.chars - node.link_chars
@@ -60,34 +74,32 @@ def composite_density(node: Node, body_link_share: float) -> float:
 
 
 def _measure(nodes: list[Node]) -> None:
-    """Sum the counts from the leaves up; what is known to be noise counts as link text."""
-    for node in reversed(nodes):
-        if node.is_noise:
-            node.link_chars, node.link_tags = node.chars, node.tags
-        if parent := node.parent:
-            parent.chars += node.chars
-            parent.link_chars += node.link_chars
-            parent.tags += node.tags + bool(node.tag)
-            parent.link_tags += node.link_tags
     link_share = nodes[0].link_chars / max(nodes[0].chars, 1)
     for node in nodes:
         node.density = composite_density(node, link_share)
         if node.parent:
-            node.parent.density_sum += node.density
+            node.parent.density_sum += node.weight * node.density
 
 
 def _peak(nodes: list[Node]) -> Node:
-    """The node with the largest density sum, of those that could be the body of an article.
+    """The node with the largest weighted density sum, of those that could be an article's body.
 
-    A mere frame of layout boxes cannot be, nor can a single paragraph. And if the page puts its
-    headline into an ``article`` element, so is its text.
+    A mere frame of layout boxes cannot be, nor can a single paragraph, nor a doubted box with less
+    than two. And if the page puts its headline into an ``article`` element, so is its text.
     """
     marked = [node for node in _path_to_body(nodes[0].headline) if node.tag == "article"]
     inside = set(marked[:1] or nodes[:1])
     for node in nodes:
-        if node.parent in inside and not node.is_noise:
+        if node.parent in inside:
             inside.add(node)
-    return max(inside, key=lambda node: (_holds_prose(node), node.density_sum, -node.number))
+
+    def score(node: Node) -> tuple[float, int]:
+        return node.density_sum, -node.number
+
+    trusted = (node for node in inside if node.weight == 1)
+    rivals = (node for node in inside if node.weight < 1 < node.sentences and _holds_prose(node))
+    best = max(trusted, key=lambda node: (_holds_prose(node), score(node)))
+    return max([best, *rivals], key=score)
 
 
 def _path_to_body(node: Node | None) -> list[Node]:
@@ -111,11 +123,13 @@ def _select(path: list[Node], threshold: float) -> Iterator[Node]:
         headline = None if node.headline else node.parent.headline
         under_headline = not node.headline and path[-2].headline is not None
         for sibling in node.parent.children:
-            if sibling is node or sibling.is_noise:
+            if sibling is node or sibling.doubt:
                 continue
             is_dense = sibling.density >= threshold
             if articles:
                 continues = is_dense or not _is_link_list(sibling)
+            elif sibling.tag in HEADING_TAGS and not path[-1].headline:
+                continues = node is path[0] and sibling.number < node.number
             elif under_headline and sibling.tag in PARAGRAPH_TAGS:
                 continues = not _is_link_list(sibling)
             else:
@@ -140,6 +154,8 @@ def _holds_prose(node: Node) -> bool:
 
 
 def _is_link_list(node: Node) -> bool:
+    if node.tag in HEADING_TAGS or node.text and node.parent.tag in HEADING_TAGS:
+        return False
     return node.kept_link_chars > _MAX_LINK_SHARE * node.kept_chars
 
 
@@ -149,7 +165,7 @@ def _blocks(root: Node, threshold: float) -> Iterator[str]:
     while pending:
         node = pending.pop()
         is_clutter = node.density < threshold and _is_link_list(node) and not node.headline
-        if not node.is_noise and (node is root or not is_clutter):
+        if not node.doubt and (node is root or not is_clutter):
             pending.extend(reversed(node.children))
             if node.text:
                 yield node.text

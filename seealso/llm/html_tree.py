@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from dataclasses import dataclass, field
+from enum import IntEnum
 from html.parser import HTMLParser
 
 # HTML's elements by what they mean for the text of a page.
@@ -36,37 +37,56 @@ NOISE_WORDS = frozenset(
     "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs byline comment"
     " comments complementary consent contentinfo cookie cookies dialog footer gdpr header masthead"
     " menu modal nav navbar navigation newsletter notice pagination popup promo related replies"
-    " share sidebar social sponsor sponsored subscribe widget".split()
+    " reply share sidebar social sponsor sponsored subscribe thread widget".split()
+)
+# Words that say only where a box is, and nothing about what it holds.
+LAYOUT_WORDS = frozenset(
+    "area bar block bottom box container inner left list right section slot top wrap"
+    " wrapper".split()
 )
 
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
-# Classes such as "has-sidebar", "tag-social" and "post-header" describe the article itself.
-_DESCRIPTIVE_CLASS = re.compile(
-    r"\b(?:has|with|no|tag|category)[-_]\S*|\b(?:article|entry|post|story)[-_]+header"
-)
+# Classes such as "has-sidebar" and "tag-social" describe the article itself.
+_DESCRIPTIVE_CLASS = re.compile(r"\b(?:has|with|no|tag|category)[-_]\S*")
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+# Eight digits are beyond Unicode already, and Python refuses to read thousands.
+_OVERLONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
+_SENTENCE_MARKS, _CLOSING_MARKS = tuple(".!?…。！？؟।"), "\"'”’»)]"
+
+
+class Doubt(IntEnum):
+    """How strongly an element's tag or names suggest that it is no part of the article.
+
+    A name is about its last word, so ``user-comments`` is strong and ``related-work`` is weak.
+    """
+
+    NONE = 0
+    WEAK = 1
+    STRONG = 2
 
 
 @dataclass(eq=False)
 class Node:
     """An element, or with no ``tag`` a run of text. Inline formatting makes no node of its own.
 
-    ``kept_chars``, ``kept_link_chars`` and ``headline`` describe the subtree without its noise.
-    A node ``is_paragraph`` if it is a part of a text rather than a box that could hold a whole one.
+    The ``kept_`` counts and ``headline`` describe the subtree without the noise below its root. A
+    node ``is_paragraph`` if it is a part of a text rather than a box that could hold a whole one.
     """
 
     tag: str
     parent: Node | None
     number: int
     style: str = ""
-    hints: frozenset[str] = frozenset()
     text: str = ""
     children: list[Node] = field(default_factory=list)
-    is_noise: bool = False
+    doubt: Doubt = Doubt.NONE
+    is_header: bool = False
     is_paragraph: bool = False
     headline: Node | None = None
+    weight: float = 1.0
     kept_chars: int = 0
     kept_link_chars: int = 0
+    sentences: int = 0
     chars: int = 0
     link_chars: int = 0
     tags: int = 0
@@ -76,60 +96,40 @@ class Node:
 
 
 def parse_body(html: str) -> list[Node]:
-    """The visible nodes in page order, the body first, with the known noise marked."""
+    """The visible nodes in page order, the body first, with their counts summed from the leaves."""
     builder = _TreeBuilder()
     # The parser gives up on malformed marked sections, which browsers read as comments.
-    builder.feed(html.replace("<![", "<!"))
+    builder.feed(_OVERLONG_REFERENCE.sub(r"&#\1", html.replace("<![", "<!")))
     builder.close()
     builder.end_run()
-    _mark_noise(builder.nodes)
-    _describe_subtrees(builder.nodes)
+    for node in reversed(builder.nodes[1:]):
+        wraps_one = node.tag == "div" and [child.is_paragraph for child in node.children] == [True]
+        node.is_paragraph = not node.tag or node.tag in PARAGRAPH_TAGS or wraps_one
+        node.parent.sentences += node.sentences
+        node.parent.chars += node.chars
+        node.parent.link_chars += node.link_chars
+        node.parent.tags += node.tags + bool(node.tag)
+        node.parent.link_tags += node.link_tags
     return builder.nodes
 
 
-def _mark_noise(nodes: list[Node]) -> None:
-    """Believe the hints, except for wrappers of the whole page and an article's own heading."""
-    prose, inside = Counter(), {node: set() for node in nodes}
-    for node in reversed(nodes[1:]):
-        prose[node] += node.chars - node.link_chars
-        prose[node.parent] += prose[node]
-        inside[node.parent] |= inside[node] | {node.tag} & {"h1", "main"}
-
-    in_article, in_header = set(), set()
-    for node in nodes[1:]:
-        if node.tag in ("article", "main") or node.parent in in_article:
-            in_article.add(node)
-        is_title_block = node.hints == {"header"} and node in in_article
-        if (is_title_block or node.parent in in_header) and node.tag not in HEADING_TAGS:
-            in_header.add(node)
-        is_wrapper = "main" in inside[node] or inside[node] and 2 * prose[node] > prose[nodes[0]]
-        is_byline = node.text and node in in_header
-        is_hinted = node.hints and not is_wrapper and not is_title_block
-        node.is_noise = bool(node.parent.is_noise or is_hinted or is_byline)
-
-
-def _describe_subtrees(nodes: list[Node]) -> None:
-    for node in reversed(nodes[1:]):
-        wraps_one = node.tag == "div" and [child.is_paragraph for child in node.children] == [True]
-        node.is_paragraph = not node.tag or node.tag in PARAGRAPH_TAGS or wraps_one
-        if not node.is_noise:
-            if node.text and node.parent.tag == "h1":
-                node.headline = node
-            node.parent.headline = node.headline or node.parent.headline
-            node.parent.kept_chars += node.kept_chars
-            node.parent.kept_link_chars += node.kept_link_chars
+@dataclass
+class _Open:
+    """An unclosed element, with the ``node`` that receives its text: None if that is invisible."""
+
+    tag: str
+    node: Node | None
+    leads_away: bool = False
+    doubt: Doubt = Doubt.NONE
 
 
 class _TreeBuilder(HTMLParser):
     def __init__(self) -> None:
         super().__init__()
         self.nodes = [Node("body", None, 0)]
-        # Each open element, with the node that receives its text: None if that is invisible.
-        self._open: list[tuple[str, Node | None]] = [("", self.nodes[0])]
+        self._open = [_Open("", self.nodes[0])]
         self._open_count: Counter[str] = Counter()
-        self._holder = self.nodes[0]
-        self._run: list[str] = []
-        self._run_links: list[str] = []
+        self._run: list[tuple[str, _Open]] = []
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in ("br", "hr"):
@@ -140,47 +140,57 @@ class _TreeBuilder(HTMLParser):
             self.handle_endtag("a")
         elif tag not in INLINE_TAGS and tag not in INVISIBLE_TAGS:
             ended = ("p", *SELF_ENDING_TAGS.get(tag, ()))
-            while (current := self._open[-1][1]) and current.tag in ended:
+            while (current := self._open[-1].node) and current.tag in ended:
                 self.handle_endtag(current.tag)
 
-        node = self._open[-1][1]
-        given = {name: value or "" for name, value in attrs}
-        hints = _hints(tag, given)
+        outer, given = self._open[-1], {name: value or "" for name, value in attrs}
+        is_anchor = outer.node and outer.node.tag in HEADING_TAGS and "#" in given.get("href", "#")
+        opened = _Open(tag, outer.node, outer.leads_away or tag == "a" and not is_anchor)
+        # Within code, names are those of a highlighter.
+        in_code = self._open_count["pre"] or self._open_count["code"]
+        doubt, reasons = _doubt(tag, {} if in_code or tag == "main" else given)
         is_hidden = "hidden" in given or _HIDDEN_STYLE.search(given.get("style", ""))
         if tag in INVISIBLE_TAGS or is_hidden:
-            node = None
-        elif node and (hints or tag not in INLINE_TAGS):
+            opened.node = None
+        elif tag in INLINE_TAGS:
+            opened.doubt = max(doubt, outer.doubt)
+        elif outer.node:
             self.end_run()
-            node = self._add(tag, node)
-            node.hints, node.style = hints, given.get("class") or "section" * (tag == "section")
-        self._open.append((tag, node))
+            node = opened.node = self._add(tag, outer.node)
+            node.style = given.get("class") or "section" * (tag == "section")
+            node.doubt, node.is_header = doubt, reasons == {"header"}
+        self._open.append(opened)
         self._open_count[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
         still_open = self._open_count[tag] - 1
         while self._open_count[tag] > still_open >= 0:
-            closed, node = self._open[-1]
-            if node and node is not self._open[-2][1]:
+            closed = self._open[-1]
+            if closed.node and closed.node is not self._open[-2].node:
                 self.end_run()
             self._open.pop()
-            self._open_count[closed] -= 1
+            self._open_count[closed.tag] -= 1
 
     def handle_data(self, data: str) -> None:
-        if holder := self._open[-1][1]:
-            self._holder = holder
-            self._run.append(data)
-            if self._open_count["a"]:
-                self._run_links.append(data)
+        if self._open[-1].node:
+            self._run.append((data, self._open[-1]))
 
     def end_run(self) -> None:
-        """Make a node of the text since the last block boundary."""
-        if text := " ".join("".join(self._run).split()):
-            node = self._add("", self._holder)
-            node.text = text
-            node.chars = node.kept_chars = len(text)
-            node.link_chars = node.kept_link_chars = len(" ".join("".join(self._run_links).split()))
-            node.tags = node.link_tags = len(self._run_links)
-        self._run, self._run_links = [], []
+        """Make a node of the text since the last block boundary.
+
+        Doubtful inline elements count only if they are all of it, so no sentence gets a gap.
+        """
+        run, self._run = self._run, []
+        if text := " ".join("".join(data for data, _ in run).split()):
+            links = [data for data, holder in run if holder.leads_away]
+            node = self._add("", run[-1][1].node)
+            node.text, node.chars = text, len(text)
+            node.link_chars = len(" ".join("".join(links).split()))
+            node.tags = node.link_tags = len(links)
+            node.doubt = min(holder.doubt for data, holder in run if data.strip())
+            is_worded = node.link_chars < node.chars or node.parent.tag == "p"
+            ends_well = text.rstrip(_CLOSING_MARKS).endswith(_SENTENCE_MARKS)
+            node.sentences = int(is_worded and ends_well and node.parent.tag not in HEADING_TAGS)
 
     def _add(self, tag: str, parent: Node) -> Node:
         node = Node(tag, parent, len(self.nodes))
@@ -189,11 +199,13 @@ class _TreeBuilder(HTMLParser):
         return node
 
 
-def _hints(tag: str, attributes: dict[str, str]) -> frozenset[str]:
-    """The reasons, if any, to take an element for noise."""
-    found = NOISE_TAGS & {tag}
+def _doubt(tag: str, attributes: dict[str, str]) -> tuple[Doubt, set[str]]:
+    """The doubt about an element, and the words that raise it."""
+    reasons = {tag} & NOISE_TAGS
+    is_strong = bool(reasons)
     names = " ".join(attributes[key] for key in ("class", "id", "role") if key in attributes)
-    if names and tag != "main":
-        name_words = _NAME_WORD.findall(_DESCRIPTIVE_CLASS.sub("", names))
-        found |= NOISE_WORDS.intersection(map(str.lower, name_words))
-    return found
+    for name in _DESCRIPTIVE_CLASS.sub("", names).split():
+        words = [w for w in map(str.lower, _NAME_WORD.findall(name)) if w not in LAYOUT_WORDS]
+        reasons |= NOISE_WORDS.intersection(words)
+        is_strong |= not NOISE_WORDS.isdisjoint(words[-1:])
+    return Doubt.STRONG if is_strong else Doubt.WEAK if reasons else Doubt.NONE, reasons

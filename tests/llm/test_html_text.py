@@ -1,6 +1,7 @@
 """Main-text extraction. All pages built here are made up."""
 
 import html
+import math
 import re
 
 import pyarrow.parquet as pq
@@ -8,7 +9,8 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from seealso.llm.html_text import extract_main_text, main_text
+from seealso.llm.html_text import extract_main_text, locate_article, main_text
+from seealso.llm.html_tree import parse_body
 from seealso.llm.tables import read_table
 from tests.llm.support import prose, with_extra_columns
 
@@ -53,6 +55,105 @@ def test_the_article_is_found_in_any_layout(layout):
     assert main_text(page) == f"Title {A} Short. {B} {C}"
 
 
+SUBTITLED, WHOLE = STORY.replace("h1", "h2"), f"Title {A} Short. {B} {C}"
+IMPRINT = f"<div><p>{JUNK}<p>End.</div>"
+REPLIES = {
+    "name first": f"<div><b>Ann</b><p>{A}<p>{B}</div>" * 4,
+    "date last": f"<ol>{f'<li><p>{A}</p><time>3 May</time>' * 4}</ol>",
+    "small heading": f"<h2>Discussion</h2>{f'<article><h4>Ann</h4><p>{A}</article>' * 4}",
+    "named": f"<div class=reply><p>{A}</div>" * 4,
+}
+MISLEADING_PAGES = {
+    "wrapper": (f"<div class=content-sidebar-wrap><div>{SUBTITLED}</div></div>{IMPRINT}", WHOLE),
+    "page-wide form": (f"<form>{LINKS}<div>{SUBTITLED}</div></form>{IMPRINT}", WHOLE),
+    "form without a title": (f"{LINKS}<form><div>{PARAGRAPHS}</div></form>", WHOLE[6:]),
+    "subtitle apart": (f"<form>{LINKS}<div><h2>Title</h2><div>{PARAGRAPHS}</div></div>", WHOLE),
+    "shared body": (f"<h1>Title</h1><div class='article-body js-share-text'>{PARAGRAPHS}", WHOLE),
+    "one shared paragraph": (f"<article><h1>T</h1><div class=js-share-text><p>{A}", f"T {A}"),
+    "lead in the header": (
+        f"<article><header><h1>T</h1><p>By me<p>{A}</header><p>{B}<p>{C}",
+        f"T {A} {B} {C}",
+    ),
+    "long named thread": (
+        f"<div><h1>T</h1><p>{C}</div><div id=disqus_thread>{f'<p>{A}' * 200}</div>",
+        f"T {C}",
+    ),
+    "no article": (f"<nav>{LINKS}</nav><div class=cookie-bar>{A}</div><footer><p>{JUNK}", ""),
+}
+# Markup within an article, and the text that it must add.
+MISLEADING_PARTS = {
+    f"<section id=related-work><h2>Related work</h2><p>{JUNK}</section>": f"Related work {JUNK}",
+    f"<section id=social-life><p>{JUNK}</section>": JUNK,
+    f"<h2 id=social-life>Social life</h2><p>{JUNK}</p>": f"Social life {JUNK}",
+    f"<section id=discussion><h2>Discussion</h2><p>{C}<p>{C}</section>": f"Discussion {C} {C}",
+    f"<div>{f'<div><h2>Step</h2><p>{C}</div>' * 2}</div>": f"Step {C} Step {C}",
+    "<pre><code>x = 1 <span class=hljs-comment># one</span></code></pre>": "x = 1 # one",
+    "<p>Its <span class=share>share</span> fell.</p><span class=ad>Buy</span>": "Its share fell.",
+    "<h2><a href='#m'>Methods</a></h2><h3><a href=/m>Tools</a></h3>": "Methods Tools",
+    "<p>See <a href=/r>the full report of the board</a>.</p>": "See the full report of the board.",
+}
+
+
+@pytest.mark.parametrize("case", MISLEADING_PAGES)
+def test_no_name_hides_the_article(case):
+    page, expected = MISLEADING_PAGES[case]
+    assert main_text(page) == expected
+
+
+@pytest.mark.parametrize("box", ["article", "div"])
+@pytest.mark.parametrize("part", MISLEADING_PARTS, ids=lambda part: part[:30])
+def test_no_part_of_the_article_is_lost(box, part):
+    page = f"<nav>{LINKS}</nav><{box}>{STORY}{part}</{box}>{IMPRINT}"
+    assert main_text(page) == f"{WHOLE} {MISLEADING_PARTS[part]}"
+
+
+@pytest.mark.parametrize("kind", REPLIES)
+def test_replies_are_told_by_their_structure_and_place(kind):
+    post, replies = f"<h1>T</h1><p>{C}</p>", REPLIES[kind]
+    assert main_text(f"<div>{post}</div><div>{replies}</div>") == f"T {C}"
+    assert main_text(f"<article>{post}<section id=discussion>{replies}</section>") == f"T {C}"
+
+
+def plain_counts(node) -> list[int]:
+    """The characters, link characters, tags and link tags of a subtree, from its texts alone."""
+    if node.text:
+        return [len(node.text), node.link_chars, node.link_tags, node.link_tags]
+    own_tags = [0, 0, sum(bool(child.tag) for child in node.children), 0]
+    return [sum(column) for column in zip(own_tags, *map(plain_counts, node.children))]
+
+
+def plain_density(node, body) -> float:
+    chars, in_links, tags, link_tags = plain_counts(node)
+    if chars == in_links:
+        return 0
+    body_chars, body_in_links, _, _ = plain_counts(body)
+    links = chars / (chars - in_links) * in_links + body_in_links / body_chars * chars
+    ratio = chars / (in_links or 1) * (tags or 1) / (link_tags or 1)
+    return chars / (tags or 1) * math.log(1 + ratio, math.log(max(links, 1) + math.e))
+
+
+def test_densities_sums_threshold_and_subtree_equal_a_plain_recursion(site):
+    pages = pq.read_table(f"{site}/pages.parquet")["html"].to_pylist()
+    for page in [*pages, LAYOUTS["no names at all"], LAYOUTS["table"], LAYOUTS["plain sections"]]:
+        nameless = re.sub("<(/?)(article|nav|footer|div)[^>]*>", r"<\1div>", page)
+        path, threshold = locate_article(nodes := parse_body(nameless))
+        densities = {node: plain_density(node, nodes[0]) for node in nodes}
+        sums = {n: sum(child.weight * densities[child] for child in n.children) for n in nodes}
+        assert [node.density for node in nodes] == pytest.approx([*densities.values()])
+        assert [node.density_sum for node in nodes] == pytest.approx([*sums.values()])
+
+        boxes = [n for n in nodes if sum(child.tag in ("h1", "p") for child in n.children) > 1]
+        upwards = [max(boxes, key=sums.get)]
+        while upwards[-1].parent:
+            upwards.append(upwards[-1].parent)
+        assert [node.number for node in path] == [node.number for node in upwards]
+        assert threshold == pytest.approx(min(densities[node] for node in upwards))
+
+
+def test_a_character_reference_may_have_any_number_of_digits():
+    assert main_text(f"a&#{'9' * 5_000};b&#{'0' * 5_000}65;") == "a\ufffdbA"
+
+
 def test_references_inline_markup_and_white_space():
     page = "<div><p> a&amp;b&#33;\n\t<b>c</b>d <a href=x>e</a> &lt;p&gt;<!-- no --></p><p>f</div>"
     assert main_text(page) == "a&b! cd e <p> f"
