@@ -2,12 +2,13 @@
 
 A stage takes a session, all that the stage before it kept, and the input folder. Every stage but
 the last returns the columns that it got, with ``n_chars`` brought up to date where a text changed.
-Further columns pass through whatever their names, and no rows give no rows.
+Further columns pass through whatever their names, texts of any length are handled whole, and no
+rows give no rows.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seealso.llm import queries
@@ -15,34 +16,42 @@ from seealso.llm.line_templates import drop_recurring_lines
 from seealso.llm.mixing import fit_rates, resample
 from seealso.llm.near_copies import drop_near_copies
 from seealso.llm.packing import pack_pieces
-from seealso.llm.quality import clean_and_judge
+from seealso.llm.quality import QualityRules, clean_and_judge
 from seealso.llm.tables import read_table
 from seealso.sources.scratch import materialize, release
 
+RULES = QualityRules()
+
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove the lines that break a rule, and the documents that the rules reject.
+    """Remove the lines that break a rule, and the documents that are rejected or left too short.
 
-    Null and empty texts are rejected. Rows are judged one by one, repeated ones alike.
+    Null and empty texts are rejected, and very long ones are judged whole. A tie with a limit
+    passes. Rows are judged one by one, repeated ones alike.
     """
-    judged = clean_and_judge(_set_aside(docs))
-    return _restore(judged.where("kept"), "clean_text")
+    judged = clean_and_judge(_set_aside(docs), RULES)
+    return _restore(judged.where(F.col("kept") & _is_long_enough("clean_text")), "clean_text")
 
 
 def remove_recurring_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the lines of recurring templates, and the documents that had no others.
+    """Drop the lines of recurring templates, and the documents of which that leaves only a stub.
 
-    A null text becomes empty, and empty texts stay. Repeated rows are treated alike.
+    A document that loses lines must pass the limits on length and loss again; a tie passes. So of
+    many near copies one stays whole, instead of each leaving the few lines in which it differs.
+    A null text becomes empty, and empty texts stay. Very long texts are parsed whole, and
+    repeated rows are treated alike.
     """
-    cleaned = drop_recurring_lines(_set_aside(docs))
-    is_emptied = (F.col("n_dropped_lines") > 0) & ~F.col("text").rlike(r"\S")
-    return _restore(cleaned.where(~is_emptied), "text")
+    cleaned = drop_recurring_lines(_set_aside(docs).withColumn("n_bytes", F.octet_length("text")))
+    is_sound = F.expr(f"100L * octet_length(text) >= {100 - RULES.max_lost_percent}L * n_bytes")
+    is_left = (F.col("n_dropped_lines") == 0) | is_sound & _is_long_enough("text")
+    return _restore(cleaned.where(is_left), "text")
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document, that with the smallest id, of each group of exact or near copies.
 
-    Texts without words, null ones included, are copies of nothing. One of repeated rows stays.
+    Texts without words, null ones included, are copies of nothing, and very long ones are compared
+    whole. One of repeated rows stays, and a tie in ids goes by the texts' hashes.
     """
     return drop_near_copies(docs)
 
@@ -51,7 +60,8 @@ def mix_to_targets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     """Sample the documents at the rates that give each language its share of the tokens.
 
     The languages are learned from the folder's labelled documents. A null or empty text belongs
-    equally to all domains, and repeated rows stay or go together.
+    equally to all domains, and a very long one counts with all its words. Documents that tie in
+    their domains get one rate but draws of their own; repeated rows stay or go together.
     """
     classifier = queries.language_classifier(spark, sf_dir)
     return resample(docs, fit_rates(docs, classifier, queries.LANGUAGE_MIXTURE))
@@ -60,7 +70,8 @@ def mix_to_targets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row per piece of a document, with its token ids and its place in a training sequence.
 
-    A null or empty text is one end-of-document token, and every repeated row is packed.
+    A null or empty text is one end-of-document token, a very long one is cut into pieces, and every
+    repeated row is packed. Of sequences that tie for a piece, the older one gets it.
     """
     return pack_pieces(queries.checksummed_pieces(docs), queries.SEQUENCE)
 
@@ -83,6 +94,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def _is_long_enough(text: str) -> Column:
+    """Whether a text has the fewest words allowed; it is read only that far."""
+    return F.col(text).rlike(rf"\A(?:\s*+\S++){{{RULES.min_words}}}")
+
+
 def _set_aside(docs: DataFrame) -> DataFrame:
     """Keep the other columns in a struct, where no result of an operator can replace them."""
     return docs.select("doc_id", "text", F.struct("*").withField("text", F.lit("")).alias("row"))
