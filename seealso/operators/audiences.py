@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from seealso.operators.baskets import count_pairs, group_into_baskets
+from seealso.operators.skew import join_counted, salted_join
 from seealso.sources.schemas import PAIR
 from seealso.sources.scratch import materialize
 
@@ -92,17 +93,27 @@ def _skip_busy_readers(
 
 def _measure_overlaps(candidates: DataFrame, reads: DataFrame) -> DataFrame:
     """Look each reader of the smaller audience up in the larger one."""
+    return (
+        _readers_of_smaller(candidates, reads)
+        .join(reads.withColumnRenamed("page_id", "larger"), ["larger", "user_id"], "left_semi")
+        .groupBy(*PAIR, "readers")
+        .count()
+        .selectExpr(*PAIR, "count / (readers - count) overlap")
+    )
+
+
+def _readers_of_smaller(candidates: DataFrame, reads: DataFrame) -> DataFrame:
+    """Each pair once per reader of its smaller page, whose readers are dealt into lanes."""
     probes = candidates.selectExpr(
         "item_a page_id_x",
         "item_b page_id_y",
         "readers_a + readers_b readers",
         "if(readers_a <= readers_b, item_a, item_b) page_id",
         "if(readers_a <= readers_b, item_b, item_a) larger",
+        "least(readers_a, readers_b) audience",
     )
-    return (
-        probes.join(reads, "page_id")
-        .join(reads.withColumnRenamed("page_id", "larger"), ["larger", "user_id"], "left_semi")
-        .groupBy(*PAIR, "readers")
-        .count()
-        .selectExpr(*PAIR, "count / (readers - count) overlap")
-    )
+    probes = materialize(probes)
+    audiences = materialize(probes.selectExpr("page_id", "audience count").distinct())
+    members = join_counted(reads, audiences, "page_id", ["user_id"])
+    members = members.withColumnRenamed("count", "audience")
+    return salted_join(probes, members, "page_id", "audience", "user_id")

@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from seealso.operators import similarity, skew
+from seealso.operators import audiences, similarity, skew
 from seealso.operators.navigation import normalize_scores
 from seealso.operators.vectors import page_vectors, with_both_vectors
 from seealso.plans import content, corpus, hybrid, navigation, traffic, whitelist
@@ -80,3 +80,14 @@ def test_jobs_on_a_stored_whitelist_read_no_edit_history(spark, awkward_site, tm
     for job in (navigation.count_pair_stats, corpus.tfidf_weights):
         result = job(spark, str(tmp_path), rules=rules)
         assert_same(result, run_sql(awkward_site, definition_of(job)))
+
+
+def test_the_readers_of_one_hot_page_meet_its_pairs_in_many_tasks(large_cluster):
+    large_cluster.conf.set("spark.sql.adaptive.enabled", False)
+    reads = large_cluster.range(40_000).selectExpr("0L page_id", "id user_id")
+    sizes = ("40000L readers_a", "50000L readers_b")
+    pairs = large_cluster.range(1, 6).selectExpr("0L item_a", "id item_b", *sizes)
+    met = audiences._readers_of_smaller(pairs, reads)
+    per_task = dict(met.groupBy(F.spark_partition_id()).count().collect())
+    assert met.select("page_id_y", "user_id").distinct().count() == 200_000
+    assert sum(per_task.values()) == 200_000 and max(per_task.values()) < 70_000
