@@ -18,7 +18,7 @@ from seealso.functions.numeric import hash_bucket
 from seealso.llm.batches import offsets_of
 from seealso.llm.count_tree import GROUPS, CountTree, is_similar
 from seealso.operators.graph import connected_components
-from seealso.operators.skew import join_counted, join_summary, spread
+from seealso.operators.skew import join_counted, join_summary, salted_join, spread
 from seealso.sources.scratch import materialize, release
 
 # Tokens and coordinates in a cell, and again in each lane of its visitors.
@@ -141,11 +141,20 @@ def _visits(guests: DataFrame, postings: DataFrame) -> DataFrame:
         F.min("component").alias("lowest"),
         F.max("component").alias("highest"),
     )
-    met = join_summary(guests, hosts.withColumnRenamed("cell", "host"), "token")
+    met = _meet(guests, hosts.withColumnRenamed("cell", "host"))
     foreign = "(is_short OR has_short) AND (lowest != component OR highest != component)"
     return _distinct_visits(met.where(foreign))
 
 
+def _meet(guests: DataFrame, hosts: DataFrame) -> DataFrame:
+    """Each token's guests with each of its hosts; a token with many guests is dealt into lanes."""
+    guests = materialize(guests)
+    crowds = materialize(guests.groupBy("token").count())
+    visited = join_counted(hosts, crowds, "token", ["host"])
+    visiting = join_counted(guests, crowds, "token", ["node"])
+    return salted_join(visited, visiting, "token", "count", "node")
+
+
 def _distinct_visits(met: DataFrame) -> DataFrame:
     away = met.where("host != cell")
     return away.select("node", "volume", "component", F.col("host").alias("cell")).distinct()

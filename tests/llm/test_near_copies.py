@@ -102,3 +102,12 @@ def test_odd_rows_and_columns(spark):
         (*row, "extra") for row in [(4, text), (None, other), (6, None), (7, "")]
     )
     assert drop_near_copies(documents(spark, [])).count() == 0
+
+
+def test_the_guests_of_one_hot_token_meet_its_cells_in_many_tasks(large_cluster):
+    large_cluster.conf.set("spark.sql.adaptive.enabled", False)
+    guests = large_cluster.range(40_000).selectExpr("if(id = 0, 8, 7) token", "id node")
+    hosts = large_cluster.range(5).selectExpr("7 token", "id host")
+    met = set_join._meet(guests, hosts).selectExpr("node", "host", "spark_partition_id()").collect()
+    assert sorted(row[:2] for row in met) == [(n, h) for n in range(1, 40_000) for h in range(5)]
+    assert max(Counter(row[2] for row in met).values()) < len(met) / 3
