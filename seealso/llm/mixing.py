@@ -49,8 +49,9 @@ def fit_rates(docs: DataFrame, classifier: DomainClassifier, mixture: Mixture) -
 
     Weights of domains that the classifier does not know are shared among the others. If it knows
     none, or the corpus has no tokens, every rate is 1. A null text is empty, a null id is an id
-    like any other, and rows that repeat both share one result while all their tokens count. Other
-    columns are ignored, and no rows give no rows.
+    like any other, and rows that repeat both share one result while all their tokens count. A very
+    long text counts with all its words, and documents whose posteriors tie get the same rate.
+    Other columns are ignored, and no rows give no rows.
     """
     scored = materialize(classifier.posteriors(docs))
     weights = [mixture.weights.get(domain, 0.0) for domain in classifier.domains]

@@ -91,6 +91,7 @@ def pack_pieces(
 
     A null length counts as 0, and a piece beyond a capacity gets a sequence to itself. Repeated
     rows are placed one by one. Other columns pass through, unless a result has the same name.
+    No rows give no rows.
     """
     dealt = materialize(
         pieces.withColumns(

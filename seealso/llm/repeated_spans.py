@@ -47,7 +47,7 @@ def remove_repeated_spans(docs: DataFrame, window: int = 100) -> DataFrame:
     A null text is empty, and a text shorter than the window stays whole. A null id comes before
     all others, and different texts of one id come in the order of their hashes. Rows that repeat
     both id and text are one document and get the same result. Other columns pass through, unless
-    a result has the same name. No rows give no rows.
+    a result has the same name. Very long texts are searched whole, and no rows give no rows.
     """
     if window < 2:
         raise ValueError(f"a window must have at least 2 bytes, not {window}")

@@ -4,8 +4,9 @@ from collections import Counter
 
 import numpy as np
 import pytest
+import xxhash
 
-from seealso.llm.domains import train_domain_classifier
+from seealso.llm.domains import FEATURES, SMOOTHING, train_domain_classifier
 from seealso.llm.mixing import Mixture, fit_rates, resample
 from seealso.llm.tables import labelled_examples, read_table
 from tests.llm.support import documents, prose, with_extra_columns
@@ -89,3 +90,28 @@ def test_without_examples_every_document_stays(spark):
     ignorant = train_domain_classifier(spark.createDataFrame([], EXAMPLES))
     rates = fit_rates(documents(spark, ["a b", None]), ignorant, Mixture({"x": 1}))
     assert [(row.posteriors, row.copies) for row in rates.collect()] == [({}, 1)] * 2
+
+
+def test_posteriors_equal_a_plain_naive_bayes(corpus, classifier):
+    def features(text):
+        return [xxhash.xxh64_intdigest(word.encode(), seed=42) % FEATURES for word in text.split()]
+
+    examples = (features(prose(0, 3_000, letters)) for letters in ALPHABETS.values())
+    seen = np.array([np.bincount(each, minlength=FEATURES) for each in examples]) + SMOOTHING
+    log_chances, texts = np.log(seen / seen.sum(axis=1, keepdims=True)), dict(corpus.collect())
+    for row in classifier.posteriors(corpus).collect():
+        words = features(texts.pop(row.doc.id))
+        odds = np.exp(log_chances[:, words].sum(axis=1) / np.sqrt(len(words)))
+        assert row.posteriors == pytest.approx(odds / odds.sum())
+    assert not texts
+
+
+def test_rates_equal_the_dense_least_squares_solution_nearest_to_equal_rates(corpus, classifier):
+    mixture = Mixture({"x": 2, "y": 1, "z": 1}, total_tokens=20_000, max_rate=9, tolerance=1e-5)
+    rows = fit_rates(corpus, classifier, mixture).collect()
+    tokens = np.array([row.n_tokens for row in rows])
+    shares = np.array([[row.posteriors[domain] for row in rows] for domain in "xyz"])
+    start = 20_000 / tokens.sum()
+    missing = [10_000, 5_000, 5_000] - start * shares @ tokens
+    steps = np.linalg.lstsq(shares * np.sqrt(tokens), missing)[0] / np.sqrt(tokens)
+    assert [row.rate for row in rows] == pytest.approx(start + steps, abs=1e-3)

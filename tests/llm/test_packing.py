@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter, defaultdict
+from fractions import Fraction
 from pathlib import Path
 
 import numpy as np
@@ -111,3 +112,35 @@ def test_every_task_packs_equally_many_shards_after_one_shuffle(spark):
     assert plan_of(placed).count("Exchange") == 1
     sequences = set(placed.selectExpr("spark_partition_id()", "sequence_id").collect())
     assert Counter(task for task, _ in sequences) == dict.fromkeys(range(n_tasks), 2)
+
+
+def plain_best_fit(lengths, capacity):
+    """The lengths in each sequence, in the order in which the sequences are opened."""
+
+    def unused(held):
+        used = (sum(held), len(held), sum(length**2 for length in held))
+        return [1 - Fraction(amount, int(limit)) for amount, limit in zip(used, capacity.limits)]
+
+    def norm(held):
+        return sum(Fraction(w) * left**2 for w, left in zip(capacity.weights, unused(held)))
+
+    sequences = []
+    for length in sorted(lengths, reverse=True):
+        if fitting := [held for held in sequences if min(unused([*held, length])) >= 0]:
+            min(fitting, key=lambda held: norm([*held, length])).append(length)
+        else:
+            sequences.append([length])
+    return sequences
+
+
+@pytest.mark.parametrize("capacity", [Capacity(64, 8), Capacity(64, 4, 2048, (1, 1, 1))])
+def test_placement_equals_a_plain_best_fit(spark, capacity):
+    lengths = random.Random(4).choices(range(1, 45), k=200)
+    placed = pack_pieces(pieces_of(spark, lengths), capacity)
+    assert sequences_of(placed) == sorted(plain_best_fit(lengths, capacity))
+
+
+def test_of_sequences_that_tie_the_older_one_gets_the_piece(spark):
+    placed = pack_pieces(pieces_of(spark, [7, 7, 7, 2]), Capacity(10)).collect()
+    found = sorted((row.sequence_id, row.length) for row in placed)
+    assert found == [(0, 2), (0, 7), (1, 7), (2, 7)]

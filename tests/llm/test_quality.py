@@ -2,7 +2,9 @@
 
 import random
 import re
+import string
 from collections import Counter
+from itertools import groupby
 
 from seealso.llm.quality import QualityRules, clean_and_judge
 from seealso.llm.tables import read_table
@@ -79,3 +81,45 @@ def test_a_filter_on_the_verdict_neither_shuffles_nor_repeats_the_work(spark, si
     plan = plan_of(judged.where("kept"))
     assert "Exchange" not in plan and "Python" not in plan
     assert plan.count("sort_array") == plan_of(judged).count("sort_array")
+
+
+def plain_fault(line, rules):
+    """The first rule that a line breaks, by string methods instead of patterns."""
+    words = line.split()
+    bars = sum(word in ("|", ">", "›", "·", "•") for word in words[1:])
+    is_short = len(words) <= rules.max_notice_words
+    is_menu = bars >= 2 and len(words) - bars <= rules.max_words_per_menu_item * (bars + 1)
+    bare = line.strip(string.punctuation + " »©•").lower()
+    runs = (list(run) for is_mark, run in groupby(line, "!?#*$%&|<>=~^".__contains__) if is_mark)
+    allowed_runs = max(1, rules.max_mark_runs_per_word * len(words))
+    has_end = any(word.rstrip("\"'»)]").endswith((".", "!", "?")) for word in words)
+    has_end |= line.rstrip().endswith((":", ";"))
+    broken = {
+        "navigation": is_menu or is_short and bare in rules.navigation_lines,
+        "boilerplate": is_short and any(each in line.lower() for each in rules.boilerplate_phrases),
+        "punctuation": not has_end or sum(len(run) > 1 for run in runs) > allowed_runs,
+    }
+    return next((rule for rule in broken if words and broken[rule]), None)
+
+
+def test_line_rules_and_verdicts_equal_a_plain_version(spark):
+    draw, rules = random.Random(6), QualityRules(min_words=20)
+    scraps = ["|", "|", "•", "Home", "»", "©", "Terms of Use", "$$", "wow!!", '"so."', "thus:", "x"]
+
+    def line():
+        own = prose(draw.random(), draw.choice([0, 0, 3, 30])).split()[: draw.choice([-1, None])]
+        return " ".join(own + draw.choices(scraps, k=draw.randint(0, 4)))
+
+    texts = ["\n".join(line() for _ in range(6)) for _ in range(300)]
+    found, seen = by_id(clean_and_judge(documents(spark, texts), rules)), set()
+    for doc_id, text in enumerate(texts):
+        faults = [plain_fault(each, rules) for each in text.split("\n")]
+        clean = "\n".join(each for each, fault in zip(text.split("\n"), faults) if not fault)
+        n_words, word_chars, _, _, n_repeated, _ = measures(text)
+        is_sound = n_words >= 20 and 2 * n_repeated <= n_words
+        kept = is_sound and 100 * measures(clean)[1] >= 60 * word_chars
+        assert (found[doc_id].clean_text, found[doc_id].kept) == (clean, kept)
+        for rule in ("navigation", "boilerplate", "punctuation"):
+            assert found[doc_id][f"n_{rule}_lines"] == faults.count(rule)
+        seen |= {kept, *faults}
+    assert len(seen) == 6
