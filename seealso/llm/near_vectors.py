@@ -224,7 +224,8 @@ def _lay_out_tiles(placed: DataFrame) -> DataFrame:
 
 
 def _tally_tile(tile: pa.Table, threshold: float, forest: SpillForest) -> pa.Table:
-    """Each ``node`` with new links here: the rows behind those, and the ``root`` they lead to."""
+    """Each ``node`` with new links here: the rows behind those, and the lowest ``root`` reached."""
+    tile = tile.sort_by("node")
     vectors = _scaled(tile["embedding"])
     nodes, weights, hubs, blocks = (tile[c].to_numpy() for c in ("node", "weight", "hub", "block"))
     first_block, second_block = tile["tile"][0].as_py()
@@ -267,19 +268,25 @@ def _scaled(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
 
 
 def _name_components(points: DataFrame, tallies: DataFrame) -> DataFrame:
-    """For each ``digest``: its ``count`` of rows, and their ``n_links`` and ``component_id``."""
-    edges = tallies.selectExpr("node page_id_x", "root page_id_y").distinct()
+    """For each ``digest``: its ``count`` of rows, and their ``n_links`` and ``component_id``.
+
+    Each point first joins its lowest root, so only the few links between roots take passes.
+    """
+    totals = tallies.groupBy("node").agg(F.sum("n_links"), F.min("root"))
+    totals = materialize(totals.toDF("node", "found", "parent"))
+    edges = tallies.join(totals, "node").selectExpr("parent page_id_x", "root page_id_y").distinct()
     components = connected_components(edges, "component", "size")
+    families = totals.groupBy("parent").count()
+    merged = materialize(components.withColumnRenamed("page_id", "parent").join(families, "parent"))
     placed = materialize(
-        points.join(tallies.groupBy("node").agg(F.sum("n_links").alias("found")), "node", "left")
-        .join(components.withColumnRenamed("page_id", "node"), "node", "left")
+        points.join(join_counted(totals, merged, "parent", ["node"], "left"), "node", "left")
         .selectExpr(
             "digest",
             "node",
             "weight",
             "first_id",
             "coalesce(found, 0) + weight - 1 n_links",
-            "coalesce(component, node) component",
+            "coalesce(component, parent, node) component",
         )
     )
     names = placed.groupBy("component").agg(
