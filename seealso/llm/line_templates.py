@@ -20,8 +20,9 @@ from seealso.sources.scratch import materialize, release
 
 WILDCARD = "<*>"
 # Numbers, mail addresses and links are variable wherever they stand.
-VARIABLE_CHARACTER, LINK_MARK = "[0-9@]", "://"
+VARIABLE_CHARACTERS, LINK_MARK = "0123456789@", "://"
 
+_OTHER_SPACES = r"\t\x0B\f\r"
 _LINE = ("doc", "line_no")
 
 
@@ -46,10 +47,9 @@ def find_recurring_lines(docs: DataFrame, tree: TemplateTree = TemplateTree()) -
     line of nothing but numbers or links, such as a row of a table, is compared as it stands.
     Lines, leaves, fields and templates are counted by their 64-bit hashes.
     """
-    worded = _worded_lines(docs).withColumn("line_id", F.xxhash64("line"))
-    branches = _wildcard_branches(worded, tree)
-    suspects = BloomFilter(branches, "line_id").screen(worded, "line_id")
-    lines = materialize(join_counted(suspects, branches, "line_id", _LINE, "left_semi"))
+    every_line = _lines(docs)
+    branches = _wildcard_branches(every_line, tree)
+    lines = materialize(BloomFilter(branches, "line_id").screen(every_line, "line_id"))
     templates = _generalise(lines, branches, tree)
     places = lines.select(*_LINE, "line_id", "share")
     templated = join_counted(places, templates, "line_id", _LINE).drop("line_id", "count")
@@ -98,33 +98,34 @@ def _sparing_copied_works(recurring: DataFrame, keep_once_from: float) -> DataFr
 
 
 def _masked(line: Column) -> Column:
-    return F.regexp_replace(line, rf"(?<!\S)\S*?(?:{VARIABLE_CHARACTER}|{LINK_MARK})\S*+", WILDCARD)
+    return F.regexp_replace(line, rf"(?<!\S)\S*?(?:[{VARIABLE_CHARACTERS}]|{LINK_MARK})\S*+", WILDCARD)
+
+
+def _spaced(line: Column) -> Column:
+    return F.trim(F.regexp_replace(line, f"[ {_OTHER_SPACES}]+", " "))
 
 
 def _tokens() -> Column:
     """The tokens of ``line``, with wildcards for the variable ones unless it has no others."""
-    line = F.col("line")
-    has_words = F.trim(F.replace(_masked(line), F.lit(WILDCARD))) != ""
-    is_mixed = (line.rlike(VARIABLE_CHARACTER) | line.contains(LINK_MARK)) & has_words
-    return F.split(F.when(is_mixed, _masked(line)).otherwise(line), " ")
+    line = F.trim("line")
+    is_special = line.rlike(f"[{VARIABLE_CHARACTERS}{_OTHER_SPACES}]")
+    is_special |= line.contains(LINK_MARK) | line.contains("  ")
+    masked = _masked(_spaced(line))
+    has_words = F.trim(F.replace(masked, F.lit(WILDCARD))) != ""
+    return F.split(F.when(~is_special, line).when(has_words, masked).otherwise(_spaced(line)), " ")
 
 
 def _core_size(n_tokens: Column, tree: TemplateTree) -> Column:
     return F.greatest(F.ceil(tree.min_constant_share * n_tokens).cast("int"), F.lit(1))
 
 
-def _worded_lines(docs: DataFrame) -> DataFrame:
-    """Each ``line`` that has tokens, with exactly one space between them."""
-    text = text_or_empty()
-    is_uneven = text.contains("  ") | text.rlike(r"[\t\x0B\f\r]")
-    spaced = F.when(is_uneven, F.regexp_replace(text, r"[ \t\x0B\f\r]+", " ")).otherwise(text)
-    texts = docs.select(document_key().alias("doc"), spaced.alias("text"))
-    lines = texts.withColumn("n_bytes", F.octet_length("text")).select(
-        "doc", "n_bytes", F.posexplode(F.split("text", "\n")).alias("line_no", "line")
-    )
-    share = (F.octet_length("line") + 1) / (F.col("n_bytes") + 1)
-    trimmed = lines.select(*_LINE, F.trim("line").alias("line"), share.alias("share"))
-    return trimmed.where("line != ''")
+def _lines(docs: DataFrame) -> DataFrame:
+    """Each ``line`` that is not empty, with its ``line_id`` and its ``share`` of the document."""
+    texts = docs.select(document_key().alias("doc"), "text", F.octet_length("text").alias("size"))
+    each_line = F.posexplode(F.split("text", "\n")).alias("line_no", "line")
+    lines = texts.select("doc", "size", each_line).where("line != ''")
+    share = (F.octet_length("line") + 1) / (F.col("size") + 1)
+    return lines.select(*_LINE, "line", F.xxhash64("line").alias("line_id"), share.alias("share"))
 
 
 def _runs(lines: DataFrame, tree: TemplateTree) -> DataFrame:
@@ -136,7 +137,8 @@ def _runs(lines: DataFrame, tree: TemplateTree) -> DataFrame:
     runs = sized.withColumn("run_no", F.explode(F.sequence(F.lit(0), F.col("n_runs") - 1)))
     start, end = (F.expr(f"int((run_no + {step}) * n_tokens div n_runs)") for step in (0, 1))
     run = F.xxhash64("n_tokens", "run_no", F.slice("tokens", start + 1, end - start))
-    return runs.select("line_id", "run_no", run.alias("run"))
+    has_tokens = F.col("tokens")[start] != ""
+    return runs.where(has_tokens).select("line_id", "run_no", run.alias("run"))
 
 
 def _wildcard_branches(lines: DataFrame, tree: TemplateTree) -> DataFrame:
@@ -167,7 +169,7 @@ def _wildcard_branches(lines: DataFrame, tree: TemplateTree) -> DataFrame:
 def _generalise(lines: DataFrame, branches: DataFrame, tree: TemplateTree) -> DataFrame:
     """Each recurring ``line_id`` with its ``count``, its ``template`` and its ``n_documents``."""
     distinct = _count_holders(lines, "line_id", "line").join(branches.drop("count"), "line_id")
-    path = _masked(F.substring_index("line", " ", tree.leading_tokens))
+    path = _masked(F.substring_index(_spaced(F.col("line")), " ", tree.leading_tokens))
     leaves = F.array(F.xxhash64(F.size("tokens"), path), "branch")
     distinct = distinct.withColumn("tokens", _tokens()).withColumn("leaves", leaves)
     distinct = materialize(distinct.drop("line", "branch"))
@@ -214,7 +216,8 @@ def _rank_fields(grouped: DataFrame, tree: TemplateTree) -> DataFrame:
     """
     sized = grouped.withColumn("n_tokens", F.size("tokens"))
     fields = sized.select("*", F.posexplode("tokens").alias("position", "token")).drop("count")
-    fields = fields.withColumn("field", F.xxhash64("group", "position", "token"))
+    fields = fields.withColumn("mark", F.xxhash64("position", "token"))
+    fields = fields.withColumn("field", F.xxhash64("group", "mark"))
     counted = fields.groupBy("field").agg(
         F.count("*").alias("count"),
         F.sum("n_documents").alias("weight"),
@@ -222,8 +225,7 @@ def _rank_fields(grouped: DataFrame, tree: TemplateTree) -> DataFrame:
     )
     common = materialize(counted.where(F.col("weight") >= tree.min_documents))
 
-    mark = F.xxhash64("position", "token").alias("mark")
-    entry = F.struct(-F.col("weight"), "position", mark, "model")
+    entry = F.struct(-F.col("weight"), "position", "mark", "model")
     size = _core_size(F.col("n_tokens"), tree)
     core = F.xxhash64("n_tokens", F.sort_array(F.slice("ranked.mark", 1, size)))
     models = F.array_distinct(F.slice("ranked.model", size, F.col("n_tokens")))
