@@ -17,12 +17,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from seealso.llm.columns import text_or_empty, with_fields
 
 PLAIN, PSM, SPM = "plain", "psm", "spm"
 
-_EXAMPLE_DDL = "n_units long, form string, prefix_chars long, middle_chars long, output binary"
 _EXAMPLE = pa.struct(
     [
         ("n_units", pa.int64()),
@@ -68,7 +68,9 @@ class Infilling:
     sentinels: Sentinels = Sentinels()
 
 
-def fill_in_middle(docs: DataFrame, settings: Infilling = Infilling()) -> DataFrame:
+def fill_in_middle(
+    docs: DataFrame, settings: Infilling = Infilling(), round_trip: bool = False
+) -> DataFrame:
     """Add the training text as ``output``, with its ``form`` and the sizes of its parts.
 
     A text consists of ``n_units``: words with the white space before them, and any white space at
@@ -76,22 +78,27 @@ def fill_in_middle(docs: DataFrame, settings: Infilling = Infilling()) -> DataFr
     repeated rows and reruns agree. Cuts that tie leave the middle empty. ``prefix_chars`` and
     ``middle_chars`` count code points, and are null for a text that stays ``plain``. An empty
     text stays plain, and so does one that holds a sentinel, as it could not be restored.
+    ``round_trip`` also adds the result of ``restore_texts``, without a second pass through Python.
 
     A null text is empty, and a null id draws as an empty id. Texts of any length are handled
     whole, one by one and without a shuffle; no rows give no rows. Other columns pass through,
     unless a result has the same name.
     """
+    kind = pa.struct([*_EXAMPLE, ("restored", pa.binary())]) if round_trip else _EXAMPLE
 
-    @F.arrow_udf(_EXAMPLE_DDL)
+    def make(text: pa.Scalar, draws: list[int]) -> tuple:
+        example = _, form, _, _, output = _example(bytearray(text.as_buffer()), draws, settings)
+        if round_trip:
+            return *example, from_form(output.copy(), form, settings.sentinels)
+        return example
+
+    @F.arrow_udf(from_arrow_type(kind))
     def rearrange(texts: pa.Array, draws: pa.Array) -> pa.Array:
-        examples = (
-            _example(bytearray(text.as_buffer()), drawn, settings)
-            for text, drawn in zip(texts, draws.to_pylist())
-        )
-        return pa.array(examples, _EXAMPLE, size=len(texts))
+        return pa.array(map(make, texts, draws.to_pylist()), kind, size=len(texts))
 
     made = with_fields(docs, rearrange(text_or_empty().cast("binary"), _draws(settings.seed)))
-    return made.withColumn("output", F.col("output").cast("string"))
+    texts = (field.name for field in kind if field.type == pa.binary())
+    return made.withColumns({name: F.col(name).cast("string") for name in texts})
 
 
 def restore_texts(examples: DataFrame, sentinels: Sentinels = Sentinels()) -> DataFrame:

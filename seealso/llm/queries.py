@@ -10,7 +10,7 @@ from seealso.llm.columns import text_or_empty
 from seealso.llm.domains import DomainClassifier, train_domain_classifier
 from seealso.llm.encoding import tokenizer_file
 from seealso.llm.exact_dedup import find_exact_copies
-from seealso.llm.fill_in_middle import fill_in_middle, restore_texts
+from seealso.llm.fill_in_middle import fill_in_middle
 from seealso.llm.html_text import extract_main_text
 from seealso.llm.line_templates import drop_recurring_lines
 from seealso.llm.mixing import Mixture, fit_rates
@@ -107,7 +107,7 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def infilling_examples(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's fill-in-the-middle form, with digests of it and of the text restored."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    return restore_texts(fill_in_middle(docs)).select(
+    return fill_in_middle(docs, round_trip=True).select(
         "doc_id",
         F.col("n_units").alias("n"),
         *("form", "prefix_chars", "middle_chars"),

@@ -80,6 +80,7 @@ def test_odd_rows_and_columns(spark):
     for row in found:
         assert tuple(row[name] for name in RESULTS) == by_slicing(row.doc_id, row.text, ALWAYS)
         assert (row.restored, row.fields, row.draws) == (row.text or "", "extra", "extra")
+    assert fill_in_middle(docs, ALWAYS, round_trip=True).collect() == found
     assert any(row.middle_chars == 0 for row in found)
     assert restore_texts(fill_in_middle(documents(spark, []))).collect() == []
 
