@@ -98,7 +98,8 @@ def _sparing_copied_works(recurring: DataFrame, keep_once_from: float) -> DataFr
 
 
 def _masked(line: Column) -> Column:
-    return F.regexp_replace(line, rf"(?<!\S)\S*?(?:[{VARIABLE_CHARACTERS}]|{LINK_MARK})\S*+", WILDCARD)
+    variable_token = rf"(?<!\S)\S*?(?:[{VARIABLE_CHARACTERS}]|{LINK_MARK})\S*+"
+    return F.regexp_replace(line, variable_token, WILDCARD)
 
 
 def _spaced(line: Column) -> Column:

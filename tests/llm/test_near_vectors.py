@@ -43,7 +43,8 @@ def test_pairs_at_the_threshold_meet_as_often_as_promised_at_any_depth(depth):
     forest, chance = SpillForest(recall=0.95), np.random.default_rng(depth)
     first = unit_rows(chance.normal(size=(1_000, 32)))
     n_trees = forest.trees_by_depth(0.93, depth)[depth]
-    ends = (leaves_by_row(forest, v, n_trees, depth) for v in (first, at_cosine(first, 0.93, chance)))
+    second = at_cosine(first, 0.93, chance)
+    ends = (leaves_by_row(forest, unit, n_trees, depth) for unit in (first, second))
     assert 0.93 <= np.mean([bool(x & y) for x, y in zip(*ends)]) < 1
 
 
@@ -104,7 +105,8 @@ def test_a_huge_group_is_counted_exactly_in_small_tiles(spark, monkeypatch, tigh
     monkeypatch.setattr(near_vectors, "BLOCK_POINTS", 50)
     monkeypatch.setattr(near_vectors, "COPIES_PER_PASS", 100)
     monkeypatch.setattr(near_vectors, "_lay_out_tiles", measured)
-    assert rows(near_vector_groups(embeddings(spark, matrix), forest=SURE)) == by_brute_force(matrix)
+    found = near_vector_groups(embeddings(spark, matrix), forest=SURE)
+    assert rows(found) == by_brute_force(matrix)
     assert max(tile_sizes) < 150
     if nearest > 0.99:
         # The group's points are sent to about one tile per tree, not to one per block.
