@@ -52,10 +52,12 @@ from seealso.settings import (
     DateWindow,
     WhitelistRules,
 )
+from seealso.sources.folders import Folder
 from seealso.sources.inputs import Inputs
 from seealso.sources.outputs import Outputs
 from seealso.sources.recommendations import require_new_keys
 from seealso.sources.schemas import COUNTS, PAGE_HITS, PAIR, PAIR_STATS_KEY, PERIOD
+from seealso.sources.scratch import materialize
 from seealso.sources.tables import Table
 from seealso.streaming.feed import Pace, follow
 from seealso.streaming.landing import Landing
@@ -294,6 +296,7 @@ def refresh_coviews_incrementally(
     The first load is the hits received on time before ``first_load_until``. An update is every
     hit whose id has not been counted yet, in whatever order the hits have landed. It recounts only
     the sessions that its hits touch. A hit can join two sessions, so a count can also fall.
+    If the log is a folder of files, an update opens only those that no earlier one has seen.
     """
     inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
     hits = inputs.read("page_hits")
@@ -305,12 +308,19 @@ def refresh_coviews_incrementally(
     if not counts.has_absorbed(first_load):
         counts.absorb(hits.where(in_first_load), first_load)
 
-    # An update is set aside first, so that a stopped one is finished with the very same hits.
-    update = outputs.table("state/coview_update", PAGE_HITS)
-    if update.exists() and not counts.has_absorbed(update.last_tag()):
+    if Folder(spark, inputs.path("page_hits")).exists():
+
+        def absorb(batch: DataFrame, tag: str) -> None:
+            counts.absorb(materialize(counts.uncounted(batch)), tag)
+
+        follow(inputs, "page_hits", outputs, "coview-updates", absorb, Pace(batches=1))
+    else:
+        # An update is set aside first, so that a stopped one is finished with the very same hits.
+        update = outputs.table("state/coview_update", PAGE_HITS)
+        if update.exists() and not counts.has_absorbed(update.last_tag()):
+            counts.absorb(update.read(), update.last_tag())
+        update.replace(counts.uncounted(hits), tag=uuid.uuid4().hex)
         counts.absorb(update.read(), update.last_tag())
-    update.replace(counts.uncounted(hits), tag=uuid.uuid4().hex)
-    counts.absorb(update.read(), update.last_tag())
 
     before = counts.coviews(as_of=first_load).toDF(*PAIR, "count_before")
     return before.join(counts.coviews().toDF(*PAIR, "count_after"), PAIR, "full").fillna(0)

@@ -21,6 +21,7 @@ from seealso.settings import DateWindow, WhitelistRules
 from seealso.sources.inputs import Wiki
 from seealso.sources.outputs import Outputs
 from seealso.sources.scratch import materialize
+from seealso.streaming.feed import within_range
 from seealso.streaming.session_log import SessionLog
 
 
@@ -61,7 +62,7 @@ class LiveCoviews:
     def uncounted(self, hits: DataFrame) -> DataFrame:
         """The raw hits that belong in the counts but have not been absorbed."""
         due = filter_date_window(hits, self._window).where(is_complete_hit())
-        return due.join(self._log.table.read(), "hit_id", "left_anti")
+        return due.join(within_range(self._log.table.read(), due, "hit_id"), "hit_id", "left_anti")
 
     def absorb(self, hits: DataFrame, tag: str) -> None:
         """Take in raw hits. Hits that were seen before change nothing."""

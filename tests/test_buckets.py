@@ -8,7 +8,7 @@ from seealso.sources import buckets
 from seealso.sources.outputs import Outputs
 from seealso.sources.recommendations import Receipt, insert_new_recommendations
 from seealso.sources.schemas import RECOMMENDATIONS
-from tests.support import assert_same, frame, measured, plan_of, rows
+from tests.support import assert_same, frame, measured, plan_of
 
 SCORES = "page_id_x bigint, page_id_y bigint, algorithm string, score double"
 

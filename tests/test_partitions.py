@@ -4,15 +4,18 @@ import re
 from datetime import date
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from seealso.plans import hybrid, navigation, reports
 from seealso.settings import ANALYSIS_WINDOW, DateWindow
 from seealso.sources.outputs import Outputs
+from seealso.sources.schemas import PAGE_HITS
 from seealso.streaming.feed import Pace
 from seealso.streaming.hits import stream_land_hits
 from tests.sample_site import LOADED, WINDOW, YEAR_BEFORE, Site, at, response
 from tests.support import (
+    arrow_table,
     assert_follows_definition,
     assert_same,
     definition_of,
@@ -70,7 +73,8 @@ def test_a_window_is_counted_once_and_touches_no_other(spark, tmp_path, outputs,
 
     def run(window: DateWindow, **options) -> list[tuple]:
         job = navigation.recommend_by_navigation
-        return [row[:2] for row in rows(job(spark, folder, outputs.folder, window=window, **options))]
+        scores = job(spark, folder, outputs.folder, window=window, **options)
+        return [row[:2] for row in rows(scores)]
 
     run(MAY)
     may_counts, may_files = rows(outputs.pair_stats.read()), files_of(outputs, "*=2014-05-01")
@@ -115,7 +119,8 @@ def test_jobs_on_landed_hits_read_only_the_days_of_their_window(
             result = job(spark, without_log, hits_from=outputs.folder)
             assert_same(result, run_sql(awkward_site, definition_of(job)))
             scans = re.findall(r"FileScan .*hit_date.*", "\n".join(written_plans))
-            assert scans and all(re.search(r"PartitionFilters: \[.* >= 2014-04-01", s) for s in scans)
+            pruned = [re.search(r"PartitionFilters: \[.* >= 2014-04-01", scan) for scan in scans]
+            assert pruned and all(pruned)
 
 
 def test_a_folder_without_landed_hits_is_not_an_empty_log(spark, awkward_site, outputs):
@@ -131,3 +136,21 @@ def test_a_restart_after_the_second_delivery_keeps_the_first_run(spark, awkward_
     landed = outputs.landed_hits.read()
     assert landed.count() == landed.select("hit_id").distinct().count()
     assert len(list(Path(outputs.path("runs")).glob("*/recommendations/*/_SUCCESS"))) == 2
+
+
+def test_an_update_of_the_coviews_opens_only_the_new_files_of_the_log(spark, tmp_path, outputs):
+    site, log = Site(), tmp_path / "in" / "page_hits.parquet"
+    log.mkdir(parents=True)
+    site.article(1)
+    site.article(2)
+
+    def refresh_after_visit(user: int, day: str) -> list[tuple]:
+        site.visit(user, at(day), ["P1", "P2"])
+        with_one_repeat = arrow_table(PAGE_HITS, site.tables["page_hits"][-3:])
+        pq.write_table(with_one_repeat, log / f"{day}.parquet")
+        folder = site.write(log.parent)
+        return rows(navigation.refresh_coviews_incrementally(spark, folder, outputs.folder))
+
+    assert refresh_after_visit(1, "2014-05-01") == [(1, 2, 1, 1), (2, 1, 1, 1)]
+    with unreadable(log.iterdir()):
+        assert refresh_after_visit(2, "2014-04-20") == [(1, 2, 1, 2), (2, 1, 1, 2)]
