@@ -19,6 +19,11 @@ TUNING = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A job has hundreds of generated classes; evicted ones would be compiled again each pass.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Stream state lives on local disk instead of the heap, and a batch uploads only its changes.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }

@@ -2,7 +2,8 @@
 
 An update writes only the keys that it changes; reading folds those changes together. The keys are
 divided into parts by their first column. A lookup opens only the parts that hold its keys, and a
-part is rewritten in folded form only once it has itself gathered many updates.
+part is rewritten in folded form only once it has itself gathered many updates. A table that its
+writer never looks up can be ``append_only``, and is then folded only by ``compact``.
 """
 
 from __future__ import annotations
@@ -26,8 +27,11 @@ _PART = re.compile(r"part=(\d+)")
 
 
 class _ChangeLog(Table, ABC):
-    def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str]) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, key: Sequence[str], append_only: bool
+    ) -> None:
         super().__init__(spark, path, f"{schema}, part int", key, partition_by=["part"])
+        self._append_only = append_only
         self._listed_parts: dict[str, list[int]] = {}
 
     def has(self, tag: str) -> bool:
@@ -53,7 +57,7 @@ class _ChangeLog(Table, ABC):
 
     def _record(self, changes: DataFrame, tag: str | None) -> None:
         self.append(changes, tag)
-        if len(self._commits()) > UPDATES_PER_REWRITE:
+        if not self._append_only and len(self._commits()) > UPDATES_PER_REWRITE:
             by_part = self._commits_by_part()
             if crowded := [part for part in by_part if len(by_part[part]) > UPDATES_PER_REWRITE]:
                 self._write(self._fold(self._scan_parts(crowded)), "parts", None)
@@ -114,8 +118,10 @@ class CounterTable(_ChangeLog):
 class KeyedTable(_ChangeLog):
     """Rows by key, where the latest write of a key wins."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str]) -> None:
-        super().__init__(spark, path, f"{schema}, present boolean", key)
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, key: Sequence[str], append_only: bool
+    ) -> None:
+        super().__init__(spark, path, f"{schema}, present boolean", key, append_only)
 
     def merge(
         self, upserts: DataFrame, deletes: DataFrame | None = None, tag: str | None = None

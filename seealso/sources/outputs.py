@@ -30,11 +30,15 @@ class Outputs:
     def table(self, name: str, schema: str, **layout) -> Table:
         return Table(self.spark, self.path(name), schema, **layout)
 
-    def keyed(self, name: str, key: Sequence[str], schema: str) -> KeyedTable:
-        return KeyedTable(self.spark, self.path(name), schema, key)
-
-    def counters(self, name: str, key: Sequence[str], schema: str) -> CounterTable:
-        return CounterTable(self.spark, self.path(name), schema, key)
+    def keyed(
+        self, name: str, key: Sequence[str], schema: str, append_only: bool = False
+    ) -> KeyedTable:
+        return KeyedTable(self.spark, self.path(name), schema, key, append_only)
+
+    def counters(
+        self, name: str, key: Sequence[str], schema: str, append_only: bool = False
+    ) -> CounterTable:
+        return CounterTable(self.spark, self.path(name), schema, key, append_only)
 
     def store(self, name: str, schema: str, rows: DataFrame) -> DataFrame:
         """Replace a table and read it back."""

@@ -1,7 +1,7 @@
 """Jobs that keep tables current as hits, edits and reports arrive.
 
-No row is ever too late here, so there is no watermark that would let a state store forget. The
-state is kept in tables instead, of which a batch reads only the part that it touches. Every write
-is tagged with its batch and the state is written last, so a batch that is run again after a stop
-finds the same changes and skips the writes that it has made already.
+No row is ever too late here, so there is no watermark. Edits and reports need only a few values
+per page, which Spark's state store keeps. A late hit can join sessions of any age, so the streams
+over hits keep their state in tables, which they write last. Every write is tagged with its batch,
+so a batch that is run again after a stop finds the same changes and skips the writes it has made.
 """

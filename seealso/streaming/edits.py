@@ -4,13 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from seealso.operators.terms import clean_articles, count_terms
 from seealso.settings import DEFAULT_RULES, WhitelistRules
 from seealso.sources.inputs import Inputs
 from seealso.sources.outputs import Outputs
-from seealso.sources.scratch import materialize
-from seealso.streaming.feed import CATCH_UP, Pace, follow
-from seealso.streaming.live_whitelist import EditLog, LiveWhitelist
+from seealso.streaming.feed import CATCH_UP, Pace
+from seealso.streaming.live_vocabulary import VocabularyStream
+from seealso.streaming.live_whitelist import WhitelistStream
 
 
 def stream_whitelist(
@@ -22,10 +21,9 @@ def stream_whitelist(
     pace: Pace = CATCH_UP,
 ) -> DataFrame:
     """Keep the whitelist current; an edit can add a page, change its text or remove it."""
-    inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
-    whitelist = LiveWhitelist(outputs, inputs.wiki(), rules)
-    follow(inputs, "wiki_revision", outputs, "whitelist", whitelist.absorb, pace)
-    return whitelist.read().select("page_id", "page_title", "rev_text_id", "rev_timestamp")
+    stream = WhitelistStream(Inputs(spark, data_dir), Outputs(spark, output_dir), rules)
+    stream.run(pace)
+    return stream.table.read().select("page_id", "page_title", "rev_text_id", "rev_timestamp")
 
 
 def stream_vocabulary(
@@ -40,23 +38,6 @@ def stream_vocabulary(
 
     Only edited pages are analysed again; what they used to hold is subtracted.
     """
-    inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
-    log = EditLog(outputs, "vocabulary_edits", inputs.wiki(), rules)
-    counts = outputs.counters(
-        "term_counts", ["page_id", "term"], "page_id bigint, term string, term_count bigint"
-    )
-    vocabulary = outputs.counters(
-        "vocabulary", ["term"], "term string, doc_freq bigint, total_count bigint"
-    )
-
-    def absorb(batch: DataFrame, tag: str) -> None:
-        with log.absorbing(batch, tag) as (changed, listed):
-            gained = count_terms(clean_articles(listed), inputs.read("stop_words"))
-            lost = counts.lookup(changed).selectExpr("page_id", "term", "-term_count term_count")
-            shifts = materialize(gained.unionByName(lost))
-            per_term = ("term", "if(term_count > 0, 1, -1) doc_freq", "term_count total_count")
-            vocabulary.add(shifts.selectExpr(*per_term), tag)
-            counts.add(shifts, tag)
-
-    follow(inputs, "wiki_revision", outputs, "vocabulary", absorb, pace)
-    return vocabulary.read()
+    stream = VocabularyStream(Inputs(spark, data_dir), Outputs(spark, output_dir), rules)
+    stream.run(pace)
+    return stream.vocabulary.read()

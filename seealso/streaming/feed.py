@@ -7,8 +7,9 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from seealso.sources.folders import Folder
 from seealso.sources.inputs import Inputs
@@ -54,28 +55,42 @@ def follow(
     pace: Pace,
 ) -> None:
     """Call ``absorb`` with each new batch of an input table and the tag for its writes."""
-    spark, schema = inputs.spark, INPUT_TABLES[table]
+    arrivals = read_feed(inputs, table, outputs, pace)
+    start_batches(arrivals, outputs, stream_name, absorb, pace).awaitTermination()
+
+
+def read_feed(inputs: Inputs, table: str, outputs: Outputs, pace: Pace) -> DataFrame:
+    """An input table as a stream."""
     folder = _feed_folder(inputs, table, outputs, pace.batches)
+    return read_files(inputs.spark, folder, INPUT_TABLES[table], pace)
+
+
+def read_files(spark: SparkSession, folder: str, schema: str, pace: Pace) -> DataFrame:
+    """A folder of Parquet files as a stream."""
     backlog = len(spark.read.schema(schema).parquet(folder).inputFiles())
     files_per_batch = pace.files_per_batch or max(1, math.ceil(backlog / pace.batches))
+    reader = spark.readStream.schema(schema).option("maxFileAge", _NEVER_TOO_OLD)
+    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+
+
+def start_batches(
+    stream: DataFrame,
+    outputs: Outputs,
+    stream_name: str,
+    absorb: Callable[[DataFrame, str], None],
+    pace: Pace,
+) -> StreamingQuery:
+    """Start calling ``absorb`` with the new or updated rows of each batch, and the batch's tag."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        with scratch_scope(spark):
+        with scratch_scope(outputs.spark):
             absorb(batch, f"{stream_name}-{batch_id}")
 
-    writer = (
-        spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .option("maxFileAge", _NEVER_TOO_OLD)
-        .parquet(folder)
-        .writeStream.foreachBatch(handle)
-        .option("checkpointLocation", outputs.path(f"checkpoints/{stream_name}"))
-    )
+    writer = stream.writeStream.outputMode("update").foreachBatch(handle)
+    writer = writer.option("checkpointLocation", outputs.path(f"checkpoints/{stream_name}"))
     if pace.poll_seconds is None:
-        writer = writer.trigger(availableNow=True)
-    else:
-        writer = writer.trigger(processingTime=f"{pace.poll_seconds} seconds")
-    writer.start().awaitTermination()
+        return writer.trigger(availableNow=True).start()
+    return writer.trigger(processingTime=f"{pace.poll_seconds} seconds").start()
 
 
 def within_range(stored: DataFrame, batch: DataFrame, column: str) -> DataFrame:

@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-
 from pyspark.sql import DataFrame
 
 from seealso.operators.whitelist import (
@@ -15,62 +12,95 @@ from seealso.operators.whitelist import (
     merge_histories,
 )
 from seealso.settings import WhitelistRules
-from seealso.sources.inputs import Wiki
+from seealso.sources.changelog import KeyedTable
+from seealso.sources.id_lookup import near_ids
+from seealso.sources.inputs import Inputs, Wiki
 from seealso.sources.outputs import Outputs
 from seealso.sources.scratch import materialize
-from seealso.streaming.feed import within_range
+from seealso.streaming.keyed_state import StatefulStream
 
 _CHOICE = "page_id bigint, rev_text_id bigint, rev_timestamp string"
+_HISTORY = f"{_CHOICE}, last_edit string"
 
 
-class EditLog:
-    """Per eligible page, the three values of its infobox history that decide its listing."""
+class EditStream(StatefulStream):
+    """A stream whose facts are the three values of a page's history that decide its listing."""
 
-    def __init__(self, outputs: Outputs, name: str, wiki: Wiki, rules: WhitelistRules) -> None:
-        self.table = outputs.keyed(f"state/{name}", ["page_id"], f"{_CHOICE}, last_edit string")
-        self._wiki, self._rules = wiki, rules
+    source = "wiki_revision"
+    facts_schema = _HISTORY
 
-    @contextmanager
-    def absorbing(
-        self, revisions: DataFrame, tag: str | None
-    ) -> Iterator[tuple[DataFrame, DataFrame]]:
-        """Yield what the revisions change, then log them.
-
-        That is the pages whose history has moved on, and those of them that are now listed, with
-        their titles and texts.
-        """
-        texts = self._texts_for(revisions)
-        arrived = materialize(infobox_history(revisions, texts, self._rules.text_prefix))
-        known = self.table.lookup(arrived.select("page_id").distinct())
-        changed = materialize(
-            merge_histories(known.unionByName(arrived))
-            .join(known, known.columns, "left_anti")
-            .join(eligible_pages(self._wiki, self._rules), "page_id")
-        )
-        listed = changed.where(maxima_agree())
-        yield changed.select("page_id"), join_revision_text(listed, self._texts_for(listed))
-        self.table.merge(changed, tag=tag)
+    def __init__(self, inputs: Inputs, outputs: Outputs, rules: WhitelistRules) -> None:
+        super().__init__(inputs, outputs)
+        self._wiki, self._rules = inputs.wiki(), rules
+
+    def extract(self, batch: DataFrame, tag: str) -> DataFrame:
+        return self._with_titles(_histories(batch, self._wiki, self._rules))
 
-    def _texts_for(self, revisions: DataFrame) -> DataFrame:
-        return within_range(self._wiki.texts, revisions.selectExpr("rev_text_id old_id"), "old_id")
+    def _with_titles(self, pages: DataFrame) -> DataFrame:
+        """Those of the pages that are eligible."""
+        eligible = near_ids(eligible_pages(self._wiki, self._rules), pages, "page_id")
+        return pages.join(eligible, "page_id")
+
+
+class WhitelistStream(EditStream):
+    """Merges each page's history by a streaming aggregation, and lists the page by the result."""
+
+    name = "whitelist"
+
+    def __init__(self, inputs: Inputs, outputs: Outputs, rules: WhitelistRules) -> None:
+        super().__init__(inputs, outputs, rules)
+        self.table = _whitelist_table(outputs, append_only=True)
+
+    def fold(self, facts: DataFrame) -> DataFrame:
+        return merge_histories(facts)
+
+    def store(self, updates: DataFrame, tag: str) -> None:
+        _relist(self.table, materialize(self._with_titles(updates)), self._wiki, tag)
 
 
 class LiveWhitelist:
-    """The stored list of pages with their chosen revision and its text."""
+    """The same list for batch jobs, which keep the pages' histories in a table."""
 
     def __init__(self, outputs: Outputs, wiki: Wiki, rules: WhitelistRules) -> None:
-        self._log = EditLog(outputs, "whitelist_edits", wiki, rules)
-        self._table = outputs.keyed(
-            "live_whitelist", ["page_id"], f"{_CHOICE}, page_title string, old_text string"
-        )
+        self._log = outputs.keyed("state/whitelist_edits", ["page_id"], _HISTORY)
+        self._table = _whitelist_table(outputs, append_only=False)
+        self._wiki, self._rules = wiki, rules
 
     def has_absorbed(self, tag: str) -> bool:
-        return self._log.table.has(tag)
+        return self._log.has(tag)
 
     def absorb(self, revisions: DataFrame, tag: str | None = None) -> None:
         """Insert, update and delete pages. Revisions that were seen before change nothing."""
-        with self._log.absorbing(revisions, tag) as (changed, listed):
-            self._table.merge(listed, deletes=changed, tag=tag)
+        arrived = _histories(revisions, self._wiki, self._rules)
+        known = self._log.lookup(arrived.select("page_id"))
+        changed = materialize(
+            merge_histories(known.unionByName(arrived))
+            .join(known, known.columns, "left_anti")
+            .join(eligible_pages(self._wiki, self._rules), "page_id")
+        )
+        _relist(self._table, changed, self._wiki, tag)
+        self._log.merge(changed, tag=tag)
 
     def read(self, as_of: str | None = None) -> DataFrame:
         return self._table.read(as_of)
+
+
+def texts_for(revisions: DataFrame, wiki: Wiki) -> DataFrame:
+    """The stretches of the stored texts that hold those of the revisions."""
+    return near_ids(wiki.texts, revisions.selectExpr("rev_text_id old_id"), "old_id")
+
+
+def _histories(revisions: DataFrame, wiki: Wiki, rules: WhitelistRules) -> DataFrame:
+    history = infobox_history(revisions, texts_for(revisions, wiki), rules.text_prefix)
+    return materialize(merge_histories(history))
+
+
+def _relist(table: KeyedTable, changed: DataFrame, wiki: Wiki, tag: str | None) -> None:
+    """Store the changed pages whose history lists them, with their texts; remove the others."""
+    listed = changed.where(maxima_agree())
+    table.merge(join_revision_text(listed, texts_for(listed, wiki)), deletes=changed, tag=tag)
+
+
+def _whitelist_table(outputs: Outputs, append_only: bool) -> KeyedTable:
+    schema = f"{_CHOICE}, page_title string, old_text string"
+    return outputs.keyed("live_whitelist", ["page_id"], schema, append_only)

@@ -12,11 +12,13 @@ from seealso.operators.reports import (
     unusable_reports,
     winning_reports,
 )
+from seealso.sources.id_lookup import near_ids
 from seealso.sources.inputs import Inputs
 from seealso.sources.outputs import Outputs
 from seealso.sources.schemas import COUNTS, PAGE_STATS, PAGE_STATS_KEY
 from seealso.sources.scratch import materialize
-from seealso.streaming.feed import CATCH_UP, Pace, follow, unseen_rows, within_range
+from seealso.streaming.feed import CATCH_UP, Pace, unseen_rows
+from seealso.streaming.keyed_state import StatefulStream
 
 _WINNERS = (
     "page_id bigint, start_date date, end_date date, with_page boolean, precedence bigint,"
@@ -32,23 +34,34 @@ def stream_page_reports(
     The winning report of each kind is remembered per key. So an earlier report that arrives last
     still sets the count, and a complement that arrives first is kept until its row exists.
     """
-    inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
-    key, earlier = PAGE_STATS_KEY, inputs.read("stored_page_stats")
-    winners = outputs.keyed("state/winning_reports", [*key, "with_page"], _WINNERS)
-    stats = outputs.keyed("live_page_stats", key, PAGE_STATS)
-    stats.start_from(earlier)
-    quarantine = outputs.report_quarantine
-
-    def absorb(batch: DataFrame, tag: str) -> None:
-        parsed = materialize(parse_reports(batch, inputs.read("wiki_page")))
+    stream = PageReportStream(Inputs(spark, data_dir), Outputs(spark, output_dir))
+    stream.run(pace)
+    return stream.stats.read().select(*PAGE_STATS_KEY, *COUNTS)
+
+
+class PageReportStream(StatefulStream):
+    """Finds each key's winning reports by a streaming aggregation."""
+
+    name = "reports"
+    source = "saved_reports"
+    facts_schema = _WINNERS
+
+    def __init__(self, inputs: Inputs, outputs: Outputs) -> None:
+        super().__init__(inputs, outputs)
+        self._earlier = inputs.read("stored_page_stats")
+        self.stats = outputs.keyed("live_page_stats", PAGE_STATS_KEY, PAGE_STATS, append_only=True)
+        self.stats.start_from(self._earlier)
+
+    def extract(self, batch: DataFrame, tag: str) -> DataFrame:
+        parsed = materialize(parse_reports(batch, self._inputs.read("wiki_page")))
+        quarantine = self._outputs.report_quarantine
         quarantine.append(unseen_rows(unusable_reports(parsed), quarantine), tag)
+        return winning_reports(ingest_page_reports(parsed), PAGE_STATS_KEY)
 
-        arrived = ingest_page_reports(parsed)
-        rivals = winners.lookup(arrived.select(*key).distinct())
-        current = materialize(winning_reports(arrived.unionByName(rivals), key))
-        touched = within_range(earlier, current, "page_id").join(current, key, "left_semi")
-        stats.merge(merge_stats(touched, reported_counts(current, key), key), tag=tag)
-        winners.merge(current, tag=tag)
+    def fold(self, facts: DataFrame) -> DataFrame:
+        return reported_counts(facts, PAGE_STATS_KEY)
 
-    follow(inputs, "saved_reports", outputs, "reports", absorb, pace)
-    return stats.read().select(*key, *COUNTS)
+    def store(self, updates: DataFrame, tag: str) -> None:
+        key = PAGE_STATS_KEY
+        touched = near_ids(self._earlier, updates, "page_id").join(updates, key, "left_semi")
+        self.stats.merge(merge_stats(touched, updates, key), tag=tag)

@@ -17,9 +17,9 @@ STREAMS = [
     (hits.stream_navigation_scores, "page_hits", "coview_hits"),
     (hits.stream_weekly_top_pages, "page_hits", "weekly_reads"),
     (hits.stream_serve_recommendations, "page_hits", "served_hits"),
-    (edits.stream_whitelist, "wiki_revision", "whitelist_edits"),
-    (edits.stream_vocabulary, "wiki_revision", "vocabulary_edits"),
-    (reports.stream_page_reports, "saved_reports", "winning_reports"),
+    (edits.stream_whitelist, "wiki_revision", "live_whitelist"),
+    (edits.stream_vocabulary, "wiki_revision", "term_counts"),
+    (reports.stream_page_reports, "saved_reports", "live_page_stats"),
 ]
 
 
@@ -34,7 +34,8 @@ def test_resuming_with_shuffled_and_newly_arrived_files(
     folders, pace = (str(feed.parent), str(tmp_path / "out")), Pace(files_per_batch=1)
 
     pq.write_table(records.take(order[::2]), feed / "first.parquet")
-    with stopped_before_writing(state):
+    # The first write of the page counts is their starting copy, which no batch makes.
+    with stopped_before_writing(state, after_writes=int(state == "live_page_stats")):
         job(spark, *folders, pace=pace)
     pq.write_table(records.take(order[1::2]), feed / "second.parquet")
     assert_follows_definition(job, spark, *folders, pace=pace)
