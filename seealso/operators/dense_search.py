@@ -1,59 +1,31 @@
 """Exact nearest neighbours by dot product, skipping the clusters that cannot hold one.
 
-The targets are clustered by direction, and each cluster lies within a cone around its centre. A
-query first searches the closest clusters, which gives it a floor. Then it visits only those whose
-cone allows a dot product that high (Ram and Gray, "Maximum inner-product search using cone trees").
+The targets form a tree of ``cones``. A query first searches the closest clusters, which gives it a
+floor. Then it is sent only to the clusters with a leaf that allows a dot product that high.
 """
 
 from __future__ import annotations
 
-import math
-from dataclasses import dataclass
+from collections.abc import Callable
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType
 
 from seealso.functions.numeric import hash_bucket
 from seealso.operators import tiles
-from seealso.operators.dense import MatrixStep, as_matrix, map_rows, sum_over_rows, unit_rows
+from seealso.operators.cones import Cones, grow_tree
+from seealso.operators.dense import as_matrix
 from seealso.operators.skew import spread
 from seealso.operators.tiles import row_strips
 from seealso.sources.scratch import materialize
 
-# The centres travel with every task. More targets make the clusters larger, not more.
-MAX_CLUSTERS = 1_024
-CLUSTERING_STEPS = 3
 TILE_SIDE = 4_096
 
 _DOT_SCALE = 1e12
-# Covers the error of an arc cosine near zero.
-_BOUND_MARGIN = 1e-6
-
-
-@dataclass(frozen=True)
-class _Cones:
-    """Per cluster: its unit centre, the widest angle of a member from that, and its size."""
-
-    centres: np.ndarray
-    widths: np.ndarray
-    sizes: np.ndarray
-
-    def closest(self, queries: np.ndarray, wanted: int) -> np.ndarray:
-        """Marks each query's closest clusters, until they hold ``wanted`` targets."""
-        # Summed in a fixed order, so that both passes agree whatever their batches.
-        closeness = np.einsum("qd,cd->qc", queries, self.centres)
-        order = np.argsort(-closeness, axis=1, kind="stable")
-        before = np.cumsum(self.sizes[order], axis=1) - self.sizes[order]
-        return np.take_along_axis(before < wanted, np.argsort(order, axis=1), axis=1)
-
-    def bounds(self, queries: np.ndarray) -> np.ndarray:
-        """Each query's highest dot product with a vector of length at most one in each cone."""
-        angles = np.arccos((unit_rows(queries) @ self.centres.T).clip(-1, 1))
-        cosines = np.cos((angles - self.widths).clip(0)).clip(0)
-        return np.linalg.norm(queries, axis=1, keepdims=True) * cosines + _BOUND_MARGIN
 
 
 def nearest_by_dot_product(
@@ -72,62 +44,38 @@ def nearest_by_dot_product(
         return targets.selectExpr("id query", "id target", "0D score", "0 rank")
     if queries is None:
         queries, excluded = targets, targets.selectExpr("id query", "id target")
-    members, cones = _cluster(targets)
+    members, tree = grow_tree(targets)
+    closest = partial(tree.clusters.closest, wanted=3 * length)
 
-    def late_bounds(matrix: np.ndarray) -> np.ndarray:
-        return np.where(cones.closest(matrix, 3 * length), -np.inf, cones.bounds(matrix))
+    def promising(matrix: np.ndarray, floors: np.ndarray) -> np.ndarray:
+        return tree.reaching(matrix, floors) & ~closest(matrix)
 
     def late(floors: DataFrame) -> DataFrame:
-        visits = _per_cluster(queries.join(floors, "id", "left"), late_bounds)
-        promising = F.col("value") * _DOT_SCALE >= F.coalesce("floor", F.lit(scorer.lowest))
-        return _lay_out(visits.where(promising), members, cones, excluded)
+        floor = F.coalesce("floor", F.lit(scorer.lowest)) / _DOT_SCALE
+        visits = _visits(queries.join(floors, "id", "left"), promising, floor)
+        return _lay_out(visits, members, tree.clusters, excluded)
 
-    closest = _per_cluster(queries, partial(cones.closest, wanted=3 * length)).where("value = 1")
-    early = _lay_out(closest, members, cones, excluded)
+    early = _lay_out(_visits(queries, closest), members, tree.clusters, excluded)
     return tiles.nearest_in_two_passes(early, late, scorer, length)
 
 
-def _cluster(targets: DataFrame) -> tuple[DataFrame, _Cones]:
-    """The targets with their ``cluster``, after a few steps of spherical k-means."""
-    count = min(2 * math.isqrt(targets.count()), MAX_CLUSTERS)
-    seeds = targets.orderBy(F.xxhash64("id")).limit(count).toArrow()["values"]
-    centres = unit_rows(as_matrix(seeds))
-    for _ in range(CLUSTERING_STEPS):
-        sums = sum_over_rows(targets, partial(_cluster_sums, centres), centres.shape)
-        centres = np.where(sums.any(axis=1, keepdims=True), unit_rows(sums), centres)
-
-    def place(matrix: np.ndarray) -> np.ndarray:
-        cosines = unit_rows(matrix) @ centres.T
-        return np.column_stack([cosines.argmax(axis=1), np.arccos(cosines.max(axis=1).clip(-1, 1))])
-
-    placed = map_rows(targets.withColumn("vector", F.col("values")), place)
-    members = materialize(
-        placed.selectExpr("id", "vector values", "int(values[0]) cluster", "values[1] angle")
-    )
-    widths, sizes = np.zeros(len(centres)), np.zeros(len(centres), int)
-    for cluster, *facts in members.groupBy("cluster").agg(F.max("angle"), F.count("*")).collect():
-        widths[cluster], sizes[cluster] = facts
-    return members.drop("angle"), _Cones(centres, widths, sizes)
-
-
-def _cluster_sums(centres: np.ndarray, matrix: np.ndarray) -> np.ndarray:
-    sums = np.zeros(centres.shape)
-    np.add.at(sums, (matrix @ centres.T).argmax(axis=1), unit_rows(matrix))
-    return sums
+def _visits(queries: DataFrame, mark: Callable[..., np.ndarray], *numbers: Column) -> DataFrame:
+    """Each query once per ``cluster`` that ``mark`` chooses from its values and ``numbers``."""
 
+    def choose(*columns: pa.Array) -> pa.Array:
+        marks = mark(as_matrix(columns[0]), *(column.to_numpy() for column in columns[1:]))
+        offsets = np.concatenate([[0], marks.sum(axis=1).cumsum()]).astype(np.int32)
+        return pa.ListArray.from_arrays(offsets, np.nonzero(marks)[1].astype(np.int32))
 
-def _per_cluster(queries: DataFrame, step: MatrixStep) -> DataFrame:
-    """Each query once per ``cluster``, with the ``value`` that ``step`` gives it there."""
-    valued = map_rows(queries.withColumn("vector", F.col("values")), step)
-    each = valued.select("*", F.posexplode("values").alias("cluster", "value")).drop("values")
-    return each.withColumnRenamed("vector", "values")
+    clusters = F.arrow_udf(choose, ArrayType(IntegerType()))("values", *numbers)
+    return queries.withColumn("cluster", F.explode(clusters))
 
 
 def _lay_out(
-    visits: DataFrame, members: DataFrame, cones: _Cones, excluded: DataFrame | None
+    visits: DataFrame, members: DataFrame, cones: Cones, excluded: DataFrame | None
 ) -> DataFrame:
     """Cut each cluster's visitors and members into blocks, and send them to their tiles."""
-    visits = materialize(visits.drop("value"))
+    visits = materialize(visits)
     visitors = dict(visits.groupBy("cluster").count().collect())
     down = _blocks_of_cluster([visitors.get(cluster, 0) for cluster in range(len(cones.sizes))])
     across = _blocks_of_cluster(cones.sizes.tolist())
