@@ -21,6 +21,8 @@ from seealso.sources.outputs import Outputs
 from seealso.sources.scratch import scratch_path
 from seealso.streaming.feed import Pace, read_feed, read_files, start_batches
 
+_ALL_FILES = 2**31 - 1
+
 
 class StatefulStream(ABC):
     """The steps of a stream with this ``name``, from the input table ``source`` to its outputs."""
@@ -77,5 +79,7 @@ class StatefulStream(ABC):
             updates.write.parquet(path)
             self.store(spark.read.schema(updates.schema).parquet(path), tag)
 
-        facts = read_files(spark, self._facts.path, self.facts_schema, pace)
+        # One input file can give many files of facts, so the input's limit would fall behind.
+        intake = Pace(pace.batches, None if pace.poll_seconds is None else _ALL_FILES)
+        facts = read_files(spark, self._facts.path, self.facts_schema, intake)
         return start_batches(self.fold(facts), self._outputs, self.name, hand_on, pace)

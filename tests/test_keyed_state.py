@@ -93,7 +93,7 @@ def test_a_batch_that_repeats_rows_reads_nothing_that_earlier_ones_stored(
 
 def test_a_polling_stream_ends_when_one_of_its_queries_is_stopped(spark, wiki, tmp_path):
     save_edits(wiki, 1, range(N_PAGES), "glider")
-    out, pace = tmp_path / "out", Pace(files_per_batch=100, poll_seconds=1)
+    out, pace = tmp_path / "out", Pace(poll_seconds=1)
     with ThreadPoolExecutor(1) as pool:
         polling = pool.submit(edits.stream_whitelist, spark, wiki, out, pace=pace)
         deadline = time.monotonic() + 120
