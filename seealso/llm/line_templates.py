@@ -109,7 +109,8 @@ def _spaced(line: Column) -> Column:
 def _tokens() -> Column:
     """The tokens of ``line``, with wildcards for the variable ones unless it has no others."""
     line = F.trim("line")
-    is_special = line.rlike(f"[{VARIABLE_CHARACTERS}{_OTHER_SPACES}]")
+    # One anchored match is a plain loop, where a search would start anew at every character.
+    is_special = ~line.rlike(rf"\A[^{VARIABLE_CHARACTERS}{_OTHER_SPACES}]*\z")
     is_special |= line.contains(LINK_MARK) | line.contains("  ")
     masked = _masked(_spaced(line))
     has_words = F.trim(F.replace(masked, F.lit(WILDCARD))) != ""
@@ -170,7 +171,7 @@ def _wildcard_branches(lines: DataFrame, tree: TemplateTree) -> DataFrame:
 def _generalise(lines: DataFrame, branches: DataFrame, tree: TemplateTree) -> DataFrame:
     """Each recurring ``line_id`` with its ``count``, its ``template`` and its ``n_documents``."""
     distinct = _count_holders(lines, "line_id", "line").join(branches.drop("count"), "line_id")
-    path = _masked(F.substring_index(_spaced(F.col("line")), " ", tree.leading_tokens))
+    path = _masked(F.array_join(F.slice("tokens", 1, tree.leading_tokens), " "))
     leaves = F.array(F.xxhash64(F.size("tokens"), path), "branch")
     distinct = distinct.withColumn("tokens", _tokens()).withColumn("leaves", leaves)
     distinct = materialize(distinct.drop("line", "branch"))
