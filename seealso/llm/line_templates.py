@@ -200,24 +200,42 @@ def _with_cores(distinct: DataFrame, tree: TemplateTree) -> DataFrame:
     In a whole leaf, the values of a large template can outnumber the constants of a small one.
     So the fields are ranked again among the lines that resemble the same model line.
     """
-    in_leaves = _rank_fields(distinct.withColumn("group", F.explode("leaves")), tree)
+    sorted_in = distinct.withColumn("group", F.explode("leaves"))
+    leaves = materialize(_groups_to_rank(sorted_in, tree))
+    in_leaves = _rank_fields(sorted_in, leaves, tree)
     named = in_leaves.select("line_id", "models").union(distinct.select("line_id", "models"))
     similar = _similar_to_models(distinct, named, tree)
-    in_groups = _rank_fields(similar, tree)
+    groups = materialize(_groups_to_rank(similar, tree).join(leaves, "members", "left_anti"))
+    in_groups = _rank_fields(similar, groups, tree)
     cores = in_leaves.union(in_groups).groupBy("line_id").agg(F.collect_set("core").alias("cores"))
     cored = materialize(distinct.select("line_id", "count", "tokens").join(cores, "line_id"))
-    release(in_leaves, similar, in_groups)
+    release(leaves, in_leaves, similar, groups, in_groups)
     return cored
 
 
-def _rank_fields(grouped: DataFrame, tree: TemplateTree) -> DataFrame:
-    """The ``core`` of each line in each ``group``, and the ``models`` that it may resemble.
+def _groups_to_rank(grouped: DataFrame, tree: TemplateTree) -> DataFrame:
+    """One ``group`` for each set of ``members`` that enough documents hold, with their ``count``.
+
+    A ranking depends only on the group's lines, and a template's lines often meet in several.
+    """
+    groups = grouped.groupBy("group").agg(
+        F.bit_xor("line_id").alias("members"),
+        F.count("*").alias("count"),
+        F.sum("n_documents").alias("weight"),
+    )
+    held = groups.where(F.col("weight") >= tree.min_documents)
+    return held.groupBy("members", "count").agg(F.min("group").alias("group"))
+
+
+def _rank_fields(grouped: DataFrame, groups: DataFrame, tree: TemplateTree) -> DataFrame:
+    """The ``core`` of each line in each of the ``groups``, and the ``models`` that it may resemble.
 
     A field is a token at a position, and its model is the holder with the smallest ``line_id``.
     A template's rarest constant ranks last in the core or later, so only those fields give models.
     """
-    sized = grouped.withColumn("n_tokens", F.size("tokens"))
-    fields = sized.select("*", F.posexplode("tokens").alias("position", "token")).drop("count")
+    chosen = join_counted(grouped.drop("count"), groups, "group", ["line_id"], "left_semi")
+    sized = chosen.withColumn("n_tokens", F.size("tokens"))
+    fields = sized.select("*", F.posexplode("tokens").alias("position", "token"))
     fields = fields.withColumn("mark", F.xxhash64("position", "token"))
     fields = fields.withColumn("field", F.xxhash64("group", "mark"))
     counted = fields.groupBy("field").agg(
@@ -227,14 +245,16 @@ def _rank_fields(grouped: DataFrame, tree: TemplateTree) -> DataFrame:
     )
     common = materialize(counted.where(F.col("weight") >= tree.min_documents))
 
+    line = [F.min(name).alias(name) for name in ("line_id", "n_tokens")]
     entry = F.struct(-F.col("weight"), "position", "mark", "model")
     size = _core_size(F.col("n_tokens"), tree)
     core = F.xxhash64("n_tokens", F.sort_array(F.slice("ranked.mark", 1, size)))
     models = F.array_distinct(F.slice("ranked.model", size, F.col("n_tokens")))
     ranked = materialize(
         join_counted(fields, common, "field", ["line_id"])
-        .groupBy("group", "line_id", "n_tokens")
-        .agg(F.sort_array(F.collect_list(entry)).alias("ranked"))
+        # Spark sorts the rows of a list aggregate, and by radix only if the key is one number.
+        .groupBy(F.xxhash64("group", "line_id"))
+        .agg(*line, F.sort_array(F.collect_list(entry)).alias("ranked"))
         .where(F.size("ranked") >= size)
         .select("line_id", core.alias("core"), models.alias("models"))
     )
