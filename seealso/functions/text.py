@@ -5,7 +5,8 @@ from __future__ import annotations
 import re
 import string
 import unicodedata
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +24,9 @@ CLOSING_HEADING = "== Further Reading =="
 MIN_WORD_LENGTH = 2
 SEPARATOR = re.compile(r"[^\w\n]")
 
+# Splitting takes many times the memory of the text, so a batch is split this much at a time.
+BYTES_PER_PIECE = 2**20
+
 # Lower-cases ASCII letters, and turns every other ASCII character that no word holds into a space.
 _ASCII_FOLDING = np.arange(256, dtype=np.uint8)
 _ASCII_FOLDING[:128] = list(re.sub(rb"\W", b" ", bytes(range(128)).lower()))
@@ -72,11 +76,26 @@ def word_counts(text: Column | str) -> Column:
 
 
 def _list_words(texts: pa.Array) -> pa.Array:
+    return pa.concat_arrays([*map(_list_piece, _pieces(texts))])
+
+
+def _count_words(texts: pa.Array) -> pa.Array:
+    return pa.concat_arrays([*map(_count_piece, _pieces(texts))])
+
+
+def _pieces(texts: pa.Array) -> Iterator[pa.Array]:
+    """Runs of whole texts, each copied so that its buffers hold nothing else."""
+    ends = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy())
+    breaks = np.flatnonzero(np.diff(ends // BYTES_PER_PIECE)) + 1
+    return (texts.take(np.arange(*run)) for run in pairwise([0, *breaks, len(texts)]))
+
+
+def _list_piece(texts: pa.Array) -> pa.Array:
     rows, numbers, vocabulary = _number_words(texts)
     return _by_row(rows, vocabulary.take(numbers), len(texts))
 
 
-def _count_words(texts: pa.Array) -> pa.Array:
+def _count_piece(texts: pa.Array) -> pa.Array:
     rows, numbers, vocabulary = _number_words(texts)
     cells, counts = np.unique(rows << 32 | numbers, return_counts=True)
     fields = [vocabulary.take(cells & 0xFFFFFFFF), counts]
