@@ -2,30 +2,35 @@
 
 The targets form a tree of ``cones``. A query first searches the closest clusters, which gives it a
 floor. Then it is sent only to the clusters with a leaf that allows a dot product that high.
+The clusters are laid end to end and cut into *shards*, and a query travels to a shard only once,
+with one bit for each cluster that it is to search.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import math
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType
 
 from seealso.functions.numeric import hash_bucket
 from seealso.operators import tiles
 from seealso.operators.cones import Cones, grow_tree
 from seealso.operators.dense import as_matrix
-from seealso.operators.skew import spread
 from seealso.operators.tiles import row_strips
 from seealso.sources.scratch import materialize
 
-TILE_SIDE = 4_096
+# The most queries, and the most targets, that one task is meant to hold.
+TILE_SIDE = 200_000
 
 _DOT_SCALE = 1e12
+_LOWEST = int(-2 * _DOT_SCALE)
 
 
 def nearest_by_dot_product(
@@ -39,7 +44,6 @@ def nearest_by_dot_product(
     Rows have an ``id`` and ``values`` whose length is at most one. Without ``queries`` the targets
     are matched with each other; otherwise ``excluded`` may list pairs to leave out.
     """
-    scorer = tiles.Scorer(_dot_levels, np.int64, _DOT_SCALE, lowest=int(-2 * _DOT_SCALE))
     if targets.isEmpty():
         return targets.selectExpr("id query", "id target", "0D score", "0 rank")
     if queries is None:
@@ -50,63 +54,123 @@ def nearest_by_dot_product(
     def promising(matrix: np.ndarray, floors: np.ndarray) -> np.ndarray:
         return tree.reaching(matrix, floors) & ~closest(matrix)
 
-    def late(floors: DataFrame) -> DataFrame:
-        floor = F.coalesce("floor", F.lit(scorer.lowest)) / _DOT_SCALE
-        visits = _visits(queries.join(floors, "id", "left"), promising, floor)
-        return _lay_out(visits, members, tree.clusters, excluded)
+    def winners(visits: DataFrame) -> DataFrame:
+        rows = _lay_out(visits, members, tree.clusters, excluded)
+        return tiles.map_tiles(rows, partial(_match_tile, length=length))
 
-    early = _lay_out(_visits(queries, closest), members, tree.clusters, excluded)
-    return tiles.nearest_in_two_passes(early, late, scorer, length)
+    first = materialize(tiles.best_of(winners(_visits(queries, tree.clusters, closest)), length))
+    floored = queries.join(tiles.floors_of(first, length), "id", "left")
+    floor = F.coalesce("floor", F.lit(_LOWEST)) / _DOT_SCALE
+    second = winners(_visits(floored, tree.clusters, promising, floor))
+    return tiles.scored(tiles.best_of(second.unionByName(first.drop("rank")), length), _DOT_SCALE)
 
 
-def _visits(queries: DataFrame, mark: Callable[..., np.ndarray], *numbers: Column) -> DataFrame:
-    """Each query once per ``cluster`` that ``mark`` chooses from its values and ``numbers``."""
+def _visits(
+    queries: DataFrame, cones: Cones, mark: Callable[..., np.ndarray], *numbers: Column
+) -> DataFrame:
+    """Add ``clusters`` that ``mark`` picks by values and ``numbers``, and their ``shards``."""
+    ends = np.cumsum(cones.sizes)[:, None]
+    tops = np.arange(0, cones.sizes.sum(), TILE_SIDE)
+    overlaps = (ends > tops) & (ends - cones.sizes[:, None] < tops + TILE_SIDE)
 
     def choose(*columns: pa.Array) -> pa.Array:
         marks = mark(as_matrix(columns[0]), *(column.to_numpy() for column in columns[1:]))
-        offsets = np.concatenate([[0], marks.sum(axis=1).cumsum()]).astype(np.int32)
-        return pa.ListArray.from_arrays(offsets, np.nonzero(marks)[1].astype(np.int32))
+        rows, shards = np.nonzero(marks.astype(np.float32) @ overlaps.astype(np.float32))
+        bits, each_row = np.packbits(marks, axis=1).view(np.int8), np.arange(len(marks) + 1)
+        clusters = pa.ListArray.from_arrays(each_row * bits.shape[1], bits.ravel())
+        shards = pa.ListArray.from_arrays(rows.searchsorted(each_row), shards.astype(np.int32))
+        return pa.StructArray.from_arrays([clusters, shards], ["clusters", "shards"])
 
-    clusters = F.arrow_udf(choose, ArrayType(IntegerType()))("values", *numbers)
-    return queries.withColumn("cluster", F.explode(clusters))
+    route = F.arrow_udf(choose, "clusters array<tinyint>, shards array<int>")("values", *numbers)
+    return queries.select("*", F.inline(F.array(route)))
 
 
 def _lay_out(
     visits: DataFrame, members: DataFrame, cones: Cones, excluded: DataFrame | None
 ) -> DataFrame:
-    """Cut each cluster's visitors and members into blocks, and send them to their tiles."""
-    visits = materialize(visits)
-    visitors = dict(visits.groupBy("cluster").count().collect())
-    down = _blocks_of_cluster([visitors.get(cluster, 0) for cluster in range(len(cones.sizes))])
-    across = _blocks_of_cluster(cones.sizes.tolist())
-
-    def place(rows: DataFrame, side: int, row: Column, column: Column) -> DataFrame:
-        tile = F.struct("cluster", row.alias("row"), column.alias("column"))
-        return rows.withColumns({"tile": tile, "side": F.lit(side)}).drop("cluster", "other")
-
-    def repeated(rows: DataFrame, blocks: Column) -> DataFrame:
-        return rows.withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
-
-    other = F.col("other")
-    asking = place(repeated(visits, across), tiles.QUERY, hash_bucket(down, "id"), other)
-    asked = place(repeated(members, down), tiles.TARGET, other, hash_bucket(across, "id"))
-    rows = asking.unionByName(asked, allowMissingColumns=True)
+    """Deal each shard's visitors into lanes, each of which makes a tile with the shard."""
+    visits = materialize(visits).withColumn("shard", F.explode("shards")).drop("shards")
+    visitors = dict(visits.groupBy("shard").count().collect())
+    cores = visits.sparkSession.sparkContext.defaultParallelism
+    lane_rows = min(TILE_SIDE, sum(visitors.values()) // cores + 1)
+    n_shards = math.ceil(cones.sizes.sum() / TILE_SIDE)
+    lane_counts = [math.ceil(visitors.get(shard, 0) / lane_rows) for shard in range(n_shards)]
+    lanes, first_tile = _by("shard", lane_counts), _by("shard", accumulate(lane_counts, initial=0))
+
+    def in_lanes(rows: DataFrame, side: int) -> DataFrame:
+        tile = first_tile + hash_bucket(lanes, "id")
+        return rows.withColumns({"tile": tile, "side": F.lit(side)})
+
+    start = _by("cluster", accumulate(cones.sizes, initial=0))
+    place = start + hash_bucket(_by("cluster", cones.sizes), "id")
+    members = members.withColumn("shard", F.floor(place / TILE_SIDE).cast("int")).where(lanes > 0)
+    asked = members.withColumn("tile", F.explode(F.sequence(first_tile, first_tile + lanes - 1)))
+    asked = asked.withColumn("side", F.lit(tiles.TARGET))
+    rows = in_lanes(visits, tiles.QUERY).unionByName(asked, allowMissingColumns=True)
     if excluded is not None:
         bans = excluded.selectExpr("query id", "target banned")
-        bans = bans.join(members.selectExpr("id banned", "cluster"), "banned")
-        bans = place(bans, tiles.EXCLUDED, hash_bucket(down, "id"), hash_bucket(across, "banned"))
-        rows = rows.unionByName(bans, allowMissingColumns=True)
-    return spread(rows, "tile")
-
-
-def _blocks_of_cluster(sizes: list[int]) -> Column:
-    blocks = ", ".join(str(size // TILE_SIDE + 1) for size in sizes)
-    return F.expr(f"array({blocks})[cluster]")
-
-
-def _dot_levels(queries: pa.Table, targets: pa.Table) -> np.ndarray:
-    left, right = as_matrix(queries["values"]) * _DOT_SCALE, as_matrix(targets["values"])
-    levels = np.empty((len(left), len(right)), np.int64)
-    for strip in row_strips(*levels.shape):
-        levels[strip] = np.rint(left[strip] @ right.T)
-    return levels
+        bans = bans.join(members.selectExpr("id banned", "shard"), "banned")
+        rows = rows.unionByName(in_lanes(bans, tiles.EXCLUDED), allowMissingColumns=True)
+    return tiles.deal_tiles(rows.drop("shard"), sum(lane_counts))
+
+
+def _by(index: str, numbers: Iterable[int]) -> Column:
+    return F.expr(f"array({', '.join(map(str, numbers))})[{index}]")
+
+
+def _match_tile(tile: pa.Table, length: int) -> Iterator[pa.RecordBatch]:
+    """Each query's best matches in the clusters that it has marked, if they reach its floor."""
+    queries, targets, bans = tiles.sides_of(tile)
+    if not len(queries) or not len(targets):
+        return
+    queries, found, unsettled = queries.combine_chunks(), [], 0
+    for matches in _cluster_winners(queries, targets, bans, length):
+        found.append(tiles.above_floors(matches, queries))
+        if (unsettled := unsettled + len(found[-1])) > length * len(queries):
+            found, unsettled = _leading(found, length), 0
+    yield from _leading(found, length)
+
+
+def _cluster_winners(
+    queries: pa.Table, targets: pa.Table, bans: pa.Table, length: int
+) -> Iterator[pa.RecordBatch]:
+    left, right = as_matrix(queries["values"]), as_matrix(targets["values"])
+    query_ids, target_ids = queries["id"].to_numpy(), targets["id"].to_numpy()
+    bits, clusters = as_matrix(queries["clusters"]).view(np.uint8), targets["cluster"].to_numpy()
+    floors = np.full(len(queries), _LOWEST)
+    if "floor" in queries.column_names:
+        floors = queries["floor"].fill_null(_LOWEST).to_numpy()
+    ban_rows, ban_columns = _banned_cells(queries, targets, bans)
+    ban_clusters = clusters[ban_columns]
+
+    for cluster in np.unique(clusters).tolist():
+        is_asking = bits[:, cluster // 8] & (128 >> cluster % 8) > 0
+        rows, columns = np.flatnonzero(is_asking), np.flatnonzero(clusters == cluster)
+        here = np.flatnonzero(ban_clusters == cluster)
+        here = here[is_asking[ban_rows[here]]]
+        down, across = rows.searchsorted(ban_rows[here]), columns.searchsorted(ban_columns[here])
+        members = right[columns].T
+        for strip in row_strips(len(rows), len(columns)):
+            levels = (left[rows[strip]] * _DOT_SCALE) @ members
+            own = slice(*down.searchsorted([strip.start, strip.stop]))
+            levels[down[own] - strip.start, across[own]] = _LOWEST - 1
+            hopeful = np.rint(levels.max(axis=1)) >= floors[rows[strip]]
+            levels, ids = np.rint(levels[hopeful]).astype(np.int64), query_ids[rows[strip][hopeful]]
+            yield from tiles.best_per_row(levels, ids, target_ids[columns], length, _LOWEST)
+
+
+def _banned_cells(queries: pa.Table, targets: pa.Table, bans: pa.Table) -> list[np.ndarray]:
+    """The ascending rows of the excluded pairs, and their columns."""
+    if not len(bans):
+        return [np.empty(0, int)] * 2
+    rows = pc.index_in(bans["id"], queries["id"])
+    columns = pc.index_in(bans["banned"], targets["id"])
+    cells = pa.table({"row": rows, "column": columns}).drop_null().sort_by("row")
+    return [axis.to_numpy() for axis in cells.columns]
+
+
+def _leading(matches: list[pa.RecordBatch], length: int) -> list[pa.RecordBatch]:
+    order = [("query", "ascending"), ("level", "descending"), ("target", "descending")]
+    ranked = pa.Table.from_batches(matches, tiles.MATCH).combine_chunks().sort_by(order)
+    ids = ranked["query"].to_numpy()
+    return ranked.filter(np.arange(len(ids)) - ids.searchsorted(ids) < length).to_batches()
