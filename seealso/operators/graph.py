@@ -59,12 +59,16 @@ def pagerank(pages: DataFrame, edges: DataFrame, damping: float, tolerance: floa
 
 
 def _pass_rank_on(ranks: DataFrame, shares: DataFrame, returning: float) -> DataFrame:
-    """The ranks after one pass of steps, with the ``change`` of each."""
+    """The ranks after one pass of steps, with the ``change`` of each.
+
+    The joins are pinned to a shuffle: a broadcast would take all ranks through the driver at every
+    step, for as long as they are small enough for Spark to choose one.
+    """
     latest, received = ranks, F.expr("sum(rank * share)") + returning
     for _ in range(RANK_STEPS_PER_PASS):
-        sent = join_summary(shares, latest, "page_id")
+        sent = join_summary(shares.hint("merge"), latest, "page_id")
         latest = sent.groupBy("page_id_y").agg(received).toDF("page_id", "rank")
-    compared = latest.join(ranks.withColumnRenamed("rank", "before"), "page_id")
+    compared = latest.join(ranks.withColumnRenamed("rank", "before").hint("merge"), "page_id")
     return compared.selectExpr("page_id", "out_links", "rank", "abs(rank - before) change")
 
 

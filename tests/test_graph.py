@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from seealso.operators.communities import find_communities
-from seealso.operators.graph import connected_components, hop_depths
+from seealso.operators.graph import connected_components, hop_depths, pagerank
 from seealso.plans import graphs, graphs_sql
 from tests.support import frame, rows, run_sql
 
@@ -65,3 +65,10 @@ def test_every_listed_page_is_in_one_community(spark, awkward_site):
 def test_settings_must_let_the_ranks_settle(spark, awkward_site, setting, value):
     with pytest.raises(ValueError, match=setting):
         graphs.link_pagerank(spark, awkward_site, **{setting: value})
+
+
+def test_no_step_of_pagerank_broadcasts_the_ranks(spark, written_plans):
+    edges = frame(spark, EDGES, [(0, 1), (1, 2), (2, 1)])
+    pagerank(spark.range(4).toDF("page_id"), edges, damping=0.5, tolerance=1e-2)
+    passes = [plan for plan in written_plans if "AS change#" in plan]
+    assert passes and not [plan for plan in passes if "Broadcast" in plan]
