@@ -34,10 +34,9 @@ from seealso.sources.scratch import materialize
 
 # The share of the threshold that a pair must gather on indexed terms to be worth scoring.
 EVIDENCE_SHARE = 0.25
-# Comparing two pages in a tile costs about this many meetings in the index. A page with fewer
-# meetings than the second number is never worth taking out of the index.
-MEETINGS_PER_PRODUCT = 0.25
-CROWDED_MEETINGS = 10_000
+# A page with more meetings in the index is compared in tiles instead. Each meeting is shuffled,
+# so this keeps the shuffle in proportion to the pages.
+CROWDED_MEETINGS = 500
 
 _ROUNDING_MARGIN = 0.005 + 1e-6
 _ASCENDING = ("least(page_id_x, page_id_y) page_id_x", "greatest(page_id_x, page_id_y) page_id_y")
@@ -104,7 +103,7 @@ def _similar_originals(vectors: DataFrame, originals: _Originals, threshold: flo
     """
     evidence, reach = _split_threshold(threshold)
     index = _index(originals.vectors, reach)
-    crowded = _crowded_pages(index, originals, reach)
+    crowded = _crowded_pages(index, reach)
 
     roomy = index.join(crowded, "page_id", "left_anti")
     candidates = (
@@ -151,14 +150,12 @@ def _leads(reach: float) -> Column:
     return F.col("tail") >= math.sqrt(reach)
 
 
-def _crowded_pages(index: DataFrame, originals: _Originals, reach: float) -> DataFrame:
-    """The pages whose meetings in the index would cost more than a product with all pages."""
+def _crowded_pages(index: DataFrame, reach: float) -> DataFrame:
+    """The pages that would have more than ``CROWDED_MEETINGS`` in the index."""
     holders = index.groupBy("term").count()
     probes = join_summary(index.where(_leads(reach)), holders, "term")
     meetings = probes.groupBy("page_id").sum("count")
-    pages = originals.copies.where("page_id = original").agg(F.count("*")).scalar()
-    limit = F.greatest(pages * MEETINGS_PER_PRODUCT, F.lit(CROWDED_MEETINGS))
-    return materialize(meetings.where(F.col("sum(count)") > limit).select("page_id"))
+    return materialize(meetings.where(F.col("sum(count)") > CROWDED_MEETINGS).select("page_id"))
 
 
 def _score_crowded(

@@ -6,11 +6,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seealso.functions.numeric import hash_bucket, round_score
-from seealso.operators import skew
+from seealso.operators import given_pairs, skew, tiles
+from seealso.operators.bands import Bands, count_bands
 from seealso.operators.ranking import best_per_page, top_per_key, with_unique_ids
 from seealso.sources.schemas import PAIR
 from seealso.sources.scratch import materialize
 
+# A vector that travels as a row takes about this many times the bytes of a packed one.
+PACKING_GAIN = 4
+
+_CONTRIBUTION_PLACES = 9
 _PRODUCTS = "map_zip_with(vector_x, vector_y, (term, x, y) -> x * y)"
 
 
@@ -46,6 +51,9 @@ def with_numbered_terms(vectors: DataFrame) -> DataFrame:
 
 def cosine_similarity(pairs: DataFrame, vectors: DataFrame) -> DataFrame:
     """Add the exact ``cosine`` to each distinct pair whose two pages are among ``vectors``."""
+    pairs = materialize(pairs)
+    if bands := _bands_for(pairs, vectors):
+        return given_pairs.with_cosines(pairs, bands)
     cosine = f"aggregate(map_values({_PRODUCTS}), 0D, (total, part) -> total + coalesce(part, 0))"
     return with_both_vectors(pairs, vectors).selectExpr(*pairs.columns, f"{cosine} cosine")
 
@@ -62,10 +70,11 @@ def drop_identical_pairs(pairs: DataFrame) -> DataFrame:
 
 def leading_shared_terms(pairs: DataFrame, vectors: DataFrame, count: int) -> DataFrame:
     """The terms that add most to each pair's cosine, with ``rank`` and ``contribution``."""
+    pairs = materialize(pairs)
     shared = F.transform(
         F.expr(f"filter(map_entries({_PRODUCTS}), entry -> entry.value IS NOT NULL)"),
         lambda entry: F.struct(
-            (-round_score(entry["value"], 9)).alias("order"),
+            (-round_score(entry["value"], _CONTRIBUTION_PLACES)).alias("order"),
             entry["key"].alias("term"),
             entry["value"].alias("contribution"),
         ),
@@ -76,12 +85,12 @@ def leading_shared_terms(pairs: DataFrame, vectors: DataFrame, count: int) -> Da
 
 
 def with_both_vectors(pairs: DataFrame, vectors: DataFrame) -> DataFrame:
-    """Add ``vector_x`` and ``vector_y``, which map each term to its unit weight.
+    """Add ``vector_x`` and ``vector_y``, which map each term to its unit weight, to stored pairs.
 
     A page's pairs are dealt into lanes of bounded size, each with its own copy of the vector, so
     a hub that is in a third of all pairs is spread over a third of all tasks.
     """
-    laned = pairs = materialize(pairs)
+    laned = pairs
     for end in "xy":
         sizes = pairs.groupBy(f"page_id_{end}").count()
         lane = hash_bucket(F.ceil(F.col("count") / skew.ROWS_PER_LANE), *PAIR)
@@ -130,3 +139,11 @@ def lists_for_all_copies(scores: DataFrame, copies: DataFrame, length: int) -> D
     return skew.join_summary(copies, lists, "original").selectExpr(
         "page_id page_id_x", "page_id_y", "score", "rank"
     )
+
+
+def _bands_for(pairs: DataFrame, vectors: DataFrame) -> Bands | None:
+    """The packed vectors, unless the pairs are so few that a copy for each costs less."""
+    n_pages, load = vectors.agg(F.count("*"), F.sum(tiles.load())).first()
+    if not n_pages or pairs.count() * PACKING_GAIN < n_pages * count_bands(vectors, load):
+        return None
+    return Bands(tiles.as_tile_rows(vectors), load)
