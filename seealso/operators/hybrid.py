@@ -10,10 +10,13 @@ from pyspark.sql import functions as F
 from seealso.functions.numeric import round_score
 from seealso.operators.catalog import restrict_to_pages
 from seealso.operators.ranking import top_per_key
-from seealso.operators.skew import spread
+from seealso.operators.skew import join_summary, parallelism, split_hot, spread
 from seealso.settings import CONTENT_V2, NAVIGATION
 from seealso.sources.schemas import PAIR
 
+# Few enough for a task to sum the candidates of its readers in memory.
+READS_PER_TASK = 50_000
+
 
 def labelled(scores: DataFrame, algorithm: str) -> DataFrame:
     """Scores in the form that the recommendations table takes."""
@@ -62,11 +65,48 @@ def reader_lists(reads: DataFrame, scores: DataFrame, length: int) -> DataFrame:
     that equal totals tie exactly.
     """
     offers = scores.selectExpr("page_id_x page_id", "page_id_y", "bigint(round(score * 100)) cents")
-    candidates = (
+
+    def best(candidates: DataFrame) -> DataFrame:
+        return top_per_key(candidates, ["user_id"], [F.desc("score"), F.desc("page_id")], length)
+
+    lists = split_hot(reads, ["user_id"]).map(
+        lambda ordinary: best(_gathered_candidates(ordinary, offers)),
+        lambda hot: best(_scattered_candidates(hot, offers)),
+    )
+    return lists.union()
+
+
+def _gathered_candidates(reads: DataFrame, offers: DataFrame) -> DataFrame:
+    """Lists travel to their readers whole, and are opened, summed and ranked without a shuffle."""
+    offer = F.struct("page_id_y", "cents")
+    lists = split_hot(offers, ["page_id"]).map(
+        lambda short: short.groupBy("page_id").agg(F.collect_list(offer).alias("list")),
+        lambda long: long.select("page_id", F.array(offer).alias("list")),
+    )
+    lists = lists.union().selectExpr("page_id", "list.page_id_y pages", "list.cents")
+    tasks = max(parallelism(reads), reads.count() // READS_PER_TASK)
+    received = join_summary(reads, lists, "page_id", "left").repartition(tasks, "user_id")
+    # The page that was read goes first, so that its place marks it as no candidate.
+    opened = F.posexplode(F.expr("array_prepend(coalesce(pages, array()), page_id)"))
+    return (
+        received.select("user_id", "cents", opened.alias("place", "page_id"))
+        .groupBy("user_id", "page_id")
+        .agg(
+            F.expr("sum(get(cents, place - 1)) / 100 score"),
+            F.count("*").alias("source_pages"),
+            F.min("place").alias("place"),
+        )
+        .where("place > 0")
+        .drop("place")
+    )
+
+
+def _scattered_candidates(reads: DataFrame, offers: DataFrame) -> DataFrame:
+    """The same for readers of very many pages, each of whom is spread over all tasks."""
+    return (
         spread(reads, "user_id", "page_id")
         .join(offers, "page_id")
         .groupBy("user_id", F.col("page_id_y").alias("page_id"))
         .agg((F.sum("cents") / 100).alias("score"), F.count("*").alias("source_pages"))
         .join(reads, ["user_id", "page_id"], "left_anti")
     )
-    return top_per_key(candidates, ["user_id"], [F.desc("score"), F.desc("page_id")], length)
