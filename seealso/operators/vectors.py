@@ -71,6 +71,9 @@ def drop_identical_pairs(pairs: DataFrame) -> DataFrame:
 def leading_shared_terms(pairs: DataFrame, vectors: DataFrame, count: int) -> DataFrame:
     """The terms that add most to each pair's cosine, with ``rank`` and ``contribution``."""
     pairs = materialize(pairs)
+    if bands := _bands_for(pairs, vectors):
+        term_type = vectors.schema["terms"].dataType.elementType.simpleString()
+        return given_pairs.with_leading_terms(pairs, bands, term_type, count, _CONTRIBUTION_PLACES)
     shared = F.transform(
         F.expr(f"filter(map_entries({_PRODUCTS}), entry -> entry.value IS NOT NULL)"),
         lambda entry: F.struct(
