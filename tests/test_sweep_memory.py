@@ -33,3 +33,18 @@ def test_a_wide_tile_with_copies_and_empty_pages_equals_the_full_matrix(spark):
     found = list(sweep.best_matches(own_tile(matrix), 5, 0, True, sweep.Effort(spark)))
     expected = [(x, y, round(100 * score)) for x, y, score, _ in best_lists(matrix, 5)]
     assert rows(pa.Table.from_batches(found)) == expected
+
+
+def test_cutting_lists_to_length_takes_little_more_than_their_offers():
+    pages, places = np.divmod(np.arange(2_000 * 60), 60)
+    leaders = sweep._Leaders(np.arange(2_000), np.arange(60), 30, 0, None)
+    leaders.offer(pages[::2], places[::2], places[::2])
+    later = pages[1::2].copy(), places[1::2].copy(), places[1::2].copy()
+    tracemalloc.start()
+    leaders.offer(*later)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert rows(pa.table(leaders.matches())) == [
+        (page, place, place) for page in range(2_000) for place in range(30, 60)
+    ]
+    assert peak < 3 * pages.nbytes
