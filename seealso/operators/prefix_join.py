@@ -114,10 +114,11 @@ def _similar_originals(vectors: DataFrame, originals: _Originals, threshold: flo
         .agg(F.sum("product").alias("evidence"))
         .where(F.col("evidence") >= evidence)
     )
-    found = _score(candidates, vectors)
-    if not crowded.isEmpty():
-        found = found.unionByName(_score_crowded(crowded, index, vectors, threshold))
-    return found.where(F.col("score") >= threshold)
+    if crowded.isEmpty():
+        return _score(candidates, vectors).where(F.col("score") >= threshold)
+    theirs, others = _split_vectors(vectors, crowded)
+    in_tiles = _score_crowded(crowded, index, theirs, others, threshold)
+    return _score(candidates, others).unionByName(in_tiles).where(F.col("score") >= threshold)
 
 
 def _split_threshold(threshold: float) -> tuple[float, float]:
@@ -158,16 +159,27 @@ def _crowded_pages(index: DataFrame, reach: float) -> DataFrame:
     return materialize(meetings.where(F.col("sum(count)") > CROWDED_MEETINGS).select("page_id"))
 
 
+def _split_vectors(vectors: DataFrame, crowded: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The crowded pages' vectors and all others, so that each step shuffles only its own.
+
+    The terms of a single page are left out; they count only towards its norm.
+    """
+    shared = (f"filter({name}, (x, i) -> doc_freqs[i] > 1) {name}" for name in ("terms", "values"))
+    marks = crowded.withColumn("is_crowded", F.lit(True))
+    both = vectors.selectExpr("page_id", *shared, "norm").join(marks, "page_id", "left")
+    both = materialize(both)
+    return both.where("is_crowded"), both.where("is_crowded IS NULL")
+
+
 def _score_crowded(
-    crowded: DataFrame, index: DataFrame, vectors: DataFrame, threshold: float
+    crowded: DataFrame, index: DataFrame, theirs: DataFrame, others: DataFrame, threshold: float
 ) -> DataFrame:
-    """The pairs with a crowded page."""
-    queries = vectors.join(crowded, "page_id", "left_semi")
+    """The pairs with a crowded page, from ``theirs`` and the ``others`` of ``_split_vectors``."""
     their_terms = index.join(crowded, "page_id", "left_semi").select("term").distinct()
     roomy = index.join(crowded, "page_id", "left_anti")
     met = join_summary(roomy, their_terms, "term", "left_semi").select("page_id").distinct()
-    others = materialize(vectors.join(met, "page_id", "left_semi"))
-    found = cosines_from(queries, others, threshold - _ROUNDING_MARGIN)
+    others = materialize(others.join(met, "page_id", "left_semi"))
+    found = cosines_from(theirs, others, threshold - _ROUNDING_MARGIN)
     return round_similarities(found.selectExpr(*_ASCENDING, "cosine"))
 
 
