@@ -66,6 +66,8 @@ def map_tiles(
     """All that ``match`` finds in each ``tile``."""
 
     def match_tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Workers are reused, and NumPy cannot use what Arrow has kept back from earlier steps.
+        pa.default_memory_pool().release_unused()
         yield from match(pa.Table.from_batches(list(batches)))
 
     return rows.groupBy("tile").applyInArrow(match_tile, schema)

@@ -1,6 +1,7 @@
 """A tile's memory follows its pages, not its cells."""
 
 import tracemalloc
+from unittest import mock
 
 import numpy as np
 import pyarrow as pa
@@ -48,3 +49,13 @@ def test_cutting_lists_to_length_takes_little_more_than_their_offers():
         (page, place, place) for page in range(2_000) for place in range(30, 60)
     ]
     assert peak < 3 * pages.nbytes
+
+
+def test_a_tile_starts_by_returning_the_memory_that_arrow_kept():
+    table, calls = mock.Mock(), mock.Mock()
+    calls.match.return_value = []
+    tiles.map_tiles(table, calls.match)
+    match_tile = table.groupBy().applyInArrow.call_args.args[0]
+    with mock.patch.object(pa, "default_memory_pool", return_value=calls.pool):
+        assert list(match_tile(iter([pa.record_batch({"tile": [0]})]))) == []
+    assert [name for name, _, _ in calls.mock_calls] == ["pool.release_unused", "match"]
