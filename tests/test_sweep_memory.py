@@ -1,10 +1,12 @@
 """A tile's memory follows its pages, not its cells."""
 
 import tracemalloc
+from types import SimpleNamespace
 from unittest import mock
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
 from seealso.operators import sweep, tiles
 from seealso.operators.packed import pack_vectors
@@ -19,6 +21,22 @@ def own_tile(matrix: np.ndarray) -> pa.Table:
     return pa.Table.from_pylist([block | {"side": side} for side in (tiles.QUERY, tiles.TARGET)])
 
 
+def tile_of_bands(matrix: np.ndarray, queries: list[int], targets: list[int]) -> pa.Table:
+    """The pages dealt in turn into blocks of the given numbers."""
+    pages = as_block(matrix).rename_columns({"page_id": "id"})
+    homes, blocks = np.arange(len(matrix)) % len({*queries, *targets}), []
+    for side, numbers in ((tiles.QUERY, queries), (tiles.TARGET, targets)):
+        for number in numbers:
+            own = pages.filter(homes == number)
+            ids, packed = own["id"].to_pylist(), pack_vectors(own)
+            blocks.append({"block": number, "side": side, "ids": ids, "packed": packed})
+    return pa.Table.from_pylist(blocks)
+
+
+def uncounted() -> SimpleNamespace:
+    return SimpleNamespace(vectors_shipped=mock.Mock(), cells_scored=mock.Mock())
+
+
 def test_a_full_tile_takes_far_less_than_a_byte_per_cell(spark):
     tile, effort = own_tile(pages_without_topics(16_000)), sweep.Effort(spark)
     tracemalloc.start()
@@ -59,3 +77,14 @@ def test_a_tile_starts_by_returning_the_memory_that_arrow_kept():
     with mock.patch.object(pa, "default_memory_pool", return_value=calls.pool):
         assert list(match_tile(iter([pa.record_batch({"tile": [0]})]))) == []
     assert [name for name, _, _ in calls.mock_calls] == ["pool.release_unused", "match"]
+
+
+@pytest.mark.parametrize("mutual", [False, True])
+def test_finished_lists_leave_before_the_other_blocks_are_compared(mutual):
+    matrix, effort = pages_without_topics(600), uncounted()
+    tile = tile_of_bands(matrix, [2, 0, 3, 1], [1, 3, 0, 2])
+    batches = sweep.best_matches(tile, 5, 0, mutual, effort)
+    first = next(batches)
+    assert len(first) == 5 * 150 and effort.cells_scored.add.call_count == 4
+    expected = [(x, y, round(100 * score)) for x, y, score, _ in best_lists(matrix, 5)]
+    assert rows(pa.Table.from_batches([first, *batches])) == expected
