@@ -34,6 +34,12 @@ def count_bands(vectors: DataFrame, load: float) -> int:
     return min(blocks, step * math.ceil(blocks / step / MAX_BLOCKS_PER_BAND))
 
 
+def fewest_bands(vectors: DataFrame, load: float) -> int:
+    """Just enough for about a tile per core, and for two bands to fit in a task."""
+    cores = vectors.sparkSession.sparkContext.defaultParallelism
+    return max(math.isqrt(2 * cores), math.ceil(load / MAX_BLOCKS_PER_BAND))
+
+
 class Bands:
     """Rows of ``id``, ``terms``, ``values``, ``norm`` and ``home``, stored as packed blocks.
 
@@ -41,9 +47,9 @@ class Bands:
     saves a pass over them.
     """
 
-    def __init__(self, vectors: DataFrame, load: float | None = None) -> None:
+    def __init__(self, vectors: DataFrame, load: float | None = None, count: int = 0) -> None:
         self.load = tiles.total_load(vectors) if load is None else load
-        self.count = count_bands(vectors, self.load)
+        self.count = count or count_bands(vectors, self.load)
         self.n_blocks = self.count * max(1, math.ceil(self.load / self.count))
         housed = vectors.withColumn("block", hash_bucket(self.n_blocks, "home")).drop("home")
         blocks = housed.repartitionById(self.n_blocks, "block").groupBy("block")

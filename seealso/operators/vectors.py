@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from seealso.functions.numeric import hash_bucket, round_score
 from seealso.operators import given_pairs, skew, tiles
-from seealso.operators.bands import Bands, count_bands
+from seealso.operators.bands import Bands, fewest_bands
 from seealso.operators.ranking import best_per_page, top_per_key, with_unique_ids
 from seealso.sources.schemas import PAIR
 from seealso.sources.scratch import materialize
@@ -147,6 +147,8 @@ def lists_for_all_copies(scores: DataFrame, copies: DataFrame, length: int) -> D
 def _bands_for(pairs: DataFrame, vectors: DataFrame) -> Bands | None:
     """The packed vectors, unless the pairs are so few that a copy for each costs less."""
     n_pages, load = vectors.agg(F.count("*"), F.sum(tiles.load())).first()
-    if not n_pages or pairs.count() * PACKING_GAIN < n_pages * count_bands(vectors, load):
+    # Every block is shuffled once per band.
+    n_bands = fewest_bands(vectors, load or 0)
+    if not n_pages or pairs.count() * PACKING_GAIN < n_pages * n_bands:
         return None
-    return Bands(tiles.as_tile_rows(vectors), load)
+    return Bands(tiles.as_tile_rows(vectors), load, n_bands)
