@@ -51,11 +51,14 @@ class Bands:
         self.load = tiles.total_load(vectors) if load is None else load
         self.count = count or count_bands(vectors, self.load)
         self.n_blocks = self.count * max(1, math.ceil(self.load / self.count))
-        housed = vectors.withColumn("block", hash_bucket(self.n_blocks, "home")).drop("home")
+        housed = vectors.withColumn("block", self.block_of(F.col("home"))).drop("home")
         blocks = housed.repartitionById(self.n_blocks, "block").groupBy("block")
         schema = "block int, ids array<bigint>, packed binary"
         self.blocks = materialize(blocks.applyInArrow(_pack_block, schema))
 
+    def block_of(self, home: Column) -> Column:
+        return hash_bucket(self.n_blocks, home)
+
     def members(self) -> DataFrame:
         """The ``block`` of each ``id``."""
         return self.blocks.select(F.explode("ids").alias("id"), "block")

@@ -2,6 +2,7 @@
 
 Each pair goes to the tile in which the ``bands`` of its two pages meet. The task holds the tile's
 packed blocks and lets the pairs stream past them, so a hub's pairs are spread over all bands.
+A page's ``home`` must be its ``id``, so that a pair finds its tile without a join.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from seealso.functions.numeric import TIE_NUDGE
-from seealso.operators import skew, tiles
+from seealso.operators import tiles
 from seealso.operators.bands import Bands
 from seealso.operators.packed import Block, Product
 
@@ -45,10 +46,9 @@ def _map_pairs(pairs: DataFrame, bands: Bands, step: PairStep, added: str) -> Da
         low, high = F.least(*both), F.greatest(*both)
         return (high * (high + 1) / 2 + low).cast("int")
 
-    placed, names = pairs, pairs.columns
-    for end in "xy":
-        members = bands.members().toDF(f"page_id_{end}", f"block_{end}").hint("merge")
-        placed = skew.join_summary(placed, members, f"page_id_{end}")
+    names = pairs.columns
+    homes = {f"block_{end}": bands.block_of(F.col(f"page_id_{end}").cast("bigint")) for end in "xy"}
+    placed = pairs.where("page_id_x IS NOT NULL AND page_id_y IS NOT NULL").withColumns(homes)
     placed = placed.selectExpr(
         *names,
         "least(block_x, block_y) block",
@@ -84,11 +84,20 @@ def _stream_pairs(
             if holds_block:
                 packed[low] = run["packed"][0]
                 continue
+            if low not in packed or high not in packed:
+                continue
             product, swapped = product_of(low, high), np.asarray(run["swapped"])
             x, y = run["page_id_x"].to_numpy(), run["page_id_y"].to_numpy()
-            rows = product.left.ids.searchsorted(np.where(swapped, y, x))
-            columns = product.right.ids.searchsorted(np.where(swapped, x, y))
-            yield from step(run.select(names), product, rows, columns)
+            rows = _places_of(np.where(swapped, y, x), product.left)
+            columns = _places_of(np.where(swapped, x, y), product.right)
+            if len(known := np.flatnonzero((rows >= 0) & (columns >= 0))):
+                yield from step(run.select(names).take(known), product, rows[known], columns[known])
+
+
+def _places_of(ids: np.ndarray, block: Block) -> np.ndarray:
+    """The row of each id in a block, or -1 if it is not there."""
+    places = block.ids.searchsorted(ids)
+    return np.where(block.ids.take(places, mode="clip") == ids, places, -1)
 
 
 def _add_cosines(

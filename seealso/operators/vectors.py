@@ -151,4 +151,4 @@ def _bands_for(pairs: DataFrame, vectors: DataFrame) -> Bands | None:
     n_bands = fewest_bands(vectors, load or 0)
     if not n_pages or pairs.count() * PACKING_GAIN < n_pages * n_bands:
         return None
-    return Bands(tiles.as_tile_rows(vectors), load, n_bands)
+    return Bands(tiles.as_tile_rows(vectors).withColumn("home", F.col("id")), load, n_bands)
